@@ -2,15 +2,12 @@
 
 Reported distances use the haversine formula. Searches work on unit vectors instead: the straight
 chord between two of them grows with the great-circle distance, and has no seam at the poles or at
-longitude 180.
+longitude 180. Arguments name columns or fields of struct columns.
 """
 
 from __future__ import annotations
 
 import math
-import operator
-from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,43 +20,36 @@ CHORD_SLACK = 3e-10
 LONGEST_CHORD = 2.0
 
 
-def _column(value: Column | str | float) -> Column:
-    return F.col(value) if isinstance(value, str) else F.lit(value)
-
-
-def is_valid_point(lat: Column | str = "lat", lon: Column | str = "lon") -> Column:
+def is_valid_point(lat: str = "lat", lon: str = "lon") -> Column:
     """True for a latitude within ±90 and a longitude within ±180; not true if either is null."""
-    return _column(lat).between(-90, 90) & _column(lon).between(-180, 180)
+    return F.expr(f"{lat} BETWEEN -90 AND 90 AND {lon} BETWEEN -180 AND 180")
 
 
-def distance_km(
-    lat_a: Column | str | float,
-    lon_a: Column | str | float,
-    lat_b: Column | str | float,
-    lon_b: Column | str | float,
-) -> Column:
+def distance_km(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> Column:
     """Great-circle distance between two points in degrees; null unless both are valid."""
-    lat_a, lon_a, lat_b, lon_b = map(_column, (lat_a, lon_a, lat_b, lon_b))
-
-    def haversine(degrees: Column) -> Column:
-        return F.pow(F.sin(F.radians(degrees) / 2), 2)
-
-    narrowing = F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b))
-    half_chord = F.sqrt(haversine(lat_b - lat_a) + narrowing * haversine(lon_b - lon_a))
-    # Rounding can push the half chord of antipodes just above 1.
-    arc = 2 * F.asin(F.least(half_chord, F.lit(1.0)))
-    both_valid = is_valid_point(lat_a, lon_a) & is_valid_point(lat_b, lon_b)
-    return F.when(both_valid, arc * EARTH_RADIUS_KM)
+    haversine = f"""
+        pow(sin(radians({lat_b} - {lat_a}) / 2), 2)
+        + cos(radians({lat_a})) * cos(radians({lat_b}))
+          * pow(sin(radians({lon_b} - {lon_a}) / 2), 2)"""
+    # Rounding can push the haversine of antipodes just above 1.
+    distance = F.expr(f"2 * asin(sqrt(least({haversine}, 1))) * {EARTH_RADIUS_KM}D")
+    return F.when(is_valid_point(lat_a, lon_a) & is_valid_point(lat_b, lon_b), distance)
 
 
 def unit_vector(lat: str = "lat", lon: str = "lon") -> Column:
     """The point as a struct of ``x``, ``y`` and ``z`` on the unit sphere."""
-    north, east = F.radians(lat), F.radians(lon)
-    return vector([F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north)])
+    north, east = f"radians({lat})", f"radians({lon})"
+    x, y, z = f"cos({north}) * cos({east})", f"cos({north}) * sin({east})", f"sin({north})"
+    return F.expr(f"struct({x} AS x, {y} AS y, {z} AS z)")
 
 
-def vector(parts: Iterable[Column]) -> Column:
-    return F.struct(*[part.alias(axis) for part, axis in zip(parts, AXES)])
+def vector(part: str) -> Column:
+    """A struct of ``x``, ``y`` and ``z`` from an expression with ``#`` in place of the axis."""
+    return F.expr("struct(" + ", ".join(f"{part.replace('#', a)} AS {a}" for a in AXES) + ")")
+
+
+def _squared_length(part: str) -> str:
+    return " + ".join(f"pow({part.replace('#', axis)}, 2)" for axis in AXES)
 
 
 def chord_of_km(kilometres: float) -> float:
@@ -67,49 +57,38 @@ def chord_of_km(kilometres: float) -> float:
     return 2 * math.sin(min(kilometres / EARTH_RADIUS_KM, math.pi) / 2)
 
 
-def _squared_length(parts: Iterable[Column]) -> Column:
-    return reduce(operator.add, (part * part for part in parts))
-
-
-def chord(a: Column | str, b: Column | str) -> Column:
+def chord(a: str, b: str) -> Column:
     """The straight distance between two vectors."""
-    a, b = _column(a), _column(b)
-    return F.sqrt(_squared_length(a[axis] - b[axis] for axis in AXES))
+    return F.expr(f"sqrt({_squared_length(f'{a}.# - {b}.#')})")
 
 
 def box_corners(point: str) -> list[Column]:
     """Aggregates for ``low`` and ``high``, the corners of the box around a group's vectors."""
-    return [
-        vector(F.min(f"{point}.{axis}") for axis in AXES).alias("low"),
-        vector(F.max(f"{point}.{axis}") for axis in AXES).alias("high"),
-    ]
+    return [vector(f"min({point}.#)").alias("low"), vector(f"max({point}.#)").alias("high")]
 
 
 def shortest_chord(point: str, low: str, high: str) -> Column:
     """No vector in the box is closer to ``point`` than this."""
-    gaps = (f"greatest({low}.{a} - {point}.{a}, {point}.{a} - {high}.{a}, 0)" for a in AXES)
-    return F.sqrt(_squared_length(map(F.expr, gaps)))
+    gap = f"greatest({low}.# - {point}.#, {point}.# - {high}.#, 0)"
+    return F.expr(f"sqrt({_squared_length(gap)})")
 
 
 def longest_chord(low_a: str, high_a: str, low_b: str, high_b: str) -> Column:
     """No two unit vectors, one in each box, are further apart than this.
 
     The distance between far corners is a poor bound for nearly opposite boxes. There the identity
-    ``|a - b|² = 4 - |a + b|²`` gives a tight one.
+    ``|a - b|² = 4 - |a + b|²`` gives a tight one, given a little room for rounding.
     """
-    spans = (f"greatest({high_a}.{a} - {low_b}.{a}, {high_b}.{a} - {low_a}.{a})" for a in AXES)
-    sums = (f"greatest({low_a}.{a} + {low_b}.{a}, -{high_a}.{a} - {high_b}.{a}, 0)" for a in AXES)
-    rounding_error = 1e-14
-    via_antipode = 4 + rounding_error - _squared_length(map(F.expr, sums))
-    return F.sqrt(F.least(_squared_length(map(F.expr, spans)), via_antipode))
+    corners = _squared_length(f"greatest({high_a}.# - {low_b}.#, {high_b}.# - {low_a}.#)")
+    sums = _squared_length(f"greatest({low_a}.# + {low_b}.#, -{high_a}.# - {high_b}.#, 0)")
+    return F.expr(f"sqrt(least({corners}, 4 + 1e-14 - ({sums})))")
 
 
 def z_order(lat: str = "lat", lon: str = "lon") -> Column:
     """A sort key that mostly keeps nearby points together, down to about two centimetres."""
 
-    def spaced_bits(degrees: Column) -> Column:
-        step = F.floor((degrees + 180) / 360 * (2**31 - 1))
+    def spaced_bits(degrees: str) -> str:
         # Reading binary digits in base 4 leaves a free bit between every two.
-        return F.conv(F.bin(step), 4, 10).cast("bigint")
+        return f"bigint(conv(bin(floor(({degrees} + 180) / 360 * {2**31 - 1})), 4, 10))"
 
-    return spaced_bits(F.col(lat)) * 2 + spaced_bits(F.col(lon))
+    return F.expr(f"{spaced_bits(lat)} * 2 + {spaced_bits(lon)}")

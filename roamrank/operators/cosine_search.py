@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from roamrank.operators.cosine_join import SparseVectors, best_matches
 from roamrank.operators.kernels import top_within_block
-from roamrank.scaling.joins import lookup_join, shuffle_partitions
+from roamrank.scaling.joins import lookup_join, spread
 from roamrank.scaling.ordered import with_position
 from roamrank.storage.scratch import materialize
 
@@ -51,39 +51,33 @@ def _search_blocks(
     n_blocks = math.ceil(n_vectors / BLOCK_SIZE)
     n_passes = 1 + math.ceil(effort * math.log2(n_blocks))
     entries = lookup_join(vectors.entries, ids, ["id"])
+    entry = F.expr("struct(feature, weight, weight * weight * sqrt(n_vectors) AS speed)")
     packed = materialize(
-        lookup_join(entries, vectors.feature_sizes(), ["feature"])
+        spread(lookup_join(entries, vectors.feature_sizes(), ["feature"]), "id")
         .groupBy("id")
-        .agg(F.collect_list(F.struct("feature", "weight", "n_vectors")).alias("entries"))
+        .agg(F.collect_list(entry).alias("entries"))
     )
     signed = packed.withColumn("pass_no", F.explode(F.lit(list(range(n_passes))))).select(
         "pass_no", "id", _signature(seed).alias("signature")
     )
     block = F.expr(f"position div {math.ceil(n_vectors / n_blocks)} AS block")
-    return (
+    members = (
         with_position(materialize(signed), ["signature", "id"], per=["pass_no"])
         .join(packed, "id")
         .select("pass_no", block, "id", "entries.feature", "entries.weight")
-        .repartition(shuffle_partitions(packed), "pass_no", "block")
-        .groupBy("pass_no", "block")
-        .applyInArrow(
-            lambda rows: top_within_block(rows, k),
-            "id bigint, partner bigint, similarity double",
-        )
+    )
+    blocks = spread(members, "pass_no", "block").groupBy("pass_no", "block")
+    return blocks.applyInArrow(
+        lambda rows: top_within_block(rows, k), "id bigint, partner bigint, similarity double"
     )
 
 
 def _signature(seed: int) -> Column:
-    """The first few features of a vector to win a race that is the same for all in one pass.
+    """The first few features of a vector to finish a race whose course all vectors share.
 
-    A feature runs faster the more it weighs in the vector and the more vectors have it, since
-    those are the features that close partners tend to share.
+    A feature's ``speed`` grows with its weight in the vector and with the number of vectors that
+    have it, since those are the features that close partners tend to have in common.
     """
-
-    def finish(entry: Column) -> Column:
-        draw = F.xxhash64(F.lit(seed), "pass_no", entry["feature"])
-        uniform = (F.shiftrightunsigned(draw, 12) + 0.5) / 2.0**52
-        speed = entry["weight"] * entry["weight"] * F.sqrt(entry["n_vectors"])
-        return F.struct((-F.log(uniform) / speed).alias("time"), F.hash(draw).alias("mark"))
-
-    return F.slice(F.sort_array(F.transform("entries", finish))["mark"], 1, SIGNATURE_LENGTH)
+    draw = f"hash({seed}, pass_no, e.feature)"
+    finish = f"struct(-ln(({draw} + 0.5D) / {2**32} + 0.5D) / e.speed AS time, {draw} AS mark)"
+    return F.expr(f"slice(sort_array(transform(entries, e -> {finish})), 1, {SIGNATURE_LENGTH}).mark")

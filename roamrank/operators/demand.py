@@ -43,7 +43,9 @@ def usage_clusters(
 ) -> UsageClusters:
     """Group the usage profiles into ``k`` kinds, numbered from 1, by the best of a few k-means."""
     profiles = materialize(usage_profiles(trips, more_than))
-    if profiles.isEmpty():
+    # MLlib fails if asked for more clusters than there are distinct points.
+    k = profiles.select("profile").distinct().limit(k).count()
+    if k < 2:
         labelled = profiles.withColumn("prediction", F.lit(0))
     else:
         features = profiles.withColumn("features", array_to_vector("profile"))

@@ -72,7 +72,7 @@ def _sites(located: DataFrame, radius_km: float, min_neighbours: int) -> DataFra
         located.groupBy("lat", "lon")
         .agg(F.min("place_id").alias("site"), F.count("*").alias("n_places"))
         .withColumn("at", geo.unit_vector())
-        .withColumn("cell", geo.vector(F.floor(F.col(f"at.{axis}") / side) for axis in geo.AXES))
+        .withColumn("cell", geo.vector(f"floor(at.# / {side!r}D)"))
     )
     cells = sites.groupBy("cell").agg((F.sum("n_places") > min_neighbours).alias("crowded"))
     return materialize(lookup_join(sites, cells, ["cell"]))
@@ -100,7 +100,7 @@ def _linked_cells(members: DataFrame, cells: DataFrame, radius_km: float) -> Dat
     cells left in doubt compare sites, and only those within reach of the other cell's box.
     """
     chord = geo.chord_of_km(radius_km)
-    middle = geo.vector((F.col(f"low.{axis}") + F.col(f"high.{axis}")) / 2 for axis in geo.AXES)
+    middle = geo.vector("(low.# + high.#) / 2")
     link = ["first", "second"]
     approaches = materialize(
         radius_join(members, cells.withColumn("at", middle), 1.5 * chord)

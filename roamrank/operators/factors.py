@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 from dataclasses import dataclass
 
@@ -16,6 +17,7 @@ from roamrank.scaling.ordered import with_position
 from roamrank.storage.scratch import checkpoint_folder, materialize
 
 KINDS = ("user", "movie")
+INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -70,13 +72,12 @@ class TrainingSet:
 
     def __init__(self, ratings: DataFrame):
         self._rows = rated(ratings).select(*MOVIE_PAIR, "rating")
-        self.size, *too_large = self._rows.selectExpr(
-            "count(*)", *[f"any(try_cast({key} AS INT) IS NULL)" for key in MOVIE_PAIR]
-        ).first()
+        overflows = [F.bool_or(~F.col(key).between(INT_MIN, INT_MAX)) for key in MOVIE_PAIR]
+        self.size, *too_large = self._rows.agg(F.count("*"), *overflows).first()
         self._numbers: dict[str, DataFrame] = {}
-        for key in (key for key, renumber in zip(MOVIE_PAIR, too_large) if renumber):
+        for key in itertools.compress(MOVIE_PAIR, too_large):
             ids = rated(ratings).select(key).distinct()
-            signed = F.col("position") - 2**31
+            signed = F.col("position") + INT_MIN
             numbers = materialize(with_position(ids, [key]).select(key, signed.alias("id")))
             numbered = lookup_join(self._rows, numbers, [key])
             self._rows = numbered.withColumn(key, F.col("id")).drop("id")
@@ -84,7 +85,7 @@ class TrainingSet:
 
     def fit(self, settings: FactorSettings) -> FactorModel:
         if self.size == 0:
-            nothing = F.array().cast("array<double>").alias("factors")
+            nothing = F.lit(None).cast("array<double>").alias("factors")
             return FactorModel(settings, *(self._rows.select(key, nothing) for key in MOVIE_PAIR))
         # MLlib cuts its lineage only if the session has a checkpoint folder.
         checkpoint_folder(self._rows.sparkSession)

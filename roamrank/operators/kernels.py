@@ -5,6 +5,7 @@ Spark decides what a tile holds and keeps it bounded; these functions only multi
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -156,14 +157,18 @@ def top_scores(users: pa.Table, movies: pa.Table, k: int) -> pa.Table:
     return _table(found, user_id=int, movie_id=int, score=float).filter(pc.field("score") > -np.inf)
 
 
-def solve_non_negative(matrices: pa.Array, targets: pa.Array, max_sweeps: int = 2_000) -> pa.Array:
-    """For each row, the ``x >= 0`` that minimises ``x'Ax / 2 - b'x``, by coordinate descent."""
-    b = _flat(targets).reshape(len(targets), -1)
-    a, x = _flat(matrices).reshape(*b.shape, -1), np.zeros_like(b)
-    for _ in range(max_sweeps):
-        before = x.copy()
-        for i in range(b.shape[1]):
-            x[:, i] = np.maximum(x[:, i] + (b[:, i] - (a[:, i] * x).sum(axis=1)) / a[:, i, i], 0)
-        if np.abs(x - before).max() < 1e-10:
-            break
-    return pa.array(list(x))
+def solve_non_negative(matrices: pa.Array, targets: pa.Array) -> pa.Array:
+    """For each row, the ``x >= 0`` that minimises ``x'Ax / 2 - b'x``, for positive definite ``A``.
+
+    This is principal pivoting: guess which elements are free, solve, and flip the wrong guesses.
+    Flipping all at once is quick but can cycle; flipping only the first always ends (Murty, 1974).
+    """
+    b = _flat(targets).reshape(len(targets), -1, 1)
+    a = _flat(matrices).reshape(len(b), b.shape[1], -1)
+    free = np.ones(b.shape, bool)
+    for attempt in itertools.count():
+        x = np.linalg.solve(np.where(free & free.mT, a, np.eye(b.shape[1])), b * free)
+        wrong = np.where(free, x < 0, a @ x - b < -1e-12 * np.abs(b))
+        if not wrong.any():
+            return pa.array(list(x[:, :, 0]))
+        free ^= wrong if attempt < b.shape[1] else wrong & (wrong.cumsum(axis=1) == 1)

@@ -16,7 +16,7 @@ from roamrank.functions import geo
 from roamrank.functions.numbers import millionths
 from roamrank.operators.point_index import PointIndex
 from roamrank.operators.proximity import radius_join
-from roamrank.scaling.joins import lookup_join, shuffle_partitions
+from roamrank.scaling.joins import lookup_join, spread
 from roamrank.scaling.ordered import with_position
 from roamrank.scaling.ranking import stack_sections, top_k
 from roamrank.storage.scratch import materialize
@@ -31,8 +31,9 @@ def distance_to_point(places: DataFrame, point: tuple[float, float] = CITY_CENTR
     lat, lon = point
     if not (abs(lat) <= 90 and abs(lon) <= 180):
         raise ValueError(f"{point} is not a latitude and a longitude")
-    distance = geo.distance_km("lat", "lon", lat, lon)
-    return places.select("place_id", "place_name", distance.alias("distance_km"))
+    aimed = places.withColumns({"to_lat": F.lit(lat), "to_lon": F.lit(lon)})
+    distance = geo.distance_km("lat", "lon", "to_lat", "to_lon")
+    return aimed.select("place_id", "place_name", distance.alias("distance_km"))
 
 
 def nearest_places(
@@ -195,7 +196,7 @@ def pair_distance_shares(
     pairs_needed = 0.25 / standard_error**2
     steps = min(n_places - 1, math.ceil(pairs_needed / n_places)) if n_places else 0
     ahead = (
-        ring.repartition(shuffle_partitions(ring), "position")
+        spread(ring, "position")
         .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(steps))))
         .where(F.col("step") > 0)
         .selectExpr(f"(position + step) % {max(n_places, 1)} AS position", "a AS b")

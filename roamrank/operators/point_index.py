@@ -15,11 +15,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roamrank.functions import geo
-from roamrank.scaling.joins import lookup_join
+from roamrank.operators.proximity import on_grid
+from roamrank.scaling.joins import fits_broadcast, lookup_join, spread
 from roamrank.scaling.ordered import with_position
 from roamrank.scaling.ranking import top_k
 from roamrank.storage.scratch import materialize
 
+COORDINATE = ("group", "lat", "lon")
 FANOUT = 32
 # Neighbours along the curve are looked for within stretches of this many points.
 STRETCH = 65_536
@@ -58,7 +60,7 @@ class PointIndex:
             F.struct(F.lit(level).alias("level"), _run_of("position", level).alias("node"))
             for level in range(1, height + 1)
         ]
-        anchor = geo.vector(F.min_by(f"at.{axis}", "position") for axis in geo.AXES)
+        anchor = geo.vector("min_by(at.#, position)")
         nodes = (
             ordered.select("group", "position", "at", F.inline(F.array(*runs)))
             .groupBy("group", "level", "node")
@@ -69,38 +71,41 @@ class PointIndex:
     def neighbours_of_own_points(self, k: int) -> DataFrame:
         """Candidates for the ``k`` points nearest each indexed coordinate, its own included.
 
-        The ``k``-th closest of a point's neighbours along the curve gives the search a tight
-        limit from the start.
+        The ``k``-th closest of a point's own run gives its search a tight limit from the start.
         """
-        beside = self._along_curve().rowsBetween(-k, k)
-        chords = F.transform("beside", lambda other: geo.chord("at", other))
+        runs = self._level(0)
+        mates = runs.selectExpr("group", "parent", "child.at AS mate")
+        kth = F.get(F.sort_array(F.collect_list(geo.chord("child.at", "mate"))), k - 1)
         queries = (
-            self.points.withColumn("beside", F.collect_list("at").over(beside))
-            .groupBy("group", "lat", "lon")
-            .agg(F.min(F.get(F.sort_array(chords), k - 1)).alias("reach"))
+            spread(runs, "group", "parent")
+            .join(mates, ["group", "parent"])
+            .groupBy("group", "parent", "child.id", "child.lat", "child.lon")
+            .agg(F.coalesce(kth, F.lit(geo.LONGEST_CHORD)).alias("reach"))
+            .groupBy(*COORDINATE)
+            .agg(F.min("reach").alias("reach"))
         )
         return self._search(queries, k)
 
     def neighbours_of(self, coordinates: DataFrame, k: int) -> DataFrame:
         """Candidates, as the struct ``match``, for the ``k`` points nearest each coordinate."""
-        queries = coordinates.withColumn("reach", F.lit(geo.LONGEST_CHORD))
-        return self._search(materialize(queries), k)
+        queries = coordinates.select(*COORDINATE, F.lit(geo.LONGEST_CHORD).alias("reach"))
+        return self._search(queries, k)
 
     def close_pairs(self, k: int) -> DataFrame:
         """Candidates ``a`` and ``b`` for the ``k`` closest pairs of each group.
 
-        None of those is wider than the ``k``-th shortest step along the curve.
+        None of those is wider than the ``k``-th shortest step along the curve. A grid of that
+        width needs no tiling, since a crowded cell would have held shorter steps.
         """
-        steps = (
-            self.points.withColumn("next", F.lead("at").over(self._along_curve()))
-            .where(F.col("next").isNotNull())
-            .select("group", geo.chord("at", "next").alias("reach"))
-        )
-        reach = _kth(steps, F.asc("reach"), k)
-        found = self._search(lookup_join(self.points, reach, ["group"], "left"))
-        return found.where(F.col("id") < F.col("match.id")).select(
-            "group", F.struct("id", "lat", "lon").alias("a"), F.col("match").alias("b")
+        curve = Window.partitionBy("group", F.expr(f"position div {STRETCH}")).orderBy("position")
+        steps = self.points.withColumn("next", F.lead("at").over(curve)).select(
+            "group", F.coalesce(geo.chord("at", "next"), F.lit(geo.LONGEST_CHORD)).alias("step")
         )
+        shortest = top_k(steps, ["step"], k, per=["group"]).groupBy("group")
+        reaches = materialize(shortest.agg((F.max("step") + geo.CHORD_SLACK).alias("reach")))
+        points = lookup_join(self.points, reaches, ["group"])
+        visitors, residents = on_grid(points, points, F.col("reach"), "group")
+        return visitors.join(residents, ["group", *geo.AXES]).where("a.id < b.id")
 
     def far_pairs(self, k: int) -> DataFrame:
         """Candidates ``a`` and ``b`` for the ``k`` farthest pairs of each group.
@@ -139,36 +144,40 @@ class PointIndex:
             .select("group", "a", "b")
         )
 
-    def _search(self, queries: DataFrame, k: int | None = None) -> DataFrame:
-        """Match each query with the points within its ``reach``, a chord; null means any.
+    def _search(self, queries: DataFrame, k: int) -> DataFrame:
+        """Match each distinct coordinate with the points within its ``reach``, a chord.
 
-        With ``k``, the reach shrinks on the way down to whatever is sure to hold ``k`` points.
+        On the way down, the reach shrinks to whatever is sure to hold ``k`` points.
         """
         in_reach = F.col("gap") <= F.col("reach") + geo.CHORD_SLACK
-        frontier = queries.withColumns(
-            {
-                "at": geo.unit_vector(),
-                "reach": F.coalesce("reach", F.lit(geo.LONGEST_CHORD)),
-                "parent": F.lit(0),
-            }
+        tightened = F.least("reach", F.min(_sure_reach(k)).over(Window.partitionBy(*COORDINATE)))
+        frontier = spread(queries, *COORDINATE).withColumns(
+            {"at": geo.unit_vector(), "parent": F.lit(0)}
         )
         for level in range(self.height, 0, -1):
-            boxes = (
-                lookup_join(frontier, self._level(level), ["group", "parent"])
+            frontier = (
+                self._open(frontier, level)
                 .withColumn("gap", geo.shortest_chord("at", "child.low", "child.high"))
                 .where(in_reach)
+                .withColumns({"reach": tightened, "parent": F.col("child.node")})
+                .where(in_reach)
+                .drop("child", "gap")
             )
-            if k is not None:
-                sure = F.min(_sure_reach(k)).over(Window.partitionBy("group", "lat", "lon"))
-                boxes = boxes.withColumn("reach", F.least("reach", sure)).where(in_reach)
-            frontier = boxes.withColumn("parent", F.col("child.node")).drop("child", "gap")
         return (
-            lookup_join(frontier, self._level(0), ["group", "parent"])
+            self._open(frontier, 0)
             .withColumn("gap", geo.chord("at", "child.at"))
             .where(in_reach)
-            .select(*queries.columns, F.col("child").alias("match"))
+            .select(*COORDINATE, F.col("child").alias("match"))
         )
 
+    def _open(self, frontier: DataFrame, level: int) -> DataFrame:
+        """Join each row to the children of its ``parent``."""
+        children = self._level(level)
+        if not fits_broadcast(children):
+            # Looking for hot keys reads the frontier too; it should not redo the levels above.
+            frontier = materialize(frontier)
+        return lookup_join(frontier, children, ["group", "parent"])
+
     def _level(self, level: int) -> DataFrame:
         """The boxes of one level, or at level 0 the points, as ``group, parent, child``."""
         if level:
@@ -178,10 +187,6 @@ class PointIndex:
         child = F.struct(*[name for name in rows.columns if name != "group"])
         return rows.select("group", _run_of("node", 1).alias("parent"), child.alias("child"))
 
-    @staticmethod
-    def _along_curve() -> Window:
-        return Window.partitionBy("group", F.expr(f"position div {STRETCH}")).orderBy("position")
-
 
 def _run_of(position: str, levels_up: int) -> Column:
     return F.expr(f"{position} div {FANOUT**levels_up}")

@@ -2,29 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roamrank.functions import geo
 from roamrank.scaling.joins import tiled_join
 
+# Wider cubes mean fewer visits but more pairs to measure. At this width a ball touches about five.
+CUBE_IN_RADII = 3
+
+
+def on_grid(
+    left: DataFrame, right: DataFrame, reach: Column, *keep: str
+) -> tuple[DataFrame, DataFrame]:
+    """Key two tables by the cubes ``x, y, z`` of a grid, so that near vectors ``at`` share one.
+
+    A right row, as the struct ``b``, lies in one cube. A left row, as ``a``, visits every cube
+    that comes within ``reach`` of it.
+    """
+    width = reach * CUBE_IN_RADII
+    visitors, homes = left.withColumn("a", F.struct("*")), []
+    for axis in geo.AXES:
+        at = F.col(f"at.{axis}")
+        cubes = F.sequence(F.floor((at - reach) / width), F.floor((at + reach) / width))
+        visitors = visitors.withColumn(axis, F.explode(cubes))
+        homes.append(F.floor(at / width).alias(axis))
+    residents = right.select(*keep, F.struct("*").alias("b"), *homes)
+    return visitors.select(*keep, "a", *geo.AXES), residents
+
 
 def radius_join(left: DataFrame, right: DataFrame, chord: float) -> DataFrame:
     """Rows ``a`` of ``left`` and ``b`` of ``right`` whose vectors ``at`` are within ``chord``.
 
-    Space is cut into cubes twice as wide as the radius. Each right row lies in one cube, each
-    left row visits the eight or so that its ball touches, and crowded cubes are joined in tiles.
-    The result may hold pairs up to ``CHORD_SLACK`` beyond the radius.
+    Crowded cubes are joined in tiles. The result may hold pairs up to ``CHORD_SLACK`` too far.
     """
-    reach = chord + geo.CHORD_SLACK
-    visitors = left.select(F.struct("*").alias("a"))
-    residents = right.select(F.struct("*").alias("b"))
-    for axis in geo.AXES:
-        first, last = (F.floor((F.col(f"a.at.{axis}") + d) / (2 * reach)) for d in (-reach, reach))
-        visitors = visitors.withColumn(axis, F.explode(F.sequence(first, last)))
-        residents = residents.withColumn(axis, F.floor(F.col(f"b.at.{axis}") / (2 * reach)))
-    return (
-        tiled_join(visitors, residents, geo.AXES)
-        .where(geo.chord("a.at", "b.at") <= reach)
-        .select("a", "b")
-    )
+    reach = F.lit(chord + geo.CHORD_SLACK)
+    pairs = tiled_join(*on_grid(left, right, reach), geo.AXES)
+    return pairs.where(geo.chord("a.at", "b.at") <= reach).select("a", "b")

@@ -10,14 +10,13 @@ from roamrank.operators.factors import FactorModel
 from roamrank.operators.genres import movie_genres, movie_stats
 from roamrank.operators.kernels import top_scores
 from roamrank.operators.ratings import FEW_RATINGS, MOVIE_PAIR, rated, rating_totals
-from roamrank.scaling import joins
-from roamrank.scaling.joins import lookup_join
+from roamrank.scaling.joins import Salting, lookup_join, spread
 from roamrank.scaling.ordered import count_up, with_position
 from roamrank.scaling.ranking import top_k
 from roamrank.storage.scratch import materialize
 
-MOVIES_PER_SHELF = 8_192
-USERS_PER_TILE = 16_384
+MOVIES_PER_SHELF = 4_096
+USERS_PER_TILE = 8_192
 
 
 def best_unseen_in_favourite_genre(
@@ -106,15 +105,10 @@ def recommend_by_factors(
 
 def _score_shelves(visits: DataFrame, shelved: DataFrame, seen: DataFrame, k: int) -> DataFrame:
     """The best ``k`` unseen movies for each visit of a user to a shelf, computed tile by tile."""
-    busy = materialize(joins.hot_keys(visits, ["shelf"], USERS_PER_TILE))
-    users = joins.deal_to_salts(visits, busy, ["shelf"], "tile")
-    movies = joins.copy_to_salts(
-        shelved.select("shelf", "movie_id", "factors"), busy, ["shelf"], "tile"
-    )
-    users, movies = (
-        side.repartition(joins.shuffle_partitions(side), "shelf", "tile").groupBy("shelf", "tile")
-        for side in (users.join(seen, ["user_id", "shelf"], "left"), movies)
-    )
+    tiles = Salting.of(visits, ["shelf"], USERS_PER_TILE, "tile")
+    users = tiles.deal(visits).join(seen, ["user_id", "shelf"], "left")
+    movies = tiles.copy(shelved.select("shelf", "movie_id", "factors"))
+    users, movies = (spread(side, *tiles.keys).groupBy(*tiles.keys) for side in (users, movies))
     return users.cogroup(movies).applyInArrow(
         lambda left, right: top_scores(left, right, k),
         "user_id bigint, movie_id bigint, score double",

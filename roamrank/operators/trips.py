@@ -96,13 +96,13 @@ def measured_trips(trips: DataFrame) -> DataFrame:
     return trip_distances(trips.where(has_valid_points()))
 
 
-def distance_summary(counted: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+def distance_summary(measured: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Count, maximum, mean, sample deviation and exact median of ``distance_m``.
 
-    Each row of ``counted`` stands for ``count`` trips. The deviation is summed around the median,
-    which is within one deviation of the mean, so nothing is lost to cancellation.
+    The trips are read once, into a count per distinct distance. The deviation is summed around
+    the median, which is within one deviation of the mean, so nothing is lost to cancellation.
     """
-    counted = materialize(counted.groupBy(*per, "distance_m").agg(F.sum("count").alias("count")))
+    counted = materialize(measured.groupBy(*per, "distance_m").count())
     medians = exact_median(counted, "distance_m", per)
     if per:
         # Structs are equal if their fields are equal or both null.
@@ -124,7 +124,7 @@ def distance_summary(counted: DataFrame, per: Sequence[str] = ()) -> DataFrame:
 
 def distance_stats(trips: DataFrame) -> DataFrame:
     """One row of statistics over the distances of all measured trips."""
-    return distance_summary(measured_trips(trips).withColumn("count", F.lit(1)))
+    return distance_summary(measured_trips(trips))
 
 
 def approx_distance_quantiles(

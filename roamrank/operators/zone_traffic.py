@@ -1,7 +1,7 @@
 """Trips per city zone.
 
-Trips are always counted per location first, so the polygon test runs once per station rather than
-once per trip. A side without a station id has no zone, even if it has coordinates.
+The polygon test runs once per distinct station location, never once per trip. A side without a
+station id has no zone, even if it has coordinates.
 """
 
 from __future__ import annotations
@@ -13,17 +13,18 @@ from roamrank.functions import times
 from roamrank.operators import trips as trip_ops
 from roamrank.operators.stations import location_counts
 from roamrank.operators.zones import ZoneGrid
+from roamrank.scaling.joins import lookup_join
 from roamrank.scaling.ranking import top_k
 from roamrank.sources.geojson import feature_json, zone_shapes
+from roamrank.storage.scratch import materialize
 
 # Deviations under a millimetre are floating-point noise, and are reported as 0.
 NOISE_M = 0.001
 
 
-def _station_point(prefix: str = "") -> list[Column]:
+def _station_point() -> list[Column]:
     """A side's coordinates, or nulls if it has no station."""
-    known = F.col(f"{prefix}station_id").isNotNull()
-    return [F.when(known, F.col(name)).alias(name) for name in (f"{prefix}lat", f"{prefix}lon")]
+    return [F.expr(f"if(station_id IS NULL, NULL, {name}) AS {name}") for name in ("lat", "lon")]
 
 
 def station_zone_counts(trips: DataFrame, grid: ZoneGrid) -> DataFrame:
@@ -32,14 +33,27 @@ def station_zone_counts(trips: DataFrame, grid: ZoneGrid) -> DataFrame:
     return located.select("side", "station_id", "lat", "lon", "zone_name", "n_trips")
 
 
-def zone_counts(sides: DataFrame, grid: ZoneGrid, *per: str) -> DataFrame:
-    """``n_trips`` per zone, side and any further columns of ``sides``; the null zone stays."""
-    at_points = sides.groupBy("side", *per, *_station_point()).count()
-    return (
-        grid.locate(at_points)
-        .groupBy("side", "zone_name", *per)
-        .agg(F.sum("count").alias("n_trips"))
-    )
+def _point_zones(trips: DataFrame, grid: ZoneGrid) -> DataFrame:
+    """``lat, lon, zone_name`` of the distinct station locations that lie in a zone."""
+    points = trip_ops.trip_sides(trips).select(*_station_point()).distinct()
+    return materialize(grid.locate(points)).where(F.col("zone_name").isNotNull())
+
+
+def _with_zone(rows: DataFrame, point_zones: DataFrame, prefix: str, zone: str) -> DataFrame:
+    point = [f"{prefix}lat", f"{prefix}lon"]
+    zoned = lookup_join(rows, point_zones.toDF(*point, zone), point, "left")
+    return zoned.withColumn(zone, F.expr(f"if({prefix}station_id IS NULL, NULL, {zone})"))
+
+
+def zoned_sides(trips: DataFrame, grid: ZoneGrid, *carry: Column | str) -> DataFrame:
+    """Both sides of every trip, each with its ``zone_name``."""
+    return _with_zone(trip_ops.trip_sides(trips, *carry), _point_zones(trips, grid), "", "zone_name")
+
+
+def zone_counts(trips: DataFrame, grid: ZoneGrid) -> DataFrame:
+    """``n_trips`` per side and zone; the null zone stays."""
+    zones = station_zone_counts(trips, grid).groupBy("side", "zone_name")
+    return zones.agg(F.sum("n_trips").alias("n_trips"))
 
 
 def zone_totals(trips: DataFrame, grid: ZoneGrid) -> DataFrame:
@@ -91,57 +105,50 @@ def choropleth_layer(totals: DataFrame, zones: DataFrame) -> DataFrame:
 
 def flow_matrix(trips: DataFrame, grid: ZoneGrid) -> DataFrame:
     """Trips from each zone to each zone, their share of the origin's, and their mean length."""
-    routes = trips.groupBy(*_station_point("start_"), *_station_point("end_")).agg(
-        F.count("*").alias("n_trips"), F.count_if(trip_ops.changes_station()).alias("n_moved")
-    )
+    point_zones = _point_zones(trips, grid)
     for side in trip_ops.SIDE_TIMES:
-        routes = grid.locate(routes, f"{side}_lat", f"{side}_lon", f"{side}_zone")
-    measured = F.when(trip_ops.has_valid_points(), F.col("n_moved"))
-    mean_m = F.try_divide(F.sum(measured * trip_ops.distance_m()), F.sum(measured))
+        trips = _with_zone(trips, point_zones, f"{side}_", f"{side}_zone")
+    metres = F.when(trip_ops.changes_station(), trip_ops.distance_m())
     share = F.col("n_trips") / F.sum("n_trips").over(Window.partitionBy("start_zone"))
     return (
-        routes.groupBy("start_zone", "end_zone")
-        .agg(F.sum("n_trips").alias("n_trips"), mean_m.alias("mean_m"))
+        trips.groupBy("start_zone", "end_zone")
+        .agg(F.count("*").alias("n_trips"), F.avg(metres).alias("mean_m"))
         .select("start_zone", "end_zone", "n_trips", share.alias("share_of_starts"), "mean_m")
     )
 
 
 def distance_stats(trips: DataFrame, grid: ZoneGrid) -> DataFrame:
     """Statistics of trip distance for each start zone and time of day."""
-    routes = (
-        trips.where(trip_ops.changes_station() & trip_ops.has_valid_points())
+    measured = (
+        trip_ops.measured_trips(trips)
         .where(F.col("start_time").isNotNull())
-        .groupBy(*trip_ops.COORDINATES, times.time_of_day("start_time").alias("time_of_day"))
-        .count()
-        .withColumn("distance_m", trip_ops.distance_m())
+        .withColumn("time_of_day", times.time_of_day("start_time"))
     )
-    located = grid.locate(routes, "start_lat", "start_lon")
+    zoned = _with_zone(measured, _point_zones(trips, grid), "start_", "zone_name")
     deviation = F.when(F.col("stddev_m") < NOISE_M, 0.0).otherwise(F.col("stddev_m"))
-    summary = trip_ops.distance_summary(located, ["zone_name", "time_of_day"])
+    summary = trip_ops.distance_summary(zoned, ["zone_name", "time_of_day"])
     return summary.withColumn("stddev_m", deviation)
 
 
 def weekday_profile(trips: DataFrame, grid: ZoneGrid) -> DataFrame:
     """Each zone's mean starts and ends per active day, by the trip's weekday and time of day."""
-    dated = trips.where(F.col("start_time").isNotNull())
-    sides = (
-        trip_ops.trip_sides(dated, F.dayofweek("start_time").alias("weekday"))
-        .where(F.col("time").isNotNull())
-        .withColumns({"time_of_day": times.time_of_day("time"), "day": times.date_of("time")})
-    )
+    row = ["zone_name", "weekday", "time_of_day"]
     return (
-        zone_counts(sides, grid, "weekday", "time_of_day", "day")
-        .groupBy("zone_name", "weekday", "time_of_day")
+        zoned_sides(trips, grid, F.dayofweek("start_time").alias("weekday"))
+        .dropna(subset=["zone_name", "weekday", "time"])
+        .withColumn("time_of_day", times.time_of_day("time"))
+        .groupBy(*row, "side", times.date_of("time"))
+        .agg(F.count("*").alias("n_trips"))
+        .groupBy(*row)
         .agg(*trip_ops.side_means())
-        .where(F.col("zone_name").isNotNull())
     )
 
 
 def hourly_traffic(trips: DataFrame, grid: ZoneGrid) -> DataFrame:
     """``n_starts`` and ``n_ends`` per zone and wall-clock hour."""
-    sides = trip_ops.trip_sides(trips).where(F.col("time").isNotNull())
     return (
-        zone_counts(sides.withColumn("hour_start", times.hour_start("time")), grid, "hour_start")
-        .groupBy("zone_name", "hour_start")
-        .agg(*trip_ops.side_totals(F.col("n_trips")))
+        zoned_sides(trips, grid)
+        .where(F.col("time").isNotNull())
+        .groupBy("zone_name", times.hour_start("time").alias("hour_start"))
+        .agg(*trip_ops.side_totals())
     )

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roamrank.jobs import maps
 from roamrank.operators import stations, zone_traffic
-from roamrank.operators.trips import trip_sides
 from roamrank.operators.zones import ZoneGrid
 from roamrank.sources.readers import read_tables
 from roamrank.storage.scratch import scratch_folder
@@ -35,8 +34,7 @@ def station_zone_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The starts and the ends in each zone, and those outside any zone."""
-    trips, grid = _trips_and_grid(spark, data_dir)
-    return zone_traffic.zone_counts(trip_sides(trips), grid)
+    return zone_traffic.zone_counts(*_trips_and_grid(spark, data_dir))
 
 
 def two_sided_zone_totals(spark: SparkSession, data_dir: str) -> DataFrame:

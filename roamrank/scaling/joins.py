@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ ROWS_PER_TILE = 2_000
 # part in this many of the rows, and is joined in the ordinary way.
 MAX_HOT_KEYS = 10_000
 MAX_SALTS = 10_000
+SAMPLED_PER_SALT = 100
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -37,41 +39,67 @@ def shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(frame: DataFrame, on: Sequence[str], rows_per_salt: int) -> DataFrame:
-    """The keys with more than ``rows_per_salt`` rows, and the ``n_salts`` each one needs."""
-    n_salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(MAX_SALTS))
-    return (
-        frame.groupBy(*on)
-        .count()
-        .where(F.col("count") > rows_per_salt)
-        .orderBy(F.desc("count"), *on)
-        .limit(MAX_HOT_KEYS)
-        .select(*on, n_salts.alias("n_salts"))
-    )
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` for a step whose work is far larger than its input.
 
-
-def deal_to_salts(frame: DataFrame, hot: DataFrame, on: Sequence[str], salt: str) -> DataFrame:
-    """Give each row one of its key's salts.
-
-    The input partition enters the hash so that identical rows spread too. Unlike a random
-    number, it is the same when a lost task is run again.
+    A fixed partition count keeps adaptive execution from merging such a step into few tasks.
     """
-    spread = F.pmod(F.xxhash64(F.spark_partition_id(), *frame.columns), F.col("n_salts"))
-    return (
-        frame.join(F.broadcast(hot), list(on), "left")
-        .withColumn(salt, F.when(F.col("n_salts").isNotNull(), spread).otherwise(0))
-        .drop("n_salts")
-    )
-
-
-def copy_to_salts(frame: DataFrame, hot: DataFrame, on: Sequence[str], salt: str) -> DataFrame:
-    """Repeat each row for every salt of its key."""
-    salts = F.sequence(F.lit(0), F.coalesce("n_salts", F.lit(1)) - 1)
-    return (
-        frame.join(F.broadcast(hot), list(on), "left")
-        .withColumn(salt, F.explode(salts))
-        .drop("n_salts")
-    )
+    return frame.repartition(shuffle_partitions(frame), *keys)
+
+
+@dataclass(frozen=True)
+class Salting:
+    """The hot keys of a table, and the extra key column that splits each into several."""
+
+    on: list[str]
+    column: str
+    hot: DataFrame | None
+
+    @classmethod
+    def of(cls, frame: DataFrame, on: Sequence[str], rows_per_salt: int, column: str) -> Salting:
+        """Find the keys with more than about ``rows_per_salt`` rows.
+
+        They are estimated from a sample. That decides only where rows go, never which are joined.
+        """
+        fraction = min(SAMPLED_PER_SALT / rows_per_salt, 1.0)
+        n_salts = F.expr(f"least(ceil(count / {fraction * rows_per_salt}D), {MAX_SALTS})")
+        found = (
+            frame.select(*on)
+            .sample(fraction, seed=0)
+            .groupBy(*on)
+            .count()
+            .select(*on, n_salts.alias("n_salts"))
+            .where("n_salts > 1")
+            .orderBy(F.desc("n_salts"))
+            .limit(MAX_HOT_KEYS)
+            .toArrow()
+        )
+        hot = F.broadcast(frame.sparkSession.createDataFrame(found)) if len(found) else None
+        return cls(list(on), column, hot)
+
+    @property
+    def keys(self) -> list[str]:
+        """What to join or group by. Without hot keys there is no salt column."""
+        return self.on if self.hot is None else [*self.on, self.column]
+
+    def deal(self, frame: DataFrame) -> DataFrame:
+        """Give each row one of its key's salts.
+
+        The input partition enters the hash so that identical rows spread too. Unlike a random
+        number, it is the same when a lost task is run again.
+        """
+        draw = F.xxhash64(F.spark_partition_id(), *frame.columns)
+        return self._salted(frame, lambda n_salts: F.pmod(draw, n_salts))
+
+    def copy(self, frame: DataFrame) -> DataFrame:
+        """Repeat each row for every salt of its key."""
+        return self._salted(frame, lambda n_salts: F.explode(F.sequence(F.lit(0), n_salts - 1)))
+
+    def _salted(self, frame: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
+        if self.hot is None:
+            return frame
+        value = salt(F.coalesce("n_salts", F.lit(1)))
+        return frame.join(self.hot, self.on, "left").withColumn(self.column, value).drop("n_salts")
 
 
 def lookup_join(
@@ -86,9 +114,8 @@ def lookup_join(
         raise ValueError(f"a lookup cannot be joined as {how!r}")
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
-    hot = hot_keys(facts, on, ROWS_PER_SALT)
-    dealt = deal_to_salts(facts, hot, on, "_salt")
-    return dealt.join(copy_to_salts(lookup, hot, on, "_salt"), [*on, "_salt"], how).drop("_salt")
+    salting = Salting.of(facts, on, ROWS_PER_SALT, "_salt")
+    return salting.deal(facts).join(salting.copy(lookup), salting.keys, how).drop("_salt")
 
 
 @contextmanager
@@ -102,20 +129,12 @@ def repeated_lookup(
     if fits_broadcast(sized_like):
         yield lambda lookup: facts.join(F.broadcast(lookup), list(on))
         return
-    hot = hot_keys(facts, on, ROWS_PER_SALT).persist()
-    keys = [*on, "_salt"]
-    dealt = deal_to_salts(facts, hot, on, "_salt").repartition(shuffle_partitions(facts), *keys)
-    dealt.persist()
-
-    def join(lookup: DataFrame) -> DataFrame:
-        copies = copy_to_salts(lookup, hot, on, "_salt")
-        return dealt.join(copies.hint("shuffle_hash"), keys).drop("_salt")
-
+    salting = Salting.of(facts, on, ROWS_PER_SALT, "_salt")
+    dealt = spread(salting.deal(facts), *salting.keys).persist()
     try:
-        yield join
+        yield lambda lookup: dealt.join(salting.copy(lookup), salting.keys).drop("_salt")
     finally:
         dealt.unpersist()
-        hot.unpersist()
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -123,14 +142,11 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
 
     The matches of a hot key form a rectangle, which is cut into tiles that run as separate keys.
     """
-    hot_left, hot_right = hot_keys(left, on, ROWS_PER_TILE), hot_keys(right, on, ROWS_PER_TILE)
-    left = copy_to_salts(deal_to_salts(left, hot_left, on, "_row"), hot_right, on, "_column")
-    right = copy_to_salts(deal_to_salts(right, hot_right, on, "_column"), hot_left, on, "_row")
-    tile = [*on, "_row", "_column"]
-    # A fixed partition count keeps small inputs with large outputs from being merged in one task.
-    tasks = shuffle_partitions(left)
-    left, right = left.repartition(tasks, *tile), right.repartition(tasks, *tile)
-    return left.join(right.hint("merge"), tile).drop("_row", "_column")
+    rows = Salting.of(left, on, ROWS_PER_TILE, "_row")
+    columns = Salting.of(right, on, ROWS_PER_TILE, "_column")
+    tile = list(dict.fromkeys(rows.keys + columns.keys))
+    left, right = columns.copy(rows.deal(left)), rows.copy(columns.deal(right))
+    return spread(left, *tile).join(spread(right, *tile).hint("merge"), tile).drop("_row", "_column")
 
 
 def null_safe_join(

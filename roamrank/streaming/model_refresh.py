@@ -1,13 +1,14 @@
 """Keeping a factor model current between full trainings.
 
 The trained movie factors are the fixed frame of the model. Each batch refits the users it mentions
-against that frame, and then fits the movies that training never saw against their raters. Because
-the frame does not move, the model depends only on the ratings so far, not on how they were batched.
+against that frame. Their movies are then refitted against all their raters, except those that
+training already saw often enough to settle. Because the frame never moves, the model depends only
+on the ratings so far, not on how they were batched.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,9 +19,12 @@ from roamrank.operators.ratings import rated
 from roamrank.scaling.joins import lookup_join
 from roamrank.storage import versions
 from roamrank.storage.scratch import materialize
-from roamrank.storage.table import StoredTable, hash_bucket
+from roamrank.storage.table import StoredTable
 from roamrank.streaming.runtime import result_table, start
 
+# A movie trained on more ratings than this keeps its factors until the next full training.
+SETTLED_RATINGS = 1_000
+
 
 def refresh_factor_model(
     lines: DataFrame,
@@ -29,70 +33,79 @@ def refresh_factor_model(
     settings: FactorSettings = FactorSettings(),
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep ``kind, entity_id, num_ratings, factors, origin`` current as rating files arrive.
+    """Keep the user and movie factors current as rating files arrive.
 
     The first start trains on the current ratings in ``history``; a restart uses what is stored.
-    ``origin`` is ``trained`` for factors that are still as trained, and otherwise ``folded_in``.
+    The result has ``kind, entity_id, num_ratings, factors`` and an ``origin``, which is ``trained``
+    for factors that are still as trained and otherwise ``folded_in``.
     """
     spark = lines.sparkSession
-    ratings = StoredTable(spark, f"{output}/ratings", hash_bucket("user_id", loads.BUCKETS))
-    trained_at, factors = f"{output}/trained", result_table(spark, output)
-    if not ratings.exists():
-        ratings.replace(merges.current_ratings(merges.as_first_versions(rated(history))))
+    # Versions are only ever appended; a batch works out the current ones of those it needs.
+    log, factors = StoredTable(spark, f"{output}/ratings"), result_table(spark, output)
+    trained_at = f"{output}/trained"
+    if not log.exists():
+        log.replace(merges.current_ratings(merges.as_first_versions(rated(history))))
     if versions.current_version(spark, trained_at) is None:
-        models.export_model(ratings.read(), trained_at, settings)
+        models.export_model(log.read(), trained_at, settings)
+    frame = _TrainedFrame(spark, trained_at)
     if not factors.exists():
-        factors.replace(models.read_factors(spark, trained_at).withColumn("origin", F.lit("trained")))
-    trained = models.load_model(spark, trained_at)
-    typical_user = _mean_factors(trained)
+        factors.replace(frame.table.withColumn("origin", F.lit("trained")))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         delivered = loads.accepted_ratings(batch, output)
-        ratings.merge(delivered, merges.current_ratings, batch_id)
-        refreshed = _refreshed(factors.read(), trained, typical_user, ratings.read(), delivered)
-        factors.replace(refreshed, batch_id)
+        log.append(delivered, batch_id)
+        factors.replace(frame.refresh(factors.read(), log.read(), delivered), batch_id)
 
     return start(lines, output, apply_batch, every)
 
 
-def _mean_factors(model: FactorModel) -> list[float]:
-    """The average user, who stands in for users that have rated only unknown movies."""
-    means = [f"coalesce(avg(factors[{axis}]), 1)" for axis in range(model.settings.rank)]
-    return list(model.users.selectExpr(*means).first())
-
-
-def _refreshed(
-    stored: DataFrame,
-    trained: FactorModel,
-    typical_user: list[float],
-    ratings: DataFrame,
-    delivered: DataFrame,
-) -> DataFrame:
-    """The ``stored`` factors after ``delivered`` has been merged into ``ratings``."""
-    active = materialize(delivered.select("user_id").distinct())
-    theirs = lookup_join(ratings, active, ["user_id"])
-    refitted = fold_in(theirs, "user_id", trained.movies, trained.settings)
-    users = active.join(refitted, "user_id", "left").withColumn(
-        "factors", F.coalesce("factors", F.lit(typical_user))
-    )
-    stored = materialize(_with_folded(stored.drop("num_ratings"), "user", users))
+class _TrainedFrame:
+    """The model as trained, which everything later is folded into."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = models.read_factors(spark, path)
+        self._settings = models.read_settings(spark, path)
+        model = FactorModel.from_table(self.table, self._settings)
+        self._movies = model.movies
+        well_known = self.table.where(F.col("num_ratings") > SETTLED_RATINGS)
+        self._settled = FactorModel.from_table(well_known, self._settings).movies
+        # The average user stands in for those who have rated only unknown movies.
+        means = [f"coalesce(avg(factors[{axis}]), 1)" for axis in range(self._settings.rank)]
+        self._average_user = list(model.users.selectExpr(*means).first())
+
+    def refresh(self, stored: DataFrame, log: DataFrame, delivered: DataFrame) -> DataFrame:
+        """The ``stored`` factors once ``delivered``, which is already in ``log``, is taken in."""
+        by_active = _current_ratings_of(delivered.select("user_id"), log)
+        users = (
+            by_active.groupBy("user_id")
+            .agg(F.count("*").alias("num_ratings"))
+            .join(self._fit(by_active, "user_id", self._movies).drop("num_ratings"), "user_id", "left")
+            .withColumn("factors", F.coalesce("factors", F.lit(self._average_user)))
+        )
+        stored = materialize(_with_folded(stored, "user", users))
 
-    unknown = theirs.select("movie_id").distinct().join(trained.movies, "movie_id", "left_anti")
-    of_unknown = lookup_join(ratings, materialize(unknown), ["movie_id"])
-    raters = FactorModel.from_table(stored, trained.settings).users
-    stored = _with_folded(stored, "movie", fold_in(of_unknown, "movie_id", raters, trained.settings))
+        unsettled = by_active.select("movie_id").distinct().join(self._settled, "movie_id", "anti")
+        raters = FactorModel.from_table(stored, self._settings).users
+        movies = self._fit(_current_ratings_of(unsettled, log), "movie_id", raters)
+        return _with_folded(stored, "movie", movies)
 
-    entities = ratings.selectExpr("stack(2, 'user', user_id, 'movie', movie_id) AS (kind, entity_id)")
-    counts = entities.groupBy("kind", "entity_id").agg(F.count("*").alias("num_ratings"))
-    return counts.join(stored, ["kind", "entity_id"])
+    def _fit(self, ratings: DataFrame, key: str, fixed: DataFrame) -> DataFrame:
+        return fold_in(ratings, key, fixed, self._settings)
+
+
+def _current_ratings_of(ids: DataFrame, log: DataFrame) -> DataFrame:
+    return materialize(merges.current_ratings(lookup_join(log, ids.distinct(), ids.columns)))
 
 
 def _with_folded(stored: DataFrame, kind: str, folded: DataFrame) -> DataFrame:
     """Let the ``folded`` factors of one kind replace or join the stored ones."""
-    fresh = folded.selectExpr(f"'{kind}' AS kind", f"{kind}_id AS entity_id", "factors AS fresh")
-    return stored.join(fresh, ["kind", "entity_id"], "full").selectExpr(
-        "kind",
-        "entity_id",
-        "coalesce(fresh, factors) AS factors",
-        "if(fresh IS NULL, origin, 'folded_in') AS origin",
+    fresh = folded.selectExpr(
+        f"'{kind}' AS kind",
+        f"{kind}_id AS entity_id",
+        "struct(num_ratings, factors, 'folded_in' AS origin) AS fresh",
+    )
+    return (
+        stored.join(fresh, ["kind", "entity_id"], "full")
+        .withColumn("fresh", F.coalesce("fresh", F.struct("num_ratings", "factors", "origin")))
+        .select("kind", "entity_id", "fresh.*")
     )

@@ -9,13 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from roamrank.sources import schemas
-from roamrank.sources.readers import read_table
+from roamrank.sources.readers import read_table, table_path
 from roamrank.storage import versions
 from roamrank.storage.scratch import scratch_scope
 from roamrank.storage.table import StoredTable
 
-MAX_ROWS_PER_FILE = 5_000_000
-
 
 def watch_folder(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
@@ -32,16 +30,18 @@ def replay_table(
 ) -> DataFrame:
     """A stored table as a stream of about ``batches`` batches, to backfill a streaming job.
 
-    The rows are copied unchanged into ``staging`` once, so that a restart finds the same files.
+    A table with fewer files than that is first copied into ``staging`` as more files, once, so
+    that a restart finds the same ones.
     """
-    if versions.current_version(spark, staging) is None:
-        rows = read_table(spark, data_dir, table)
-        per_file = min(math.ceil(rows.count() / batches), MAX_ROWS_PER_FILE)
-        with versions.new_version(spark, staging) as version:
-            rows.write.option("maxRecordsPerFile", per_file).parquet(version.folder)
-    folder = versions.require_version(spark, staging).folder
-    n_files = len(spark.read.schema(schemas.ddl(schemas.TABLES[table])).parquet(folder).inputFiles())
-    return watch_folder(spark, folder, table, math.ceil(n_files / batches))
+    folder, rows = table_path(data_dir, table), read_table(spark, data_dir, table)
+    if len(rows.inputFiles()) < max(batches, 2):
+        if versions.current_version(spark, staging) is None:
+            per_file = math.ceil(rows.count() / batches)
+            with versions.new_version(spark, staging) as version:
+                rows.write.option("maxRecordsPerFile", per_file).parquet(version.folder)
+        folder = versions.require_version(spark, staging).folder
+        rows = spark.read.schema(rows.schema).parquet(folder)
+    return watch_folder(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches))
 
 
 def result_table(spark: SparkSession, output: str, partition: str | None = None) -> StoredTable:

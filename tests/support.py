@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import datetime
+import itertools
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from unittest import mock
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from roamrank.sources import schemas
+from roamrank.storage import files
 
 SPARK_TYPES = {
     "BIGINT": "bigint",
@@ -34,6 +40,48 @@ def make(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> DataFrame:
     return spark.createDataFrame(values, schemas.ddl(schema))
 
 
+def table_of(spark: SparkSession, table: str, columns: str, rows: Iterable[Sequence]) -> DataFrame:
+    """An input table from tuples of the named columns."""
+    return make(spark, table, (dict(zip(columns.split(), row)) for row in rows))
+
+
+def at(text: str | None) -> datetime.datetime | None:
+    """A wall-clock time in 2024, from text such as ``03-06 08:00``."""
+    return text and datetime.datetime.fromisoformat(f"2024-{text}")
+
+
+def trip(start=1, end=2, leaves="03-06 08:00", arrives="03-06 08:10", **changes) -> dict:
+    """A sound trip. Station ``n`` stands at latitude ``n`` on longitude 10."""
+    row = {"start_time": at(leaves), "stop_time": at(arrives), "bike_id": 1}
+    for side, station in (("start", start), ("end", end)):
+        row[f"{side}_station_id"] = station
+        row[f"{side}_lat"], row[f"{side}_lon"] = float(station or 0), 10.0
+    return row | changes
+
+
+def great_circle_km(lat_a: float, lon_a: float, lat_b: float, lon_b: float) -> float:
+    """By Vincenty's formula for a sphere, independently of the library's haversine."""
+    a, b, turn = map(math.radians, (lat_a, lat_b, lon_b - lon_a))
+    across = math.hypot(
+        math.cos(b) * math.sin(turn),
+        math.cos(a) * math.sin(b) - math.sin(a) * math.cos(b) * math.cos(turn),
+    )
+    along = math.sin(a) * math.sin(b) + math.cos(a) * math.cos(b) * math.cos(turn)
+    return 6371 * math.atan2(across, along)
+
+
+@contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def make_lines(spark: SparkSession, files: Mapping[str, Sequence[str]], first_id=1) -> DataFrame:
     """A delivery of the given files, which arrive in the order given."""
     lines = [
@@ -53,8 +101,13 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fetch(sql: str, data_dir: str) -> list[tuple]:
+    with database(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def _sort_key(row: Sequence) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float)]
+    exact = ["" if isinstance(value, float) and value == value else repr(value) for value in row]
     return exact, [round(value, 7) for value in row if isinstance(value, float) and value == value]
 
 
@@ -84,3 +137,22 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         types = [SPARK_TYPES[str(kind)] for kind in expected.types]
         assert result.dtypes == list(zip(expected.columns, types))
         assert_rows(result, expected.fetchall())
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_at_commit(table: str, after: int = 0) -> Iterator[None]:
+    """Let ``after`` commits to a folder named ``table`` through, and stop the job at the next."""
+    write_json, commits = files.write_json, itertools.count()
+
+    def failing(spark: SparkSession, path: str, content: dict) -> None:
+        if path.split("/")[-3] == table and next(commits) >= after:
+            raise Stopped(f"stopped before {path}")
+        write_json(spark, path, content)
+
+    with mock.patch.object(files, "write_json", failing):
+        with pytest.raises(Exception, match="stopped before"):
+            yield
