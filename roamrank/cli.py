@@ -17,6 +17,7 @@ from roamrank.plans import catalog
 from roamrank.session import build_session
 from roamrank.sources.lines import read_lines
 from roamrank.sources.readers import read_input
+from roamrank.storage import versions
 from roamrank.storage.table import StoredTable
 from roamrank.streaming import model_refresh, ratings, runtime, trips
 
@@ -89,6 +90,14 @@ def _show_table(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return StoredTable(spark, args.table).read()
 
 
+def _list_versions(spark: SparkSession, args: argparse.Namespace) -> None:
+    if args.compact:
+        StoredTable(spark, args.output).compact()
+    print("current", versions.require_version(spark, args.output).folder)
+    for folder in versions.superseded_folders(spark, args.output):
+        print("superseded", folder)
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0].replace("``", "")
 
@@ -150,6 +159,11 @@ def build_parser() -> argparse.ArgumentParser:
 
     command = _command(commands, "show", "Read the current version of a stored table.", _show_table)
     command.add_argument("table", help="the table's folder")
+
+    command = commands.add_parser("versions", help="List an output's current and unused versions.")
+    command.add_argument("output", help="folder of a stored table or an export")
+    command.add_argument("--compact", action="store_true", help="first rewrite a table as one")
+    command.set_defaults(run=_list_versions)
     return parser
 
 
@@ -158,7 +172,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session()
     result = args.run(spark, args)
     if result is None:
-        print("No input has arrived yet.")
         return
     if args.save:
         result.write.parquet(args.save)

@@ -1,7 +1,7 @@
 """Point-in-polygon tests in the plane, by counting the edges that an eastward ray crosses.
 
 An edge is a struct of ``x1, y1, x2, y2`` with ``y1 <= y2``. Only the edges that span the point's
-``y`` matter, so callers may leave out the others.
+``y`` matter, so callers may leave out the others. Arguments name columns.
 """
 
 from __future__ import annotations
@@ -9,43 +9,32 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The side of a ring that a point is on. Each crossing flips the sign, and a touch zeroes it.
 INSIDE, ON_EDGE, OUTSIDE = -1, 0, 1
 
 
-def upward_edge(a: Column, b: Column) -> Column:
-    """The edge between two ``[x, y]`` vertices, lower end first."""
+def ring_edges(ring: str) -> Column:
+    """The edges of a ring of ``[x, y]`` vertices, each with its lower end first."""
+    return F.expr(f"""
+        zip_with({ring}, array_append(slice({ring}, 2, size({ring})), get({ring}, 0)), (a, b) ->
+            if(a[1] <= b[1], struct(a[0] AS x1, a[1] AS y1, b[0] AS x2, b[1] AS y2),
+                             struct(b[0] AS x1, b[1] AS y1, a[0] AS x2, a[1] AS y2)))""")
 
-    def edge(start: Column, end: Column) -> Column:
-        ends = {"x1": start[0], "y1": start[1], "x2": end[0], "y2": end[1]}
-        return F.struct(*[value.alias(name) for name, value in ends.items()])
 
-    return F.when(a[1] <= b[1], edge(a, b)).otherwise(edge(b, a))
+def polygons_around(polygons: str, x: str, y: str) -> Column:
+    """The polygons that have the point inside their outline and outside their holes, strictly.
 
-
-def side_of_ring(edges: Column, x: Column, y: Column) -> Column:
-    """``INSIDE``, ``ON_EDGE`` or ``OUTSIDE``: each crossing flips the sign, a touch zeroes it."""
-
-    def step(side: Column, edge: Column) -> Column:
-        x1, y1, x2, y2 = edge["x1"], edge["y1"], edge["x2"], edge["y2"]
-        to_the_west = (x2 - x1) * (y - y1) - (y2 - y1) * (x - x1)
-        return (
-            F.when(~y.between(y1, y2), side)
-            .when((to_the_west > 0) & (y < y2), -side)
-            .when((to_the_west == 0) & x.between(F.least(x1, x2), F.greatest(x1, x2)), ON_EDGE)
-            .otherwise(side)
-        )
-
-    return F.aggregate(edges, F.lit(OUTSIDE), step)
-
-
-def strictly_contains(rings: Column, x: Column, y: Column) -> Column:
-    """Whether the point is inside the outline and outside every hole, touching none of them.
-
-    ``rings`` is an array of structs of ``is_hole`` and ``edges`` that includes the outline.
+    A polygon is a struct with its ``west`` and ``east`` limits and its ``rings``, which are structs
+    of ``is_hole`` and ``edges`` and must include the outline.
     """
-
-    def on_proper_side(ring: Column) -> Column:
-        proper = F.when(ring["is_hole"], OUTSIDE).otherwise(INSIDE)
-        return side_of_ring(ring["edges"], x, y) == proper
-
-    return F.forall(rings, on_proper_side)
+    lead = f"(e.x2 - e.x1) * ({y} - e.y1) - (e.y2 - e.y1) * ({x} - e.x1)"
+    side_of_ring = f"""
+        aggregate(ring.edges, {OUTSIDE}, (state, e) -> CASE
+            WHEN {y} < e.y1 OR {y} > e.y2 THEN state
+            WHEN {lead} > 0 AND {y} < e.y2 THEN -state
+            WHEN {lead} = 0 AND {x} >= least(e.x1, e.x2) AND {x} <= greatest(e.x1, e.x2)
+                THEN {ON_EDGE}
+            ELSE state END)"""
+    return F.expr(f"""
+        filter({polygons}, p -> {x} >= p.west AND {x} <= p.east AND forall(p.rings, ring ->
+            {side_of_ring} = if(ring.is_hole, {OUTSIDE}, {INSIDE})))""")

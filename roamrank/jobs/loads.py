@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from roamrank.operators import merges
 from roamrank.operators.products import identified
 from roamrank.operators.ratings import rated
-from roamrank.operators.trips import with_verdicts
 from roamrank.sources import lines as line_parsers
 from roamrank.sources import schemas
 from roamrank.storage.scratch import materialize, scratch_scope
@@ -25,19 +24,6 @@ BUCKETS = 16
 MOVIE_SCALE = (0.5, 5.0)
 
 
-def validate_trips(trips: DataFrame, output: str) -> DataFrame:
-    """Replace the tables ``clean`` and ``quarantine``, and count their rows by date and verdict."""
-    spark = trips.sparkSession
-    clean, quarantine = (StoredTable(spark, f"{output}/{name}") for name in ("clean", "quarantine"))
-    with scratch_scope(spark):
-        judged = with_verdicts(trips)
-        quarantine.replace(judged.where("verdict != 'ok'"))
-        clean.replace(judged.where("verdict = 'ok'").drop("verdict"))
-    written = quarantine.read().unionByName(clean.read().withColumn("verdict", F.lit("ok")))
-    by_day = written.groupBy(F.expr(BY_START_DATE).alias("trip_date"), "verdict")
-    return by_day.agg(F.count("*").alias("n_rows"))
-
-
 def load_trips(lines: DataFrame, output: str, initial: DataFrame | None = None) -> StoredTable:
     """Add each delivered trip once, however late, unless an equal trip is stored already.
 

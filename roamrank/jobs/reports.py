@@ -82,8 +82,9 @@ def similar_movies_report(
     k: int = 10,
 ) -> DataFrame:
     """The movies whose user ratings are most like those of a target movie."""
-    scores = similarity.similarity_to_movie(read_input(spark, ratings_path, "movie_ratings"), target)
-    return similarity.most_similar(scores, read_input(spark, movies_path, "movies"), k)
+    given = read_input(spark, ratings_path, "movie_ratings")
+    movies = read_input(spark, movies_path, "movies")
+    return similarity.most_similar(similarity.similarity_to_movie(given, target), movies, k)
 
 
 def zone_traffic_report(

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roamrank.jobs import reports
+from roamrank.scaling.tasks import side_by_side
 from roamrank.sources.readers import read_table, table_path
 from roamrank.storage import versions
 from roamrank.storage.scratch import checkpoint_folder, scratch_scope
@@ -57,12 +57,11 @@ def run_reports(
     if unknown:
         raise ValueError(f"unknown reports {unknown}; choose from {list(REPORTS)}")
     checkpoint_folder(spark)
-    with ThreadPoolExecutor(at_a_time) as pool:
-        runs = {
-            name: pool.submit(_ensure_result, spark, name, data_dir, f"{output}/{name}")
-            for name in dict.fromkeys(names)
-        }
-    counts = [(name, run.result()) for name, run in runs.items()]
+
+    def run(name: str) -> tuple[str, int]:
+        return name, _ensure_result(spark, name, data_dir, f"{output}/{name}")
+
+    counts = side_by_side(spark, run, dict.fromkeys(names), at_a_time)
     return spark.createDataFrame(counts, "job_name string, n_rows bigint")
 
 

@@ -26,6 +26,8 @@ from roamrank.storage.scratch import materialize
 MAX_TILE_WORK = 20_000_000
 MIN_TILE_WORK = 200_000
 POSTINGS_PER_CHUNK = 20_000
+# Copies of one chunk that a single task may be asked to send out.
+COPIES_PER_TASK = 1_000
 
 MATCHES = "id bigint, partner bigint, n_shared bigint, similarity double"
 FEATURE_MATCHES = "id bigint, feature bigint, partner bigint, value double, similarity double"
@@ -146,12 +148,15 @@ class _Tiling:
             .groupBy("feature", "tile")
             .agg(F.collect_list(F.struct("id", "weight", "is_split")).alias("own"))
         )
-        chunk = F.expr(f"pmod(xxhash64(id), ceil(n_vectors / {POSTINGS_PER_CHUNK})) AS chunk")
+        n_chunks = F.ceil(F.col("n_vectors") / POSTINGS_PER_CHUNK)
         postings = materialize(
             lookup_join(self.entries, self.feature_sizes, ["feature"])
-            .groupBy("feature", chunk)
+            .groupBy("feature", (F.pmod(F.xxhash64("id"), n_chunks) + 1).alias("chunk"))
             .agg(F.collect_list(F.struct("id", "weight", "value")).alias("postings"))
-            .drop("chunk")
         )
-        dealt = lookup_join(own, postings, ["feature"]).repartitionById(self.n_tiles, "tile")
+        wanted = lookup_join(own, self.feature_sizes, ["feature"]).select(
+            *own.columns, F.explode(F.sequence(F.lit(1), n_chunks)).alias("chunk")
+        )
+        served = lookup_join(wanted, postings, ["feature", "chunk"], rows_per_salt=COPIES_PER_TASK)
+        dealt = served.drop("chunk").repartitionById(self.n_tiles, "tile")
         return dealt.groupBy("tile")

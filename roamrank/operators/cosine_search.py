@@ -80,4 +80,5 @@ def _signature(seed: int) -> Column:
     """
     draw = f"hash({seed}, pass_no, e.feature)"
     finish = f"struct(-ln(({draw} + 0.5D) / {2**32} + 0.5D) / e.speed AS time, {draw} AS mark)"
-    return F.expr(f"slice(sort_array(transform(entries, e -> {finish})), 1, {SIGNATURE_LENGTH}).mark")
+    arrivals = F.sort_array(F.expr(f"transform(entries, e -> {finish})"))
+    return F.slice(arrivals, 1, SIGNATURE_LENGTH)["mark"]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from roamrank.functions import times
 from roamrank.functions.numbers import euclidean
 from roamrank.operators.trips import SIDE_TIMES, station_events
+from roamrank.scaling.tasks import side_by_side
 from roamrank.storage.scratch import materialize
 
 # The order of the shares in a usage profile.
@@ -49,7 +50,8 @@ def usage_clusters(
         labelled = profiles.withColumn("prediction", F.lit(0))
     else:
         features = profiles.withColumn("features", array_to_vector("profile"))
-        fits = [KMeans(k=k, seed=seed + run, maxIter=100).fit(features) for run in range(restarts)]
+        runs = [KMeans(k=k, seed=seed + run, maxIter=100) for run in range(restarts)]
+        fits = side_by_side(trips.sparkSession, lambda run: run.fit(features), runs, restarts)
         labelled = min(fits, key=lambda fit: fit.summary.trainingCost).transform(features)
     labelled = labelled.select(*profiles.columns, (F.col("prediction") + 1).alias("cluster_id"))
     mean = F.array(*[F.avg(F.col("profile")[slot]) for slot in range(len(PROFILE_SLOTS))])

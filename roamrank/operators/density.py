@@ -58,9 +58,8 @@ def density_clusters(
     labelled = (
         sites.join(clusters, "site", "left")
         .join(touched, "site", "left")
-        .select(
-            "lat", "lon", kind.alias("kind"), F.coalesce("cluster_id", "touched").alias("cluster_id")
-        )
+        .withColumn("kind", kind)
+        .selectExpr("lat", "lon", "kind", "coalesce(cluster_id, touched) AS cluster_id")
     )
     return lookup_join(located, materialize(labelled), ["lat", "lon"]).drop("lat", "lon")
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -23,6 +22,7 @@ from roamrank.operators.ratings import (
 )
 from roamrank.scaling.joins import lookup_join
 from roamrank.scaling.ranking import top_k
+from roamrank.scaling.tasks import side_by_side
 from roamrank.storage.scratch import materialize
 
 TRIALS = (
@@ -138,7 +138,7 @@ def tune_factors(
         errors = scored.agg(F.count("*"), rmse("baseline"), rmse("prediction")).first()
         return rank, float(regularisation), *errors
 
-    with ThreadPoolExecutor(parallel_fits) as pool:
-        trials = list(pool.map(trial, itertools.product(ranks, regularisations)))
+    spark = ratings.sparkSession
+    trials = side_by_side(spark, trial, itertools.product(ranks, regularisations), parallel_fits)
     best = min(trials, key=lambda row: (row[-1] or 0.0, *row[:2]))
-    return ratings.sparkSession.createDataFrame([(*row, row is best) for row in trials], TRIALS)
+    return spark.createDataFrame([(*row, row is best) for row in trials], TRIALS)

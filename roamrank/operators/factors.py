@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 import math
 from dataclasses import dataclass
 
@@ -12,12 +11,13 @@ from pyspark.sql import functions as F
 
 from roamrank.operators.kernels import solve_non_negative
 from roamrank.operators.ratings import MOVIE_PAIR, rated
-from roamrank.scaling.joins import lookup_join
+from roamrank.scaling.joins import Salting, lookup_join
 from roamrank.scaling.ordered import with_position
 from roamrank.storage.scratch import checkpoint_folder, materialize
 
 KINDS = ("user", "movie")
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
+RATINGS_PER_TWIN = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -65,23 +65,32 @@ class FactorModel:
 
 
 class TrainingSet:
-    """Ratings prepared once for any number of fits.
+    """Ratings prepared once for any number of fits, working around two limits of MLlib.
 
-    MLlib takes 32-bit ids. A column with larger ones is renumbered, since hashing would merge ids.
+    It takes 32-bit ids, so a column with larger ones is renumbered; hashing would merge ids.
+
+    It also holds all ratings of one id in one task. An id with millions of ratings is therefore
+    trained as several twins, each on a random share. Shares that large give the twins nearly the
+    same factors, and the id gets their mean.
     """
 
     def __init__(self, ratings: DataFrame):
-        self._rows = rated(ratings).select(*MOVIE_PAIR, "rating")
+        given = self._rows = rated(ratings).select(*MOVIE_PAIR, "rating")
         overflows = [F.bool_or(~F.col(key).between(INT_MIN, INT_MAX)) for key in MOVIE_PAIR]
-        self.size, *too_large = self._rows.agg(F.count("*"), *overflows).first()
+        self.size, *too_large = given.agg(F.count("*"), *overflows).first()
         self._numbers: dict[str, DataFrame] = {}
-        for key in itertools.compress(MOVIE_PAIR, too_large):
-            ids = rated(ratings).select(key).distinct()
-            signed = F.col("position") + INT_MIN
-            numbers = materialize(with_position(ids, [key]).select(key, signed.alias("id")))
-            numbered = lookup_join(self._rows, numbers, [key])
-            self._rows = numbered.withColumn(key, F.col("id")).drop("id")
-            self._numbers[key] = numbers
+        for key, overflowing in zip(MOVIE_PAIR, too_large):
+            twins = Salting([key], "twin")
+            if self.size > RATINGS_PER_TWIN:
+                twins = Salting.of(given, [key], RATINGS_PER_TWIN, "twin")
+            if overflowing or twins.hot is not None:
+                self._renumber(key, twins.copy(given.select(key).distinct()), twins)
+
+    def _renumber(self, key: str, ids: DataFrame, twins: Salting) -> None:
+        number = (F.col("position") + INT_MIN).alias("id")
+        self._numbers[key] = materialize(with_position(ids, twins.keys).select(*twins.keys, number))
+        numbered = lookup_join(twins.deal(self._rows), self._numbers[key], twins.keys)
+        self._rows = numbered.withColumn(key, F.col("id")).drop("id", "twin")
 
     def fit(self, settings: FactorSettings) -> FactorModel:
         if self.size == 0:
@@ -103,14 +112,14 @@ class TrainingSet:
             numItemBlocks=blocks,
         ).fit(self._rows)
         sides = zip(MOVIE_PAIR, (fitted.userFactors, fitted.itemFactors))
-        return FactorModel(settings, *(self._under_own_ids(*side) for side in sides))
+        return FactorModel(settings, *(self._under_own_ids(*side, settings.rank) for side in sides))
 
-    def _under_own_ids(self, key: str, factors: DataFrame) -> DataFrame:
+    def _under_own_ids(self, key: str, fitted: DataFrame, rank: int) -> DataFrame:
         if key in self._numbers:
-            factors = factors.join(self._numbers[key], "id")
-        else:
-            factors = factors.withColumn(key, F.col("id").cast("bigint"))
-        return materialize(factors.selectExpr(key, "CAST(features AS ARRAY<DOUBLE>) AS factors"))
+            mean = F.array(*[F.expr(f"avg(features[{axis}])") for axis in range(rank)])
+            fitted = fitted.join(self._numbers[key], "id").groupBy(key).agg(mean)
+        typed = [f"bigint({key}) AS {key}", "CAST(factors AS ARRAY<DOUBLE>) AS factors"]
+        return materialize(fitted.toDF(key, "factors").selectExpr(*typed))
 
 
 def fit_factors(ratings: DataFrame, settings: FactorSettings = FactorSettings()) -> FactorModel:
@@ -124,22 +133,17 @@ def fold_in(ratings: DataFrame, key: str, fixed: DataFrame, settings: FactorSett
     This is half a step of the training. The normal equations are plain sums, so a heavy user or a
     hit movie is added up in parallel; only one small system per key is solved in Python.
     """
-    axes = range(settings.rank)
-
-    def cell(i: int, j: int) -> str:
-        ridge = f" + {settings.regularisation}D * count(*)" if i == j else ""
-        return f"sum(factors[{min(i, j)}] * factors[{max(i, j)}]){ridge}"
-
-    matrix = ", ".join(cell(i, j) for i in axes for j in axes)
-    target = ", ".join(f"sum(factors[{i}] * rating)" for i in axes)
-    solve = F.arrow_udf(lambda a, b: solve_non_negative(a, b), "array<double>")
+    terms = [*[f"factors[{axis}]" for axis in range(settings.rank)], "rating"]
+    equation = F.array(*[F.expr(f"sum(factor * {term})") for term in terms])
+    system = F.expr("sort_array(collect_list(struct(axis, equation))).equation")
+    solve = F.arrow_udf(lambda rows, ridges: solve_non_negative(rows, ridges), "array<double>")
+    ridge = F.col("num_ratings") * float(settings.regularisation)
     return (
         lookup_join(rated(ratings).select(*MOVIE_PAIR, "rating"), fixed, fixed.columns[:1])
+        .select("*", F.posexplode("factors").alias("axis", "factor"))
+        .groupBy(key, "axis")
+        .agg(F.count("*").alias("n"), equation.alias("equation"))
         .groupBy(key)
-        .agg(
-            F.count("*").alias("num_ratings"),
-            F.expr(f"array({matrix}) AS matrix"),
-            F.expr(f"array({target}) AS target"),
-        )
-        .select(key, "num_ratings", solve("matrix", "target").alias("factors"))
+        .agg(F.max("n").alias("num_ratings"), system.alias("system"))
+        .select(key, "num_ratings", solve("system", ridge).alias("factors"))
     )

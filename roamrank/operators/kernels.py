@@ -128,8 +128,9 @@ def answer_requests(table: pa.Table, k: int) -> pa.Table:
 def top_within_block(block: pa.Table, k: int) -> pa.Table:
     """The best ``k`` partners of each row of ``id, feature[], weight[]`` among the other rows."""
     ids, rows, weights = block["id"].to_numpy(), _owners(block["feature"]), _flat(block["weight"])
-    _, feature, holders = np.unique(_flat(block["feature"]), return_inverse=True, return_counts=True)
-    column = np.where(holders > 1, np.cumsum(holders > 1) - 1, -1)[feature]
+    _, feature = np.unique(_flat(block["feature"]), return_inverse=True)
+    is_shared = np.bincount(feature) > 1
+    column = np.where(is_shared, np.cumsum(is_shared) - 1, -1)[feature]
     cosines = np.zeros((len(ids), len(ids)))
     for start in range(0, column.max() + 1, DENSE_STEP):
         inside = (column >= start) & (column < start + DENSE_STEP)
@@ -157,18 +158,19 @@ def top_scores(users: pa.Table, movies: pa.Table, k: int) -> pa.Table:
     return _table(found, user_id=int, movie_id=int, score=float).filter(pc.field("score") > -np.inf)
 
 
-def solve_non_negative(matrices: pa.Array, targets: pa.Array) -> pa.Array:
-    """For each row, the ``x >= 0`` that minimises ``x'Ax / 2 - b'x``, for positive definite ``A``.
+def solve_non_negative(systems: pa.Array, ridges: pa.Array) -> pa.Array:
+    """For each ``[A | b]``, the ``x >= 0`` that minimises ``x'(A + ridge I)x / 2 - b'x``.
 
     This is principal pivoting: guess which elements are free, solve, and flip the wrong guesses.
     Flipping all at once is quick but can cycle; flipping only the first always ends (Murty, 1974).
     """
-    b = _flat(targets).reshape(len(targets), -1, 1)
-    a = _flat(matrices).reshape(len(b), b.shape[1], -1)
+    rank = len(systems[0])
+    a, b = np.split(_flat(pc.list_flatten(systems)).reshape(-1, rank, rank + 1), [rank], axis=2)
+    a = a + np.multiply.outer(ridges.to_numpy(), np.eye(rank))
     free = np.ones(b.shape, bool)
     for attempt in itertools.count():
-        x = np.linalg.solve(np.where(free & free.mT, a, np.eye(b.shape[1])), b * free)
+        x = np.linalg.solve(np.where(free & free.mT, a, np.eye(rank)), b * free)
         wrong = np.where(free, x < 0, a @ x - b < -1e-12 * np.abs(b))
         if not wrong.any():
             return pa.array(list(x[:, :, 0]))
-        free ^= wrong if attempt < b.shape[1] else wrong & (wrong.cumsum(axis=1) == 1)
+        free ^= wrong if attempt < rank else wrong & (wrong.cumsum(axis=1) == 1)

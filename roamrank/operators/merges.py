@@ -23,7 +23,7 @@ def as_first_versions(rows: DataFrame) -> DataFrame:
 
 
 def current_ratings(versions: DataFrame) -> DataFrame:
-    """Per user and movie the latest rating; in one second the later line, then the higher rating."""
+    """Per user and movie the latest rating; on a tie the later line, then the higher rating."""
     latest = F.max(F.struct("rated_epoch", "line_id", "rating")).alias("latest")
     current = versions.groupBy(*MOVIE_PAIR).agg(latest).select(*MOVIE_PAIR, "latest.*")
     return current.select(*schemas.MOVIE_RATINGS, "line_id")

@@ -58,25 +58,22 @@ def service_areas(trips: DataFrame, resolution: float = 1.0) -> DataFrame:
     of trips between known stations, and ``inside_share`` is the part of them that stays within the
     area. A ``resolution`` above 1 gives smaller areas, and one below 1 larger areas.
     """
-    routes = trips.dropna(subset=ROUTE).groupBy(*ROUTE).count().toDF("a", "b", "weight")
+    routes = trips.groupBy(*ROUTE).count().toDF("a", "b", "weight")
     links = materialize(
         routes.selectExpr("stack(2, a, b, b, a) AS (node, other)", "weight")
+        .where(F.col("node").isNotNull())
         .groupBy("node", "other")
-        .agg(F.sum("weight").alias("weight"))
+        .agg(F.expr("sum(if(other IS NULL, 0, weight)) AS weight"))
     )
     # Return trips stay inside any area, so they say nothing about where the borders should be.
     areas = modularity_communities(links.where("node != other"), resolution)
     own, others = areas.toDF("node", "area"), areas.toDF("other", "other_area")
-    inside = F.expr("if(node = other OR area = other_area, weight, 0)")
-    traffic = (
+    inside = F.expr("sum(if(node = other OR area = other_area, weight, 0))")
+    return (
         lookup_join(lookup_join(links, own, ["node"], "left"), others, ["other"], "left")
-        .groupBy(F.col("node").alias("station_id"), "area")
-        .agg(F.sum("weight").alias("n_trips"), F.sum(inside).alias("n_inside"))
-    )
-    stations = trips.select(F.explode(F.array(*ROUTE)).alias("station_id")).dropna().distinct()
-    return stations.join(traffic, "station_id", "left").selectExpr(
-        "station_id",
-        "coalesce(area, station_id) AS community_id",
-        "coalesce(n_trips, 0) AS n_trips",
-        "n_inside / n_trips AS inside_share",
+        .groupBy(F.expr("node AS station_id"), F.expr("coalesce(area, node) AS community_id"))
+        .agg(
+            F.sum("weight").alias("n_trips"),
+            F.try_divide(inside, F.sum("weight")).alias("inside_share"),
+        )
     )

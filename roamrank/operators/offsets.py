@@ -51,7 +51,8 @@ def fit_offsets(
             return with_raters(rater_offsets).groupBy(item).agg(offset)
 
         items = fixed_point(items, alternate, tolerance)
-    return Offsets(mean, lookup_join(cells, items, [item]).groupBy(rater).agg(offset), items)
+    raters = lookup_join(cells, items, [item]).groupBy(rater).agg(offset)
+    return Offsets(mean, raters, items)
 
 
 def adjusted_movie_ratings(
@@ -74,14 +75,14 @@ def predict_product_ratings(train: DataFrame, test: DataFrame, penalty: float =
     work, and fall back gracefully: whatever is unknown contributes 0.
     """
     offsets = fit_offsets(train, PRODUCT_PAIR, penalty, tolerance=0.01)
-    scored = test
-    for key, name, side in zip(PRODUCT_PAIR, ("by", "of"), (offsets.raters, offsets.items)):
-        scored = lookup_join(scored, side.toDF(key, name), [key], "left")
+    rater, item = PRODUCT_PAIR
+    scored = lookup_join(test, materialize(offsets.raters).toDF(rater, "leniency"), [rater], "left")
+    scored = lookup_join(scored, offsets.items.toDF(item, "quality"), [item], "left")
     lowest, highest = PRODUCT_SCALE
     base = (lowest + highest) / 2 if offsets.mean is None else offsets.mean
-    estimate = F.expr("coalesce(by, 0) + coalesce(of, 0)") + base
+    estimate = F.expr("coalesce(leniency, 0) + coalesce(quality, 0)") + base
     return scored.select(
         *test.columns,
-        F.expr("by IS NULL OR of IS NULL").alias("is_cold"),
+        F.expr("leniency IS NULL OR quality IS NULL").alias("is_cold"),
         F.greatest(F.lit(lowest), F.least(F.lit(highest), estimate)).alias("prediction"),
     )

@@ -30,7 +30,7 @@ def product_titles(products: DataFrame) -> DataFrame:
 
 
 def _titled_rows(products: DataFrame) -> DataFrame:
-    """Catalog rows without the empty title. A null title is unknown rather than empty, and stays."""
+    """Catalog rows without the empty title. A null title is merely unknown, and stays."""
     return identified(products).where(~F.col("title").eqNullSafe("")).select("product_id", "title")
 
 

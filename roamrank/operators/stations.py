@@ -41,7 +41,7 @@ def location_counts(trips: DataFrame) -> DataFrame:
 
 
 def directory(trips: DataFrame) -> DataFrame:
-    """Every valid location of every station: its latest name, when it was used, if it is current."""
+    """Each valid location of each station: its latest name, when it was used, if it is current."""
     location = ["station_id", "lat", "lon"]
     names = (
         station_events(trips)

@@ -163,10 +163,10 @@ def with_verdicts(trips: DataFrame) -> DataFrame:
         .otherwise("bad_coordinates")
     )
     judged = trips.withColumn("verdict", verdict)
-    sound = materialize(judged.where("verdict = 'ok'").groupBy(*judged.columns).count())
+    sound = judged.where("verdict = 'ok'").groupBy(*trips.columns).count()
     repeats = count_up(sound.withColumn("verdict", F.lit("repeat")), F.col("count") - 1, "copy")
     return (
-        sound.drop("count")
+        sound.select(*trips.columns, F.lit("ok").alias("verdict"))
         .unionByName(repeats.drop("count", "copy"))
         .unionByName(judged.where("verdict != 'ok'"))
     )

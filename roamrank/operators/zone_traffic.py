@@ -22,32 +22,32 @@ from roamrank.storage.scratch import materialize
 NOISE_M = 0.001
 
 
-def _station_point() -> list[Column]:
-    """A side's coordinates, or nulls if it has no station."""
-    return [F.expr(f"if(station_id IS NULL, NULL, {name}) AS {name}") for name in ("lat", "lon")]
-
-
-def station_zone_counts(trips: DataFrame, grid: ZoneGrid) -> DataFrame:
-    """The starts and ends at each station location, with the zone around it."""
-    located = grid.locate(location_counts(trips), *_station_point())
-    return located.select("side", "station_id", "lat", "lon", "zone_name", "n_trips")
+def _if_at_station(zone: str, prefix: str = "") -> Column:
+    return F.when(F.col(f"{prefix}station_id").isNotNull(), F.col(zone)).alias(zone)
 
 
 def _point_zones(trips: DataFrame, grid: ZoneGrid) -> DataFrame:
-    """``lat, lon, zone_name`` of the distinct station locations that lie in a zone."""
-    points = trip_ops.trip_sides(trips).select(*_station_point()).distinct()
-    return materialize(grid.locate(points)).where(F.col("zone_name").isNotNull())
+    """``lat, lon, zone_name`` of the distinct station locations."""
+    at_stations = trip_ops.trip_sides(trips).where(F.col("station_id").isNotNull())
+    return materialize(grid.locate(at_stations.select("lat", "lon").distinct()))
 
 
-def _with_zone(rows: DataFrame, point_zones: DataFrame, prefix: str, zone: str) -> DataFrame:
+def _with_zone(rows: DataFrame, point_zones: DataFrame, zone: str, prefix: str = "") -> DataFrame:
     point = [f"{prefix}lat", f"{prefix}lon"]
     zoned = lookup_join(rows, point_zones.toDF(*point, zone), point, "left")
-    return zoned.withColumn(zone, F.expr(f"if({prefix}station_id IS NULL, NULL, {zone})"))
+    return zoned.withColumn(zone, _if_at_station(zone, prefix))
 
 
 def zoned_sides(trips: DataFrame, grid: ZoneGrid, *carry: Column | str) -> DataFrame:
     """Both sides of every trip, each with its ``zone_name``."""
-    return _with_zone(trip_ops.trip_sides(trips, *carry), _point_zones(trips, grid), "", "zone_name")
+    return _with_zone(trip_ops.trip_sides(trips, *carry), _point_zones(trips, grid), "zone_name")
+
+
+def station_zone_counts(trips: DataFrame, grid: ZoneGrid) -> DataFrame:
+    """The starts and ends at each station location, with the zone around it."""
+    return grid.locate(location_counts(trips)).select(
+        "side", "station_id", "lat", "lon", _if_at_station("zone_name"), "n_trips"
+    )
 
 
 def zone_counts(trips: DataFrame, grid: ZoneGrid) -> DataFrame:
@@ -107,7 +107,7 @@ def flow_matrix(trips: DataFrame, grid: ZoneGrid) -> DataFrame:
     """Trips from each zone to each zone, their share of the origin's, and their mean length."""
     point_zones = _point_zones(trips, grid)
     for side in trip_ops.SIDE_TIMES:
-        trips = _with_zone(trips, point_zones, f"{side}_", f"{side}_zone")
+        trips = _with_zone(trips, point_zones, f"{side}_zone", f"{side}_")
     metres = F.when(trip_ops.changes_station(), trip_ops.distance_m())
     share = F.col("n_trips") / F.sum("n_trips").over(Window.partitionBy("start_zone"))
     return (
@@ -124,7 +124,7 @@ def distance_stats(trips: DataFrame, grid: ZoneGrid) -> DataFrame:
         .where(F.col("start_time").isNotNull())
         .withColumn("time_of_day", times.time_of_day("start_time"))
     )
-    zoned = _with_zone(measured, _point_zones(trips, grid), "start_", "zone_name")
+    zoned = _with_zone(measured, _point_zones(trips, grid), "zone_name", "start_")
     deviation = F.when(F.col("stddev_m") < NOISE_M, 0.0).otherwise(F.col("stddev_m"))
     summary = trip_ops.distance_summary(zoned, ["zone_name", "time_of_day"])
     return summary.withColumn("stddev_m", deviation)

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roamrank.functions.polygons import strictly_contains, upward_edge
+from roamrank.functions.polygons import polygons_around, ring_edges
 from roamrank.scaling.joins import lookup_join
 from roamrank.sources.geojson import zone_rings, zone_shapes
 from roamrank.storage.scratch import materialize
@@ -39,11 +39,8 @@ class ZoneGrid:
     @classmethod
     def build(cls, zones: DataFrame) -> ZoneGrid:
         """Index ``feature_no, zone_name, geometry_json``."""
-        ring = F.col("ring")
-        edges = F.transform(ring, lambda vertex, i: upward_edge(vertex, ring[(i + 1) % F.size(ring)]))
-        rings = materialize(
-            zone_rings(zone_shapes(zones)).withColumn("edges", edges).drop("ring")
-        )
+        rings = zone_rings(zone_shapes(zones))
+        rings = materialize(rings.withColumn("edges", ring_edges("ring")).drop("ring"))
         width, height = _cell_size(rings)
 
         polygon = ["band", "feature_no", "zone_name", "polygon_no"]
@@ -75,34 +72,23 @@ class ZoneGrid:
         )
         return cls(materialize(cells), width, height)
 
-    def locate(
-        self,
-        points: DataFrame,
-        lat: Column | str = "lat",
-        lon: Column | str = "lon",
-        zone: str = "zone_name",
-    ) -> DataFrame:
-        """Add the name of the first feature that strictly contains each point, or null.
+    def locate(self, points: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
+        """Add the ``zone_name`` of the first feature that strictly contains each point, or null.
 
         Longitude and latitude are taken as plane coordinates. Edges and holes are outside.
         """
-        x, y = (F.col(value) if isinstance(value, str) else value for value in (lon, lat))
-        cell = {"_band": _step(y, self.band_height), "_column": _step(x, self.cell_width)}
-        around = F.filter(
-            "_polygons",
-            lambda p: x.between(p["west"], p["east"]) & strictly_contains(p["rings"], x, y),
-        )
-        return lookup_join(points.withColumns(cell), self.cells, [*cell], "left").select(
-            *points.columns, F.get(around, 0)["zone_name"].alias(zone)
-        )
+        cell = {"_band": _step(lat, self.band_height), "_column": _step(lon, self.cell_width)}
+        first = F.get(polygons_around("_polygons", lon, lat), 0)
+        candidates = lookup_join(points.withColumns(cell), self.cells, [*cell], "left")
+        return candidates.select(*points.columns, first["zone_name"].alias("zone_name"))
 
 
-def _step(degrees: Column, size: float) -> Column:
-    return F.floor(degrees / size)
+def _step(degrees: str, size: float) -> Column:
+    return F.floor(F.col(degrees) / size)
 
 
 def _steps(first: str, last: str, size: float) -> Column:
-    return F.sequence(_step(F.col(first), size), _step(F.col(last), size))
+    return F.sequence(_step(first, size), _step(last, size))
 
 
 def _cell_size(rings: DataFrame) -> tuple[float, float]:

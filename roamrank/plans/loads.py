@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamrank.functions.times import date_of
-from roamrank.jobs import loads
+from roamrank.jobs import loads, validation
 from roamrank.operators import merges
 from roamrank.sources import geojson, inference, lines, schemas
 from roamrank.sources.readers import read_table, read_tables
@@ -44,7 +44,7 @@ def zones_geojson_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_validation(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """Store clean trips apart from faulty and repeated ones, and count them by date and verdict."""
     trips = read_table(spark, data_dir, "trips")
-    return loads.validate_trips(trips, output or scratch_folder(spark))
+    return validation.validate_trips(trips, output or scratch_folder(spark)).counts()
 
 
 def trips_incremental_load(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:

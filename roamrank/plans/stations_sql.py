@@ -6,7 +6,9 @@ _MEANS = f"{per_active_day('start', 'trip_date')}, {per_active_day('end', 'trip_
 
 LOCATIONS = f"SELECT DISTINCT side, station_id, lat, lon FROM {SIDES}"
 
-LOCATION_COUNTS = f"SELECT side, station_id, lat, lon, count(*) AS n_trips FROM {SIDES} GROUP BY ALL"
+LOCATION_COUNTS = f"""
+SELECT side, station_id, lat, lon, count(*) AS n_trips FROM {SIDES} GROUP BY ALL
+"""
 
 DIRECTORY = f"""
 SELECT station_id, lat, lon,

@@ -73,7 +73,8 @@ def busiest(zones: str) -> str:
         GROUP BY ALL HAVING count(DISTINCT side) = 2
     )
     SELECT section,
-           row_number() OVER (PARTITION BY section ORDER BY n_trips DESC, zone_name)::INT AS rank_no,
+           row_number() OVER (PARTITION BY section ORDER BY n_trips DESC, zone_name)::INT
+               AS rank_no,
            zone_name, n_trips
     FROM counts QUALIFY rank_no <= 20"""
 

@@ -53,7 +53,7 @@ class Salting:
 
     on: list[str]
     column: str
-    hot: DataFrame | None
+    hot: DataFrame | None = None
 
     @classmethod
     def of(cls, frame: DataFrame, on: Sequence[str], rows_per_salt: int, column: str) -> Salting:
@@ -98,12 +98,17 @@ class Salting:
     def _salted(self, frame: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
         if self.hot is None:
             return frame
-        value = salt(F.coalesce("n_salts", F.lit(1)))
-        return frame.join(self.hot, self.on, "left").withColumn(self.column, value).drop("n_salts")
+        # The null key matches nothing, but an outer join still has to carry its rows somewhere.
+        marked = null_safe_join(frame, self.hot, self.on, "left")
+        return marked.withColumn(self.column, salt(F.coalesce("n_salts", F.lit(1)))).drop("n_salts")
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    rows_per_salt: int | None = None,
 ) -> DataFrame:
     """Join skewed ``facts`` to a ``lookup`` that has few rows per key.
 
@@ -114,7 +119,7 @@ def lookup_join(
         raise ValueError(f"a lookup cannot be joined as {how!r}")
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
-    salting = Salting.of(facts, on, ROWS_PER_SALT, "_salt")
+    salting = Salting.of(facts, on, rows_per_salt or ROWS_PER_SALT, "_salt")
     return salting.deal(facts).join(salting.copy(lookup), salting.keys, how).drop("_salt")
 
 
@@ -145,8 +150,9 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
     rows = Salting.of(left, on, ROWS_PER_TILE, "_row")
     columns = Salting.of(right, on, ROWS_PER_TILE, "_column")
     tile = list(dict.fromkeys(rows.keys + columns.keys))
-    left, right = columns.copy(rows.deal(left)), rows.copy(columns.deal(right))
-    return spread(left, *tile).join(spread(right, *tile).hint("merge"), tile).drop("_row", "_column")
+    left = spread(columns.copy(rows.deal(left)), *tile)
+    right = spread(rows.copy(columns.deal(right)), *tile)
+    return left.join(right.hint("merge"), tile).drop("_row", "_column")
 
 
 def null_safe_join(

@@ -1,10 +1,23 @@
-"""Support for the few steps that run NumPy inside tasks."""
+"""Running NumPy inside tasks, and independent Spark jobs side by side."""
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def side_by_side(spark: SparkSession, job: Callable, inputs: Iterable, at_a_time: int) -> list:
+    """``job`` of each input, a few at once so that one's small stages do not idle the cluster.
+
+    All jobs run to their end before the first failure, if any, is raised.
+    """
+    with ThreadPoolExecutor(at_a_time) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(job), value) for value in inputs]
+    return [run.result() for run in runs]
 
 
 def ship_with_tasks(module_name: str) -> None:

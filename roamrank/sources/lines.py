@@ -11,15 +11,15 @@ import operator
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roamrank.functions.text import convert
-from roamrank.scaling.ordered import with_position
+from roamrank.scaling.joins import fits_broadcast, spread
 from roamrank.sources import schemas
 from roamrank.sources.readers import CSV_DIALECT
 from roamrank.sources.schemas import Schema
-from roamrank.storage.scratch import scratch_folder
+from roamrank.storage.scratch import materialize, scratch_folder
 
 # Possessive repeats keep these patterns linear on long or cut-off lines.
 QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
@@ -34,20 +34,37 @@ def read_lines(spark: SparkSession, path: str, first_line_id: int = 1) -> DataFr
 
     To load a delivery apart from earlier ones, give it a ``first_line_id`` above theirs.
     """
-    raw = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("order_read"),
-        F.col("value").alias("raw_line"),
+    raw = materialize(
+        spark.read.text(path).select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("serial"),
+            F.col("value").alias("raw_line"),
+        )
     )
-    in_file = with_position(raw, ["block", "order_read"], per=["file_name"]).select(
-        "file_name", (F.col("position") + 1).cast("int").alias("line_no"), "raw_line"
+    # Serials run on within a block of a file. Only one summary row per block is ever sorted.
+    block = ["file_name", "block"]
+
+    def shift(window: WindowSpec) -> Column:
+        return F.sum("n_lines").over(window) - F.col("last_serial")
+
+    shifts = (
+        raw.groupBy(*block)
+        .agg(F.count("*").alias("n_lines"), F.max("serial").alias("last_serial"))
+        .withColumn("in_file", shift(Window.partitionBy("file_name").orderBy("block")))
+        .withColumn("overall", shift(Window.orderBy(*block)) + (first_line_id - 1))
     )
-    return with_position(in_file, ["file_name", "line_no"]).select(
-        (F.col("position") + first_line_id).alias("line_id"), *in_file.columns
+    return raw.join(materialize(shifts), block).selectExpr(
+        "serial + overall AS line_id", "file_name", "int(serial + in_file) AS line_no", "raw_line"
     )
 
 
+def non_empty_lines(lines: DataFrame) -> DataFrame:
+    """The lines that hold a record. Parsing is slow, so a compact delivery goes to all cores."""
+    records = lines.where(F.col("raw_line") != "")
+    return spread(records, "line_id") if fits_broadcast(lines) else records
+
+
 def csv_fields(line: Column | str) -> Column:
     """The fields of a CSV record of unknown width, unquoted but otherwise as written."""
     fields = F.regexp_extract_all(
@@ -69,7 +86,7 @@ def parse_csv_lines(
     Empty fields and ``null_text`` are null. A line is malformed if its quoting is broken, it has
     too few or too many fields, or a field does not fit its type; what is readable is still kept.
     """
-    records = lines.where(F.col("raw_line") != "")
+    records = non_empty_lines(lines)
     if header:
         records = records.where(F.col("line_no") != 1)
     as_text = schemas.ddl(dict.fromkeys([*schema, "_wrong_width"], "string"))
@@ -106,17 +123,19 @@ def parse_json_lines(
     as files, each wrapped in an object that also carries its line numbers.
     """
     declared = {(fields or {}).get(name, name): kind for name, kind in schema.items()}
-    record = F.when(_is_json_object("raw_line"), F.translate("raw_line", "\r\n", "  "))
+    record = F.when(_is_json_object("raw_line"), F.expr(r"replace(raw_line, '\n', ' ')"))
     wrapped = F.format_string(
         '{"line":%s,"record":%s}', F.to_json(F.struct("*")), F.coalesce(record, F.lit("null"))
     )
     spark = lines.sparkSession
     staged = scratch_folder(spark, "json-lines")
-    lines.where(F.col("raw_line") != "").select(wrapped).write.text(staged)
+    non_empty_lines(lines).select(wrapped).write.text(staged)
     layout = (
         f"line {lines.schema.simpleString()}, record struct<{schemas.ddl(declared)}>, misfit string"
     )
-    reader = spark.read.schema(layout).options(columnNameOfCorruptRecord="misfit", **STRICT_JSON)
+    reader = spark.read.schema(layout).options(
+        columnNameOfCorruptRecord="misfit", lineSep="\n", **STRICT_JSON
+    )
     return _computed_once(reader.json(staged), "row", F.struct("*")).select(
         "row.line.*",
         *[F.col("row.record")[field].alias(name) for field, name in zip(declared, schema)],

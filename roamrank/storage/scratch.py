@@ -19,12 +19,14 @@ _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 def checkpoint_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may do without a configured one."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="roamrank-"))
-    return context.getCheckpointDir()
+        folder = tempfile.mkdtemp(prefix="roamrank-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
 
 
 @functools.lru_cache(maxsize=8)

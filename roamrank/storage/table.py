@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roamrank.scaling.joins import fits_broadcast
 from roamrank.storage import files, versions
 from roamrank.storage.scratch import materialize
 
@@ -65,7 +66,13 @@ class StoredTable:
         if not self.exists():
             return rows.distinct()
         rows = materialize(rows.distinct())
-        return rows.subtract(self.read_near(rows).select(rows.columns).distinct())
+        stored = self.read_near(rows).select(rows.columns)
+        marks = rows.select(F.xxhash64(*rows.columns).alias("_mark"))
+        if fits_broadcast(marks):
+            # A small batch then costs a scan of the stored rows, but no shuffle of them.
+            suspected = F.xxhash64(*rows.columns) == F.col("_mark")
+            stored = stored.join(F.broadcast(marks), suspected, "left_semi")
+        return rows.subtract(stored.distinct())
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> StoredTable:
         """Make ``rows`` the whole table."""
@@ -94,6 +101,10 @@ class StoredTable:
             rows = self.read_near(rows).unionByName(rows)
         return self._change(combine(rows), batch_id, lambda old, new: old | new)
 
+    def compact(self) -> StoredTable:
+        """Rewrite the table as one version, which ends its need for all earlier ones."""
+        return self.replace(self.read())
+
     def _notes(self) -> dict:
         version = versions.current_version(self.spark, self.path)
         return version.notes if version else {}

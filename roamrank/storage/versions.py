@@ -52,6 +52,15 @@ def require_version(spark: SparkSession, output: str) -> Version:
     return version
 
 
+def superseded_folders(spark: SparkSession, output: str) -> list[str]:
+    """The older versions that the current one takes no files from, for a retention job to drop."""
+    current = require_version(spark, output)
+    parts = current.notes.get("parts", {}).values()
+    in_use = {folder.split("/")[0] for held_in in parts for folder in held_in}
+    names = version_names(spark, output)
+    return [f"{output}/{name}" for name in names[: names.index(current.name)] if name not in in_use]
+
+
 @contextmanager
 def new_version(spark: SparkSession, output: str) -> Iterator[Version]:
     """Publish what the block writes to ``version.folder``, unless the block fails.

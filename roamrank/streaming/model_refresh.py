@@ -76,22 +76,20 @@ class _TrainedFrame:
     def refresh(self, stored: DataFrame, log: DataFrame, delivered: DataFrame) -> DataFrame:
         """The ``stored`` factors once ``delivered``, which is already in ``log``, is taken in."""
         by_active = _current_ratings_of(delivered.select("user_id"), log)
+        refitted = fold_in(by_active, "user_id", self._movies, self._settings)
         users = (
             by_active.groupBy("user_id")
             .agg(F.count("*").alias("num_ratings"))
-            .join(self._fit(by_active, "user_id", self._movies).drop("num_ratings"), "user_id", "left")
+            .join(refitted.drop("num_ratings"), "user_id", "left")
             .withColumn("factors", F.coalesce("factors", F.lit(self._average_user)))
         )
         stored = materialize(_with_folded(stored, "user", users))
 
         unsettled = by_active.select("movie_id").distinct().join(self._settled, "movie_id", "anti")
         raters = FactorModel.from_table(stored, self._settings).users
-        movies = self._fit(_current_ratings_of(unsettled, log), "movie_id", raters)
+        movies = fold_in(_current_ratings_of(unsettled, log), "movie_id", raters, self._settings)
         return _with_folded(stored, "movie", movies)
 
-    def _fit(self, ratings: DataFrame, key: str, fixed: DataFrame) -> DataFrame:
-        return fold_in(ratings, key, fixed, self._settings)
-
 
 def _current_ratings_of(ids: DataFrame, log: DataFrame) -> DataFrame:
     return materialize(merges.current_ratings(lookup_join(log, ids.distinct(), ids.columns)))

@@ -37,7 +37,7 @@ def as_if_large(spark, monkeypatch) -> Iterator[None]:
         ordered: {"COPIES_PER_PIECE": 4},
         components: {"LAST_LINKS": 5},
         point_index: {"FANOUT": 6, "STRETCH": 16},
-        cosine_join: {"MAX_TILE_WORK": 400, "POSTINGS_PER_CHUNK": 8},
+        cosine_join: {"MAX_TILE_WORK": 400, "POSTINGS_PER_CHUNK": 8, "COPIES_PER_TASK": 5},
         cosine_search: {"BLOCK_SIZE": 24, "MAX_PACKED_ENTRIES": 25},
         kernels: {"DENSE_STEP": 7},
         recommendations: {"MOVIES_PER_SHELF": 6, "USERS_PER_TILE": 15},

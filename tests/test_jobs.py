@@ -42,7 +42,8 @@ def native(tables, tmp_path_factory):
     }
     for table, header in headers.items():
         with open(folder / f"{table}.csv", "w", newline="", encoding="utf-8") as text:
-            csv.writer(text).writerows(([header] if header else []) + fetch(f"FROM {table}", tables))
+            rows = fetch(f"FROM {table}", tables)
+            csv.writer(text).writerows([header, *rows] if header else rows)
     fields = [schemas.CATALOG_FIELDS.get(name, name) for name in schemas.PRODUCTS]
     crawl = [json.dumps(dict(zip(fields, row))) for row in fetch("FROM products", tables)]
     (folder / "products.json").write_text("\n".join(crawl))
@@ -118,7 +119,7 @@ def test_a_stopped_run_redoes_only_what_is_missing(spark, tables, output):
         runner.run_reports(spark, tables, output)
     with pytest.raises(FileNotFoundError):
         runner.read_result(spark, output, stopped)
-    finished = {name: versions.current_version(spark, f"{output}/{name}") for name in runner.REPORTS}
+    finished = {name: versions.current_version(spark, f"{output}/{name}") for name in EXACT_REPORTS}
 
     counts = dict(runner.run_reports(spark, tables, output).collect())
     assert counts.pop("recommender_evaluation") == 1

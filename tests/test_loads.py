@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from roamrank.jobs import loads
+from roamrank.jobs import loads, validation
 from roamrank.operators import merges
 from roamrank.sources import schemas
 from roamrank.storage.table import StoredTable
@@ -31,14 +31,16 @@ def deliveries(spark, files, plan):
 in_any_order = pytest.mark.parametrize("plan", ["at once", "backwards and again"])
 
 
-def test_validation_replaces_both_tables_and_leaves_only_sound_trips(spark, output, tmp_path):
-    loads.validate_trips(make(spark, "trips", [trip(5, 6), trip(5, None)]), output)
-    counts = loads.validate_trips(make(spark, "trips", [trip(), trip(), trip(leaves=None)]), output)
-    assert_rows(counts.drop("trip_date"), [("ok", 1), ("repeat", 1), ("missing_time", 1)])
-    clean = StoredTable(spark, f"{output}/clean").read()
-    assert_rows(clean, make(spark, "trips", [trip()]))
-    again = loads.validate_trips(clean, str(tmp_path / "again"))
-    assert_rows(again.drop("trip_date"), [("ok", 1)])
+def test_validation_replaces_both_tables_and_leaves_only_sound_trips(spark, output):
+    validation.validate_trips(make(spark, "trips", [trip(5, 6), trip(5, None)]), output)
+    validation.validate_trips(make(spark, "trips", [trip(), trip(), trip(leaves=None)]), output)
+    stored = validation.read_validated(spark, output)
+    assert_rows(stored.counts().drop("trip_date"), [("ok", 1), ("repeat", 1), ("missing_time", 1)])
+    assert_rows(stored.clean, make(spark, "trips", [trip()]))
+    set_aside = make(spark, "trips", [trip(), trip(leaves=None)])
+    assert_rows(stored.quarantine.drop("verdict"), set_aside)
+    again = validation.validate_trips(stored.clean, output)
+    assert_rows(again.counts().drop("trip_date"), [("ok", 1)])
 
 
 @in_any_order
@@ -79,7 +81,8 @@ def test_the_latest_version_of_a_rating_wins(spark, output, plan):
 
 @in_any_order
 def test_the_last_crawled_line_replaces_a_product_whole(spark, output, plan):
-    stored = [("A", "Old", "Acme"), ("B", None, "a"), ("B", "b", None), ("B", "b", "z"), ("", "E", "")]
+    stored = [("A", "Old", "Acme"), ("B", None, "a"), ("B", "b", None), ("B", "b", "z")]
+    stored.append(("", "No id", ""))
     files = {
         "a": [{"asin": "A", "title": "First", "brand": "Acme"}, {"asin": 7}, {"asin": ""}, {}, []],
         "b": [{"asin": "A", "title": "Last"}, {"asin": "7", "price": 2.5, "also_buy": "none"}],

@@ -64,11 +64,10 @@ def ranked(pairs, k, sign=1):
 
 @pytest.mark.parametrize("k", [1, 4])
 def test_nearest_neighbours(any_size, frame, register, distances, k):
-    expected = [
-        (place, rank, other, km)
-        for place in register
-        for rank, _, other, km in ranked({(place, b): distances[place, b] for b in register if b != place}, k)
-    ]
+    expected = []
+    for place in register:
+        others = {(other,): distances[place, other] for other in register if other != place}
+        expected += [(place, *row) for row in ranked(others, k)]
     assert_rows(places.nearest_neighbours(frame, k), expected)
 
 

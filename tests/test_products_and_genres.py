@@ -20,7 +20,8 @@ def movie_ratings(spark, rows):
 
 
 def test_low_ratings_drop_empty_titles_but_keep_null_ones(spark, any_size):
-    given = {"a": [1.0, 1.0, 2.0, 3.0, None], **dict.fromkeys(["b", "c", "d", "x", "", None], [1.0])}
+    given = {"a": [1.0, 1.0, 2.0, 3.0, None]}
+    given |= dict.fromkeys(["b", "c", "d", "x", "", None], [1.0])
     titles = [("a", "T"), ("a", "T"), ("b", ""), ("c", None), ("d", " "), ("", "E"), (None, "N")]
     tables = product_ratings(spark, given), table_of(spark, "products", "product_id title", titles)
     assert_rows(
@@ -46,8 +47,9 @@ def test_alternatives_must_be_listed_proven_and_better(spark, any_size):
     catalog = [{"product_id": product} for product in given if product != "unlisted"]
     catalog.append({"product_id": "poor", "also_buy": ["b", "b", None, "unlisted", "thin"]})
     catalog.append({"product_id": "poor", "also_viewed": ["a", "b", "equal", "poor"]})
+    tables = product_ratings(spark, given), make(spark, "products", catalog)
     assert_rows(
-        products.better_alternatives(product_ratings(spark, given), make(spark, "products", catalog)),
+        products.better_alternatives(*tables),
         [("poor", 2.0, 2, "a", 4.0), ("lone", 1.0, 0, None, None), ("equal", 2.0, 0, None, None)],
     )
 

@@ -15,6 +15,7 @@ from roamrank.operators.recommendations import recommend_by_factors
 from roamrank.plans import models as queries
 from roamrank.plans import reports
 from roamrank.plans.shared_sql import MOVIE_GENRES, RATED, SPLIT_RATINGS
+from roamrank.sources.readers import read_table
 from tests.support import assert_rows, fetch, sample_dir, table_of
 
 SCORABLE = f"""(
@@ -54,13 +55,24 @@ def test_the_split_follows_the_seed_and_the_share(spark):
 
 def test_ids_that_agree_in_their_low_32_bits_stay_apart(spark, any_size):
     users, movies = [5, 5 + 2**32, -(2**62)], [9, 9 + 2**32]
-    rows = [(u, m, (1.0 + i) * (1 + j) - 0.5) for i, u in enumerate(users) for j, m in enumerate(movies)]
+    given = zip(itertools.product(users, movies), [0.5, 1.5, 1.5, 3.5, 2.5, 5.5])
+    rows = [(*pair, rating) for pair, rating in given]
     settings = FactorSettings(rank=2, regularisation=0.001)
     scored = fit_factors(frame(spark, rows), settings).predict(frame(spark, [*rows, (6, 9, 1.0)]))
     expected = [*rows, (6, 9, None)]
     assert_rows(scored.select("user_id", "movie_id", "prediction"), expected, tolerance=0.15)
 
 
+def test_training_hot_ids_as_twins_costs_no_accuracy(spark, monkeypatch):
+    train, test = ratings.train_and_test(read_table(spark, sample_dir(), "movie_ratings"))
+    whole = evaluation.compare_with_baseline(fit_factors(train), train, test).first()
+    monkeypatch.setattr("roamrank.operators.factors.RATINGS_PER_TWIN", 120)
+    twinned = evaluation.compare_with_baseline(fit_factors(train), train, test).first()
+    assert twinned.n_scored == whole.n_scored
+    assert twinned.model_rmse != whole.model_rmse
+    assert twinned.model_rmse == pytest.approx(whole.model_rmse, rel=0.02)
+
+
 def test_held_out_predictions_beat_the_mean_and_agree_with_the_report(spark):
     found = queries.factor_model_predictions(spark, sample_dir())
     known = fetch(f"SELECT user_id, movie_id, rating FROM {SCORABLE} WHERE known", sample_dir())
@@ -191,7 +203,8 @@ def exact_adjusted_ratings(rows):
 
 def test_adjusted_ratings_reach_the_minimum_with_a_hot_movie(spark, as_if_large):
     draw = random.Random(13)
-    rows = [(draw.randrange(50), draw.choice([0, 0, 1, 2, 3]), draw.randint(1, 10) / 2) for _ in range(900)]
+    movies = [0, 0, 1, 2, 3]
+    rows = [(draw.randrange(50), draw.choice(movies), draw.randint(1, 10) / 2) for _ in range(900)]
     found = offsets.adjusted_movie_ratings(frame(spark, [*rows, (1, 9, None)]))
     assert_rows(found, exact_adjusted_ratings(rows), tolerance=1e-6)
 

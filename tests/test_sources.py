@@ -54,7 +54,8 @@ def test_csv_lines_keep_what_is_readable(spark):
 
 def test_csv_lines_with_broken_quoting_are_flagged(spark):
     delivery = make_lines(spark, {"a.csv": ['1,"a"b,2', '1,a,"2', '1,a"b,2', '1,"' + "x" * 99_999]})
-    assert [r.malformed for r in lines.parse_csv_lines(delivery, SMALL, False).collect()] == [True] * 4
+    parsed = lines.parse_csv_lines(delivery, SMALL, header=False)
+    assert_rows(parsed.select("malformed"), [(True,)] * 4)
 
 
 def test_csv_lines_skip_headers_and_honour_the_null_text(spark):
@@ -132,7 +133,8 @@ def test_lines_are_numbered_across_file_splits(spark, tmp_path):
 def test_trip_files_give_wall_clock_times(spark, tmp_path):
     (tmp_path / "trips.csv").write_text(
         '"tripduration","starttime"\n'
-        '60,"2024-03-10 02:30:00.6790",2024-03-10 02:31:00,NULL,"A ""B""",1,2,5000000000,,3,4,9,,,0\n'
+        '60,"2024-03-10 02:30:00.6790",2024-03-10 02:31:00,NULL,"A ""B""",1,2,'
+        "5000000000,,3,4,9,,,0\n"
     )
     row = readers.read_input(spark, str(tmp_path / "trips.csv"), "trips").first()
     assert row[:5] == (60, at("03-10 02:30:00.679"), at("03-10 02:31"), None, 'A "B"')
@@ -170,9 +172,8 @@ def test_a_feature_collection_becomes_numbered_shapes(spark, tmp_path):
     path = tmp_path / "zones.geojson"
     path.write_text(json.dumps({"type": "FeatureCollection", "features": features}, indent=2))
     shapes = geojson.zone_shapes(readers.read_input(spark, str(path), "zones"))
-    box = (0, 0, 4, 3.5)
-    expected = [(1, "Same", [[ring]], box), (2, "Same", [[ring]], box), (3, "Same", None, (None,) * 4)]
-    assert_rows(shapes, expected)
+    areas = [(number, "Same", [[ring]], (0, 0, 4, 3.5)) for number in (1, 2)]
+    assert_rows(shapes, [*areas, (3, "Same", None, (None,) * 4)])
 
 
 @pytest.mark.parametrize("single_file", [False, True])

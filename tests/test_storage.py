@@ -59,6 +59,16 @@ def test_a_repeated_batch_is_applied_once(spark, output):
     assert_rows(table.read(), [(1, 2)])
 
 
+def test_compaction_frees_old_versions_and_remembers_the_last_batch(spark, output):
+    table = StoredTable(spark, output, "key")
+    for batch_id in (0, 1):
+        table.append(amounts(spark, (1, batch_id)), batch_id)
+    assert versions.superseded_folders(spark, output) == []
+    assert_rows(table.compact().read(), [(1, 0), (1, 1)])
+    assert versions.superseded_folders(spark, output) == [f"{output}/v00000{n}" for n in (1, 2)]
+    assert table.has_batch(1)
+
+
 def test_an_empty_table_keeps_its_columns(spark, output):
     stored = StoredTable(spark, output, "key").replace(amounts(spark)).read()
     assert (stored.columns, stored.count()) == (["key", "amount"], 0)
@@ -69,7 +79,8 @@ def test_scratch_lies_in_the_checkpoint_folder_and_a_scope_frees_only_its_own(sp
     with scratch.scratch_scope(spark):
         passing = scratch.materialize(spark.range(3)).inputFiles()[0]
     passing = Path(urlparse(passing).path)
-    assert passing.is_relative_to(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    shared = spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir())
+    assert passing.is_relative_to(urlparse(shared).path)
     assert not passing.exists()
     assert kept.count() == 3
 

@@ -1,4 +1,4 @@
-"""Each job is stopped in the middle of its second batch, at every table it writes, and restarted."""
+"""Each streaming job is stopped in the middle of its second batch, and then restarted."""
 
 import datetime
 import json
@@ -99,13 +99,14 @@ def test_a_trip_delivered_again_counts_once(run_with_a_stop, trip_batches, stop_
 def test_the_leaderboard_follows_changes_of_mind(spark, run_with_a_stop, stop_at):
     first = [(user, movie, 3.0, 50) for user in range(11) for movie in (1, 2)]
     first += [(user, 3, 5.0, 50) for user in range(10)]
-    newer, stale, same_second, unrated = (0, 1, 1.0, 60), (1, 1, 5.0, 40), (0, 2, 4.0, 50), (1, 2, None, 99)
-    second = [newer, stale, same_second, unrated, (0, 3, 5.0, 60), (11, 2, 2.0, 1)]
+    newer, stale, same_second = (0, 1, 1.0, 60), (1, 1, 5.0, 40), (0, 2, 4.0, 50)
+    second = [newer, stale, same_second, (1, 2, None, 99), (0, 3, 5.0, 60), (11, 2, 2.0, 1)]
     columns = " ".join(schemas.MOVIE_RATINGS)
     batches = [table_of(spark, "movie_ratings", columns, rows) for rows in (first, second)]
     movies = table_of(spark, "movies", "movie_id genres", [(n, "Drama|Crime") for n in (1, 2, 3)])
+    job = ratings.genre_leaderboard
     assert_rows(
-        run_with_a_stop(ratings.genre_leaderboard, "movie_ratings", batches, movies, stop_at=stop_at),
+        run_with_a_stop(job, "movie_ratings", batches, movies, stop_at=stop_at),
         [("Drama", 1, 2, None, 12, 3.0), ("Drama", 2, 1, None, 11, 31 / 11)],
     )
 
@@ -126,12 +127,15 @@ def test_the_refreshed_model_does_not_depend_on_stops_or_batching(spark, run_wit
     rows = [(user, movie, 1.0 + (user * movie) % 5, 10) for user in range(6) for movie in range(4)]
     history = table_of(spark, "movie_ratings", " ".join(schemas.MOVIE_RATINGS), rows)
     # The line that is not a rating is made up for the test.
-    files = {"a": ["header", "70,1,5,20", "70,80,4,20"], "b": ["header", "70,1,1,30", "71,80,2,30", "x"]}
+    files = {
+        "a": ["header", "70,1,5,20", "70,80,4,20"],
+        "b": ["header", "70,1,1,30", "71,80,2,30", "x"],
+    }
     lines = make_lines(spark, files)
     batches = [lines.where(lines.file_name == name) for name in files]
     resumed = run_with_a_stop(model_refresh.refresh_factor_model, "rating_lines", batches, history)
     folded = resumed.where("origin = 'folded_in'").select("kind", "entity_id", "num_ratings")
-    assert_rows(folded, [("user", 70, 2), ("user", 71, 1), ("movie", 80, 2)])
+    assert_rows(folded, [("user", 70, 2), ("user", 71, 1), ("movie", 1, 7), ("movie", 80, 2)])
 
     at_once = str(tmp_path / "at-once")
     everything = runtime.watch_folder(spark, str(tmp_path / "landing"), "rating_lines")
@@ -151,5 +155,5 @@ def test_the_refreshed_model_covers_and_fits_the_delivered_ratings(spark, output
     assert len(factors) == len(table) > models.read_factors(spark, f"{output}/trained").count()
     current = fetch(loads_sql.MERGED_RATINGS, sample_dir())
     delivered = [row[:3] for row in current if row[-1] == "delivered"]
-    errors = [np.dot(factors["user", u], factors["movie", m]) - rating for u, m, rating in delivered]
+    errors = [np.dot(factors["user", u], factors["movie", m]) - r for u, m, r in delivered]
     assert np.sqrt(np.mean(np.square(errors))) < 0.7 * np.std([row[2] for row in delivered])
