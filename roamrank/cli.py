@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from roamrank.jobs import loads, runner
 from roamrank.plans import catalog
 from roamrank.session import build_session
-from roamrank.sources.lines import read_lines
 from roamrank.sources.readers import read_input
 from roamrank.storage import versions
 from roamrank.storage.table import StoredTable
@@ -66,7 +65,7 @@ def _run_all(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _run_load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    lines = read_lines(spark, args.files, args.first_line_id)
+    lines = loads.receive_files(spark, args.files, args.output)
     initial = read_input(spark, args.initial, args.table) if args.initial else None
     return LOADS[args.table](lines, args.output, initial).read()
 
@@ -135,10 +134,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     command = _command(commands, "load", "Merge delivered text files into a table.", _run_load)
     command.add_argument("table", choices=LOADS)
-    command.add_argument("files", help="the delivered files; later names count as newer")
+    command.add_argument("files", help="the delivered files; later runs, then names, are newer")
     command.add_argument("output", help="folder of the table and its quarantine")
     command.add_argument("--initial", help="rows to start the table with")
-    command.add_argument("--first-line-id", type=int, default=1, help="above earlier deliveries'")
 
     streams = family("stream", "Keep a result current as files land in a folder.")
     for name, (job, streamed, static) in STREAMS.items():

@@ -7,12 +7,13 @@ so the way to recover from a stop is to run it again.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamrank.operators import merges
 from roamrank.operators.products import identified
 from roamrank.operators.ratings import rated
+from roamrank.scaling.joins import lookup_join
 from roamrank.sources import lines as line_parsers
 from roamrank.sources import schemas
 from roamrank.storage.scratch import materialize, scratch_scope
@@ -24,6 +25,25 @@ BUCKETS = 16
 MOVIE_SCALE = (0.5, 5.0)
 
 
+def receive_files(spark: SparkSession, path: str, output: str) -> DataFrame:
+    """Delivered text files as lines, numbered after all that ``output`` has received before.
+
+    A table ``files`` remembers the numbers, so a file that is sent again keeps its old ones and
+    cannot undo a later delivery. A file must not change once it has been received.
+    """
+    lines = line_parsers.read_lines(spark, path)
+    ledger = StoredTable(spark, f"{output}/files")
+    spans = lines.groupBy("file_name").agg(
+        F.min("line_id").alias("first_id"), F.max("line_id").alias("last_id")
+    )
+    known = ledger.read_near(spans)
+    taken = known.agg(F.max("last_id")).first()[0] or 0
+    after_those = {name: F.col(name) + taken for name in ("first_id", "last_id")}
+    ledger.append(spans.join(known, "file_name", "left_anti").withColumns(after_those))
+    numbered = lookup_join(lines, ledger.read(), ["file_name"])
+    return numbered.withColumn("line_id", F.expr("first_id + line_no - 1")).select(*schemas.LINES)
+
+
 def load_trips(lines: DataFrame, output: str, initial: DataFrame | None = None) -> StoredTable:
     """Add each delivered trip once, however late, unless an equal trip is stored already.
 

@@ -51,7 +51,7 @@ def run_reports(
 
     A report's result and side files are published together under ``<output>/<name>``, so a stop
     leaves each report either whole or absent. One failing report does not hold up the others; its
-    error is raised once they are done. Use a new output folder for each new state of the inputs.
+    error is raised once they are done. If the tables change in place, use a new output folder.
     """
     unknown = sorted(set(names) - set(REPORTS))
     if unknown:
@@ -73,7 +73,7 @@ def read_result(spark: SparkSession, output: str, name: str) -> DataFrame:
 
 def _ensure_result(spark: SparkSession, name: str, data_dir: str, output: str) -> int:
     finished = versions.current_version(spark, output)
-    if finished:
+    if finished and finished.notes["data_dir"] == data_dir:
         return finished.notes["n_rows"]
     report = REPORTS[name]
     for table in report.tables:
@@ -84,5 +84,5 @@ def _ensure_result(spark: SparkSession, name: str, data_dir: str, output: str) -
             paths.append(version.folder)
         folder = f"{version.folder}/{RESULT_FOLDER}"
         report.run(spark, *paths).write.parquet(folder)
-        version.notes["n_rows"] = spark.read.parquet(folder).count()
+        version.notes = {"data_dir": data_dir, "n_rows": spark.read.parquet(folder).count()}
     return version.notes["n_rows"]

@@ -53,6 +53,12 @@ def _best(similarity: np.ndarray, partners: np.ndarray, k: int) -> np.ndarray:
     return contenders[np.lexsort((partners[contenders], -score[contenders]))[:k]]
 
 
+def _best_per_row(rows: np.ndarray, columns: np.ndarray, scores: np.ndarray, k: int) -> tuple:
+    """The row, column and value of the ``k`` highest scores in each row of a dense matrix."""
+    best = np.argpartition(scores, -min(k, len(columns)), axis=1)[:, -k:]
+    return rows[:, None], columns[best], np.take_along_axis(scores, best, axis=1)
+
+
 class _SparseTile:
     """Rows of ``feature, own, postings`` as flat arrays."""
 
@@ -127,6 +133,7 @@ def answer_requests(table: pa.Table, k: int) -> pa.Table:
 
 def top_within_block(block: pa.Table, k: int) -> pa.Table:
     """The best ``k`` partners of each row of ``id, feature[], weight[]`` among the other rows."""
+    block = block.sort_by("id")
     ids, rows, weights = block["id"].to_numpy(), _owners(block["feature"]), _flat(block["weight"])
     _, feature = np.unique(_flat(block["feature"]), return_inverse=True)
     is_shared = np.bincount(feature) > 1
@@ -138,9 +145,8 @@ def top_within_block(block: pa.Table, k: int) -> pa.Table:
         dense[rows[inside], column[inside] - start] = weights[inside]
         cosines += dense @ dense.T
     np.fill_diagonal(cosines, 0)
-    best = (_best(row, ids, k) for row in cosines)
-    found = [(vector, ids[at], row[at]) for vector, row, at in zip(ids, cosines, best)]
-    return _table(found, id=int, partner=int, similarity=float)
+    found = _table([_best_per_row(ids, ids, cosines, k)], id=int, partner=int, similarity=float)
+    return found.filter(pc.field("similarity") > 0)
 
 
 def top_scores(users: pa.Table, movies: pa.Table, k: int) -> pa.Table:
@@ -152,9 +158,7 @@ def top_scores(users: pa.Table, movies: pa.Table, k: int) -> pa.Table:
         user_factors = _flat(some["factors"]).reshape(len(some), -1)
         scores = user_factors @ movie_factors.reshape(len(movies), -1).T
         scores[_owners(some["seen"]), np.searchsorted(movie_ids, _flat(some["seen"]))] = -np.inf
-        best = np.argpartition(scores, -min(k, len(movies)), axis=1)[:, -k:]
-        user_ids = some["user_id"].to_numpy()[:, None]
-        found.append((user_ids, movie_ids[best], np.take_along_axis(scores, best, axis=1)))
+        found.append(_best_per_row(some["user_id"].to_numpy(), movie_ids, scores, k))
     return _table(found, user_id=int, movie_id=int, score=float).filter(pc.field("score") > -np.inf)
 
 

@@ -56,7 +56,7 @@ def fit_offsets(
 
 
 def adjusted_movie_ratings(
-    ratings: DataFrame, penalty: float = 10.0, tolerance: float = 1e-7
+    ratings: DataFrame, penalty: float = 10.0, tolerance: float = 1e-8
 ) -> DataFrame:
     """Each movie's plain mean, and its mean corrected for its raters and for thin evidence."""
     offsets = fit_offsets(ratings, MOVIE_PAIR, penalty, tolerance)

@@ -74,37 +74,46 @@ def recommend_by_factors(
             "shelf", F.expr(f"position div {MOVIES_PER_SHELF}")
         )
     )
-    seen = materialize(
-        lookup_join(
-            rated(ratings).select(*MOVIE_PAIR), shelved.select("movie_id", "shelf"), ["movie_id"]
-        )
-        .groupBy("user_id", "shelf")
-        .agg(F.collect_set("movie_id").alias("seen"))
-    )
-    scores = _score_shelves(model.users.selectExpr("*", "0L AS shelf"), shelved, seen, k)
+    pairs = rated(ratings).select(*MOVIE_PAIR)
+    first_visits = model.users.selectExpr("*", "0L AS shelf")
+    scores = materialize(_score_shelves(first_visits, shelved.where("shelf = 0"), pairs, k))
 
     # One number for every further shelf: the length of its first, and so longest, movie.
     heads = shelved.where(f"shelf > 0 AND position % {MOVIES_PER_SHELF} = 0").select("length")
     longest = [length for (length,) in heads.collect()]
     if longest:
-        scores = materialize(scores)
-        to_beat = scores.groupBy("user_id").agg(
-            F.when(F.count("*") == k, F.min("score")).alias("to_beat")
-        )
-        bar = F.coalesce(F.try_divide("to_beat", norm("factors")), F.lit(0.0)) * (1 - 1e-9)
-        depth = F.size(F.filter(F.lit(longest), lambda length: length >= F.col("bar")))
-        users = model.users.join(to_beat, "user_id", "left").withColumn("bar", bar)
-        users = users.select("user_id", "factors", depth.cast("bigint").alias("depth"))
-        visits = count_up(users, F.col("depth"), "shelf").drop("depth")
-        scores = scores.union(_score_shelves(visits, shelved, seen, k))
+        unsure = _shelves_to_search(model.users, scores, longest, k)
+        visits = count_up(unsure, F.col("depth"), "shelf").drop("depth")
+        their_pairs = lookup_join(pairs, unsure.select("user_id"), ["user_id"])
+        further = _score_shelves(visits, shelved.where("shelf > 0"), their_pairs, k)
+        scores = scores.union(materialize(further))
 
     lists = top_k(scores, [F.desc("score"), "movie_id"], k, per=["user_id"])
-    titled = lookup_join(materialize(lists), shelved.select("movie_id", "title"), ["movie_id"])
+    titled = lookup_join(lists, shelved.select("movie_id", "title"), ["movie_id"])
     return titled.select("user_id", "rank_no", "movie_id", "title", "score")
 
 
-def _score_shelves(visits: DataFrame, shelved: DataFrame, seen: DataFrame, k: int) -> DataFrame:
-    """The best ``k`` unseen movies for each visit of a user to a shelf, computed tile by tile."""
+def _shelves_to_search(
+    users: DataFrame, scores: DataFrame, longest: list[float], k: int
+) -> DataFrame:
+    """The users whose list could still change, with the ``depth`` of shelves they must search."""
+    to_beat = scores.groupBy("user_id").agg(F.expr(f"if(count(*) = {k}, min(score), 0) AS to_beat"))
+    needed = F.coalesce(F.try_divide("to_beat", norm("factors")), F.lit(0.0)) * (1 - 1e-9)
+    depth = F.size(F.filter(F.lit(longest), lambda length: length >= F.col("needed")))
+    return (
+        materialize(users.join(to_beat, "user_id", "left").withColumn("needed", needed))
+        .where(F.col("needed") <= max(longest))
+        .select("user_id", "factors", depth.cast("bigint").alias("depth"))
+    )
+
+
+def _score_shelves(visits: DataFrame, shelved: DataFrame, pairs: DataFrame, k: int) -> DataFrame:
+    """The best ``k`` movies outside ``pairs`` for each visit of a user to a shelf, tile by tile."""
+    seen = (
+        lookup_join(pairs, shelved.select("movie_id", "shelf"), ["movie_id"])
+        .groupBy("user_id", "shelf")
+        .agg(F.collect_set("movie_id").alias("seen"))
+    )
     tiles = Salting.of(visits, ["shelf"], USERS_PER_TILE, "tile")
     users = tiles.deal(visits).join(seen, ["user_id", "shelf"], "left")
     movies = tiles.copy(shelved.select("shelf", "movie_id", "factors"))

@@ -22,6 +22,8 @@ ROWS_PER_TILE = 2_000
 MAX_HOT_KEYS = 10_000
 MAX_SALTS = 10_000
 SAMPLED_PER_SALT = 100
+BYTES_PER_SPREAD = 2**20
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -35,16 +37,14 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= settings.autoBroadcastJoinThreshold()
 
 
-def shuffle_partitions(frame: DataFrame) -> int:
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` for a step whose work is far larger than its input.
 
     A fixed partition count keeps adaptive execution from merging such a step into few tasks.
     """
-    return frame.repartition(shuffle_partitions(frame), *keys)
+    spark = frame.sparkSession
+    useful = max(spark.sparkContext.defaultParallelism, estimated_bytes(frame) // BYTES_PER_SPREAD)
+    return frame.repartition(min(useful, int(spark.conf.get(PARTITIONS_SETTING))), *keys)
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roamrank.scaling.joins import null_safe_join, shuffle_partitions
+from roamrank.scaling.joins import null_safe_join, spread
 from roamrank.storage.scratch import materialize
 
 PIECE = "_piece"
@@ -50,12 +50,8 @@ def count_up(frame: DataFrame, last: Column, name: str) -> DataFrame:
     """Repeat each row with ``name`` running from 1 to ``last``, sharing long runs among tasks."""
     starts = F.sequence(F.lit(1), last, F.lit(COPIES_PER_PIECE))
     run = F.sequence(F.col(name), F.least(last, F.col(name) + (COPIES_PER_PIECE - 1)))
-    return (
-        frame.where(last >= 1)
-        .withColumn(name, F.explode(starts))
-        .repartition(shuffle_partitions(frame), name, *frame.columns)
-        .withColumn(name, F.explode(run))
-    )
+    pieces = frame.where(last >= 1).withColumn(name, F.explode(starts))
+    return spread(pieces, *pieces.columns).withColumn(name, F.explode(run))
 
 
 def exact_median(counted: DataFrame, value: str, per: Sequence[str] = ()) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamrank.functions.text import DECIMAL_NUMBER, convert, non_empty
-from roamrank.sources.lines import csv_fields
+from roamrank.sources.lines import csv_fields, non_empty_lines
 
 # From narrowest to widest: each type can hold every value of the ones before it.
 TYPES = ("int", "bigint", "double", "string")
@@ -18,7 +18,7 @@ TYPES = ("int", "bigint", "double", "string")
 
 def infer_file_schemas(lines: DataFrame) -> DataFrame:
     """Per file and header field: the narrowest type that holds all its non-empty values."""
-    fields = lines.where(F.col("raw_line") != "").select(
+    fields = non_empty_lines(lines).select(
         "file_name",
         (F.col("line_no") == 1).alias("in_header"),
         F.posexplode(csv_fields("raw_line")).alias("index", "text"),

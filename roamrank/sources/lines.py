@@ -29,11 +29,8 @@ SOUND_RECORD = rf"\A{SOUND_FIELD}(?:,{SOUND_FIELD})*+\z"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def read_lines(spark: SparkSession, path: str, first_line_id: int = 1) -> DataFrame:
-    """Text files as numbered lines. Files are taken to arrive in the order of their names.
-
-    To load a delivery apart from earlier ones, give it a ``first_line_id`` above theirs.
-    """
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files as numbered lines. Files are taken to arrive in the order of their names."""
     raw = materialize(
         spark.read.text(path).select(
             F.col("_metadata.file_path").alias("file_name"),
@@ -52,7 +49,7 @@ def read_lines(spark: SparkSession, path: str, first_line_id: int = 1) -> DataFr
         raw.groupBy(*block)
         .agg(F.count("*").alias("n_lines"), F.max("serial").alias("last_serial"))
         .withColumn("in_file", shift(Window.partitionBy("file_name").orderBy("block")))
-        .withColumn("overall", shift(Window.orderBy(*block)) + (first_line_id - 1))
+        .withColumn("overall", shift(Window.orderBy(*block)))
     )
     return raw.join(materialize(shifts), block).selectExpr(
         "serial + overall AS line_id", "file_name", "int(serial + in_file) AS line_no", "raw_line"

@@ -15,7 +15,8 @@ from roamrank.storage.scratch import materialize
 from roamrank.storage.table import StoredTable
 from roamrank.streaming.runtime import result_table, start
 
-SECONDS_PER_YEAR = 365 * 86_400
+# Years wrap around, so that nonsensical times cannot create endless partitions.
+BY_YEAR = "pmod(rated_epoch div (365 * 86400), 100)"
 
 
 def genre_leaderboard(
@@ -83,7 +84,7 @@ def low_rating_feed(
     The feed is its own memory: a batch is checked against the years of it that the batch touches.
     """
     titles = materialize(products.product_titles(catalog))
-    feed = result_table(ratings.sparkSession, output, f"rated_epoch div {SECONDS_PER_YEAR}")
+    feed = result_table(ratings.sparkSession, output, BY_YEAR)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         feed.append(lookup_join(feed.unseen(batch), titles, ["product_id"], "left"), batch_id)

@@ -14,6 +14,9 @@ from roamrank.storage import versions
 from roamrank.storage.scratch import scratch_scope
 from roamrank.storage.table import StoredTable
 
+# A backfill of a huge table takes more batches, so that a stop costs little work.
+MAX_FILES_PER_BATCH = 5_000
+
 
 def watch_folder(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
@@ -41,7 +44,8 @@ def replay_table(
                 rows.write.option("maxRecordsPerFile", per_file).parquet(version.folder)
         folder = versions.require_version(spark, staging).folder
         rows = spark.read.schema(rows.schema).parquet(folder)
-    return watch_folder(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches))
+    files_per_batch = min(math.ceil(len(rows.inputFiles()) / batches), MAX_FILES_PER_BATCH)
+    return watch_folder(spark, folder, table, files_per_batch)
 
 
 def result_table(spark: SparkSession, output: str, partition: str | None = None) -> StoredTable:

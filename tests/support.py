@@ -6,13 +6,17 @@ import datetime
 import itertools
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from unittest import mock
 
 import duckdb
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from roamrank.sources import schemas
 from roamrank.storage import files
@@ -35,9 +39,8 @@ def sample_dir(scale: str = "sf0.01") -> str:
 
 def make(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> DataFrame:
     """An input table from partial rows; the columns that a row leaves out are null."""
-    schema = schemas.TABLES[table]
-    values = [tuple(row.get(name) for name in schema) for row in rows]
-    return spark.createDataFrame(values, schemas.ddl(schema))
+    schema = StructType.fromDDL(schemas.ddl(schemas.TABLES[table]))
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
 
 
 def table_of(spark: SparkSession, table: str, columns: str, rows: Iterable[Sequence]) -> DataFrame:
@@ -82,14 +85,14 @@ def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
-def make_lines(spark: SparkSession, files: Mapping[str, Sequence[str]], first_id=1) -> DataFrame:
+def make_lines(spark: SparkSession, files: Mapping[str, Sequence[str]]) -> DataFrame:
     """A delivery of the given files, which arrive in the order given."""
     lines = [
         {"file_name": name, "line_no": number, "raw_line": text}
         for name, texts in files.items()
         for number, text in enumerate(texts, start=1)
     ]
-    numbered = [{"line_id": first_id + index, **line} for index, line in enumerate(lines)]
+    numbered = [{"line_id": index, **line} for index, line in enumerate(lines, start=1)]
     return make(spark, "trip_lines", numbered)
 
 
@@ -139,6 +142,18 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         assert_rows(result, expected.fetchall())
 
 
+@contextmanager
+def started_together(request, parameter: str, check: Callable) -> Iterator[dict[object, Future]]:
+    """Start ``check`` for all selected cases of a module, since small Spark jobs mostly wait."""
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = dict.fromkeys(item.callspec.params[parameter] for item in selected)
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {case: pool.submit(check, case) for case in cases}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

@@ -1,5 +1,6 @@
-"""Every query with an exact result, against its statement in DuckDB SQL on the sample tables."""
+"""Every query with an exact result, against its statement in DuckDB SQL."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from roamrank.plans import (
@@ -26,7 +27,8 @@ from roamrank.plans import (
     zones,
     zones_sql,
 )
-from tests.support import assert_matches_sql, sample_dir
+from tests.hostile_tables import hostile_tables
+from tests.support import assert_matches_sql, make, sample_dir, started_together
 
 STATEMENTS = {
     reports.place_distance_report: reports_sql.PLACE_DISTANCES,
@@ -115,10 +117,29 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module", params=["sample", "hostile"])
+def data_dir(spark, request, tmp_path_factory):
+    if request.param == "sample":
+        return sample_dir()
+    folder = str(tmp_path_factory.mktemp("hostile"))
+    for table, rows in hostile_tables(seed=2).items():
+        pq.write_table(make(spark, table, rows).toArrow(), f"{folder}/{table}.parquet")
+    return folder
+
+
+@pytest.fixture(scope="module")
+def checks(spark, request, data_dir):
+    def check(query):
+        result = query(spark, data_dir)
+        assert_matches_sql(result, STATEMENTS[query], data_dir)
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+            assert slow_step not in plan
+
+    with started_together(request, "query", check) as running:
+        yield running
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql_without_a_cross_join(spark, query):
-    result = query(spark, sample_dir())
-    assert_matches_sql(result, STATEMENTS[query], sample_dir())
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert slow_step not in plan
+def test_query_matches_its_sql_without_a_cross_join(checks, query):
+    checks[query].result()

@@ -4,7 +4,7 @@ import pytest
 
 from roamrank.plans import catalog
 from roamrank.sources import schemas
-from tests.support import make
+from tests.support import make, started_together
 
 SUMMARY_ROWS = {
     "approx_pair_distance_shares": 8,
@@ -20,14 +20,18 @@ SUMMARY_ROWS = {
 
 
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty")
+def results(spark, request, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("empty"))
     for table in schemas.TABLES:
         make(spark, table, []).write.parquet(f"{folder}/{table}.parquet")
-    return str(folder)
+
+    def run(name):
+        return catalog.all_queries()[name](spark, folder).collect()
+
+    with started_together(request, "name", run) as running:
+        yield running
 
 
 @pytest.mark.parametrize("name", catalog.all_queries())
-def test_query_on_empty_tables(spark, empty_dir, name):
-    result = catalog.all_queries()[name](spark, empty_dir)
-    assert len(result.collect()) == SUMMARY_ROWS.get(name, 0)
+def test_query_on_empty_tables(results, name):
+    assert len(results[name].result()) == SUMMARY_ROWS.get(name, 0)

@@ -144,14 +144,15 @@ def test_the_command_line_passes_report_parameters_on(spark, native, output):
     assert_rows(spark.read.parquet(output).groupBy("genre").count(), [("Drama", 1 + 4 * 2)])
 
 
-def test_the_command_line_loads_text_files(spark, tmp_path, output, capsys):
-    landing = tmp_path / "landing"
-    landing.mkdir()
-    for name, rating in (("day-1.csv", 2), ("day-2.csv", 4.5)):
-        (landing / name).write_text(f"userId,movieId,rating,timestamp\n1,589,{rating},100\n")
-    cli.main(["load", "movie_ratings", str(landing), output])
+def test_a_later_delivery_wins_even_if_an_earlier_file_comes_again(spark, tmp_path, output, capsys):
+    header = "userId,movieId,rating,timestamp\n"
+    (tmp_path / "monday.csv").write_text(header + "1,589,1,100\n1,589,2,100\n")
+    (tmp_path / "friday.csv").write_text(header + "1,589,4.5,100\n")
+    for name in ("monday.csv", "friday.csv", "monday.csv"):
+        cli.main(["load", "movie_ratings", str(tmp_path / name), output])
     assert "4.5" in capsys.readouterr().out
-    assert_rows(StoredTable(spark, f"{output}/current").read(), [(1, 589, 4.5, 100, 4)])
+    stored = StoredTable(spark, f"{output}/current").read()
+    assert_rows(stored.drop("line_id"), [(1, 589, 4.5, 100)])
 
 
 @pytest.mark.parametrize("command", [[], ["report"], ["stream"], ["query"]])

@@ -93,6 +93,14 @@ def test_a_user_who_has_seen_the_leaders_gets_the_next_ones(spark, any_size):
     assert_rows(lists, [(2, 1, "Crime", 3, 4.0), (2, 2, "Crime", 5, 3.0)])
 
 
+def test_a_user_counts_once_in_an_audience(spark):
+    rows = [(2**40, 1, 3.0, 0)] * 2 + [(2**40, 2, 3.0, -1), (0, 2, 1.0, -1)]
+    rows += [(5, 1, None, 0), (6, 3, 3.0, 0), (7, 99, 3.0, 0)]
+    tables = movie_ratings(spark, rows), movies(spark, "Drama|Drama", "Drama", None)
+    expected = [("Drama", "1970", 2, 1), ("Drama", "1969", 2, 2), ("Drama", "all", 4, 2)]
+    assert_rows(genres.approx_audience(*tables), expected)
+
+
 def test_audience_estimates_are_close(spark):
     folder = sample_dir("sf0.1")
     exact = fetch(

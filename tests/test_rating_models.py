@@ -42,15 +42,15 @@ def rmse(errors):
     return math.sqrt(np.mean(np.square(list(errors))))
 
 
-def test_the_split_follows_the_seed_and_the_share(spark):
-    rows = [(user, 2**40 + user % 7, 3.0) for user in range(-20, 60)] * 2
+def bucket(seed, user, movie):
+    return int(hashlib.md5(f"{seed}:{user}:{movie}".encode()).hexdigest()[:8], 16) % 100
 
-    def subset(user, movie):
-        digest = hashlib.md5(f"7:{user}:{movie}".encode()).hexdigest()
-        return "train" if int(digest[:8], 16) % 100 < 57 else "test"
 
+def test_the_split_follows_the_seed_and_the_share(spark):
+    rows = [(user, 2**40 + user % 7, 3.0) for user in range(-20, 60)] * 2
+    expected = [(*row, "train" if bucket(7, *row[:2]) < 57 else "test") for row in rows]
     found = ratings.with_subset(frame(spark, [*rows, (1, 1, None)]), seed=7, train_share=0.57)
-    assert_rows(found.drop("rated_epoch"), [(*row, subset(*row[:2])) for row in rows])
+    assert_rows(found.drop("rated_epoch"), expected)
 
 
 def test_ids_that_agree_in_their_low_32_bits_stay_apart(spark, any_size):
@@ -101,6 +101,33 @@ def test_the_model_beats_the_mean_in_every_large_genre(spark):
     assert large and all(row.model_rmse < row.baseline_rmse for row in large)
 
 
+def test_unseen_users_count_for_the_baseline_but_not_for_the_model(spark):
+    model = model_of(spark, {1: [1.0]}, {10: [4.0]})
+    train = frame(spark, [(1, 10, 3.0)])
+    test = frame(spark, [(1, 10, 5.0), (1, 10, 5.0), (2, 10, 3.0), (1, 11, 4.0)])
+    overall = evaluation.compare_with_baseline(model, train, test)
+    assert_rows(overall, [(1, 4, 3.0, 1.5, 2, 1.0)])
+    movies = table_of(spark, "movies", "movie_id genres", [(10, "Drama|Drama"), (11, "Crime")])
+    expected = [("Drama", 3, 2, 2.0, 1.0), ("Crime", 1, 0, None, None)]
+    assert_rows(evaluation.error_by_genre(model, train, test, movies), expected)
+
+
+def test_test_ratings_affect_neither_predictions_nor_tuning(spark):
+    def outcomes(test_rating):
+        rows = [
+            (user, movie, test_rating if bucket(42, user, movie) >= 80 else 1.0 + user * movie % 5)
+            for user in range(2**40, 2**40 + 12)
+            for movie in range(8)
+        ]
+        given = frame(spark, [*rows, *rows[:9], (1, 1, None)])
+        train, test = ratings.train_and_test(given)
+        predictions = fit_factors(train).predict(test).drop("rating")
+        return predictions, evaluation.tune_factors(given, [2], [0.1, 1.0])
+
+    for one, other in zip(outcomes(0.5), outcomes(5.0)):
+        assert_rows(one, other, tolerance=1e-5)
+
+
 def test_ranking_quality_by_hand(spark):
     model = model_of(spark, {1: [1.0], 2: [1.0]}, {10: [1.0], 11: [2.0]})
     train = frame(spark, [(2, 10, 5.0), (2, 11, 1.0)])
@@ -215,6 +242,17 @@ def test_adjusted_ratings_reach_the_minimum_on_the_sample(spark):
     assert_rows(found, exact_adjusted_ratings(rows), tolerance=1e-7)
 
 
+def test_product_predictions_use_whatever_is_known_and_stay_on_the_scale(spark):
+    def rows_of(*rows):
+        return table_of(spark, "product_ratings", "reviewer_id product_id rating", rows)
+
+    pairs = [("fan", "poor", 5.0), ("critic", "fine", 5.0), ("critic", "poor", 2.0)]
+    test = rows_of(("fan", "fine"), ("Fan", "fine"), ("critic", "new"), ("new", "new"))
+    found = offsets.predict_product_ratings(rows_of(*pairs * 300), test)
+    expected = [("fan", False, 5.0), ("Fan", True, 5.0), ("critic", True, 3.0), ("new", True, 4.0)]
+    assert_rows(found.select("reviewer_id", "is_cold", "prediction"), expected, tolerance=0.02)
+
+
 def test_product_predictions_cover_cold_rows_and_beat_the_mean(spark):
     rows = fetch(
         "SELECT reviewer_id, product_id, rating, "

@@ -1,6 +1,6 @@
 """The tiled cosine searches, against dense matrices."""
 
-import heapq
+import itertools
 import random
 import statistics
 from collections import defaultdict
@@ -46,16 +46,23 @@ class Cosines:
         features = list({feature for own in self.values.values() for feature in own})
         dense = np.array([[own.get(f, 0) for f in features] for own in self.values.values()])
         dense /= np.linalg.norm(dense, axis=1, keepdims=True)
-        products = (dense @ dense.T).tolist()
-        self.between = {a: dict(zip(self.values, row)) for a, row in zip(self.values, products)}
+        self.ids, self.matrix = np.array(list(self.values)), dense @ dense.T
+        self.row = {vector: number for number, vector in enumerate(self.values)}
+
+    def between(self, a, b):
+        return self.matrix[self.row[a], self.row[b]]
 
     def best(self, vector, k, having=None):
-        partners = [
+        if vector not in self.row:
+            return []
+        cosines = self.matrix[self.row[vector]]
+        order = np.lexsort((self.ids, -cosines.round(6)))
+        partners = (
             (other, cosine)
-            for other, cosine in self.between.get(vector, {}).items()
+            for other, cosine in zip(self.ids[order].tolist(), cosines[order].tolist())
             if other != vector and cosine > 0 and (having is None or having in self.values[other])
-        ]
-        return heapq.nsmallest(k, partners, key=lambda p: (-int(p[1] * 1e6 + 0.5), p[0]))
+        )
+        return list(itertools.islice(partners, k))
 
 
 def by_movie(rows):
@@ -102,7 +109,7 @@ def test_neighbour_predictions(spark, any_size, rows):
 def assert_good_neighbours(found, exact, k):
     lists = defaultdict(list)
     for user, rank, other, cosine in sorted(found.collect()):
-        assert cosine == pytest.approx(exact.between[user][other]) and cosine > 0 and other != user
+        assert cosine == pytest.approx(exact.between(user, other)) and cosine > 0 and other != user
         assert rank == len(lists[user]) + 1
         lists[user].append((other, cosine))
     best = {user: exact.best(user, k) for user in exact.values}

@@ -126,8 +126,8 @@ def test_lines_are_numbered_across_file_splits(spark, tmp_path):
     for name, content in texts.items():
         (tmp_path / name).write_text("\n".join(content) + "\n")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
-        found = lines.read_lines(spark, str(tmp_path), first_line_id=10).drop("file_name")
-        assert_rows(found, make_lines(spark, texts, first_id=10).drop("file_name"))
+        found = lines.read_lines(spark, str(tmp_path)).drop("file_name")
+        assert_rows(found, make_lines(spark, texts).drop("file_name"))
 
 
 def test_trip_files_give_wall_clock_times(spark, tmp_path):

@@ -123,6 +123,17 @@ def test_the_feed_takes_each_low_rating_once(spark, run_with_a_stop):
     )
 
 
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_backfill_goes_in_batches_and_continues_after_a_stop(spark, tmp_path, output, files):
+    rides = make(spark, "trips", [trip()] * 6).coalesce(1)
+    rides.write.option("maxRecordsPerFile", 6 // files).parquet(f"{tmp_path}/trips.parquet")
+    with stop_at_commit("result", after=1):
+        streams.stream_station_traffic(spark, str(tmp_path), output)
+    assert_rows(runtime.result_table(spark, output).read().select(*trips.COUNTS), [(2, 0), (0, 2)])
+    resumed = streams.stream_station_traffic(spark, str(tmp_path), output)
+    assert_rows(resumed.select(*trips.COUNTS), [(6, 0), (0, 6)])
+
+
 def test_the_refreshed_model_does_not_depend_on_stops_or_batching(spark, run_with_a_stop, tmp_path):
     rows = [(user, movie, 1.0 + (user * movie) % 5, 10) for user in range(6) for movie in range(4)]
     history = table_of(spark, "movie_ratings", " ".join(schemas.MOVIE_RATINGS), rows)

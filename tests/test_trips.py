@@ -38,6 +38,19 @@ def test_distance_stats_of_few_trips(spark, copies, expected):
     assert_rows(found, [(copies, *expected)])
 
 
+def test_quantiles_count_repeats_and_skip_unmeasured_trips(spark):
+    rides = [trip(1, 2)] * 3 + [trip(1, 6), trip(1, 9, "04-01 00:00")]
+    rides += [trip(1, 50, None), trip(1, 1), trip(1, None), trip(end_lat=math.nan)]
+    found = trips.approx_distance_quantiles(make(spark, "trips", rides), percents=(50, 99))
+    degrees = {"2024-03": (4, 1, 5), "2024-04": (1, 8, 8), "all": (5, 1, 8)}
+    expected = [
+        (month, pct, n_trips, length * DEGREE_M)
+        for month, (n_trips, *lengths) in degrees.items()
+        for pct, length in zip((50, 99), lengths)
+    ]
+    assert_rows(found, expected)
+
+
 def test_estimated_quantiles_are_within_their_rank_error(spark):
     measured = fetch(
         f"SELECT strftime(start_time, '%Y-%m') AS month, distance_m FROM {MEASURED_TRIPS} "
