@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roamrank.functions.times import TIMES_OF_DAY
 from roamrank.operators import stations, zone_traffic
-from roamrank.sources.sinks import export_geojson, export_json
+from roamrank.sources.sinks import export_json
 from roamrank.storage import versions
 from roamrank.storage.scratch import materialize
 
@@ -19,10 +19,10 @@ FRAME = (
 
 
 def write_choropleth_layer(totals: DataFrame, zones: DataFrame, output: str) -> DataFrame:
-    """Publish each zone's geometry with its trip total as GeoJSON, and return those features."""
+    """Publish the zones with their trip totals as GeoJSON, one Feature per line; return those."""
     layer = materialize(zone_traffic.choropleth_layer(totals, zones))
-    export_geojson(layer, output)
-    return layer
+    export_json(layer.select("feature.*"), output)
+    return layer.withColumn("feature_json", F.to_json("feature")).drop("feature")
 
 
 def write_heatmap_frames(
@@ -36,15 +36,14 @@ def write_heatmap_frames(
     n_pages = F.ceil(F.count("*") / points_per_page).alias("n_pages")
     page = F.pmod(F.xxhash64("station_id", "lat", "lon"), F.col("n_pages")).alias("page")
     entry = F.struct("station_id", F.array("lat", "lon", "mean_starts").alias("point"))
+    frame_index = F.array_position(F.lit(list(TIMES_OF_DAY)), F.col("time_of_day")) - 1
     sizes = F.broadcast(points.groupBy("time_of_day").agg(n_pages))  # four rows
     frames = (
         points.join(sizes, "time_of_day")
         .groupBy("time_of_day", page, "n_pages")
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
         .select(
-            (F.array_position(F.lit(list(TIMES_OF_DAY)), F.col("time_of_day")) - 1).alias(
-                "frame_index"
-            ),
+            frame_index.alias("frame_index"),
             "time_of_day",
             "page",
             "n_pages",

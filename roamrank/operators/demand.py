@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from roamrank.functions import times
 from roamrank.functions.numbers import euclidean
-from roamrank.operators.trips import SIDE_TIMES, station_events
+from roamrank.operators.trips import SIDE_TIMES, station_events, without_ends
 from roamrank.scaling.tasks import side_by_side
 from roamrank.storage.scratch import materialize
 
@@ -79,7 +79,7 @@ def forecast_starts(
     row = ["station_id", "trip_date", "time_of_day"]
     slot = ["is_weekend", "time_of_day"]
     starts = materialize(
-        station_events(trips).where("side = 'start'").groupBy(*row).agg(F.count("*").alias("n"))
+        station_events(without_ends(trips)).groupBy(*row).agg(F.count("*").alias("n"))
     )
     history = starts.where(F.col("trip_date") < first_day).withColumn("is_weekend", _is_weekend())
     opening, n_city = history.agg(F.min("trip_date"), F.sum("n")).first()

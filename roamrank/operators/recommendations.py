@@ -75,7 +75,8 @@ def recommend_by_factors(
         )
     )
     pairs = rated(ratings).select(*MOVIE_PAIR)
-    first_visits = model.users.selectExpr("*", "0L AS shelf")
+    # Stored, because the planner would turn a join on a constant into a nested loop.
+    first_visits = materialize(model.users.selectExpr("*", "0L AS shelf"))
     scores = materialize(_score_shelves(first_visits, shelved.where("shelf = 0"), pairs, k))
 
     # One number for every further shelf: the length of its first, and so longest, movie.

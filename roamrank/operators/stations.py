@@ -19,6 +19,7 @@ from roamrank.operators.trips import (
     side_means,
     station_events,
     trip_sides,
+    without_ends,
 )
 from roamrank.scaling.joins import lookup_join
 from roamrank.scaling.ranking import top_k
@@ -143,7 +144,7 @@ def time_of_day_profile(trips: DataFrame, day: str = "date") -> DataFrame:
 
 def heatmap_points(trips: DataFrame) -> DataFrame:
     """The valid start locations of each time of day, weighted by their station's mean starts."""
-    drawn = time_of_day_profile(trips).where((F.col("side") == "start") & geo.is_valid_point())
+    drawn = time_of_day_profile(without_ends(trips)).where(geo.is_valid_point())
     return drawn.selectExpr("time_of_day", "station_id", "lat", "lon", "mean_trips AS mean_starts")
 
 

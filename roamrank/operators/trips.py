@@ -34,6 +34,12 @@ def trip_sides(trips: DataFrame, *carry: Column | str) -> DataFrame:
     return doubled.select(*carry, "side", *columns)
 
 
+def without_ends(trips: DataFrame) -> DataFrame:
+    """The trips with their end side blanked, so that work on starts neither reads nor counts it."""
+    ends = {name for name in trips.columns if name.startswith("end_")} | {SIDE_TIMES["end"]}
+    return trips.withColumns({n: F.lit(None).cast(kind) for n, kind in trips.dtypes if n in ends})
+
+
 def station_events(trips: DataFrame) -> DataFrame:
     """The sides that have a station and a time, with their ``trip_date`` and ``time_of_day``."""
     known = trip_sides(trips).where("station_id IS NOT NULL AND time IS NOT NULL")

@@ -15,7 +15,7 @@ from roamrank.operators.stations import location_counts
 from roamrank.operators.zones import ZoneGrid
 from roamrank.scaling.joins import lookup_join
 from roamrank.scaling.ranking import top_k
-from roamrank.sources.geojson import feature_json, zone_shapes
+from roamrank.sources.geojson import feature, zone_shapes
 from roamrank.storage.scratch import materialize
 
 # Deviations under a millimetre are floating-point noise, and are reported as 0.
@@ -93,13 +93,13 @@ def busiest_zones(totals: DataFrame, k: int = 20) -> DataFrame:
 
 
 def choropleth_layer(totals: DataFrame, zones: DataFrame) -> DataFrame:
-    """Each feature of a zone with both starts and ends, as GeoJSON carrying the zone's total."""
+    """Each ``feature`` of a zone with both starts and ends, carrying the zone's total."""
     counts = totals.where(has_both_sides()).select("zone_name", F.col("n_total").alias("n_trips"))
-    feature = feature_json("polygons", zone="zone_name", count="n_trips")
+    mapped = feature("polygons", zone="zone_name", count="n_trips")
     return (
         zone_shapes(zones)
         .join(counts, "zone_name")
-        .select("feature_no", "zone_name", "n_trips", feature.alias("feature_json"))
+        .select("feature_no", "zone_name", "n_trips", mapped.alias("feature"))
     )
 
 

@@ -21,9 +21,10 @@ ROWS_PER_TILE = 2_000
 # part in this many of the rows, and is joined in the ordinary way.
 MAX_HOT_KEYS = 10_000
 MAX_SALTS = 10_000
+# Rows that the search for hot keys looks at, for every salt's worth of rows.
 SAMPLED_PER_SALT = 100
+# Input per task of a step that is heavy on computation.
 BYTES_PER_SPREAD = 2**20
-PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -42,9 +43,13 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
 
     A fixed partition count keeps adaptive execution from merging such a step into few tasks.
     """
+    return frame.repartition(_task_count(frame), *keys)
+
+
+def _task_count(frame: DataFrame) -> int:
     spark = frame.sparkSession
     useful = max(spark.sparkContext.defaultParallelism, estimated_bytes(frame) // BYTES_PER_SPREAD)
-    return frame.repartition(min(useful, int(spark.conf.get(PARTITIONS_SETTING))), *keys)
+    return min(useful, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 @dataclass(frozen=True)
@@ -150,8 +155,9 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
     rows = Salting.of(left, on, ROWS_PER_TILE, "_row")
     columns = Salting.of(right, on, ROWS_PER_TILE, "_column")
     tile = list(dict.fromkeys(rows.keys + columns.keys))
-    left = spread(columns.copy(rows.deal(left)), *tile)
-    right = spread(rows.copy(columns.deal(right)), *tile)
+    left, right = columns.copy(rows.deal(left)), rows.copy(columns.deal(right))
+    tasks = max(_task_count(left), _task_count(right))
+    left, right = left.repartition(tasks, *tile), right.repartition(tasks, *tile)
     return left.join(right.hint("merge"), tile).drop("_row", "_column")
 
 

@@ -78,14 +78,12 @@ def zone_vertices(shapes: DataFrame) -> DataFrame:
     )
 
 
-def feature_json(polygons: str, **properties: str) -> Column:
-    """A GeoJSON Feature as text. Each keyword names a property and the column that fills it."""
+def feature(polygons: str, **properties: str) -> Column:
+    """A GeoJSON Feature as a struct. Each keyword names a property and the column that fills it."""
     values = [F.col(column).alias(name) for name, column in properties.items()]
     geometry = F.struct(F.lit("MultiPolygon").alias("type"), F.col(polygons).alias("coordinates"))
-    return F.to_json(
-        F.struct(
-            F.lit("Feature").alias("type"),
-            F.struct(*values).alias("properties"),
-            geometry.alias("geometry"),
-        )
+    return F.struct(
+        F.lit("Feature").alias("type"),
+        F.struct(*values).alias("properties"),
+        geometry.alias("geometry"),
     )

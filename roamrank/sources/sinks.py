@@ -57,10 +57,3 @@ def export_json(frame: DataFrame, output: str) -> str:
     with versions.new_version(frame.sparkSession, output) as version:
         frame.write.json(version.folder)
     return version.folder
-
-
-def export_geojson(frame: DataFrame, output: str, feature: str = "feature_json") -> str:
-    """Publish a folder of newline-delimited GeoJSON, one Feature per line."""
-    with versions.new_version(frame.sparkSession, output) as version:
-        frame.select(feature).write.text(version.folder)
-    return version.folder
