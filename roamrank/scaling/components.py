@@ -7,23 +7,11 @@ number of passes (Bögeholz, Brand and Todor, "In-database connected component a
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roamrank.scaling.joins import lookup_join
-from roamrank.scaling.tasks import ship_with_tasks
 from roamrank.storage.scratch import materialize
 
-# Contraction stops at this many links: one task settles them faster than further passes would.
-LAST_LINKS = 200_000
-
-ship_with_tasks(__name__)
-
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with its ``component``, the lowest node that it is connected to.
@@ -31,27 +19,25 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two columns of one orderable type. Direction, repeats, self-links and links with
     a null end do not matter.
     """
+    # Both sides of every join here come straight from a shuffle, so adaptive execution splits the
+    # partition of a hub or of a giant component.
     links = _simple(links.toDF("a", "b"))
-    passes: list[DataFrame] = []
-    while links.count() > LAST_LINKS:
-        merges = _merges(links, seed=len(passes))
+    passes = [_merges(links, seed=0)]
+    while True:
         for end in ("a", "b"):
-            moved = lookup_join(links, merges.withColumnRenamed("node", end), [end])
+            moved = links.join(passes[-1].withColumnRenamed("node", end), end)
             links = moved.withColumn(end, F.col("into")).drop("into")
         links = _simple(links)
-        passes.append(merges)
+        if links.isEmpty():
+            break
+        passes.append(_merges(links, seed=len(passes)))
 
-    node_type = links.schema["a"].dataType.simpleString()
-    labels = materialize(
-        links.coalesce(1).mapInArrow(_settle, f"node {node_type}, component {node_type}")
-    )
-    if not passes:
-        return labels
+    labels = passes.pop().toDF("node", "component")
     for merges in reversed(passes):
-        merged = lookup_join(merges, labels.withColumnRenamed("node", "into"), ["into"], "left")
+        merged = merges.join(labels.withColumnRenamed("node", "into"), "into", "left")
         labels = materialize(merged.selectExpr("node", "coalesce(component, into) AS component"))
-    lowest = labels.groupBy("component").agg(F.min("node").alias("lowest"))
-    return lookup_join(labels, lowest, ["component"]).selectExpr("node", "lowest AS component")
+    lowest = materialize(labels.groupBy("component").agg(F.min("node").alias("lowest")))
+    return labels.join(lowest, "component").selectExpr("node", "lowest AS component")
 
 
 def _simple(links: DataFrame) -> DataFrame:
@@ -64,19 +50,3 @@ def _merges(links: DataFrame, seed: int) -> DataFrame:
     draws = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("into")) for end in ("a", "b")]
     offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*draws).alias("draw"))
     return materialize(offers.groupBy("node").agg(F.min("draw")["into"].alias("into")))
-
-
-def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Label the last few links by hooking roots onto lower roots and jumping pointers."""
-    batches = list(batches)
-    if not batches:
-        return
-    links = pa.Table.from_batches(batches)
-    nodes = pa.chunked_array(links["a"].chunks + links["b"].chunks).unique().sort()
-    a, b = (pc.index_in(links[end], nodes).to_numpy() for end in ("a", "b"))
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
-    yield pa.record_batch({"node": nodes, "component": nodes.take(root)})

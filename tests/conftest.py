@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from roamrank.operators import cosine_join, cosine_search, kernels, point_index, recommendations
-from roamrank.scaling import components, joins, ordered
+from roamrank.scaling import joins, ordered
 from roamrank.session import build_session
 from tests.support import settings
 
@@ -37,7 +37,6 @@ def as_if_large(spark, monkeypatch) -> Iterator[None]:
     for module, limits in {
         joins: {"ROWS_PER_SALT": 20, "ROWS_PER_TILE": 10},
         ordered: {"COPIES_PER_PIECE": 4},
-        components: {"LAST_LINKS": 5},
         point_index: {"FANOUT": 6, "STRETCH": 16},
         cosine_join: {"MAX_TILE_WORK": 400, "POSTINGS_PER_CHUNK": 8, "COPIES_PER_TASK": 5},
         cosine_search: {"BLOCK_SIZE": 24, "MAX_PACKED_ENTRIES": 25},
