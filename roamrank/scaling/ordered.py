@@ -7,7 +7,7 @@ are then reconciled through one summary row each.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,6 +46,25 @@ def with_position(
     return null_safe_join(rows, shifts, [*per, PIECE]).select(*frame.columns, position)
 
 
+def with_running_totals(
+    frame: DataFrame,
+    totals: Mapping[str, str],
+    order: Sequence[Column | str],
+    per: Sequence[str] = (),
+) -> DataFrame:
+    """Add each of ``totals``: the sum of its column over the group, up to and with the row."""
+    rows = materialize(_in_pieces(frame, per, order))
+    openings = (
+        rows.groupBy(*per, PIECE)
+        .agg(*[F.sum(amount).alias(name) for name, amount in totals.items()])
+        .select(*per, PIECE, *[_in_earlier_pieces(name, per).alias(name) for name in totals])
+    )
+    in_piece = Window.partitionBy(*per, PIECE).orderBy(*order)
+    so_far = in_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = {name: F.col(name) + F.sum(amount).over(so_far) for name, amount in totals.items()}
+    return null_safe_join(rows, openings, [*per, PIECE]).withColumns(sums).drop(PIECE)
+
+
 def count_up(frame: DataFrame, last: Column, name: str) -> DataFrame:
     """Repeat each row with ``name`` running from 1 to ``last``, sharing long runs among tasks."""
     starts = F.sequence(F.lit(1), last, F.lit(COPIES_PER_PIECE))
