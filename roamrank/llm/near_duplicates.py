@@ -5,8 +5,11 @@
    from a fixed-size count sketch of the whole corpus. Its errors cost time but never a link.
 3. A shared rare shingle sends its sets to the block named after the first of them, so a set goes to
    a few blocks and not to one per shingle. A pair counts only in the first block that holds both.
-4. Blocks are cut into tiles of bounded size, each joined by :mod:`~roamrank.llm.signature_trees`.
-   A tile returns a row per linked set, never its pairs.
+4. Blocks are cut into slices of bounded size. A tile joins two slices, or one with itself, by
+   :mod:`~roamrank.llm.signature_trees`. It returns a row per linked set, never its pairs.
+5. To count all links, every two slices of a block must meet. The classes alone take less: each
+   slice meets only the first, and then only the sets outside the block's largest class meet all
+   others. A large group of near copies then costs no more than its size.
 
 Shingles are compared by their 63-bit hashes, and sets by 128-bit sums of those.
 """
@@ -21,7 +24,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roamrank.llm.corpus import IDENTITY, NO_ID, identity, whole_row, workspace
@@ -50,9 +53,12 @@ _LINKED = "doc_order long, doc_key long, root_order long, root_key long, n_links
 
 
 def similarity_classes(
-    docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS
+    docs: DataFrame,
+    threshold: float = THRESHOLD,
+    shingle_words: int = SHINGLE_WORDS,
+    count_links: bool = True,
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+    """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and, if counted, ``n_links``.
 
     Two rows link if the Jaccard similarity of their sets of shingles is ``threshold`` or more, with
     A to Z taken as lower case. ``component_id`` is the lowest id that links reach, and is null if
@@ -60,21 +66,21 @@ def similarity_classes(
     none and links with nothing. Repeated rows are copies like any others.
     """
     lowest_id = F.nullif(F.col("component.doc_order"), F.lit(NO_ID)).alias("component_id")
-    classes = _classes(docs, threshold, shingle_words)
-    return classes.select("doc_id", "n_shingles", lowest_id, "n_links")
+    classes = _classes(docs, threshold, shingle_words, count_links)
+    return classes.select("doc_id", "n_shingles", lowest_id, *["n_links"] * count_links)
 
 
 def drop_near_duplicates(
     docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS
 ) -> DataFrame:
     """The first document of each of the :func:`similarity_classes`, once, with all its columns."""
-    classes = _classes(docs, threshold, shingle_words)
+    classes = _classes(docs, threshold, shingle_words, count_links=False)
     firsts = classes.where(F.struct(*IDENTITY) == F.col("component")).select(*IDENTITY)
     rows = docs.select(*identity(), whole_row()).dropDuplicates(IDENTITY)
     return rows.join(firsts, IDENTITY, "left_semi").select("row.*")
 
 
-def _classes(docs: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
+def _classes(docs: DataFrame, threshold: float, shingle_words: int, count_links: bool) -> DataFrame:
     """Each row's identity with that of the first document of its class, as ``component``."""
     ratio = Fraction(threshold).limit_denominator(10_000)
     if not 0 < ratio <= 1 or shingle_words < 1:
@@ -88,17 +94,17 @@ def _classes(docs: DataFrame, threshold: float, shingle_words: int) -> DataFrame
             .groupBy(*_SET, "n_shingles")
             .agg(F.min(F.struct(*IDENTITY)).alias("node"), F.count("*").alias("copies"))
         )
-        tiles = _tiles(texts, _block_members(profiles, sets))
-        linked = materialize(
-            tiles.mapInArrow(partial(_join_tiles, ratio, shingle_words), _LINKED).selectExpr(
-                "struct(doc_order, doc_key) AS node",
-                "struct(root_order AS doc_order, root_key AS doc_key) AS root",
-                "n_links",
-            )
-        )
+        members = _block_members(profiles, sets)
+        join = partial(_join_blocks, texts, ratio, shingle_words)
+        linked = join(members.withColumn("meets_all", F.lit(count_links)))
+        components = connected_components(linked.select("node", "root"))
+        if not count_links and not (unsettled := _unsettled(members, components)).isEmpty():
+            more = join(unsettled).select("node", "root")
+            components = connected_components(components.union(more))
+
         degrees = linked.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         verdicts = materialize(
-            sets.join(connected_components(linked.select("node", "root")), "node", "left")
+            sets.join(components, "node", "left")
             .join(degrees, "node", "left")
             .selectExpr(
                 *_SET,
@@ -178,7 +184,7 @@ def _profile(
 
 
 def _block_members(profiles: DataFrame, sets: DataFrame) -> DataFrame:
-    """The first document of each set that shares a rare shingle, with its ``blocks``."""
+    """Each set that shares a rare shingle, once per ``block`` that it is in."""
     postings = profiles.select("set_key", F.explode("rarest").alias("shingle"))
     shared = materialize(
         postings.groupBy("shingle")
@@ -187,29 +193,56 @@ def _block_members(profiles: DataFrame, sets: DataFrame) -> DataFrame:
         .drop("last")
     )
     entered = lookup_join(postings, shared, ["shingle"]).select("set_key", "block").distinct()
-    members = materialize(entered.join(sets, "set_key"))
-    load = F.ceil(F.sum(F.col("n_shingles") + SET_OVERHEAD) / SLICE_SHINGLES)
-    blocks = members.groupBy("block").agg(F.least(load, F.count("*")).alias("n_slices"))
-    return materialize(
-        lookup_join(members, blocks, ["block"])
-        .groupBy("node", "copies")
-        .agg(F.collect_list(F.struct("block", "n_slices")).alias("blocks"))
-        .select("node.*", "copies", "blocks")
+    return materialize(entered.join(sets, "set_key").drop(*_SET))
+
+
+def _n_slices(counts: Column) -> Column:
+    """Aggregate: the slices that the members of a block fill, of those for which it ``counts``."""
+    load = F.sum(F.when(counts, F.col("n_shingles") + SET_OVERHEAD))
+    return F.least(F.ceil(load / SLICE_SHINGLES), F.count_if(counts))
+
+
+def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of the blocks that hold several components and slices that have not met."""
+    sizes = members.groupBy("block").agg(_n_slices(F.lit(True)).alias("n"))
+    labelled = materialize(
+        lookup_join(members, sizes.where("n > 2").drop("n"), ["block"])
+        .join(components, "node", "left")
+        .withColumn("component", F.coalesce("component", "node"))
     )
+    divided = (
+        labelled.groupBy("block", "component")
+        .count()
+        .groupBy("block")
+        .agg(F.max(F.struct("count", "component")).alias("largest"), F.count("*").alias("n"))
+        .where("n > 1")
+    )
+    outside = (F.col("component") != F.col("largest.component")).alias("meets_all")
+    return materialize(lookup_join(labelled, divided, ["block"]).select(*members.columns, outside))
+
 
+def _join_blocks(texts: DataFrame, threshold: Fraction, size: int, members: DataFrame) -> DataFrame:
+    """Per tile and linked set: its ``node``, its ``n_links`` there, and a connected ``root``.
 
-def _tiles(texts: DataFrame, members: DataFrame) -> DataFrame:
-    """The texts of each tile, together. A tile joins two slices of a block, or one with itself."""
+    The slices of the members marked ``meets_all`` come first in a block. They, and in any case the
+    very first, meet all slices. The others meet only those and themselves.
+    """
+    marked = F.col("meets_all")
+    counts = _n_slices(marked).alias("n_first"), _n_slices(~marked).alias("n_later")
+    own = "if(meets_all, pmod(node.doc_key, n_first), n_first + pmod(node.doc_key, n_later))"
+    n_met = f"if({own} < greatest(n_first, 1), n_first + n_later, greatest(n_first, 1))"
+    places = materialize(
+        lookup_join(members, members.groupBy("block").agg(*counts), ["block"])
+        .groupBy("node", "copies")
+        .agg(F.expr(f"collect_list(struct(block, {own} AS slice, {n_met} AS n_met)) AS blocks"))
+        .select("node.*", "copies", "blocks")
+    )
     placed = (
         texts.drop("doc_id")
         .dropDuplicates(IDENTITY)
-        .join(members, IDENTITY)
+        .join(places, IDENTITY)
         .select("*", F.inline("blocks"))
-        .selectExpr(
-            "*",
-            "pmod(doc_key, n_slices) AS slice",
-            "explode(sequence(0, n_slices - 1)) AS other_slice",
-        )
+        .selectExpr("*", "explode(array_union(sequence(0, n_met - 1), array(slice))) AS met")
         .selectExpr(
             *IDENTITY,
             "text",
@@ -217,12 +250,19 @@ def _tiles(texts: DataFrame, members: DataFrame) -> DataFrame:
             "filter(blocks.block, other -> other < block) AS earlier_blocks",
             "block",
             "slice",
-            "least(slice, other_slice) AS low_slice",
-            "greatest(slice, other_slice) AS high_slice",
+            "least(slice, met) AS low_slice",
+            "greatest(slice, met) AS high_slice",
         )
         .withColumn("tile", F.xxhash64(*_TILE))
     )
-    return spread(placed, "tile").sortWithinPartitions("tile", *_TILE, *IDENTITY)
+    tiles = spread(placed, "tile").sortWithinPartitions("tile", *_TILE, *IDENTITY)
+    return materialize(
+        tiles.mapInArrow(partial(_join_tiles, threshold, size), _LINKED).selectExpr(
+            "struct(doc_order, doc_key) AS node",
+            "struct(root_order AS doc_order, root_key AS doc_key) AS root",
+            "n_links",
+        )
+    )
 
 
 def _join_tiles(

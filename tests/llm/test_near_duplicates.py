@@ -59,9 +59,12 @@ def test_sets_that_share_only_a_passage_are_pruned_at_the_top(monkeypatch):
     assert sum(compared) <= signature_trees.FANOUT**2
 
 
-@pytest.mark.parametrize("threshold, size, slice_shingles", [(0.75, 5, 500_000), (0.5, 3, 9_000)])
-def test_classes_and_links_match_brute_force(spark, monkeypatch, threshold, size, slice_shingles):
-    monkeypatch.setattr(near_duplicates, "SLICE_SHINGLES", slice_shingles)
+@pytest.mark.parametrize(
+    "threshold, size, per_slice, count_links",
+    [(0.75, 5, 500_000, True), (0.5, 3, 9_000, True), (0.75, 5, 1_500, False)],
+)
+def test_classes_match_brute_force(spark, monkeypatch, threshold, size, per_slice, count_links):
+    monkeypatch.setattr(near_duplicates, "SLICE_SHINGLES", per_slice)
     draw = random.Random(size)
     hot, passage, long = prose(draw, 120), prose(draw, 60), prose(draw, 20_000)
     texts = [*ODD_TEXTS, *ODD_TEXTS, long, edited(draw, long, 200), *[hot] * 20]
@@ -69,8 +72,9 @@ def test_classes_and_links_match_brute_force(spark, monkeypatch, threshold, size
     texts += [f"{passage} {prose(draw, n)}" for n in range(40)]
     texts += itertools.accumulate(range(25), lambda text, _: edited(draw, text, 2), initial=hot[::-1])
     draw.shuffle(texts)
-    found = near_duplicates.similarity_classes(documents(spark, enumerate(texts)), threshold, size)
-    assert_rows(found, brute_force(texts, threshold, size))
+    docs = documents(spark, enumerate(texts))
+    found = near_duplicates.similarity_classes(docs, threshold, size, count_links)
+    assert_rows(found, [row[: 3 + count_links] for row in brute_force(texts, threshold, size)])
 
 
 def test_a_tie_with_the_threshold_links_and_one_of_each_class_stays(spark):
