@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from roamrank.llm.corpus import identity, repeat_rows, workspace
 from roamrank.llm.ragged import STEP_BYTES, in_steps
-from roamrank.llm.tokenizing import Vocabulary
+from roamrank.llm.tokenizing import PieceEncoder, Vocabulary
 from roamrank.storage.scratch import materialize
 
 # The bounds of the broadcast: how many pre-tokens, and the bytes of each.
@@ -98,10 +98,9 @@ def _list_pre_tokens(
 def _count_pieces(
     vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encode = vocabulary.piece_encoder()
+    encoder = PieceEncoder(vocabulary.definition.value)
     for batch in batches:
-        lengths = np.fromiter(map(len, encode(batch["pre_token"].to_pylist())), np.int64)
-        yield batch.append_column("n_pieces", pa.array(lengths))
+        yield batch.append_column("n_pieces", pa.array(encoder.encode(batch["pre_token"]).lengths))
 
 
 def _tally(

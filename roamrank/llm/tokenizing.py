@@ -8,16 +8,20 @@ the stretches, so the ids are exactly the library's.
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
+import re
 import string
 from array import array
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -25,16 +29,25 @@ from tokenizers import Tokenizer
 from roamrank.llm.ragged import Ragged
 
 DEFAULT_FILE = "byte_bpe_50k.json"
-# Pre-tokens whose ids a task remembers, and the longest of them in characters.
-REMEMBERED = 400_000
+# Pre-tokens whose ids a task remembers, and the longest of them in bytes.
+REMEMBERED = 500_000
 LONGEST_REMEMBERED = 40
-ENCODED_AT_ONCE = 5_000
+WORDS_PER_MERGE = 32
+TEXTS_PER_CALL = 200
 
 # Characters beyond ASCII white space that some pattern engine takes for white space.
 OTHER_SPACES = (
     "\x1c\x1d\x1e\x1f\x85\xa0\u1680\u180e\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007"
     "\u2008\u2009\u200a\u200b\u2028\u2029\u202f\u205f\u3000\ufeff"
 )
+_PLAIN_WORD = " ?[A-Za-zÀ-ÖØ-öø-ſА-я]+"
+_DIVIDER = 0xFF
+# Byte-level vocabularies spell a byte as its Latin-1 character, or if that is invisible as the next
+# free one from 256 on.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_LETTERS = "".join(
+    chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256)
+)
 
 
 def tokenizer_path(path: str = "") -> str:
@@ -80,55 +93,97 @@ class Vocabulary:
         rows = Ragged(encoded.indices.to_numpy(), np.searchsorted(bounds, text.offsets))
         return PreTokens(encoded.dictionary, rows)
 
-    def piece_encoder(self) -> Callable[[Sequence[str]], Iterator]:
-        """A function that gives the library's encoding of each pre-token. Make one per task."""
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self.definition.value)
-        tokenizer.no_padding()
-        tokenizer.no_truncation()
-
-        def encode(pre_tokens: Sequence[str]) -> Iterator:
-            for first in range(0, len(pre_tokens), ENCODED_AT_ONCE):
-                some = pre_tokens[first : first + ENCODED_AT_ONCE]
-                yield from tokenizer.encode_batch_fast(some, add_special_tokens=False)
-
-        return encode
-
     def text_encoder(self) -> Callable[[pa.Array], Ragged]:
-        """A function that gives the unsigned 32-bit ids of each text. Make one per task."""
-        encode_pieces, known = self.piece_encoder(), {}
+        """A function that gives the unsigned 32-bit ids of each text. Make one per task.
+
+        It remembers the first pre-tokens that it meets, and with them the common ones.
+        """
+        encoder = PieceEncoder(self.definition.value)
+        known = pa.table({"text": pa.array([], pa.string()), "ids": pa.array([], pa.binary())})
 
         def encode(texts: pa.Array) -> Ragged:
+            nonlocal known
             split = self.split(texts)
-            distinct = split.distinct.to_numpy(zero_copy_only=False).tolist()
-            new = [pre_token for pre_token in distinct if pre_token not in known]
-            known.update(zip(new, (array("I", one.ids).tobytes() for one in encode_pieces(new))))
-            pieces = pa.array([known[pre_token] for pre_token in distinct], pa.binary())
-            for pre_token in new:
-                if len(known) > REMEMBERED or len(pre_token) > LONGEST_REMEMBERED:
-                    del known[pre_token]
-            ids = Ragged.from_bytes(pieces.take(split.texts.values), np.uint32)
+            entries = pc.index_in(known["text"], split.distinct)
+            seen = entries.drop_null().to_numpy()
+            unseen = np.delete(np.arange(len(split.distinct)), seen)
+            new = split.distinct.take(unseen)
+            new = pa.table({"text": new, "ids": encoder.encode(new).to_bytes()})
+            pieces = pa.concat_tables([known.filter(entries.is_valid()), new])["ids"]
+            short = new.filter(pc.less_equal(pc.binary_length(new["text"]), LONGEST_REMEMBERED))
+            known = pa.concat_tables([known, short])[:REMEMBERED]
+
+            rows = np.argsort(np.concatenate([seen, unseen]))[split.texts.values]
+            ids = Ragged.from_bytes(pieces.combine_chunks().take(rows), np.uint32)
             return Ragged(ids.values, ids.offsets[split.texts.offsets])
 
         return encode
 
 
+class PieceEncoder:
+    """The tokenizer library, loaded inside a task."""
+
+    def __init__(self, definition: str):
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_padding()
+        self._tokenizer.no_truncation()
+        self._merger = Tokenizer(self._tokenizer.model)
+        self._divider = self._tokenizer.token_to_id(_BYTE_LETTERS[_DIVIDER])
+
+    def encode(self, pre_tokens: pa.Array) -> Ragged:
+        """The unsigned 32-bit ids of each pre-token."""
+        is_plain = np.asarray(pc.match_substring_regex(pre_tokens, f"^{_PLAIN_WORD}$"))
+        words = self._encode_words(pre_tokens.filter(is_plain))
+        others = _ids_of(self._tokenizer, pre_tokens.filter(~is_plain).to_pylist())
+        both = pa.concat_arrays([others.to_bytes(), words.to_bytes()])
+        places = np.argsort(np.argsort(is_plain, kind="stable"))
+        return Ragged.from_bytes(both.take(places), np.uint32)
+
+    def _encode_words(self, words: pa.Array) -> Ragged:
+        """Plain words need no splitting, which is most of the library's work.
+
+        They go straight to its merges, several at once, divided by a byte that no text has.
+        """
+        text = Ragged.from_bytes(words)
+        divided = np.insert(text.values, text.offsets[1:], _DIVIDER)
+        spelled, _ = codecs.charmap_decode(divided, None, _BYTE_LETTERS)
+        cuts = (text.starts + np.arange(len(text)))[::WORDS_PER_MERGE].tolist()
+        ids = _ids_of(self._merger, [spelled[a:b] for a, b in pairwise([*cuts, None])]).values
+        ends = np.flatnonzero(ids == self._divider)
+        return Ragged.of(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
+
+
+def _ids_of(tokenizer: Tokenizer, texts: list[str]) -> Ragged:
+    ids, lengths = array("I"), []
+    for first in range(0, len(texts), TEXTS_PER_CALL):
+        some = texts[first : first + TEXTS_PER_CALL]
+        for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
+            ids.fromlist(encoding.ids)
+            lengths.append(len(encoding))
+    return Ragged.of(np.array(ids, np.uint32), np.array(lengths, np.int64))
+
+
 def _safe_cuts(definition: dict) -> np.ndarray:
     """For each pair of bytes, whether the byte-level pattern always splits between them.
 
     It does so before white space, and between a letter or digit and an ASCII punctuation mark.
     """
     splitter = definition.get("pre_tokenizer") or {}
-    added = definition.get("added_tokens", [])
+    added, model = definition.get("added_tokens", []), definition["model"]
     if (
         definition.get("normalizer")
         or splitter.get("type") != "ByteLevel"
         or splitter.get("add_prefix_space")
         or not splitter.get("use_regex", True)
         or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        or any(re.fullmatch(_PLAIN_WORD, token["content"] + "a") for token in added)
+        or model.get("type") != "BPE"
+        or any(map(model.get, ("ignore_merges", "end_of_word_suffix", "continuing_subword_prefix")))
+        or _BYTE_LETTERS[_DIVIDER] not in model["vocab"]
     ):
-        raise ValueError("only byte-level tokenizers that leave the text unchanged are supported")
+        raise ValueError("only plain byte-level BPE that leaves the text unchanged is supported")
 
     def members(characters: str) -> np.ndarray:
         return np.isin(np.arange(256), [ord(c) for c in characters if c.isascii()])

@@ -14,7 +14,7 @@ from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import assert_rows
 
 FRAGMENTS = [
-    *"aB7 .,'!<|>_-\n\t\r\x0b\x0c\x00é漢😀²",
+    *"aB7 .,'!<|>_-\n\t\r\x0b\x0c\x00éÿ×Яſ漢😀²",
     *tokenizing.OTHER_SPACES,
     *["  ", " ", " ", "'s", "'ll", "word", "<|endoftext|>", "<|endof", "\N{COMBINING ACUTE ACCENT}"],
 ]
