@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 # Rows of one key that a single task may be asked to look up.
 ROWS_PER_SALT = 500_000
@@ -25,6 +26,11 @@ MAX_SALTS = 10_000
 SAMPLED_PER_SALT = 100
 # Input per task of a step that is heavy on computation.
 BYTES_PER_SPREAD = 2**20
+# In memory, a broadcast may take this many times the session's threshold for compressed files.
+BROADCAST_EXPANSION = 10
+# The 64-bit cells of a Bloom filter, which bound its broadcast. It is sharp up to some 10 million
+# keys, and beyond that lets more rows through.
+FILTER_CELLS = 2**21
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -32,10 +38,37 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def _broadcast_threshold(frame: DataFrame) -> int:
+    return frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def looks_small(frame: DataFrame) -> bool:
+    """Whether the planner puts ``frame`` within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(frame) <= _broadcast_threshold(frame)
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether ``frame`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    settings = frame.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(frame) <= settings.autoBroadcastJoinThreshold()
+    """Whether ``frame`` looks small, and is: files can unpack to thousands of times their size."""
+    if not looks_small(frame):
+        return False
+    values = [_bytes_of(f"`{field.name}`", field.dataType) for field in frame.schema]
+    ((measured,),) = frame.selectExpr(f"sum(16L + {' + '.join(values)})").collect()
+    return (measured or 0) <= BROADCAST_EXPANSION * _broadcast_threshold(frame)
+
+
+def _bytes_of(value: str, kind: DataType) -> str:
+    """SQL for about the memory that a value takes."""
+    if isinstance(kind, (StringType, BinaryType)):
+        return f"8 + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return " + ".join(_bytes_of(f"{value}.`{field.name}`", field.dataType) for field in kind)
+    if isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _bytes_of(f"map_entries({value})", ArrayType(entry))
+    if isinstance(kind, ArrayType):
+        added = f"(total, item) -> total + {_bytes_of('item', kind.elementType)}"
+        return f"coalesce(aggregate({value}, 16L, {added}), 8)"
+    return "8"
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
@@ -114,18 +147,37 @@ def lookup_join(
     on: Sequence[str],
     how: str = "inner",
     rows_per_salt: int | None = None,
+    skewed_as: DataFrame | None = None,
 ) -> DataFrame:
     """Join skewed ``facts`` to a ``lookup`` that has few rows per key.
 
     The lookup is broadcast if its size allows. Otherwise the facts of each hot key are dealt over
-    several tasks, each with a copy of that key's lookup rows.
+    several tasks, each with a copy of that key's lookup rows. Finding those keys reads the facts
+    once more; if they are costly to compute, name the table that they come from as ``skewed_as``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined as {how!r}")
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
-    salting = Salting.of(facts, on, rows_per_salt or ROWS_PER_SALT, "_salt")
-    return salting.deal(facts).join(salting.copy(lookup), salting.keys, how).drop("_salt")
+    salting = Salting.of(skewed_as or facts, on, rows_per_salt or ROWS_PER_SALT, "_salt")
+    copies = salting.copy(lookup)
+    if looks_small(lookup):
+        # Left to itself, the planner would believe the file size and broadcast it after all.
+        copies = copies.hint("merge")
+    return salting.deal(facts).join(copies, salting.keys, how).drop("_salt")
+
+
+def likely_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All ``rows`` that equal one of ``keys`` in its columns, and few others, without a shuffle.
+
+    This is a Bloom filter of fixed size. Nulls count as equal, and the column types must agree.
+    """
+    columns = ", ".join(keys.columns)
+    cell = f"pmod(xxhash64({columns}), {FILTER_CELLS})"
+    bits = " | ".join(f"shiftleft(1L, hash({columns}) >> {6 * n} & 63)" for n in range(4))
+    cells = keys.groupBy(F.expr(f"{cell} AS _cell")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    is_set = F.expr(f"{cell} = _cell AND ({bits}) & ~_bits = 0")
+    return rows.join(F.broadcast(cells), is_set, "left_semi")
 
 
 @contextmanager

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from roamrank.scaling import joins, ordered, ranking
 from roamrank.scaling.components import connected_components
 from roamrank.scaling.fixed_point import fixed_point
+from roamrank.storage.scratch import materialize
 from tests.support import assert_rows, settings
 
 
@@ -35,6 +36,34 @@ def test_lookup_join_equals_a_plain_join(spark, as_if_large, skewed, how):
     assert_rows(joins.lookup_join(skewed, lookup, ["key"], how), skewed.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize(
+    "n_rows, value", [(20_000_000, "repeat('t', 100)"), (2_000, "array(struct(repeat('t', 90000)))")]
+)
+def test_small_files_that_unpack_to_a_lot_are_not_broadcast(spark, n_rows, value):
+    lookup = materialize(spark.range(n_rows).selectExpr("id div 1000 AS key", f"{value} AS title"))
+    assert joins.looks_small(lookup) and not joins.fits_broadcast(lookup)
+    assert joins.fits_broadcast(lookup.limit(10))
+    joined = joins.lookup_join(spark.range(9).toDF("key"), lookup, ["key"], "left")
+    assert "Broadcast" not in joined._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_the_bloom_filter_keeps_all_matches_and_few_others(spark):
+    rows = spark.range(500_000).selectExpr("nullif(id, 0) AS key", "string(id % 7) AS part")
+    likely = joins.likely_among(rows, rows.where("key IS NULL OR key < 50000"))
+    assert likely.where("key IS NULL OR key < 50000").count() == 50_000
+    assert likely.count() < 50_050
+
+
+@pytest.mark.parametrize("per", [[], ["key"]])
+def test_running_totals_equal_a_window(as_if_large, skewed, per):
+    in_order = Window.partitionBy(*per).orderBy("value", "key")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    assert_rows(
+        ordered.with_running_totals(skewed, {"total": "value"}, ["value", "key"], per),
+        skewed.withColumn("total", F.sum("value").over(so_far)),
+    )
+
+
 def test_tiled_join_equals_a_plain_join(as_if_large, skewed):
     other = skewed.where("value < 60").toDF("key", "other")
     assert_rows(joins.tiled_join(skewed, other, ["key"]), skewed.join(other, "key"))
