@@ -8,13 +8,15 @@ import math
 import os
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from pathlib import Path
 from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -34,6 +36,8 @@ SPARK_TYPES = {
 
 
 def sample_dir(scale: str = "sf0.01") -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -154,6 +158,36 @@ def started_together(request, parameter: str, check: Callable) -> Iterator[dict[
         pool.shutdown(cancel_futures=True)
 
 
+@contextmanager
+def plans_that_run(spark: SparkSession, see: Callable[[str], object]) -> Iterator[None]:
+    """Show ``see`` the physical plan of everything that the block writes or collects."""
+
+    def watched(action: Callable) -> Callable:
+        def run(self, *args, **options):
+            frame = self._df if isinstance(self, DataFrameWriter) else self
+            see(frame._jdf.queryExecution().sparkPlan().toString())
+            return action(self, *args, **options)
+
+        return run
+
+    actions = {
+        DataFrameWriter: ("parquet", "csv", "text", "save"),
+        type(spark.range(0)): ("collect", "toArrow", "count", "isEmpty"),
+    }
+    with ExitStack() as patches:
+        for owner, names in actions.items():
+            for name in names:
+                patches.enter_context(mock.patch.object(owner, name, watched(getattr(owner, name))))
+        yield
+
+
+def rows_written_since(folder: str, known: set[Path]) -> int:
+    """The rows of the Parquet files under ``folder`` that are not ``known``; they then are."""
+    new = set(Path(folder).rglob("part-*.parquet")) - known
+    known |= new
+    return sum(pq.read_metadata(path).num_rows for path in new)
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 
