@@ -2,7 +2,8 @@
 
 Each load keeps two tables in its output folder: ``current`` and ``quarantine``. The first run
 fills ``current`` from ``initial``, and later runs ignore that argument. Every load is idempotent,
-so the way to recover from a stop is to run it again.
+so the way to recover from a stop is to run it again. A load shuffles and writes the rows that its
+delivery concerns, and no others.
 """
 
 from __future__ import annotations
@@ -12,16 +13,14 @@ from pyspark.sql import functions as F
 
 from roamrank.operators import merges
 from roamrank.operators.products import identified
-from roamrank.operators.ratings import rated
+from roamrank.operators.ratings import MOVIE_PAIR, rated
 from roamrank.scaling.joins import lookup_join
 from roamrank.sources import lines as line_parsers
 from roamrank.sources import schemas
 from roamrank.storage.scratch import materialize, scratch_scope
-from roamrank.storage.table import StoredTable, hash_bucket
+from roamrank.storage.table import StoredTable
 
 BY_START_DATE = "CAST(start_time AS DATE)"
-# Only the buckets that a delivery touches are rewritten. Create a large table with more of them.
-BUCKETS = 16
 MOVIE_SCALE = (0.5, 5.0)
 
 
@@ -61,11 +60,11 @@ def load_trips(lines: DataFrame, output: str, initial: DataFrame | None = None)
 
 
 def load_movie_ratings(
-    lines: DataFrame, output: str, initial: DataFrame | None = None, buckets: int = BUCKETS
+    lines: DataFrame, output: str, initial: DataFrame | None = None
 ) -> StoredTable:
     """Keep each user's current rating of each movie. A stale line never beats a newer rating."""
     spark = lines.sparkSession
-    table = StoredTable(spark, f"{output}/current", hash_bucket("user_id", buckets))
+    table = StoredTable(spark, f"{output}/current", key=MOVIE_PAIR)
     if initial is not None and not table.exists():
         table.replace(merges.current_ratings(merges.as_first_versions(rated(initial))))
     with scratch_scope(spark):
@@ -84,12 +83,10 @@ def accepted_ratings(lines: DataFrame, output: str) -> DataFrame:
     return accepted.select(*schemas.MOVIE_RATINGS, "line_id")
 
 
-def load_catalog(
-    lines: DataFrame, output: str, initial: DataFrame | None = None, buckets: int = BUCKETS
-) -> StoredTable:
+def load_catalog(lines: DataFrame, output: str, initial: DataFrame | None = None) -> StoredTable:
     """Keep one row per product, which the product's last crawled line replaces whole."""
     spark = lines.sparkSession
-    table = StoredTable(spark, f"{output}/current", hash_bucket("product_id", buckets))
+    table = StoredTable(spark, f"{output}/current", key=["product_id"])
     if initial is not None and not table.exists():
         table.replace(merges.current_products(merges.as_first_versions(identified(initial))))
     is_text = line_parsers.is_json_string("raw_line", schemas.CATALOG_FIELDS["product_id"])
@@ -101,12 +98,10 @@ def load_catalog(
         return table.merge(accepted.select(*schemas.PRODUCTS, "line_id"), merges.current_products)
 
 
-def load_places(
-    lines: DataFrame, output: str, initial: DataFrame | None = None, buckets: int = BUCKETS
-) -> StoredTable:
+def load_places(lines: DataFrame, output: str, initial: DataFrame | None = None) -> StoredTable:
     """Keep one row per place, which the place's last sound line replaces whole."""
     spark = lines.sparkSession
-    table = StoredTable(spark, f"{output}/current", hash_bucket("place_id", buckets))
+    table = StoredTable(spark, f"{output}/current", key=["place_id"])
     if initial is not None and not table.exists():
         table.replace(merges.as_first_versions(initial))
     reason = _malformed().when(F.col("place_id").isNull(), "missing_id")

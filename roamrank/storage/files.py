@@ -27,6 +27,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in ``folder``."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give ``source`` a name that is not taken yet."""
     system, origin = _locate(spark, source)
@@ -50,15 +56,20 @@ def copy_file(spark: SparkSession, source: str, target: str) -> None:
     )
 
 
-def write_json(spark: SparkSession, path: str, content: dict) -> None:
-    """Create a small JSON file that is either absent or complete."""
-    draft = f"{path}.draft"
-    system, location = _locate(spark, draft)
-    stream = system.create(location, False)
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write ``text`` as the content of the small file ``path``."""
+    system, location = _locate(spark, path)
+    stream = system.create(location, True)
     try:
-        stream.write(bytearray(json.dumps(content, indent=1), "utf-8"))
+        stream.write(bytearray(text, "utf-8"))
     finally:
         stream.close()
+
+
+def write_json(spark: SparkSession, path: str, content: dict) -> None:
+    """Create a small JSON file that is either absent or complete."""
+    draft = f"{path}.draft"
+    write_text(spark, draft, json.dumps(content, indent=1))
     rename(spark, draft, path)
 
 

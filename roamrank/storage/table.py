@@ -2,39 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roamrank.scaling.joins import fits_broadcast
+from roamrank.scaling.joins import likely_among
+from roamrank.scaling.ranking import top_k
 from roamrank.storage import files, versions
 from roamrank.storage.scratch import materialize
 
 PART = "part"
-
-
-def hash_bucket(column: str, buckets: int) -> str:
-    """A partition expression that deals keys evenly over a fixed number of buckets."""
-    return f"pmod(xxhash64({column}), {buckets})"
+# A partition that lies in more folders than this has its newest ones rewritten as one.
+MAX_FOLDERS = 16
 
 
 class StoredTable:
     """A table whose every change is one published version.
 
     A change writes only the partitions it touches; its commit notes which versions hold the files
-    of each partition. ``partition`` is a SQL expression over the rows that gives a date or a
-    bucket number. It applies when the table is created; an existing table keeps its own.
+    of each partition. ``partition`` is a SQL expression over the rows, such as a date. A table may
+    instead have a ``key`` of columns that are never null; an appended row then takes the place of
+    the stored one with that key. Both apply when the table is created.
 
     A change made with a ``batch_id`` is skipped if that batch is already in the table, which
     gives exactly-once results when a stream repeats a batch after a stop.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, partition: str | None = None, key: Sequence[str] = ()
+    ):
         self.spark = spark
         self.path = path
-        self._partition = self._notes().get("partition", partition)
+        notes = self._notes()
+        self._partition = notes.get("partition", partition)
+        self._key = notes.get("key", []) if notes else list(key)
 
     def exists(self) -> bool:
         return bool(self._notes())
@@ -44,47 +47,44 @@ class StoredTable:
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the named ones."""
-        notes = versions.require_version(self.spark, self.path).notes
-        folders = [
-            f"{self.path}/{folder}"
-            for part, held_in in notes["parts"].items()
-            if parts is None or part in parts
-            for folder in held_in
-        ]
-        return self.spark.read.schema(StructType.fromJson(notes["schema"])).parquet(*folders)
+        return self._rows_in(self._folders(parts))
 
     def read_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` fall in."""
+        """The stored rows with the keys of ``rows``, or else of the partitions they fall in."""
         if not self.exists():
             return rows.limit(0)
+        if self._key:
+            return self.lookup(rows.select(self._key))
         if self._partition is None:
             return self.read()
         return self.read({part for (part,) in rows.select(self._part()).distinct().collect()})
 
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The rows that match ``wanted`` in its columns, which are some or all of the key.
+
+        The table is scanned, but little more than those rows is shuffled.
+        """
+        return self._rows_in(self._folders(), wanted).join(wanted, wanted.columns, "left_semi")
+
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The distinct ``rows`` that no stored row equals, nulls counting as equal."""
         if not self.exists():
             return rows.distinct()
         rows = materialize(rows.distinct())
         stored = self.read_near(rows).select(rows.columns)
-        marks = rows.select(F.xxhash64(*rows.columns).alias("_mark"))
-        if fits_broadcast(marks):
-            # A small batch then costs a scan of the stored rows, but no shuffle of them.
-            suspected = F.xxhash64(*rows.columns) == F.col("_mark")
-            stored = stored.join(F.broadcast(marks), suspected, "left_semi")
-        return rows.subtract(stored.distinct())
+        return rows.subtract(likely_among(stored, rows).distinct())
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> StoredTable:
         """Make ``rows`` the whole table."""
         return self._change(rows, batch_id, lambda old, new: new)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> StoredTable:
-        """Add ``rows`` without rewriting any stored file."""
+        """Add ``rows``. Stored files are rewritten only now and then, to keep their number low."""
 
         def extend(old: dict, new: dict) -> dict:
             return {part: old.get(part, []) + new.get(part, []) for part in old | new}
 
-        return self._change(rows, batch_id, extend)
+        return self._change(rows, batch_id, extend)._tidy()
 
     def merge(
         self,
@@ -92,19 +92,60 @@ class StoredTable:
         combine: Callable[[DataFrame], DataFrame],
         batch_id: int | None = None,
     ) -> StoredTable:
-        """Rewrite the partitions that ``rows`` touch as ``combine(stored and new rows)``.
+        """Rewrite the keys or partitions that ``rows`` touch as ``combine(stored and new rows)``.
 
         ``combine`` must keep at least one row of every key.
         """
         if self.exists():
             rows = materialize(rows)
             rows = self.read_near(rows).unionByName(rows)
+        if self._key:
+            return self.append(combine(rows), batch_id)
         return self._change(combine(rows), batch_id, lambda old, new: old | new)
 
     def compact(self) -> StoredTable:
         """Rewrite the table as one version, which ends its need for all earlier ones."""
         return self.replace(self.read())
 
+    def _tidy(self) -> StoredTable:
+        """Join the newest folders of crowded partitions, but none much larger than the rest.
+
+        A row is thus rewritten a number of times that is logarithmic in the table's size.
+        """
+        staying, joined = {}, []
+        for part, held_in in self._notes()["parts"].items():
+            if len(held_in) > MAX_FOLDERS:
+                sizes = [files.size(self.spark, f"{self.path}/{folder}") for folder in held_in]
+                first = len(held_in) - 2
+                while first and sizes[first - 1] <= sum(sizes[first:]):
+                    first -= 1
+                staying[part], joined = held_in[:first], joined + held_in[first:]
+
+        def layout(old: dict, new: dict) -> dict:
+            return old | {part: folders + new.get(part, []) for part, folders in staying.items()}
+
+        return self._change(self._rows_in(joined), None, layout) if joined else self
+
+    def _folders(self, parts: Collection[str] | None = None) -> list[str]:
+        held_in = versions.require_version(self.spark, self.path).notes["parts"]
+        return [one for part in held_in if parts is None or part in parts for one in held_in[part]]
+
+    def _rows_in(self, folders: list[str], wanted: DataFrame | None = None) -> DataFrame:
+        """The rows of ``folders``, which are in order of age, less those replaced in later ones."""
+        reader = self.spark.read.schema(StructType.fromJson(self._notes()["schema"]))
+
+        def scan(chosen: list[str], *more: str) -> DataFrame:
+            rows = reader.parquet(*[f"{self.path}/{one}" for one in chosen]).selectExpr("*", *more)
+            return rows if wanted is None else likely_among(rows, wanted)
+
+        if not self._key or len(folders) < 2:
+            return scan(folders)
+        number = "regexp_extract(_metadata.file_path, '/v([0-9]+)/[^/]+$')"
+        changes = scan(folders[1:], f"bigint({number}) AS _version")
+        newest = top_k(changes, [F.desc("_version")], 1, self._key).drop("_version", "rank_no")
+        unchanged = scan(folders[:1]).join(changes.select(self._key), self._key, "left_anti")
+        return newest.unionByName(unchanged)
+
     def _notes(self) -> dict:
         version = versions.current_version(self.spark, self.path)
         return version.notes if version else {}
@@ -122,6 +163,7 @@ class StoredTable:
             version.notes = {
                 "schema": rows.schema.jsonValue(),
                 "partition": self._partition,
+                "key": self._key,
                 "parts": layout(before.get("parts", {}), self._write(rows, version)),
                 "batch_id": before.get("batch_id", -1) if batch_id is None else batch_id,
             }

@@ -69,6 +69,20 @@ def test_compaction_frees_old_versions_and_remembers_the_last_batch(spark, outpu
     assert table.has_batch(1)
 
 
+@pytest.mark.parametrize("layout", [{"key": ["key"]}, {"partition": "key % 2"}, {}])
+def test_many_appends_leave_few_folders_and_the_bulk_untouched(spark, output, monkeypatch, layout):
+    monkeypatch.setattr("roamrank.storage.table.MAX_FOLDERS", 3)
+    rows = [(key, key * 7919) for key in range(5_000)]
+    table = StoredTable(spark, output, **layout).replace(amounts(spark, *rows))
+    for batch_id in range(6):
+        rows.append((batch_id % 3 * 2, -batch_id))
+        table.append(amounts(spark, rows[-1]), batch_id)
+    assert_rows(StoredTable(spark, output).read(), dict(rows).items() if "key" in layout else rows)
+    parts = versions.current_version(spark, output).notes["parts"].values()
+    assert all(len(folders) <= 3 and folders[0].startswith("v000001") for folders in parts)
+    assert table.has_batch(5)
+
+
 def test_an_empty_table_keeps_its_columns(spark, output):
     stored = StoredTable(spark, output, "key").replace(amounts(spark)).read()
     assert (stored.columns, stored.count()) == (["key", "amount"], 0)
