@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roamrank.functions.text import convert
-from roamrank.scaling.joins import fits_broadcast, spread
+from roamrank.scaling.joins import looks_small, spread
 from roamrank.sources import schemas
 from roamrank.sources.readers import CSV_DIALECT
 from roamrank.sources.schemas import Schema
@@ -59,7 +59,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def non_empty_lines(lines: DataFrame) -> DataFrame:
     """The lines that hold a record. Parsing is slow, so a compact delivery goes to all cores."""
     records = lines.where(F.col("raw_line") != "")
-    return spread(records, "line_id") if fits_broadcast(lines) else records
+    return spread(records, "line_id") if looks_small(lines) else records
 
 
 def csv_fields(line: Column | str) -> Column:
@@ -142,10 +142,14 @@ def parse_json_lines(
 
 
 def _is_json_object(line: str) -> Column:
-    """The parser reaches a field placed after the line only if the line is one whole value."""
+    """A line is one whole value if it reads as that both inside an object and inside an array.
+
+    Neither test does alone: a line could go on with further fields, or close the array itself.
+    """
     probe = F.concat(F.lit('{"skipped":'), line, F.lit(',"reached":true}'))
     reached = F.from_json(probe, "reached boolean", STRICT_JSON)["reached"]
-    return F.col(line).rlike(r"(?s)\A\s*\{.*\}\s*\z") & reached
+    is_single = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
+    return F.col(line).rlike(r"(?s)\A\s*\{.*\}\s*\z") & reached & is_single
 
 
 def is_json_string(line: str, field: str) -> Column:

@@ -8,7 +8,15 @@ from roamrank.jobs import loads, validation
 from roamrank.operators import merges
 from roamrank.sources import schemas
 from roamrank.storage.table import StoredTable
-from tests.support import assert_rows, make, make_lines, stop_at_commit, table_of, trip
+from tests.support import (
+    assert_rows,
+    make,
+    make_lines,
+    rows_written_since,
+    stop_at_commit,
+    table_of,
+    trip,
+)
 
 
 def csv_line(row, schema):
@@ -130,3 +138,24 @@ def test_places_report_what_changed_and_how_far_they_moved(spark, output, plan):
         ],
     )
     assert_rows(quarantined(spark, output), [("a", 3, "missing_id"), ("a", 4, "malformed")])
+
+
+def test_a_line_with_more_after_its_object_is_quarantined_under_its_own_id(spark, output):
+    forged = ['{"asin":"A","title":"Bad"},"line":{"line_id":999}', '{"asin":"B"},"x":{}']
+    delivery = make_lines(spark, {"a": [*forged, '{"asin":"A","title":"Good"}']})
+    table = loads.load_catalog(delivery, output).read()
+    assert_rows(table.select("product_id", "title", "line_id"), [("A", "Good", 3)])
+    rejected = StoredTable(spark, f"{output}/quarantine").read().select("line_id", "reason")
+    assert_rows(rejected, [(1, "malformed"), (2, "malformed")])
+
+
+def test_a_delivery_writes_only_its_own_keys(spark, output):
+    initial = spark.range(50_000).selectExpr(
+        "id AS user_id", "1L AS movie_id", "3D AS rating", "1L AS rated_epoch"
+    )
+    loads.load_movie_ratings(make_lines(spark, {}), output, initial)
+    rows_written_since(output, known := set())
+    delivery = make_lines(spark, {"a": ["header", *[f"{60 * n},1,4,2" for n in range(1_000)]]})
+    table = loads.load_movie_ratings(delivery, output).read()
+    assert rows_written_since(output, known) == 1_000
+    assert_rows(table.groupBy("rating").count(), [(3.0, 50_000 - 834), (4.0, 1_000)])
