@@ -91,7 +91,8 @@ def ranking_quality(
     The gain of a movie is the user's mean rating of it. Users need two scorable movies to count.
     """
     movie_means = rating_totals(train, ["movie_id"]).select("movie_id", "average_rating")
-    scored = lookup_join(model.predict(pair_means(test)), movie_means, ["movie_id"])
+    pairs = materialize(pair_means(test))
+    scored = lookup_join(model.predict(pairs), movie_means, ["movie_id"], skewed_as=pairs)
     orderings = {"ideal": "rating", "baseline": "average_rating", "model": "prediction"}
     scores = ", ".join(f"'{name}', {column}" for name, column in orderings.items())
     lists = scored.where(F.col("prediction").isNotNull()).selectExpr(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 from dataclasses import dataclass
 
@@ -11,13 +12,14 @@ from pyspark.sql import functions as F
 
 from roamrank.operators.kernels import solve_non_negative
 from roamrank.operators.ratings import MOVIE_PAIR, rated
-from roamrank.scaling.joins import Salting, lookup_join
+from roamrank.scaling.joins import lookup_join
 from roamrank.scaling.ordered import with_position
 from roamrank.storage.scratch import checkpoint_folder, materialize
 
 KINDS = ("user", "movie")
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
-RATINGS_PER_TWIN = 5_000_000
+# Fewer ratings than this are not worth a task of their own.
+RATINGS_PER_BLOCK = 20_000
 
 
 @dataclass(frozen=True)
@@ -40,8 +42,9 @@ class FactorModel:
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add the unclipped ``prediction``, which is null for an unseen user or movie."""
-        scored = lookup_join(pairs, self.users.toDF("user_id", "_user"), ["user_id"], "left")
-        scored = lookup_join(scored, self.movies.toDF("movie_id", "_movie"), ["movie_id"], "left")
+        scored = pairs
+        for kind, key, side in zip(KINDS, MOVIE_PAIR, (self.users, self.movies)):
+            scored = lookup_join(scored, side.toDF(key, f"_{kind}"), [key], "left", skewed_as=pairs)
         dot = " + ".join(f"_user[{i}] * _movie[{i}]" for i in range(self.settings.rank))
         return scored.select(*pairs.columns, F.expr(dot).alias("prediction"))
 
@@ -65,13 +68,9 @@ class FactorModel:
 
 
 class TrainingSet:
-    """Ratings prepared once for any number of fits, working around two limits of MLlib.
+    """Ratings prepared once for any number of fits.
 
-    It takes 32-bit ids, so a column with larger ones is renumbered; hashing would merge ids.
-
-    It also holds all ratings of one id in one task. An id with millions of ratings is therefore
-    trained as several twins, each on a random share. Shares that large give the twins nearly the
-    same factors, and the id gets their mean.
+    MLlib takes 32-bit ids, so a column with larger ones is renumbered; hashing would merge ids.
     """
 
     def __init__(self, ratings: DataFrame):
@@ -79,18 +78,11 @@ class TrainingSet:
         overflows = [F.bool_or(~F.col(key).between(INT_MIN, INT_MAX)) for key in MOVIE_PAIR]
         self.size, *too_large = given.agg(F.count("*"), *overflows).first()
         self._numbers: dict[str, DataFrame] = {}
-        for key, overflowing in zip(MOVIE_PAIR, too_large):
-            twins = Salting([key], "twin")
-            if self.size > RATINGS_PER_TWIN:
-                twins = Salting.of(given, [key], RATINGS_PER_TWIN, "twin")
-            if overflowing or twins.hot is not None:
-                self._renumber(key, twins.copy(given.select(key).distinct()), twins)
-
-    def _renumber(self, key: str, ids: DataFrame, twins: Salting) -> None:
-        number = (F.col("position") + INT_MIN).alias("id")
-        self._numbers[key] = materialize(with_position(ids, twins.keys).select(*twins.keys, number))
-        numbered = lookup_join(twins.deal(self._rows), self._numbers[key], twins.keys)
-        self._rows = numbered.withColumn(key, F.col("id")).drop("id", "twin")
+        for key in itertools.compress(MOVIE_PAIR, too_large):
+            ids = with_position(given.select(key).distinct(), [key])
+            self._numbers[key] = materialize(ids.selectExpr(key, f"position + {INT_MIN} AS id"))
+            numbered = lookup_join(self._rows, self._numbers[key], [key], skewed_as=given)
+            self._rows = numbered.withColumn(key, F.col("id")).drop("id")
 
     def fit(self, settings: FactorSettings) -> FactorModel:
         if self.size == 0:
@@ -98,8 +90,10 @@ class TrainingSet:
             return FactorModel(settings, *(self._rows.select(key, nothing) for key in MOVIE_PAIR))
         # MLlib cuts its lineage only if the session has a checkpoint folder.
         checkpoint_folder(self._rows.sparkSession)
-        # Every user block talks to every movie block, so their number grows as a square root.
-        blocks = math.ceil(math.sqrt(self.size / 20_000))
+        # Every user block talks to every movie block, so beyond one per core they grow slowly.
+        cores = self._rows.sparkSession.sparkContext.defaultParallelism
+        shares = self.size / RATINGS_PER_BLOCK
+        blocks = math.ceil(max(min(shares, cores), math.sqrt(shares)))
         fitted = ALS(
             userCol="user_id",
             itemCol="movie_id",
@@ -112,12 +106,11 @@ class TrainingSet:
             numItemBlocks=blocks,
         ).fit(self._rows)
         sides = zip(MOVIE_PAIR, (fitted.userFactors, fitted.itemFactors))
-        return FactorModel(settings, *(self._under_own_ids(*side, settings.rank) for side in sides))
+        return FactorModel(settings, *(self._under_own_ids(*side) for side in sides))
 
-    def _under_own_ids(self, key: str, fitted: DataFrame, rank: int) -> DataFrame:
+    def _under_own_ids(self, key: str, fitted: DataFrame) -> DataFrame:
         if key in self._numbers:
-            mean = F.array(*[F.expr(f"avg(features[{axis}])") for axis in range(rank)])
-            fitted = fitted.join(self._numbers[key], "id").groupBy(key).agg(mean)
+            fitted = fitted.join(self._numbers[key], "id").select(key, "features")
         typed = [f"bigint({key}) AS {key}", "CAST(factors AS ARRAY<DOUBLE>) AS factors"]
         return materialize(fitted.toDF(key, "factors").selectExpr(*typed))
 
@@ -133,17 +126,36 @@ def fold_in(ratings: DataFrame, key: str, fixed: DataFrame, settings: FactorSett
     This is half a step of the training. The normal equations are plain sums, so a heavy user or a
     hit movie is added up in parallel; only one small system per key is solved in Python.
     """
-    terms = [*[f"factors[{axis}]" for axis in range(settings.rank)], "rating"]
-    equation = F.array(*[F.expr(f"sum(factor * {term})") for term in terms])
+    paired = lookup_join(rated(ratings).select(*MOVIE_PAIR, "rating"), fixed, fixed.columns[:1])
+    terms = equation_terms(paired, key, settings.rank)
+    return solve_equations(added_equations(terms, key, settings.rank), key, settings)
+
+
+def equation_terms(paired: DataFrame, key: str, rank: int, sign: int = 1) -> DataFrame:
+    """What each ``rating`` with the other side's ``factors`` adds to the equations of its ``key``.
+
+    There is one ``equation`` per ``axis``, with the number ``n`` of ratings behind it. Terms with
+    a ``sign`` of -1 take a rating out again.
+    """
+    terms = [*[f"factors[{axis}]" for axis in range(rank)], "rating"]
+    equation = ", ".join(f"{sign} * factor * {term}" for term in terms)
+    by_axis = paired.select("*", F.posexplode("factors").alias("axis", "factor"))
+    return by_axis.selectExpr(key, "axis", f"{sign}L AS n", f"array({equation}) AS equation")
+
+
+def added_equations(terms: DataFrame, key: str, rank: int) -> DataFrame:
+    """The sums of :func:`equation_terms`, or of earlier sums, per ``key`` and ``axis``."""
+    sums = F.array(*[F.expr(f"sum(equation[{term}])") for term in range(rank + 1)])
+    return terms.groupBy(key, "axis").agg(F.sum("n").alias("n"), sums.alias("equation"))
+
+
+def solve_equations(equations: DataFrame, key: str, settings: FactorSettings) -> DataFrame:
+    """The non-negative ``factors`` and ``num_ratings`` of each ``key``."""
     system = F.expr("sort_array(collect_list(struct(axis, equation))).equation")
     solve = F.arrow_udf(lambda rows, ridges: solve_non_negative(rows, ridges), "array<double>")
     ridge = F.col("num_ratings") * float(settings.regularisation)
     return (
-        lookup_join(rated(ratings).select(*MOVIE_PAIR, "rating"), fixed, fixed.columns[:1])
-        .select("*", F.posexplode("factors").alias("axis", "factor"))
-        .groupBy(key, "axis")
-        .agg(F.count("*").alias("n"), equation.alias("equation"))
-        .groupBy(key)
+        equations.groupBy(key)
         .agg(F.max("n").alias("num_ratings"), system.alias("system"))
         .select(key, "num_ratings", solve("system", ridge).alias("factors"))
     )

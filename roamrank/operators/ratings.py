@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -58,9 +59,10 @@ def with_subset(
     ratings: DataFrame, seed: int = 42, train_share: float = 0.8, pair: Sequence[str] = MOVIE_PAIR
 ) -> DataFrame:
     """The rated rows with their ``subset``, ``train`` or ``test``. Shares go by whole percents."""
-    if not 0 <= train_share <= 1:
-        raise ValueError(f"the training share must lie from 0 to 1, not {train_share}")
-    trains = split_bucket(seed, pair) < round(train_share * 100)
+    percent = round(train_share * 100)
+    if not (0 <= percent <= 100 and math.isclose(percent, train_share * 100)):
+        raise ValueError(f"the training share must be a whole percent up to 1, not {train_share}")
+    trains = split_bucket(seed, pair) < percent
     return rated(ratings).withColumn("subset", F.when(trains, "train").otherwise("test"))
 
 

@@ -1,9 +1,9 @@
 """Keeping a factor model current between full trainings.
 
 The trained movie factors are the fixed frame of the model. Each batch refits the users it mentions
-against that frame. Their movies are then refitted against all their raters, except those that
-training already saw often enough to settle. Because the frame never moves, the model depends only
-on the ratings so far, not on how they were batched.
+against that frame, and then all their movies against all their raters. A movie's normal equations
+are stored, so that takes only the difference that these users make, however many others rated it.
+Because the frame never moves, the model depends only on the ratings so far, not on their batches.
 """
 
 from __future__ import annotations
@@ -13,18 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roamrank.jobs import loads, models
-from roamrank.operators import merges
-from roamrank.operators.factors import FactorModel, FactorSettings, fold_in
-from roamrank.operators.ratings import rated
+from roamrank.operators import factors, merges
+from roamrank.operators.factors import FactorModel, FactorSettings
+from roamrank.operators.ratings import MOVIE_PAIR, rated
 from roamrank.scaling.joins import lookup_join
 from roamrank.storage import versions
 from roamrank.storage.scratch import materialize
 from roamrank.storage.table import StoredTable
 from roamrank.streaming.runtime import result_table, start
 
-# A movie trained on more ratings than this keeps its factors until the next full training.
-SETTLED_RATINGS = 1_000
-
 
 def refresh_factor_model(
     lines: DataFrame,
@@ -40,21 +37,34 @@ def refresh_factor_model(
     for factors that are still as trained and otherwise ``folded_in``.
     """
     spark = lines.sparkSession
-    # Versions are only ever appended; a batch works out the current ones of those it needs.
-    log, factors = StoredTable(spark, f"{output}/ratings"), result_table(spark, output)
+    ratings = StoredTable(spark, f"{output}/ratings", key=MOVIE_PAIR)
+    equations = StoredTable(spark, f"{output}/equations", key=["movie_id", "axis"])
+    model = result_table(spark, output, key=["kind", "entity_id"])
     trained_at = f"{output}/trained"
-    if not log.exists():
-        log.replace(merges.current_ratings(merges.as_first_versions(rated(history))))
+    if not ratings.exists():
+        ratings.replace(merges.current_ratings(merges.as_first_versions(rated(history))))
     if versions.current_version(spark, trained_at) is None:
-        models.export_model(log.read(), trained_at, settings)
+        models.export_model(ratings.read(), trained_at, settings)
     frame = _TrainedFrame(spark, trained_at)
-    if not factors.exists():
-        factors.replace(frame.table.withColumn("origin", F.lit("trained")))
+    if not equations.exists():
+        equations.replace(frame.added(frame.movie_terms(ratings.read(), frame.model.users)))
+    if not model.exists():
+        model.replace(frame.table.withColumn("origin", F.lit("trained")))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         delivered = loads.accepted_ratings(batch, output)
-        log.append(delivered, batch_id)
-        factors.replace(frame.refresh(factors.read(), log.read(), delivered), batch_id)
+        before = materialize(ratings.lookup(delivered.select("user_id")))
+        after = materialize(merges.current_ratings(before.unionByName(delivered)))
+        known = model.lookup(delivered.selectExpr("user_id AS entity_id")).where("kind = 'user'")
+        old_users = materialize(known.selectExpr("entity_id AS user_id", "factors"))
+        users = materialize(frame.fit_users(after))
+        difference = frame.movie_terms(after, users).union(frame.movie_terms(before, old_users, -1))
+
+        # In this order, each table that a stop leaves unchanged gets the same change on restart.
+        equations.merge(frame.added(difference), frame.added, batch_id)
+        movies = frame.fit_movies(equations.lookup(after.select("movie_id").distinct()))
+        model.append(_as_folded("user", users).union(_as_folded("movie", movies)), batch_id)
+        ratings.append(after.join(delivered, [*MOVIE_PAIR], "left_semi"), batch_id)
 
     return start(lines, output, apply_batch, every)
 
@@ -65,45 +75,31 @@ class _TrainedFrame:
     def __init__(self, spark: SparkSession, path: str):
         self.table = models.read_factors(spark, path)
         self._settings = models.read_settings(spark, path)
-        model = FactorModel.from_table(self.table, self._settings)
-        self._movies = model.movies
-        well_known = self.table.where(F.col("num_ratings") > SETTLED_RATINGS)
-        self._settled = FactorModel.from_table(well_known, self._settings).movies
+        self.model = FactorModel.from_table(self.table, self._settings)
         # The average user stands in for those who have rated only unknown movies.
         means = [f"coalesce(avg(factors[{axis}]), 1)" for axis in range(self._settings.rank)]
-        self._average_user = list(model.users.selectExpr(*means).first())
-
-    def refresh(self, stored: DataFrame, log: DataFrame, delivered: DataFrame) -> DataFrame:
-        """The ``stored`` factors once ``delivered``, which is already in ``log``, is taken in."""
-        by_active = _current_ratings_of(delivered.select("user_id"), log)
-        refitted = fold_in(by_active, "user_id", self._movies, self._settings)
-        users = (
-            by_active.groupBy("user_id")
+        self._average_user = list(self.model.users.selectExpr(*means).first())
+
+    def fit_users(self, ratings: DataFrame) -> DataFrame:
+        fitted = factors.fold_in(ratings, "user_id", self.model.movies, self._settings)
+        return (
+            ratings.groupBy("user_id")
             .agg(F.count("*").alias("num_ratings"))
-            .join(refitted.drop("num_ratings"), "user_id", "left")
+            .join(fitted.drop("num_ratings"), "user_id", "left")
             .withColumn("factors", F.coalesce("factors", F.lit(self._average_user)))
         )
-        stored = materialize(_with_folded(stored, "user", users))
-
-        unsettled = by_active.select("movie_id").distinct().join(self._settled, "movie_id", "anti")
-        raters = FactorModel.from_table(stored, self._settings).users
-        movies = fold_in(_current_ratings_of(unsettled, log), "movie_id", raters, self._settings)
-        return _with_folded(stored, "movie", movies)
-
-
-def _current_ratings_of(ids: DataFrame, log: DataFrame) -> DataFrame:
-    return materialize(merges.current_ratings(lookup_join(log, ids.distinct(), ids.columns)))
-
-
-def _with_folded(stored: DataFrame, kind: str, folded: DataFrame) -> DataFrame:
-    """Let the ``folded`` factors of one kind replace or join the stored ones."""
-    fresh = folded.selectExpr(
-        f"'{kind}' AS kind",
-        f"{kind}_id AS entity_id",
-        "struct(num_ratings, factors, 'folded_in' AS origin) AS fresh",
-    )
-    return (
-        stored.join(fresh, ["kind", "entity_id"], "full")
-        .withColumn("fresh", F.coalesce("fresh", F.struct("num_ratings", "factors", "origin")))
-        .select("kind", "entity_id", "fresh.*")
-    )
+
+    def movie_terms(self, ratings: DataFrame, users: DataFrame, sign: int = 1) -> DataFrame:
+        paired = lookup_join(ratings, users.select("user_id", "factors"), ["user_id"])
+        return factors.equation_terms(paired, "movie_id", self._settings.rank, sign)
+
+    def added(self, terms: DataFrame) -> DataFrame:
+        return factors.added_equations(terms, "movie_id", self._settings.rank)
+
+    def fit_movies(self, equations: DataFrame) -> DataFrame:
+        return factors.solve_equations(equations, "movie_id", self._settings)
+
+
+def _as_folded(kind: str, fitted: DataFrame) -> DataFrame:
+    named = f"'{kind}' AS kind", f"{kind}_id AS entity_id"
+    return fitted.selectExpr(*named, "num_ratings", "factors", "'folded_in' AS origin")

@@ -15,8 +15,8 @@ from roamrank.storage.scratch import materialize
 from roamrank.storage.table import StoredTable
 from roamrank.streaming.runtime import result_table, start
 
-# Years wrap around, so that nonsensical times cannot create endless partitions.
-BY_YEAR = "pmod(rated_epoch div (365 * 86400), 100)"
+# Dates wrap around after a century, so that nonsensical times cannot create endless partitions.
+DAY_NUMBER = "pmod(rated_epoch div 86400, 36525)"
 
 
 def genre_leaderboard(
@@ -30,12 +30,12 @@ def genre_leaderboard(
 ) -> StreamingQuery:
     """Publish each genre's best movies after every batch, counting only current ratings.
 
-    A rating that beats the user's earlier one is appended to a history, and moves its movie's
-    totals by the difference. The lists are ranked from those totals, never from all ratings.
+    A rating that beats the user's earlier one takes its place in a history, and moves its movie's
+    totals by the difference. Only those rows are written, and the lists are ranked from the totals.
     """
     spark = ratings.sparkSession
-    history = StoredTable(spark, f"{output}/history")
-    totals = StoredTable(spark, f"{output}/totals")
+    history = StoredTable(spark, f"{output}/history", key=MOVIE_PAIR)
+    totals = StoredTable(spark, f"{output}/totals", key=["movie_id"])
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         changes = materialize(_changed_ratings(batch, history))
@@ -59,8 +59,7 @@ def _changed_ratings(batch: DataFrame, history: StoredTable) -> DataFrame:
     def latest(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy(*MOVIE_PAIR).agg(F.max(F.struct("rated_epoch", "rating")).alias(name))
 
-    earlier = history.read_near(batch).join(batch.select(*MOVIE_PAIR).distinct(), [*MOVIE_PAIR])
-    both = latest(batch, "new").join(latest(earlier, "old"), [*MOVIE_PAIR], "left")
+    both = latest(batch, "new").join(latest(history.read_near(batch), "old"), [*MOVIE_PAIR], "left")
     return both.where("old IS NULL OR new > old")
 
 
@@ -78,13 +77,15 @@ def low_rating_feed(
     output: str,
     below: float = products.LOW_BELOW,
     every: str | None = None,
+    days_per_partition: int = 28,
 ) -> StreamingQuery:
     """Append each distinct low product rating, with its title, to a feed exactly once.
 
-    The feed is its own memory: a batch is checked against the years of it that the batch touches.
+    The feed is its own memory: a batch is checked against the partitions that its dates fall in.
+    Start a feed that gets millions of rows a day with one day per partition.
     """
     titles = materialize(products.product_titles(catalog))
-    feed = result_table(ratings.sparkSession, output, BY_YEAR)
+    feed = result_table(ratings.sparkSession, output, f"{DAY_NUMBER} div {days_per_partition}")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         feed.append(lookup_join(feed.unseen(batch), titles, ["product_id"], "left"), batch_id)

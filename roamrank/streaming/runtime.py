@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -48,9 +48,11 @@ def replay_table(
     return watch_folder(spark, folder, table, files_per_batch)
 
 
-def result_table(spark: SparkSession, output: str, partition: str | None = None) -> StoredTable:
+def result_table(
+    spark: SparkSession, output: str, partition: str | None = None, key: Sequence[str] = ()
+) -> StoredTable:
     """The table in which the streaming job that owns ``output`` publishes its result."""
-    return StoredTable(spark, f"{output}/result", partition)
+    return StoredTable(spark, f"{output}/result", partition, key)
 
 
 def start(
@@ -72,8 +74,7 @@ def start(
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     return (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(with_own_scratch)
+        stream.writeStream.foreachBatch(with_own_scratch)
         .option("checkpointLocation", f"{output}/progress")
         .trigger(**trigger)
         .start()

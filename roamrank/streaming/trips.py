@@ -6,6 +6,8 @@ are stored by week, and a batch rewrites only the weeks that it touches.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,17 +27,20 @@ def _by_week(time: str) -> str:
     return f"trunc(CAST({time} AS DATE), 'week')"
 
 
+def _added_up(key: list[str], counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*key).agg(*[F.sum(name).alias(name) for name in COUNTS])
+
+
 def station_traffic(trips: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep each station's starts and ends per date and time of day."""
     key = ["station_id", "trip_date", "time_of_day"]
     table = result_table(trips.sparkSession, output, _by_week("trip_date"))
-    changed = trip_ops.station_events(trips).groupBy(*key).agg(*trip_ops.side_totals())
 
-    def newest(rows: DataFrame) -> DataFrame:
-        """The stream emits running totals, which only ever grow."""
-        return rows.groupBy(*key).agg(*[F.max(name).alias(name) for name in COUNTS])
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        counts = trip_ops.station_events(batch).groupBy(*key).agg(*trip_ops.side_totals())
+        table.merge(counts, partial(_added_up, key), batch_id)
 
-    return start(changed, output, lambda rows, batch_id: table.merge(rows, newest, batch_id), every)
+    return start(trips, output, apply_batch, every)
 
 
 def zone_traffic(
@@ -45,11 +50,8 @@ def zone_traffic(
     grid = ZoneGrid.build(zones)
     table = result_table(trips.sparkSession, output, _by_week("hour_start"))
 
-    def added_up(rows: DataFrame) -> DataFrame:
-        hours = rows.groupBy("zone_name", "hour_start")
-        return hours.agg(*[F.sum(name).alias(name) for name in COUNTS])
-
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        added_up = partial(_added_up, ["zone_name", "hour_start"])
         table.merge(hourly_traffic(batch, grid), added_up, batch_id)
 
     return start(trips, output, apply_batch, every)

@@ -53,6 +53,12 @@ def test_the_split_follows_the_seed_and_the_share(spark):
     assert_rows(found.drop("rated_epoch"), expected)
 
 
+@pytest.mark.parametrize("share", [0.805, -0.1, 1.01])
+def test_a_share_that_the_split_cannot_give_is_refused(spark, share):
+    with pytest.raises(ValueError, match="whole percent"):
+        ratings.with_subset(frame(spark, []), train_share=share)
+
+
 def test_ids_that_agree_in_their_low_32_bits_stay_apart(spark, any_size):
     users, movies = [5, 5 + 2**32, -(2**62)], [9, 9 + 2**32]
     given = zip(itertools.product(users, movies), [0.5, 1.5, 1.5, 3.5, 2.5, 5.5])
@@ -63,14 +69,10 @@ def test_ids_that_agree_in_their_low_32_bits_stay_apart(spark, any_size):
     assert_rows(scored.select("user_id", "movie_id", "prediction"), expected, tolerance=0.15)
 
 
-def test_training_hot_ids_as_twins_costs_no_accuracy(spark, monkeypatch):
+def test_the_layout_of_the_rows_does_not_change_the_model(spark):
     train, test = ratings.train_and_test(read_table(spark, sample_dir(), "movie_ratings"))
-    whole = evaluation.compare_with_baseline(fit_factors(train), train, test).first()
-    monkeypatch.setattr("roamrank.operators.factors.RATINGS_PER_TWIN", 120)
-    twinned = evaluation.compare_with_baseline(fit_factors(train), train, test).first()
-    assert twinned.n_scored == whole.n_scored
-    assert twinned.model_rmse != whole.model_rmse
-    assert twinned.model_rmse == pytest.approx(whole.model_rmse, rel=0.02)
+    layouts = train, train.repartition(5, "rating")
+    assert_rows(*[fit_factors(rows).predict(test) for rows in layouts], tolerance=1e-4)
 
 
 def test_held_out_predictions_beat_the_mean_and_agree_with_the_report(spark):
@@ -136,6 +138,17 @@ def test_ranking_quality_by_hand(spark):
     assert_rows(evaluation.ranking_quality(model, train, test), [(1, reversed_order, 1.0)])
 
 
+def test_ranking_quality_counts_ten_places(spark):
+    movies = range(1, 13)
+    model = model_of(spark, {1: [1.0]}, {movie: [1 / movie] for movie in movies})
+    given = frame(spark, [(1, movie, float(movie)) for movie in movies])
+    worst, best = (
+        sum(gain / math.log2(place) for place, gain in enumerate(order[:10], start=2))
+        for order in (movies, movies[::-1])
+    )
+    assert_rows(evaluation.ranking_quality(model, given, given), [(1, 1.0, worst / best)])
+
+
 def test_the_model_ranks_better_than_movie_means(spark):
     found = queries.recommender_ranking_evaluation(spark, sample_dir("sf0.1")).first()
     assert found.baseline_ndcg < found.model_ndcg <= 1
@@ -144,6 +157,12 @@ def test_the_model_ranks_better_than_movie_means(spark):
 def test_tuning_saves_the_trial_with_the_lowest_error(spark, output):
     trials = queries.factor_model_tuning(spark, sample_dir(), output).collect()
     assert sorted(row[:2] for row in trials) == list(itertools.product((5, 10), (0.05, 0.1, 0.3)))
+    given = fetch(f"SELECT user_id, movie_id, rating FROM {RATED}", sample_dir())
+    users, movies, known = zip(*[row for row in given if bucket(42, *row[:2]) < 70])
+    users, movies = set(users), set(movies)
+    scored = [r for u, m, r in given if 70 <= bucket(42, u, m) < 80 and u in users and m in movies]
+    expected = len(scored), rmse(scored - np.mean(known))
+    assert_rows([(row.n_scored, row.baseline_rmse) for row in trials], [expected] * len(trials))
     (best,) = [row for row in trials if row.is_best]
     assert best.validation_rmse == min(row.validation_rmse for row in trials)
     assert best.validation_rmse < 0.85 * best.baseline_rmse

@@ -4,6 +4,7 @@ import datetime
 import json
 import math
 import statistics
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -18,6 +19,7 @@ from tests.support import (
     fetch,
     make,
     make_lines,
+    rows_written_since,
     sample_dir,
     stop_at_commit,
     table_of,
@@ -134,7 +136,8 @@ def test_a_backfill_goes_in_batches_and_continues_after_a_stop(spark, tmp_path,
     assert_rows(resumed.select(*trips.COUNTS), [(6, 0), (0, 6)])
 
 
-def test_the_refreshed_model_does_not_depend_on_stops_or_batching(spark, run_with_a_stop, tmp_path):
+@pytest.mark.parametrize("stop_at", ["result", "ratings"])
+def test_the_refreshed_model_ignores_stops_and_batching(spark, run_with_a_stop, tmp_path, stop_at):
     rows = [(user, movie, 1.0 + (user * movie) % 5, 10) for user in range(6) for movie in range(4)]
     history = table_of(spark, "movie_ratings", " ".join(schemas.MOVIE_RATINGS), rows)
     # The line that is not a rating is made up for the test.
@@ -144,7 +147,8 @@ def test_the_refreshed_model_does_not_depend_on_stops_or_batching(spark, run_wit
     }
     lines = make_lines(spark, files)
     batches = [lines.where(lines.file_name == name) for name in files]
-    resumed = run_with_a_stop(model_refresh.refresh_factor_model, "rating_lines", batches, history)
+    job = model_refresh.refresh_factor_model
+    resumed = run_with_a_stop(job, "rating_lines", batches, history, stop_at=stop_at)
     folded = resumed.where("origin = 'folded_in'").select("kind", "entity_id", "num_ratings")
     assert_rows(folded, [("user", 70, 2), ("user", 71, 1), ("movie", 1, 7), ("movie", 80, 2)])
 
@@ -161,10 +165,28 @@ def test_the_refreshed_model_does_not_depend_on_stops_or_batching(spark, run_wit
 
 
 def test_the_refreshed_model_covers_and_fits_the_delivered_ratings(spark, output):
-    table = streams.stream_factor_model_refresh(spark, sample_dir(), output).collect()
+    table = streams.stream_factor_model_refresh(spark, sample_dir("sf0.1"), output).collect()
     factors = {(row.kind, row.entity_id): row.factors for row in table}
     assert len(factors) == len(table) > models.read_factors(spark, f"{output}/trained").count()
-    current = fetch(loads_sql.MERGED_RATINGS, sample_dir())
+    current = fetch(loads_sql.MERGED_RATINGS, sample_dir("sf0.1"))
+    counts = Counter(key for row in current for key in zip(("user", "movie"), row))
+    assert counts["movie", 589] > 1_000 and {row[:2]: row.num_ratings for row in table} == counts
+    raters, given = zip(*[(factors["user", u], r) for u, m, r, *_ in current if m == 589])
+    raters, hit = np.array(raters), np.array(factors["movie", 589])
+    slope = raters.T @ (raters @ hit - given) + 0.1 * len(given) * hit
+    assert slope.min() > -1e-6 and np.allclose(slope * hit, 0, atol=1e-6)
     delivered = [row[:3] for row in current if row[-1] == "delivered"]
     errors = [np.dot(factors["user", u], factors["movie", m]) - r for u, m, r in delivered]
     assert np.sqrt(np.mean(np.square(errors))) < 0.7 * np.std([row[2] for row in delivered])
+
+
+def test_a_leaderboard_batch_writes_only_what_it_changes(spark, tmp_path, output):
+    landing, known = str(tmp_path / "landing"), set()
+    movies = table_of(spark, "movies", "movie_id genres", [(0, "Drama")])
+    for n_ratings, epoch in ((20_000, 1), (50, 2)):
+        batch = spark.range(n_ratings).selectExpr("id", "id % 1000", "3D", f"{epoch}L")
+        batch.toDF(*schemas.MOVIE_RATINGS).write.mode("append").parquet(landing)
+        stream = runtime.watch_folder(spark, landing, "movie_ratings")
+        ratings.genre_leaderboard(stream, movies, output).awaitTermination()
+        written = rows_written_since(output, known)
+    assert written == 50 + 50 + 1
