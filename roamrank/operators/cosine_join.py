@@ -1,11 +1,13 @@
-"""Exact top-k cosine partners among sparse vectors, without shuffling pairs.
+"""Exact top-k cosine partners among sparse vectors, in tiles of bounded size.
 
-Joining the entries to themselves would emit every pair that shares a feature. Instead, the vectors
-are dealt to tiles of about equal work. A tile receives the posting list of each feature that its
-vectors have, adds up one row of the similarity matrix at a time, and emits only that row's best.
+The rows of the similarity matrix are laid end to end by their work and cut into equal tiles. A tile
+receives the posting list of each feature that its vectors have, adds up one row at a time, and
+emits only that row's best. A row with too much work for one tile, such as a hit movie's, is spread
+over several by feature; those emit partial sums for Spark to add up.
 
-A vector with too much work for one tile, such as a hit movie, is spread over several by feature.
-Those tiles emit partial sums for Spark to add up. Long posting lists travel in chunks.
+The work is one product per pair of vectors and shared feature. The shuffle is one posting per tile
+that needs it: far less than the work where a tile's vectors share features, and up to as much
+where they do not. What is saved in any case is the grouping and ranking of all pairs.
 """
 
 from __future__ import annotations
@@ -13,17 +15,19 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from roamrank.functions.numbers import millionths
 from roamrank.operators.kernels import answer_requests, top_of_rows
 from roamrank.scaling.joins import lookup_join, tiled_join
+from roamrank.scaling.ordered import with_running_totals
 from roamrank.scaling.ranking import top_k
 from roamrank.storage.scratch import materialize
 
-# Work is counted in products of two entries.
-MAX_TILE_WORK = 20_000_000
+# Work is counted in products of two entries. Each takes one posting of 24 bytes at most, so a tile,
+# which can be half over its share, stays under about 150 MB.
+MAX_TILE_WORK = 4_000_000
 MIN_TILE_WORK = 200_000
 POSTINGS_PER_CHUNK = 20_000
 # Copies of one chunk that a single task may be asked to send out.
@@ -72,7 +76,7 @@ class SparseVectors:
 
     def top_partners(self, k: int, of: DataFrame | None = None) -> DataFrame:
         """The ``k`` best partners of every vector, or of the distinct ``id`` values in ``of``."""
-        tiling = _Tiling.plan(self, of)
+        tiling = _Tiling.plan(self, self._own_entries(of))
         found = tiling.tiles().applyInArrow(lambda tile: top_of_rows(tile, k), MATCHES)
         if tiling.has_split_rows:
             found = found.groupBy("id", "partner").agg(
@@ -86,10 +90,9 @@ class SparseVectors:
         ``value`` is the partner's value for that feature.
         """
         requests = requests.toDF("id", "feature")
-        tiling = _Tiling.plan(self, requests.select("id").distinct())
-        found = tiling.tiles(requests).applyInArrow(
-            lambda tile: answer_requests(tile, k), FEATURE_MATCHES
-        )
+        own = self._own_entries(requests.select("id").distinct())
+        tiling = _Tiling.plan(self, own.unionByName(requests.withColumn("weight", F.lit(0.0))))
+        found = tiling.tiles().applyInArrow(lambda tile: answer_requests(tile, k), FEATURE_MATCHES)
         if tiling.has_split_rows:
             found = materialize(found)
             rows = (
@@ -104,59 +107,60 @@ class SparseVectors:
             found = found.where(F.col("feature").isNotNull()).unionByName(answers)
         return best_matches(found, k, "id", "feature")
 
+    def _own_entries(self, ids: DataFrame | None) -> DataFrame:
+        own = self.entries.select("id", "feature", "weight")
+        return own if ids is None else lookup_join(own, ids, ["id"], "left_semi")
+
 
 @dataclass(frozen=True)
 class _Tiling:
-    """How the rows of the similarity matrix are dealt to tiles: ``n_slices`` tiles per ``id``."""
+    """The ``own`` entries of the wanted matrix ``rows``, and those rows' ``work`` and ``end``.
 
-    entries: DataFrame
-    feature_sizes: DataFrame
-    slices: DataFrame
+    A request about a row travels as an own entry of weight 0, unless the row ``is_split``.
+    """
+
+    postings: DataFrame
+    own: DataFrame
+    rows: DataFrame
+    tile_work: int
     n_tiles: int
     has_split_rows: bool
 
     @classmethod
-    def plan(cls, vectors: SparseVectors, ids: DataFrame | None) -> _Tiling:
+    def plan(cls, vectors: SparseVectors, own: DataFrame) -> _Tiling:
         sizes = vectors.feature_sizes()
-        work = lookup_join(vectors.entries, sizes, ["feature"])
-        work = work.groupBy("id").agg(F.sum("n_vectors").alias("work"))
-        if ids is not None:
-            work = work.join(ids, "id", "left_semi")
-        slices = materialize(work.withColumn("n_slices", F.ceil(F.col("work") / MAX_TILE_WORK)))
-        total, most_slices = slices.agg(F.sum("work"), F.max("n_slices")).fillna(1).first()
-        cores = work.sparkSession.sparkContext.defaultParallelism
-        n_tiles = math.ceil(max(total / MAX_TILE_WORK, min(total / MIN_TILE_WORK, cores)))
-        return cls(vectors.entries, sizes, slices.drop("work"), n_tiles, most_slices > 1)
+        postings = materialize(
+            lookup_join(vectors.entries, sizes, ["feature"])
+            .groupBy("feature", (F.pmod(F.xxhash64("id"), _n_chunks()) + 1).alias("chunk"))
+            .agg(F.collect_list(F.struct("id", "weight", "value")).alias("postings"))
+        )
+        own = materialize(lookup_join(own, sizes, ["feature"], skewed_as=vectors.entries))
+        work = own.groupBy("id").agg(F.sum("n_vectors").alias("work"), F.max("weight").alias("top"))
+        work = materialize(work.where("top > 0").drop("top"))
+        total, most = work.agg(F.sum("work"), F.max("work")).fillna(1).first()
+        per_core = math.ceil(total / own.sparkSession.sparkContext.defaultParallelism)
+        tile_work = min(max(per_core, MIN_TILE_WORK), MAX_TILE_WORK)
+        rows = with_running_totals(work, {"end": "work"}, ["id"])
+        rows = materialize(rows.withColumn("is_split", 2 * F.col("work") > tile_work))
+        return cls(postings, own, rows, tile_work, -(-total // tile_work), 2 * most > tile_work)
 
     def split_ids(self) -> DataFrame:
-        return self.slices.where(F.col("n_slices") > 1).select("id")
+        return self.rows.where("is_split").select("id")
 
-    def tiles(self, requests: DataFrame | None = None) -> GroupedData:
-        """Per tile, feature and chunk: the tile's ``own`` entries and the feature's ``postings``.
-
-        A request about a row that is not split travels as an own entry of weight 0.
-        """
-        own = self.entries.select("id", "feature", "weight")
-        if requests is not None:
-            own = own.unionByName(requests.withColumn("weight", F.lit(0.0)))
-        own = (
-            lookup_join(own, self.slices, ["id"])
-            .withColumn("is_split", F.col("n_slices") > 1)
+    def tiles(self) -> GroupedData:
+        """Per tile, feature and chunk: the tile's ``own`` entries and the chunk's ``postings``."""
+        place = "end - work + if(is_split, pmod(xxhash64(id, feature, chunk), work), 0)"
+        wanted = materialize(
+            lookup_join(self.own, self.rows, ["id"])
             .where("weight > 0 OR NOT is_split")
-            .withColumn("slice", F.expr("pmod(xxhash64(feature), n_slices)"))
-            .withColumn("tile", F.expr(f"int(pmod(hash(id) + slice, {self.n_tiles}))"))
-            .groupBy("feature", "tile")
+            .withColumn("chunk", F.explode(F.sequence(F.lit(1), _n_chunks())))
+            .groupBy("feature", "chunk", F.expr(f"int(({place}) div {self.tile_work}) AS tile"))
             .agg(F.collect_list(F.struct("id", "weight", "is_split")).alias("own"))
         )
-        n_chunks = F.ceil(F.col("n_vectors") / POSTINGS_PER_CHUNK)
-        postings = materialize(
-            lookup_join(self.entries, self.feature_sizes, ["feature"])
-            .groupBy("feature", (F.pmod(F.xxhash64("id"), n_chunks) + 1).alias("chunk"))
-            .agg(F.collect_list(F.struct("id", "weight", "value")).alias("postings"))
-        )
-        wanted = lookup_join(own, self.feature_sizes, ["feature"]).select(
-            *own.columns, F.explode(F.sequence(F.lit(1), n_chunks)).alias("chunk")
-        )
-        served = lookup_join(wanted, postings, ["feature", "chunk"], rows_per_salt=COPIES_PER_TASK)
-        dealt = served.drop("chunk").repartitionById(self.n_tiles, "tile")
-        return dealt.groupBy("tile")
+        chunk = ["feature", "chunk"]
+        served = lookup_join(wanted, self.postings, chunk, rows_per_salt=COPIES_PER_TASK)
+        return served.drop("chunk").repartitionById(self.n_tiles, "tile").groupBy("tile")
+
+
+def _n_chunks() -> Column:
+    return F.ceil(F.col("n_vectors") / POSTINGS_PER_CHUNK)

@@ -19,8 +19,8 @@ from roamrank.scaling.ordered import with_position
 from roamrank.storage.scratch import materialize
 
 BLOCK_SIZE = 512
-# Longer vectors are not packed into one row; the exact search handles them.
-MAX_PACKED_ENTRIES = 5_000
+# A vector travels in rows of about this many entries.
+ENTRIES_PER_CHUNK = 5_000
 SIGNATURE_LENGTH = 4
 
 
@@ -32,8 +32,7 @@ def approx_top_partners(
     ``effort`` is the number of passes added for each doubling of the blocks. A vector for which
     the blocks yield fewer than ``k`` partners gets its exact list instead.
     """
-    packable = vectors.lengths.where(F.col("n_entries") <= MAX_PACKED_ENTRIES).select("id")
-    found = _search_blocks(vectors, packable, k, effort, seed)
+    found = _search_blocks(vectors, k, effort, seed)
     pooled = found.groupBy("id", "partner").agg(F.max("similarity").alias("similarity"))
     best = materialize(best_matches(pooled, k, "id"))
     filled = best.where(F.col("rank_no") == k)
@@ -44,21 +43,24 @@ def approx_top_partners(
     return best.join(short, "id", "left_anti").unionByName(exact)
 
 
-def _search_blocks(
-    vectors: SparseVectors, ids: DataFrame, k: int, effort: float, seed: int
-) -> DataFrame:
-    n_vectors = max(ids.count(), 1)
+def _search_blocks(vectors: SparseVectors, k: int, effort: float, seed: int) -> DataFrame:
+    n_vectors = max(vectors.lengths.count(), 1)
     n_blocks = math.ceil(n_vectors / BLOCK_SIZE)
     n_passes = 1 + math.ceil(effort * math.log2(n_blocks))
-    entries = lookup_join(vectors.entries, ids, ["id"])
+    entries = lookup_join(vectors.entries, vectors.lengths, ["id"])
+    entries = lookup_join(entries, vectors.feature_sizes(), ["feature"], skewed_as=vectors.entries)
+    chunk = F.expr(f"pmod(xxhash64(feature), ceil(n_entries / {ENTRIES_PER_CHUNK}))")
     entry = F.expr("struct(feature, weight, weight * weight * sqrt(n_vectors) AS speed)")
     packed = materialize(
-        spread(lookup_join(entries, vectors.feature_sizes(), ["feature"]), "id")
-        .groupBy("id")
+        spread(entries.withColumn("chunk", chunk), "id", "chunk")
+        .groupBy("id", "chunk")
         .agg(F.collect_list(entry).alias("entries"))
     )
-    signed = packed.withColumn("pass_no", F.explode(F.lit(list(range(n_passes))))).select(
-        "pass_no", "id", _signature(seed).alias("signature")
+    arrivals = F.sort_array(F.flatten(F.collect_list(_first_arrivals(seed))))
+    signed = (
+        packed.withColumn("pass_no", F.explode(F.lit(list(range(n_passes)))))
+        .groupBy("pass_no", "id")
+        .agg(F.slice(arrivals, 1, SIGNATURE_LENGTH)["mark"].alias("signature"))
     )
     block = F.expr(f"position div {math.ceil(n_vectors / n_blocks)} AS block")
     members = (
@@ -72,8 +74,8 @@ def _search_blocks(
     )
 
 
-def _signature(seed: int) -> Column:
-    """The first few features of a vector to finish a race whose course all vectors share.
+def _first_arrivals(seed: int) -> Column:
+    """The first few features of a chunk to finish a race whose course all vectors share.
 
     A feature's ``speed`` grows with its weight in the vector and with the number of vectors that
     have it, since those are the features that close partners tend to have in common.
@@ -81,4 +83,4 @@ def _signature(seed: int) -> Column:
     draw = f"hash({seed}, pass_no, e.feature)"
     finish = f"struct(-ln(({draw} + 0.5D) / {2**32} + 0.5D) / e.speed AS time, {draw} AS mark)"
     arrivals = F.sort_array(F.expr(f"transform(entries, e -> {finish})"))
-    return F.slice(arrivals, 1, SIGNATURE_LENGTH)["mark"]
+    return F.slice(arrivals, 1, SIGNATURE_LENGTH)

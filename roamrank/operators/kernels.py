@@ -132,9 +132,9 @@ def answer_requests(table: pa.Table, k: int) -> pa.Table:
 
 
 def top_within_block(block: pa.Table, k: int) -> pa.Table:
-    """The best ``k`` partners of each row of ``id, feature[], weight[]`` among the other rows."""
-    block = block.sort_by("id")
-    ids, rows, weights = block["id"].to_numpy(), _owners(block["feature"]), _flat(block["weight"])
+    """The best ``k`` partners of each vector, given as rows of ``id, feature[], weight[]``."""
+    ids, vector = np.unique(block["id"].to_numpy(), return_inverse=True)
+    rows, weights = vector[_owners(block["feature"])], _flat(block["weight"])
     _, feature = np.unique(_flat(block["feature"]), return_inverse=True)
     is_shared = np.bincount(feature) > 1
     column = np.where(is_shared, np.cumsum(is_shared) - 1, -1)[feature]

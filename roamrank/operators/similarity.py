@@ -31,7 +31,7 @@ def similarity_to_movie(ratings: DataFrame, target: int = TARGET_MOVIE) -> DataF
     similarity = F.least(F.col("dot") / (F.col("norm") * target_norm), F.lit(1.0))
     others = pair_means(ratings.where(F.col("movie_id") != target))
     return (
-        lookup_join(others, of_target, ["user_id"], "left")
+        lookup_join(others, of_target, ["user_id"], "left", skewed_as=ratings)
         .groupBy("movie_id")
         .agg(
             F.count("target_rating").alias("n_shared"),

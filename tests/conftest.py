@@ -35,11 +35,11 @@ def spark() -> SparkSession:
 def as_if_large(spark, monkeypatch) -> Iterator[None]:
     """Shrink every size limit, so that a few rows take the paths that huge inputs take."""
     for module, limits in {
-        joins: {"ROWS_PER_SALT": 20, "ROWS_PER_TILE": 10},
+        joins: {"ROWS_PER_SALT": 20, "ROWS_PER_TILE": 10, "FILTER_CELLS": 2},
         ordered: {"COPIES_PER_PIECE": 4},
         point_index: {"FANOUT": 6, "STRETCH": 16},
         cosine_join: {"MAX_TILE_WORK": 400, "POSTINGS_PER_CHUNK": 8, "COPIES_PER_TASK": 5},
-        cosine_search: {"BLOCK_SIZE": 24, "MAX_PACKED_ENTRIES": 25},
+        cosine_search: {"BLOCK_SIZE": 24, "ENTRIES_PER_CHUNK": 5},
         kernels: {"DENSE_STEP": 7},
         recommendations: {"MOVIES_PER_SHELF": 6, "USERS_PER_TILE": 15},
     }.items():

@@ -7,10 +7,11 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from roamrank.operators import similarity
+from roamrank.operators import cosine_join, similarity
 from roamrank.plans import similarity as queries
-from tests.support import assert_rows, fetch, sample_dir, table_of
+from tests.support import assert_rows, fetch, plans_that_run, sample_dir, table_of
 
 BIG = 2**40
 
@@ -129,3 +130,28 @@ def test_similar_users_across_many_blocks(spark):
     folder = sample_dir("sf0.1")
     exact = Cosines(fetch("SELECT user_id, movie_id, rating FROM movie_ratings", folder), 10)
     assert_good_neighbours(queries.approx_similar_users(spark, folder), exact, 10)
+
+
+def test_a_very_heavy_user_can_be_the_neighbour_of_a_light_one(spark):
+    rows = [(0, movie, 3.0) for movie in range(12_000)] + [(1, movie, 3.0) for movie in range(900)]
+    rows += [(user, movie, 3.0) for user in (2, 3) for movie in (0, 20_000)]
+    found = similarity.approx_similar_users(frame(spark, rows), k=1, more_than=0)
+    assert_rows(found.where("user_id = 1"), [(1, 1, 0, (900 / 12_000) ** 0.5)])
+
+
+def test_a_thousand_tiles_get_about_the_same_work(spark, monkeypatch):
+    monkeypatch.setattr(cosine_join, "POSTINGS_PER_CHUNK", 50)
+    monkeypatch.setattr(cosine_join, "MAX_TILE_WORK", 3_000)
+    user, movie = "if(id < 2000, 0, id % 3000)", "if(id % 7 < 2, 0, pmod(hash(id), 2000))"
+    values = spark.range(100_000).selectExpr(f"{movie} AS movie", f"{user} AS user", "1D AS value")
+    vectors = cosine_join.SparseVectors.of(values.distinct(), "movie", "user", "value")
+    tiles = cosine_join._Tiling.plan(vectors, vectors.entries).tiles()
+    loads = np.array(tiles.agg(F.expr("sum(size(own) * size(postings))")).collect())[:, 1]
+    assert len(loads) >= 1_000 and loads.max() < 2 * loads.mean()
+
+
+def test_the_search_for_hot_users_does_not_average_the_ratings_again(spark, as_if_large, rows):
+    with plans_that_run(spark, (plans := []).append):
+        similarity.similarity_to_movie(frame(spark, rows), BIG).collect()
+    of_target_and_of_others = [plan for plan in plans if "keys=[user_id" in plan and "movie" in plan]
+    assert len(of_target_and_of_others) == 2
