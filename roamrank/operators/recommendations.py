@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roamrank.functions.numbers import norm
@@ -17,6 +19,7 @@ from roamrank.storage.scratch import materialize
 
 MOVIES_PER_SHELF = 4_096
 USERS_PER_TILE = 8_192
+N_GRADES = 1_024
 
 
 def best_unseen_in_favourite_genre(
@@ -79,11 +82,10 @@ def recommend_by_factors(
     first_visits = materialize(model.users.selectExpr("*", "0L AS shelf"))
     scores = materialize(_score_shelves(first_visits, shelved.where("shelf = 0"), pairs, k))
 
-    # One number for every further shelf: the length of its first, and so longest, movie.
-    heads = shelved.where(f"shelf > 0 AND position % {MOVIES_PER_SHELF} = 0").select("length")
-    longest = [length for (length,) in heads.collect()]
-    if longest:
-        unsure = _shelves_to_search(model.users, scores, longest, k)
+    graded = shelved.where("shelf > 0").groupBy(_grade(F.col("length")))
+    last_shelves = dict(graded.agg(F.max("shelf")).collect())
+    if last_shelves:
+        unsure = _shelves_to_search(model.users, scores, last_shelves, k)
         visits = count_up(unsure, F.col("depth"), "shelf").drop("depth")
         their_pairs = lookup_join(pairs, unsure.select("user_id"), ["user_id"])
         further = _score_shelves(visits, shelved.where("shelf > 0"), their_pairs, k)
@@ -94,18 +96,22 @@ def recommend_by_factors(
     return titled.select("user_id", "rank_no", "movie_id", "title", "score")
 
 
+def _grade(length: Column) -> Column:
+    """One of a fixed number of classes of lengths, about a percent wide, with the longest first."""
+    steps = F.floor(-64 * F.log2(F.greatest(length, F.lit(1e-9)))) + N_GRADES // 2
+    return F.least(F.greatest(steps, F.lit(0)), F.lit(N_GRADES - 1)).cast("int")
+
+
 def _shelves_to_search(
-    users: DataFrame, scores: DataFrame, longest: list[float], k: int
+    users: DataFrame, scores: DataFrame, last_shelves: dict[int, int], k: int
 ) -> DataFrame:
     """The users whose list could still change, with the ``depth`` of shelves they must search."""
     to_beat = scores.groupBy("user_id").agg(F.expr(f"if(count(*) = {k}, min(score), 0) AS to_beat"))
     needed = F.coalesce(F.try_divide("to_beat", norm("factors")), F.lit(0.0)) * (1 - 1e-9)
-    depth = F.size(F.filter(F.lit(longest), lambda length: length >= F.col("needed")))
-    return (
-        materialize(users.join(to_beat, "user_id", "left").withColumn("needed", needed))
-        .where(F.col("needed") <= max(longest))
-        .select("user_id", "factors", depth.cast("bigint").alias("depth"))
-    )
+    depths = accumulate((last_shelves.get(grade, 0) for grade in range(N_GRADES)), max)
+    depth = F.expr(f"array({', '.join(f'{shelf}L' for shelf in depths)})")[_grade(needed)]
+    judged = users.join(to_beat, "user_id", "left").withColumn("depth", depth)
+    return materialize(judged.where("depth > 0").select("user_id", "factors", "depth"))
 
 
 def _score_shelves(visits: DataFrame, shelved: DataFrame, pairs: DataFrame, k: int) -> DataFrame:
