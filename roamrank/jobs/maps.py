@@ -11,11 +11,7 @@ from roamrank.sources.sinks import export_json
 from roamrank.storage import versions
 from roamrank.storage.scratch import materialize
 
-POINTS_PER_PAGE = 100_000
-FRAME = (
-    "frame_index int, time_of_day string, page int, n_pages int, "
-    "points array<array<double>>, station_ids array<bigint>"
-)
+FRAME_POINT = "station_id bigint, point array<double>, time_of_day string"
 
 
 def write_choropleth_layer(totals: DataFrame, zones: DataFrame, output: str) -> DataFrame:
@@ -25,41 +21,25 @@ def write_choropleth_layer(totals: DataFrame, zones: DataFrame, output: str) ->
     return layer.withColumn("feature_json", F.to_json("feature")).drop("feature")
 
 
-def write_heatmap_frames(
-    trips: DataFrame, output: str, points_per_page: int = POINTS_PER_PAGE
-) -> DataFrame:
-    """Publish one JSON frame of ``[lat, lon, mean_starts]`` per time of day; return its points.
+def write_heatmap_frames(trips: DataFrame, output: str) -> DataFrame:
+    """Publish one frame per time of day, and return the points of all as they were written.
 
-    A frame too large for one JSON value is cut into pages of about ``points_per_page``.
+    A frame is a folder of JSON lines, each a station with one ``[lat, lon, mean_starts]``.
     """
-    points = materialize(stations.heatmap_points(trips))
-    n_pages = F.ceil(F.count("*") / points_per_page).alias("n_pages")
-    page = F.pmod(F.xxhash64("station_id", "lat", "lon"), F.col("n_pages")).alias("page")
-    entry = F.struct("station_id", F.array("lat", "lon", "mean_starts").alias("point"))
     frame_index = F.array_position(F.lit(list(TIMES_OF_DAY)), F.col("time_of_day")) - 1
-    sizes = F.broadcast(points.groupBy("time_of_day").agg(n_pages))  # four rows
-    frames = (
-        points.join(sizes, "time_of_day")
-        .groupBy("time_of_day", page, "n_pages")
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        .select(
-            frame_index.alias("frame_index"),
-            "time_of_day",
-            "page",
-            "n_pages",
-            F.col("entries.point").alias("points"),
-            F.col("entries.station_id").alias("station_ids"),
-        )
+    points = stations.heatmap_points(trips).select(
+        frame_index.alias("frame_index"),
+        "station_id",
+        F.array("lat", "lon", "mean_starts").alias("point"),
+        "time_of_day",
     )
-    export_json(frames, output)
+    export_json(points, output, folder_per="time_of_day")
     return read_heatmap_points(trips.sparkSession, output)
 
 
 def read_heatmap_points(spark: SparkSession, path: str) -> DataFrame:
     """The points of published frames, one row each."""
-    frames = spark.read.schema(FRAME).json(versions.require_version(spark, path).folder)
-    return frames.selectExpr(
-        "time_of_day", "inline(arrays_zip(station_ids, points)) AS (station_id, point)"
-    ).selectExpr(
+    points = spark.read.schema(FRAME_POINT).json(versions.require_version(spark, path).folder)
+    return points.selectExpr(
         "time_of_day", "station_id", "point[0] AS lat", "point[1] AS lon", "point[2] AS mean_starts"
     )

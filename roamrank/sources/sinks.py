@@ -1,7 +1,8 @@
 """Exports for other programs: CSV reports and JSON map data.
 
 A folder export is published as a new version of its output, which replaces the earlier export in
-one step (see :mod:`roamrank.storage.versions`). Every writer returns the path that it wrote.
+one step (see :mod:`roamrank.storage.versions`). The file ``_LATEST`` in the output names the
+subfolder of the current export. Every writer returns the path that it wrote.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from roamrank.sources.schemas import Schema
 from roamrank.storage import files, versions
 from roamrank.storage.scratch import checkpoint_folder
 
+LATEST_FILE = "_LATEST"
 # Outer spaces are data, and a fixed line separator keeps line breaks inside values as they are.
 LOSSLESS_CSV = {
     "ignoreLeadingWhiteSpace": False,
@@ -34,7 +36,7 @@ def export_csv(frame: DataFrame, output: str, single_file: bool = False) -> str:
     """
     with versions.new_version(frame.sparkSession, output) as version:
         _write_csv(frame.repartition(1) if single_file else frame, version.folder)
-    return version.folder
+    return _announce(frame.sparkSession, output, version)
 
 
 def write_csv_report(frame: DataFrame, path: str, order: Sequence[Column | str]) -> str:
@@ -52,8 +54,13 @@ def read_csv_export(spark: SparkSession, path: str, schema: Schema) -> DataFrame
     return read_csv(spark, path, schema, multiLine=True, **LOSSLESS_CSV)
 
 
-def export_json(frame: DataFrame, output: str) -> str:
-    """Publish a folder of JSON lines, one object per row."""
+def export_json(frame: DataFrame, output: str, folder_per: str | None = None) -> str:
+    """Publish JSON lines, one object per row, with a subfolder per value of ``folder_per``."""
     with versions.new_version(frame.sparkSession, output) as version:
-        frame.write.json(version.folder)
+        frame.write.save(version.folder, "json", partitionBy=folder_per)
+    return _announce(frame.sparkSession, output, version)
+
+
+def _announce(spark: SparkSession, output: str, version: versions.Version) -> str:
+    files.write_text(spark, f"{output}/{LATEST_FILE}", version.name)
     return version.folder

@@ -81,6 +81,11 @@ def test_catalog_lines_bind_by_name_and_keep_json_as_written(spark):
         '{"asin":"A","details":{}': nothing,
         '{"asin":"A"}{"asin":"B"}': nothing,
         '{"asin":"A",}': nothing,
+        '{"asin":"A"},"x":{}': nothing,
+        '{"asin":"A"},{"asin":"B"}': nothing,
+        '{"asin":"A"}]}': nothing,
+        '{"asin":"A"},"reached":true}': nothing,
+        '{"asin":"A"},"line":{"line_id":999,"raw_line":"forged"}': nothing,
         '[{"asin":"A"}]': nothing,
         "{'asin':'A'}": nothing,
         "null": nothing,
@@ -141,6 +146,12 @@ def test_trip_files_give_wall_clock_times(spark, tmp_path):
     assert (row.end_station_id, row.end_station_name) == (5_000_000_000, None)
 
 
+def test_the_plain_reader_infers_names_and_types(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("small,large,score,note\n1,5000000000,4.5,7\n2,3,4,x\n")
+    found = readers.read_csv(spark, str(tmp_path)).dtypes
+    assert found == [("small", "int"), ("large", "bigint"), ("score", "double"), ("note", "string")]
+
+
 def test_inputs_are_checked_and_widened(spark):
     narrow = spark.createDataFrame([("g", 1, "t")], "genres string, movie_id int, title string")
     assert schemas.conform(narrow, "movies").dtypes == list(schemas.MOVIES.items())
@@ -181,8 +192,11 @@ def test_a_csv_export_reads_back_unchanged_here_and_elsewhere(spark, output, sin
     rows = [(float(number), title) for number, title in enumerate(AWKWARD_TITLES)]
     frame = spark.createDataFrame(rows, "rating double, title string")
     sinks.export_csv(frame.limit(1), output)
+    Path(output, "notes.txt").write_text("keep")
     folder = sinks.export_csv(frame, output, single_file)
     assert versions.current_version(spark, output).folder == folder
+    assert f"{output}/{Path(output, sinks.LATEST_FILE).read_text()}" == folder
+    assert Path(output, "notes.txt").read_text() == "keep"
     assert_rows(sinks.read_csv_export(spark, folder, dict(frame.dtypes)), rows)
 
     parts, records = list(Path(folder).glob("*.csv")), []
