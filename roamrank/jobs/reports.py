@@ -111,15 +111,16 @@ def station_traffic_report(spark: SparkSession, trips_path: str, output: str) ->
 
     The time-of-day means are also stored with the stations' coordinates, in station order.
     """
-    rides = read_input(spark, trips_path, "trips")
-    report = materialize(stations.monthly_traffic(rides))
+    counts = materialize(stations.finest_counts(read_input(spark, trips_path, "trips")))
+    report = materialize(stations.monthly_traffic(counts))
     means = report.where(F.col("section") == "time_of_day").selectExpr(
         "trip_month",
         "station_id",
         "time_of_day",
         "stack(2, 'start', mean_starts, 'end', mean_ends) AS (side, mean_trips)",
     )
-    located = stations.with_locations(means.dropna(subset=["mean_trips"]), rides)
+    locations = counts.select(*stations.LOCATION).distinct()
+    located = stations.with_locations(means.dropna(subset=["mean_trips"]), locations)
     ordered = located.orderBy("station_id", "time_of_day", "trip_month", "side", "lat", "lon")
     StoredTable(spark, f"{output}/{PROFILE_FOLDER}").replace(ordered)
     return report
@@ -149,9 +150,13 @@ def recommender_evaluation(spark: SparkSession, ratings_path: str, seed: int = 4
 
 
 def _read_inferred_ratings(spark: SparkSession, location: str) -> DataFrame:
-    """Movie ratings. CSV types are inferred and then checked, so text in a number column fails."""
+    """Movie ratings, whose times CSV files may leave out.
+
+    CSV types are inferred and then checked, so text in a number column fails.
+    """
     file_format, path = split_format(location)
     if file_format != "csv":
         return read_input(spark, location, "movie_ratings")
     inferred = read_csv(spark, path).withColumnsRenamed(schemas.RATING_FILE_COLUMNS)
-    return schemas.conform(inferred, "movie_ratings")
+    untimed = inferred.withColumn("rated_epoch", F.lit(None).cast("bigint"))
+    return schemas.conform(untimed, "movie_ratings")

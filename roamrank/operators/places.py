@@ -124,11 +124,11 @@ def extreme_pairs(
 
 
 def with_pair_names(pairs: DataFrame, places: DataFrame) -> DataFrame:
-    """Add ``name_a`` and ``name_b`` to pairs of place ids."""
+    """Add ``name_a`` and ``name_b`` to a top-k list of pairs, which is broadcast to the places."""
     named = pairs
     for side in ("a", "b"):
         names = places.selectExpr(f"place_id AS id_{side}", f"place_name AS name_{side}")
-        named = named.join(names, f"id_{side}")
+        named = F.broadcast(named).join(names, f"id_{side}")
     return named.select(*pairs.columns, "name_a", "name_b")
 
 

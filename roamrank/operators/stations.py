@@ -27,17 +27,18 @@ from roamrank.storage.scratch import materialize
 
 # What counts as one day: a calendar date, or a day number that months have in common.
 DAYS = {"date": times.date_of, "day_of_month": F.dayofmonth}
+LOCATION = ("side", "station_id", "lat", "lon")
 WEEKDAY_SECTIONS = {"wednesday": times.WEDNESDAY, "sunday": times.SUNDAY}
 
 
 def locations(trips: DataFrame) -> DataFrame:
     """The distinct ``side, station_id, lat, lon``, as reported, nulls included."""
-    return trip_sides(trips).select("side", "station_id", "lat", "lon").distinct()
+    return trip_sides(trips).select(*LOCATION).distinct()
 
 
 def location_counts(trips: DataFrame) -> DataFrame:
     """``n_trips`` for each side and station location; nulls form groups."""
-    groups = trip_sides(trips).groupBy("side", "station_id", "lat", "lon")
+    groups = trip_sides(trips).groupBy(*LOCATION)
     return groups.agg(F.count("*").alias("n_trips"))
 
 
@@ -107,9 +108,10 @@ def _is_two_sided_station() -> Column:
     return F.expr("station_id IS NOT NULL AND mean_starts IS NOT NULL AND mean_ends IS NOT NULL")
 
 
-def daily_counts(trips: DataFrame) -> DataFrame:
-    """``n_trips`` per side, station and the calendar date of that side's own time."""
-    return _counts_per_day(trip_sides(trips), "date").withColumnRenamed("day", "trip_date")
+def daily_counts(trips: DataFrame, day: str = "date") -> DataFrame:
+    """``n_trips`` per side, station and the ``trip_date`` or ``day_of_month`` of that side."""
+    name = "trip_date" if day == "date" else day
+    return _counts_per_day(trip_sides(trips), day).withColumnRenamed("day", name)
 
 
 def daily_means(trips: DataFrame, day: str = "date") -> DataFrame:
@@ -125,19 +127,19 @@ def time_of_day_means(trips: DataFrame, day: str = "date") -> DataFrame:
     return groups.agg(F.avg("n_trips").alias("mean_trips"))
 
 
-def with_locations(figures: DataFrame, trips: DataFrame) -> DataFrame:
-    """Repeat per-side station figures for each ``lat, lon`` the station has on that side.
+def with_locations(figures: DataFrame, known: DataFrame) -> DataFrame:
+    """Repeat per-side station figures for each of the ``known`` :func:`locations` on that side.
 
     The null station has no place of its own, so its figures appear once, without coordinates.
     """
-    placed = lookup_join(locations(trips), figures, ["side", "station_id"])
+    placed = lookup_join(known, figures, ["side", "station_id"])
     unplaced = figures.where(F.col("station_id").isNull())
     return unplaced.unionByName(placed, allowMissingColumns=True)
 
 
 def time_of_day_profile(trips: DataFrame, day: str = "date") -> DataFrame:
     """:func:`time_of_day_means` at each location of the station."""
-    return with_locations(materialize(time_of_day_means(trips, day)), trips).select(
+    return with_locations(materialize(time_of_day_means(trips, day)), locations(trips)).select(
         "side", "station_id", "time_of_day", "lat", "lon", "mean_trips"
     )
 
@@ -164,16 +166,19 @@ def weekday_means(
     )
 
 
-def monthly_traffic(trips: DataFrame) -> DataFrame:
+def finest_counts(trips: DataFrame) -> DataFrame:
+    """``n_trips`` per side, station, location, day and time of day, and per day of the start."""
+    sides = trip_sides(trips, times.date_of("start_time").alias("start_date"))
+    moment = F.dayofmonth("time").alias("day"), times.time_of_day("time").alias("time_of_day")
+    groups = sides.groupBy(*LOCATION, "start_date", *moment)
+    return groups.agg(F.count("*").alias("n_trips"))
+
+
+def monthly_traffic(counts: DataFrame) -> DataFrame:
     """For each month of starts, the ``daily``, ``time_of_day``, ``wednesday`` and ``sunday`` means.
 
-    One scan counts the trips at the finest grain, and all four sections are rolled up from that.
+    All four sections are rolled up from the :func:`finest_counts`.
     """
-    sides = trip_sides(
-        trips.where(F.col("start_time").isNotNull()),
-        F.trunc(times.date_of("start_time"), "month").alias("month"),
-        F.dayofweek("start_time").alias("weekday"),
-    )
     sections = F.array(
         F.lit("daily"),
         F.lit("time_of_day"),
@@ -181,7 +186,9 @@ def monthly_traffic(trips: DataFrame) -> DataFrame:
     )
     row = ["month", "section", "station_id", "time_of_day"]
     return (
-        _counts_per_day(sides, "day_of_month", "month", "weekday", "time_of_day")
+        counts.dropna(subset=["start_date", "day"])
+        .withColumn("month", F.trunc("start_date", "month"))
+        .withColumn("weekday", F.dayofweek("start_date"))
         .withColumn("section", F.explode(sections))
         .where(F.col("section").isNotNull())
         .withColumn("time_of_day", F.expr("if(section = 'daily', 'all', time_of_day)"))

@@ -32,9 +32,15 @@ def _point_zones(trips: DataFrame, grid: ZoneGrid) -> DataFrame:
     return materialize(grid.locate(at_stations.select("lat", "lon").distinct()))
 
 
-def _with_zone(rows: DataFrame, point_zones: DataFrame, zone: str, prefix: str = "") -> DataFrame:
+def _with_zone(
+    rows: DataFrame,
+    point_zones: DataFrame,
+    zone: str,
+    prefix: str = "",
+    skewed_as: DataFrame | None = None,
+) -> DataFrame:
     point = [f"{prefix}lat", f"{prefix}lon"]
-    zoned = lookup_join(rows, point_zones.toDF(*point, zone), point, "left")
+    zoned = lookup_join(rows, point_zones.toDF(*point, zone), point, "left", skewed_as=skewed_as)
     return zoned.withColumn(zone, _if_at_station(zone, prefix))
 
 
@@ -105,14 +111,19 @@ def choropleth_layer(totals: DataFrame, zones: DataFrame) -> DataFrame:
 
 def flow_matrix(trips: DataFrame, grid: ZoneGrid) -> DataFrame:
     """Trips from each zone to each zone, their share of the origin's, and their mean length."""
-    point_zones = _point_zones(trips, grid)
+    # The trips are read once, into one row per pair of locations.
+    ends = ["start_station_id", "end_station_id", *trip_ops.COORDINATES]
+    routes = zoned = materialize(trips.groupBy(*ends).count())
+    points = routes.selectExpr("stack(2, start_lat, start_lon, end_lat, end_lon) AS (lat, lon)")
+    point_zones = materialize(grid.locate(materialize(points.distinct())))
     for side in trip_ops.SIDE_TIMES:
-        trips = _with_zone(trips, point_zones, f"{side}_zone", f"{side}_")
+        zoned = _with_zone(zoned, point_zones, f"{side}_zone", f"{side}_", skewed_as=routes)
     metres = F.when(trip_ops.changes_station(), trip_ops.distance_m())
+    mean = F.sum(metres * F.col("count")) / F.sum(F.when(metres.isNotNull(), F.col("count")))
     share = F.col("n_trips") / F.sum("n_trips").over(Window.partitionBy("start_zone"))
     return (
-        trips.groupBy("start_zone", "end_zone")
-        .agg(F.count("*").alias("n_trips"), F.avg(metres).alias("mean_m"))
+        zoned.groupBy("start_zone", "end_zone")
+        .agg(F.sum("count").alias("n_trips"), mean.alias("mean_m"))
         .select("start_zone", "end_zone", "n_trips", share.alias("share_of_starts"), "mean_m")
     )
 

@@ -82,6 +82,13 @@ def test_the_evaluation_reads_csv_with_inferred_types(spark, native, tables):
     assert_rows(from_csv, from_table, tolerance=1e-4)
 
 
+def test_the_evaluation_needs_no_times(spark, tmp_path):
+    path = tmp_path / "ratings.csv"
+    path.write_text("userId,movieId,rating\n" + "".join(f"{n % 7},{n // 7},3\n" for n in range(49)))
+    report = reports.recommender_evaluation(spark, str(path)).first()
+    assert report.n_train + report.n_test == 49 and report.baseline_rmse == 0
+
+
 def test_the_lowest_rated_file_is_in_order_and_replaced_by_a_rerun(spark, native, tables, output):
     for length in (30, 10):
         inputs = native["product_ratings"], native["products"]
