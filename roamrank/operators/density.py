@@ -64,35 +64,55 @@ def density_clusters(
     return lookup_join(located, materialize(labelled), ["lat", "lon"]).drop("lat", "lon")
 
 
-def _sites(located: DataFrame, radius_km: float, min_neighbours: int) -> DataFrame:
+def venues(places: DataFrame, radius_km: float = 0.025) -> DataFrame:
+    """Every place with its ``venue_id`` and ``n_entries``: the lowest and the number of its places.
+
+    A venue is a chain of places of one name, each within the radius of the next. Case and outer
+    spaces do not count. A place without a name or a valid point, or at (0, 0), stands alone.
+    """
+    if radius_km <= 0:
+        raise ValueError(f"the radius must be positive, not {radius_km}")
+    spot = ["name", "lat", "lon"]
+    named = places.select("place_id", F.lower(F.trim("place_name")).alias("name"), "lat", "lon")
+    usable = named.where(geo.is_valid_point() & F.expr("name != '' AND (lat != 0 OR lon != 0)"))
+    sites = _sites(usable, radius_km, 0, "name")
+    chained = materialize(sites.join(_cluster_cores(sites, radius_km, "name"), "site"))
+    sizes = chained.groupBy("cluster_id").agg(F.sum("n_places").alias("size"))
+    labels = lookup_join(chained.select(*spot, "cluster_id"), sizes, ["cluster_id"])
+    return lookup_join(named, materialize(labels), spot, "left").selectExpr(
+        "place_id", "coalesce(cluster_id, place_id) AS venue_id", "coalesce(size, 1) AS n_entries"
+    )
+
+
+def _sites(located: DataFrame, radius_km: float, min_neighbours: int, *per: str) -> DataFrame:
     """One row per coordinate, named by its lowest place, with its cell and if that is crowded."""
     side = 0.999 * geo.chord_of_km(radius_km) / math.sqrt(3)
     sites = (
-        located.groupBy("lat", "lon")
+        located.groupBy(*per, "lat", "lon")
         .agg(F.min("place_id").alias("site"), F.count("*").alias("n_places"))
         .withColumn("at", geo.unit_vector())
-        .withColumn("cell", geo.vector(f"floor(at.# / {side!r}D)"))
+        .withColumn("cell", F.struct(*per, geo.vector(f"floor(at.# / {side!r}D)").alias("cube")))
     )
     cells = sites.groupBy("cell").agg((F.sum("n_places") > min_neighbours).alias("crowded"))
     return materialize(lookup_join(sites, cells, ["cell"]))
 
 
-def _cluster_cores(cores: DataFrame, radius_km: float) -> DataFrame:
+def _cluster_cores(cores: DataFrame, radius_km: float, *per: str) -> DataFrame:
     """The ``cluster_id`` of each core site. A cell is known by its ``head``, its lowest site."""
-    cells = cores.groupBy("cell").agg(
+    cells = cores.groupBy("cell", *per).agg(
         F.min("site").alias("head"),
         F.min_by("lat", "site").alias("lat"),
         F.min_by("lon", "site").alias("lon"),
         *geo.box_corners("at"),
     )
     members = lookup_join(cores, cells.select("cell", "head"), ["cell"])
-    components = connected_components(_linked_cells(members, cells, radius_km))
+    components = connected_components(_linked_cells(members, cells, radius_km, *per))
     return lookup_join(members, components.toDF("head", "component"), ["head"], "left").select(
         "site", F.coalesce("component", "head").alias("cluster_id")
     )
 
 
-def _linked_cells(members: DataFrame, cells: DataFrame, radius_km: float) -> DataFrame:
+def _linked_cells(members: DataFrame, cells: DataFrame, radius_km: float, *per: str) -> DataFrame:
     """The pairs of cells that hold two core neighbours.
 
     Nearly every link shows as a site within reach of the other cell's head. Only the pairs of
@@ -102,7 +122,7 @@ def _linked_cells(members: DataFrame, cells: DataFrame, radius_km: float) -> Dat
     middle = geo.vector("(low.# + high.#) / 2")
     link = ["first", "second"]
     approaches = materialize(
-        radius_join(members, cells.withColumn("at", middle), 1.5 * chord)
+        radius_join(members, cells.withColumn("at", middle), 1.5 * chord, *per)
         .where(F.col("a.head") != F.col("b.head"))
         .where(geo.shortest_chord("a.at", "b.low", "b.high") <= chord + geo.CHORD_SLACK)
         .select(

@@ -7,11 +7,18 @@ from pyspark.sql import functions as F
 
 from roamrank.operators.trips import changes_station, side_totals, station_events
 from roamrank.scaling.joins import lookup_join
-from roamrank.scaling.ordered import consecutive_rows, exact_median, running_extremes
+from roamrank.scaling.ordered import (
+    consecutive_rows,
+    count_up,
+    exact_median,
+    running_extremes,
+    with_running_totals,
+)
 from roamrank.scaling.ranking import top_k
 from roamrank.storage.scratch import materialize
 
 ROUTE = ["start_station_id", "end_station_id"]
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def route_counts(trips: DataFrame) -> DataFrame:
@@ -65,3 +72,50 @@ def bike_relocations(trips: DataFrame) -> DataFrame:
         "previous.stop_time AS left_at",
         "start_time AS found_at",
     )
+
+
+def hourly_usage(trips: DataFrame) -> DataFrame:
+    """Per wall-clock hour with any use: the bikes used, the most at once, and the seconds ridden.
+
+    A bike is in use from a trip's start up to its stop, and counts once where its trips overlap.
+    """
+    # Every use is cut off at the end of its hour, so the running totals come back to 0 by
+    # themselves, and need not be kept per bike or per hour.
+    steps = materialize(
+        _uses_by_hour(trips)
+        .selectExpr("hour", "bike_id", "stack(2, begins, 1, ends, -1) AS (second, step)")
+        .groupBy("hour", "bike_id", "second")
+        .agg(F.sum("step").alias("step"))
+    )
+    changes = materialize(
+        with_running_totals(steps, {"n_trips": "step"}, ["hour", "bike_id", "second"])
+        .groupBy("hour", "second")
+        .agg(F.expr("sum(int(n_trips > 0) - int(n_trips - step > 0)) AS change"))
+    )
+    used = steps.groupBy("hour").agg(F.count_distinct("bike_id").alias("n_bikes"))
+    return (
+        with_running_totals(changes, {"in_use": "change"}, ["hour", "second"])
+        .groupBy("hour")
+        .agg(F.max("in_use").alias("peak_bikes"), F.expr("-sum(change * second) AS ridden"))
+        .join(used, "hour")
+        .selectExpr(
+            f"{_EPOCH} + make_dt_interval(0, hour) AS hour_start",
+            "n_bikes",
+            "peak_bikes",
+            "double(ridden) AS ride_seconds",
+        )
+    )
+
+
+def _uses_by_hour(trips: DataFrame) -> DataFrame:
+    """Each trip once per ``hour`` that it touches, with the second it ``begins`` and ``ends``."""
+    start, stop = (f"CAST({t} - {_EPOCH} AS DECIMAL(20, 6))" for t in ("start_time", "stop_time"))
+    rides = trips.where("bike_id IS NOT NULL AND stop_time > start_time").selectExpr(
+        "bike_id", f"{start} AS start", f"{stop} AS stop", f"int(floor({start} / 3600)) AS first"
+    )
+    return (
+        count_up(rides, F.expr("int(ceil(stop / 3600)) - first"), "hour_no")
+        .withColumn("hour", F.expr("first + hour_no - 1"))
+        .withColumn("begins", F.expr("CAST(greatest(start - 3600L * hour, 0) AS DECIMAL(10, 6))"))
+        .withColumn("ends", F.expr("CAST(least(stop - 3600L * hour, 3600) AS DECIMAL(10, 6))"))
+    )

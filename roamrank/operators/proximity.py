@@ -31,11 +31,12 @@ def on_grid(
     return visitors.select(*keep, "a", *geo.AXES), residents
 
 
-def radius_join(left: DataFrame, right: DataFrame, chord: float) -> DataFrame:
+def radius_join(left: DataFrame, right: DataFrame, chord: float, *per: str) -> DataFrame:
     """Rows ``a`` of ``left`` and ``b`` of ``right`` whose vectors ``at`` are within ``chord``.
 
-    Crowded cubes are joined in tiles. The result may hold pairs up to ``CHORD_SLACK`` too far.
+    They must also agree in the columns ``per``. Crowded cubes are joined in tiles. The result may
+    hold pairs up to ``CHORD_SLACK`` too far.
     """
     reach = F.lit(chord + geo.CHORD_SLACK)
-    pairs = tiled_join(*on_grid(left, right, reach), geo.AXES)
+    pairs = tiled_join(*on_grid(left, right, reach, *per), [*per, *geo.AXES])
     return pairs.where(geo.chord("a.at", "b.at") <= reach).select("a", "b")

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roamrank.operators import density, places
 from roamrank.sources.readers import read_table
+from roamrank.storage.scratch import materialize, scratch_folder
+from roamrank.storage.table import StoredTable
 
 SEARCH_RADIUS_KM = 0.1
 
@@ -60,6 +62,15 @@ def place_density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return density.density_clusters(read_table(spark, data_dir, "places"), SEARCH_RADIUS_KM)
 
 
+def place_register_consolidation(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
+    """Find the places that are one venue under several ids, and store a register of the venues."""
+    register = read_table(spark, data_dir, "places")
+    venues = materialize(density.venues(register))
+    firsts = register.join(venues.where("place_id = venue_id"), "place_id", "left_semi")
+    StoredTable(spark, output or scratch_folder(spark)).replace(firsts)
+    return venues
+
+
 def approx_pair_distance_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated share of all pairs of places within 5 km, 10 km and so on up to 5,000 km."""
     return places.pair_distance_shares(read_table(spark, data_dir, "places"))

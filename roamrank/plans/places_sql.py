@@ -79,3 +79,22 @@ SELECT place_id,
 FROM places LEFT JOIN clusters USING (place_id) LEFT JOIN touching USING (place_id)
 WHERE {valid()}
 """
+
+VENUES = f"""
+WITH RECURSIVE
+named AS (
+    SELECT place_id, lower(trim(place_name, ' ')) AS name, lat, lon
+    FROM places WHERE name != '' AND (lat != 0 OR lon != 0)
+),
+matches AS (
+    SELECT a.place_id AS id_a, b.place_id AS id_b FROM named a JOIN named b USING (name)
+    WHERE round({km("a.lat", "a.lon", "b.lat", "b.lon")}, 6) <= 0.025
+),
+reached(place_id, origin) AS (
+    SELECT place_id, place_id FROM places
+    UNION
+    SELECT id_b, origin FROM reached JOIN matches ON id_a = reached.place_id WHERE id_b > origin
+)
+SELECT place_id, min(origin) AS venue_id, count(*) OVER (PARTITION BY venue_id) AS n_entries
+FROM reached GROUP BY place_id
+"""

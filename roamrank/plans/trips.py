@@ -48,6 +48,11 @@ def station_daily_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.daily_imbalance(read_table(spark, data_dir, "trips"))
 
 
+def fleet_usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hour the bikes used, the most in use at once and the time ridden."""
+    return fleet.hourly_usage(read_table(spark, data_dir, "trips"))
+
+
 def station_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where bikes end up in the long run if they follow the observed trips."""
     return network.flow_rank(read_table(spark, data_dir, "trips"))

@@ -49,3 +49,25 @@ FROM (
     FROM {SIDES} WHERE station_id IS NOT NULL AND side_time IS NOT NULL
 ) GROUP BY station_id, trip_date
 """
+
+HOURLY_USAGE = """
+WITH uses AS (
+    SELECT DISTINCT hour_start, bike_id, greatest(start_time, hour_start) AS begins,
+           least(stop_time, hour_start + INTERVAL 1 HOUR) AS ends
+    FROM (FROM trips WHERE bike_id IS NOT NULL AND stop_time > start_time),
+         unnest(range(date_trunc('hour', start_time), stop_time, INTERVAL 1 HOUR)) hours(hour_start)
+),
+stretches AS (
+    SELECT *, epoch_us(lead(moment) OVER (PARTITION BY hour_start ORDER BY moment))
+              - epoch_us(moment) AS micros
+    FROM (SELECT DISTINCT hour_start, unnest([begins, ends]) AS moment FROM uses)
+),
+loads AS (
+    SELECT hour_start, micros, count(DISTINCT bike_id) AS in_use
+    FROM stretches JOIN uses USING (hour_start)
+    WHERE begins <= moment AND moment < ends GROUP BY hour_start, moment, micros
+),
+used AS (SELECT hour_start, count(DISTINCT bike_id) AS n_bikes FROM uses GROUP BY hour_start)
+SELECT hour_start, n_bikes, max(in_use) AS peak_bikes, sum(in_use * micros) / 1e6 AS ride_seconds
+FROM loads JOIN used USING (hour_start) GROUP BY ALL
+"""

@@ -28,7 +28,7 @@ from roamrank.plans import (
     zones_sql,
 )
 from tests.hostile_tables import hostile_tables
-from tests.support import assert_matches_sql, make, sample_dir, started_together
+from tests.support import assert_matches_sql, make, plans_that_run, sample_dir, started_together
 
 STATEMENTS = {
     reports.place_distance_report: reports_sql.PLACE_DISTANCES,
@@ -57,6 +57,8 @@ STATEMENTS = {
     places.district_extreme_pairs: places_sql.DISTRICT_EXTREME_PAIRS,
     places.nearest_places_per_place: places_sql.NEAREST_NEIGHBOURS,
     places.place_density_clusters: places_sql.DENSITY_CLUSTERS,
+    places.place_register_consolidation: places_sql.VENUES,
+    trips.fleet_usage_report: trips_sql.HOURLY_USAGE,
     trips.trip_distances: trips_sql.TRIP_DISTANCES,
     trips.time_of_day_buckets: trips_sql.TIME_OF_DAY_BUCKETS,
     trips.weekday_trips: trips_sql.WEEKDAY_TRIPS,
@@ -127,17 +129,19 @@ def data_dir(spark, request, tmp_path_factory):
     return folder
 
 
+def refuse_slow_steps(plan):
+    for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert slow_step not in plan
+
+
 @pytest.fixture(scope="module")
 def checks(spark, request, data_dir):
     def check(query):
-        result = query(spark, data_dir)
-        assert_matches_sql(result, STATEMENTS[query], data_dir)
-        plan = result._jdf.queryExecution().executedPlan().toString()
-        for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-            assert slow_step not in plan
+        assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
 
-    with started_together(request, "query", check) as running:
-        yield running
+    with plans_that_run(spark, refuse_slow_steps):
+        with started_together(request, "query", check) as running:
+            yield running
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)

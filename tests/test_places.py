@@ -141,3 +141,15 @@ def test_bad_parameters_are_refused(frame):
         places.pairs_within_radius(frame, -1)
     with pytest.raises(ValueError):
         places.nearest_places(frame, k=0)
+
+
+def test_a_venue_is_a_chain_of_near_places_of_one_name(spark, any_size):
+    rows = [(n, "Кафе", 10 + n * 0.0002, 20.0) for n in range(1, 9)]
+    rows += [(9, " КАФЕ ", 10.0002, 20.0), (10, "Other", 10.0002, 20.0), (11, "Кафе", 10.002, 20.0)]
+    rows += [(12, "a", 5.0, 179.99995), (13, "A", 5.0, -179.99995)]
+    alone = [("b", 0.0, 0.0), (" ", 1.0, 1.0), (None, 1.0, 1.0), ("c", 91.0, 1.0)] * 2
+    rows += [(n, *row) for n, row in enumerate(alone, start=14)]
+    expected = [(n, 1, 9) for n in range(1, 10)] + [(12, 12, 2), (13, 12, 2)]
+    expected += [(n, n, 1) for n in (10, 11, *range(14, 22))]
+    register = table_of(spark, "places", "place_id place_name lat lon", rows)
+    assert_rows(density.venues(register), expected)

@@ -93,7 +93,7 @@ def test_daily_means_count_active_days_only(spark, day, mean):
 def test_an_end_after_midnight_belongs_to_the_weekday_and_month_of_its_start(spark):
     rides = [trip(2, 1, "01-31 23:50", "02-01 00:10"), trip(1, None, "01-31 01:00", "01-31 07:00")]
     assert_rows(
-        stations.monthly_traffic(make(spark, "trips", rides)),
+        stations.monthly_traffic(stations.finest_counts(make(spark, "trips", rides))),
         [
             ("2024-01", "daily", 1, "all", 1.0, 1.0),
             ("2024-01", "wednesday", 1, "night", 1.0, 1.0),
@@ -104,17 +104,34 @@ def test_an_end_after_midnight_belongs_to_the_weekday_and_month_of_its_start(spa
     )
 
 
-@pytest.mark.parametrize("points_per_page", [1000, 1])
-def test_heatmap_frames_draw_every_valid_location(spark, output, points_per_page):
+def test_heatmap_frames_draw_every_valid_location(spark, output):
     rides = [trip(), trip(start_lat=407.0), trip(leaves=None, start_lat=1.5), trip(None)]
     rides.append(trip(3, leaves="03-06 20:00"))
-    points = write_heatmap_frames(make(spark, "trips", rides), output, points_per_page)
+    points = write_heatmap_frames(make(spark, "trips", rides), output)
     expected = [("morning", 1, lat, 10.0, 2.0) for lat in (1.0, 1.5)]
     assert_rows(points, [*expected, ("evening", 3, 3.0, 10.0, 1.0)])
-    parts = Path(versions.current_version(spark, output).folder).glob("*.json")
-    frames = [json.loads(line) for part in parts for line in part.read_text().splitlines()]
-    (evening,) = [frame for frame in frames if frame["time_of_day"] == "evening"]
-    assert (evening["frame_index"], evening["points"]) == (3, [[3.0, 10.0, 1.0]])
+    frames = Path(versions.current_version(spark, output).folder)
+    assert len(list(frames.glob("time_of_day=*"))) == 2
+    (evening,) = map(json.loads, map(Path.read_text, frames.glob("time_of_day=evening/*.json")))
+    assert evening == {"frame_index": 3, "station_id": 3, "point": [3.0, 10.0, 1.0]}
+
+
+def test_daily_counts_can_join_the_same_day_of_several_months(spark):
+    rides = make(spark, "trips", [trip(1, 2, f"{month}-06 08:00", None) for month in ("02", "03")])
+    counts = stations.daily_counts(rides, "day_of_month").select("side", "day_of_month", "n_trips")
+    assert_rows(counts, [("start", 6, 2)])
+
+
+def test_a_bike_is_in_use_once_however_its_trips_overlap(spark, any_size):
+    uses = [(1, "01:30", "02:00"), (1, "01:30", "02:00"), (1, "01:45", "04:00:00.5")]
+    uses += [(2, "01:00", "01:10"), (2, "01:10", "01:30"), (3, "03:59", "04:00")]
+    uses += [(None, "05:00", "06:00"), (4, "05:00", "05:00")]
+    rides = [trip(1, 2, f"03-10 {a}", f"03-10 {b}", bike_id=bike) for bike, a, b in uses]
+    expected = [(2, 1, 3600.0), (1, 1, 3600.0), (2, 2, 3660.0), (1, 1, 0.5)]
+    assert_rows(
+        fleet.hourly_usage(make(spark, "trips", rides)),
+        [(at(f"03-10 0{hour}:00"), *row) for hour, row in enumerate(expected, start=1)],
+    )
 
 
 def test_the_directory_follows_a_station_that_moves_away_and_back(spark):
