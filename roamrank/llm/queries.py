@@ -47,7 +47,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that each document loses to 20-word runs seen earlier, and a digest of the rest."""
-    single_spaced = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    rest = F.coalesce("text", F.lit(""))
+    single_spaced = F.trim(F.regexp_replace(rest, r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     return substrings.cut_repeats(read_documents(spark, data_dir).select("doc_id", "text")).select(
         "row.doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
     )
