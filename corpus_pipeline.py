@@ -7,11 +7,14 @@ executor never repeats more than one stage. All stages but the last return docum
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamrank.llm import mixing, near_duplicates, packing, quality, queries, substrings
 from roamrank.llm.corpus import workspace
+from roamrank.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +59,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with workspace(spark) as keep:
             docs = keep(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the padded sequences, as Parquet")
+    args = parser.parse_args()
+    packing.assemble_sequences(run(build_session(), args.data_dir)).write.parquet(args.output)
