@@ -1,8 +1,8 @@
 """Web captures and their WARC records: the request, the response and the crawler's metadata.
 
 Crawlers tie these together with ``WARC-Concurrent-To`` in either direction, and the records of one
-capture may lie in different archives. They are therefore joined by their identifiers alone. The
-payloads move once, when the records are gathered into their captures.
+capture may lie in different archives. The ties are worked out on the identifiers alone, and only
+then are the whole records gathered into their captures.
 """
 
 from __future__ import annotations
