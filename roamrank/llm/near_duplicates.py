@@ -5,6 +5,8 @@
    from a fixed-size count sketch of the whole corpus. Its errors cost time but never a link.
 3. A shared rare shingle sends its sets to the block named after the first of them, so a set goes to
    a few blocks and not to one per shingle. A pair counts only in the first block that holds both.
+   Sets list enough spare shingles that similar ones share several (Wang, Li and Feng, 2012), and
+   can then stay out of the blocks that they would enter by a chance phrase.
 4. Blocks are cut into slices of bounded size. A tile joins two slices, or one with itself, by
    :mod:`~roamrank.llm.signature_trees`. It returns a row per linked set, never its pairs.
 5. To count all links, every two slices of a block must meet. The classes alone take less: each
@@ -24,7 +26,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roamrank.llm.corpus import IDENTITY, NO_ID, identity, whole_row, workspace
@@ -41,6 +43,8 @@ SKETCH_SHAPE = (256, 2**14)
 # Shingles on one side of a tile. Every set counts for some more, which also bounds their number.
 SLICE_SHINGLES = 500_000
 SET_OVERHEAD = 400
+# A set may disregard one of its listed shingles for this many that a similar set must share.
+OVERLAP_PER_SPARE = 48
 
 _SET = ["set_key", "set_check"]
 _TILE = ["block", "low_slice", "high_slice"]
@@ -94,7 +98,7 @@ def _classes(docs: DataFrame, threshold: float, shingle_words: int, count_links:
             .groupBy(*_SET, "n_shingles")
             .agg(F.min(F.struct(*IDENTITY)).alias("node"), F.count("*").alias("copies"))
         )
-        members = _block_members(profiles, sets)
+        members = _block_members(profiles, sets, ratio)
         join = partial(_join_blocks, texts, ratio, shingle_words)
         linked = join(members.withColumn("meets_all", F.lit(count_links)))
         components = connected_components(linked.select("node", "root"))
@@ -160,7 +164,10 @@ def _sum_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _profile(
     threshold: Fraction, size: int, commonness: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Name each set, and list as many of its rarest shingles as a similar set cannot all lack."""
+    """Name each set, and list its rarest shingles.
+
+    The lists of two similar sets have more shingles in common than both together may disregard.
+    """
     for batch in in_steps(batches):
         sets = shingle_sets(batch["text"], size)
         keys = sets.sums(sets.values)
@@ -168,10 +175,11 @@ def _profile(
         grades = commonness.value[sets.values & (len(commonness.value) - 1)]
         order = np.argsort(sets.owners() << 8 | grades, kind="stable")
         overlap = -(-threshold.numerator * sets.lengths // threshold.denominator)
+        spares = overlap // OVERLAP_PER_SPARE + sets.lengths // OVERLAP_PER_SPARE
         # Of the copies in a batch, one lists the shingles for all.
         listed = np.zeros(len(sets), np.int64)
         firsts = np.unique(np.column_stack([keys, checks]), axis=0, return_index=True)[1]
-        listed[firsts] = (sets.lengths - overlap + 1)[firsts]
+        listed[firsts] = (sets.lengths - overlap + spares + 1)[firsts]
         yield pa.record_batch(
             {
                 **{name: batch[name] for name in ("doc_id", *IDENTITY)},
@@ -183,8 +191,8 @@ def _profile(
         )
 
 
-def _block_members(profiles: DataFrame, sets: DataFrame) -> DataFrame:
-    """Each set that shares a rare shingle, once per ``block`` that it is in."""
+def _block_members(profiles: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each set once per ``block`` that it enters: all but those that its spare shingles cover."""
     postings = profiles.select("set_key", F.explode("rarest").alias("shingle"))
     shared = materialize(
         postings.groupBy("shingle")
@@ -192,8 +200,17 @@ def _block_members(profiles: DataFrame, sets: DataFrame) -> DataFrame:
         .where("block != last")
         .drop("last")
     )
-    entered = lookup_join(postings, shared, ["shingle"]).select("set_key", "block").distinct()
-    return materialize(entered.join(sets, "set_key").drop(*_SET))
+    disregarded = F.sum("n").over(Window.partitionBy(*_SET).orderBy("n", "block"))
+    spare = f"{threshold.numerator} * n_shingles div {threshold.denominator * OVERLAP_PER_SPARE}"
+    return materialize(
+        lookup_join(postings, shared, ["shingle"])
+        .groupBy("set_key", "block")
+        .agg(F.count_distinct("shingle").alias("n"))
+        .join(sets, "set_key")
+        .withColumn("disregarded", disregarded)
+        .where(f"disregarded > {spare}")
+        .select("block", "node", "n_shingles", "copies")
+    )
 
 
 def _n_slices(counts: Column) -> Column:
@@ -231,8 +248,9 @@ def _join_blocks(texts: DataFrame, threshold: Fraction, size: int, members: Data
     counts = _n_slices(marked).alias("n_first"), _n_slices(~marked).alias("n_later")
     own = "if(meets_all, pmod(node.doc_key, n_first), n_first + pmod(node.doc_key, n_later))"
     n_met = f"if({own} < greatest(n_first, 1), n_first + n_later, greatest(n_first, 1))"
+    blocks = members.groupBy("block").agg(*counts, F.count("*").alias("n")).where("n > 1")
     places = materialize(
-        lookup_join(members, members.groupBy("block").agg(*counts), ["block"])
+        lookup_join(members, blocks, ["block"])
         .groupBy("node", "copies")
         .agg(F.expr(f"collect_list(struct(block, {own} AS slice, {n_met} AS n_met)) AS blocks"))
         .select("node.*", "copies", "blocks")

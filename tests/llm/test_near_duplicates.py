@@ -88,3 +88,18 @@ def test_a_tie_with_the_threshold_links_and_one_of_each_class_stays(spark):
 
 def test_an_empty_table_has_no_classes(spark):
     assert near_duplicates.similarity_classes(documents(spark, [])).collect() == []
+
+
+def test_no_link_at_the_threshold_is_lost_when_every_shingle_has_its_own_block(spark):
+    """What two texts have in common also occurs, word by word, in other documents."""
+    draw, texts = random.Random(7), []
+    for pair in range(12):
+        common = [f"c{pair}-{n}" for n in range(300)]
+        n_left = draw.choice([0, 1, 30, 50])
+        for side, n_own in enumerate((n_left, 100 - n_left + pair % 2)):
+            texts.append(" ".join(common + [f"own{pair}-{side}-{n}" for n in range(n_own)]))
+        texts += [f"{word} {word}-{copy}" for word in common for copy in range(3)]
+    found = near_duplicates.similarity_classes(documents(spark, enumerate(texts)), shingle_words=1)
+    firsts = range(0, len(texts), 2 * 902)
+    expected = [(first + side, first) for first in firsts for side in (0, 1)]
+    assert_rows(found.where("n_links > 0").select("doc_id", "component_id"), expected)
