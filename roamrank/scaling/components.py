@@ -35,7 +35,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     labels = passes.pop().toDF("node", "component")
     for merges in reversed(passes):
         merged = merges.join(labels.withColumnRenamed("node", "into"), "into", "left")
-        labels = materialize(merged.selectExpr("node", "coalesce(component, into) AS component"))
+        labels = merged.selectExpr("node", "coalesce(component, into) AS component")
+    labels = materialize(labels) if passes else labels
     lowest = materialize(labels.groupBy("component").agg(F.min("node").alias("lowest")))
     return labels.join(lowest, "component").selectExpr("node", "lowest AS component")
 

@@ -141,7 +141,7 @@ def test_a_very_heavy_user_can_be_the_neighbour_of_a_light_one(spark):
 
 def test_a_thousand_tiles_get_about_the_same_work(spark, monkeypatch):
     monkeypatch.setattr(cosine_join, "POSTINGS_PER_CHUNK", 50)
-    monkeypatch.setattr(cosine_join, "MAX_TILE_WORK", 3_000)
+    monkeypatch.setattr(cosine_join, "MAX_TILE_WORK", 2_700)
     user, movie = "if(id < 2000, 0, id % 3000)", "if(id % 7 < 2, 0, pmod(hash(id), 2000))"
     values = spark.range(100_000).selectExpr(f"{movie} AS movie", f"{user} AS user", "1D AS value")
     vectors = cosine_join.SparseVectors.of(values.distinct(), "movie", "user", "value")

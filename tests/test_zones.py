@@ -9,7 +9,8 @@ from roamrank.jobs.maps import write_choropleth_layer
 from roamrank.operators import zone_traffic
 from roamrank.operators.zones import ZoneGrid, last_feature_per_name
 from roamrank.storage import versions
-from tests.support import assert_rows, make, table_of, trip
+from roamrank.storage.scratch import materialize
+from tests.support import assert_rows, make, plans_that_run, table_of, trip
 
 
 def square(west, south, size):
@@ -119,3 +120,13 @@ def test_the_map_layer_holds_each_feature_with_its_name_s_total(spark, totals, o
     parts = Path(versions.current_version(spark, output).folder).glob("part-*")
     written = [line for part in parts for line in part.read_text().splitlines()]
     assert sorted(written) == sorted(row.feature_json for row in layer)
+
+
+def test_the_flow_matrix_reads_the_trips_once(spark, as_if_large):
+    outline = json.dumps({"type": "Polygon", "coordinates": [square(9, 0, 1.5)]})
+    zones = table_of(spark, "zones", "feature_no zone_name geometry_json", [(1, "A", outline)])
+    grid, rides = ZoneGrid.build(zones), materialize(make(spark, "trips", [trip(1, 2)] * 50))
+    with plans_that_run(spark, (plans := []).append):
+        flows = zone_traffic.flow_matrix(rides.where("bike_id > 0"), grid)
+        assert_rows(flows.drop("mean_m"), [("A", None, 50, 1.0)])
+    assert sum(plan.count("Filter (isnotnull(bike_id") for plan in plans) == 1
