@@ -26,7 +26,8 @@ def textbook_model(texts, order):
     for counts in levels:
         n, discounts = Counter(counts.values()), [0.5, 1, 1.5]
         if all(n[c] for c in (1, 2, 3, 4)):
-            estimates = [c - (c + 1) * n[1] / (n[1] + 2 * n[2]) * n[c + 1] / n[c] for c in (1, 2, 3)]
+            y = n[1] / (n[1] + 2 * n[2])
+            estimates = [c - (c + 1) * y * n[c + 1] / n[c] for c in (1, 2, 3)]
             discounts = estimates if min(estimates) > 0 else discounts
         for gram, count in counts.items():
             totals[gram[:-1]] += count

@@ -62,7 +62,7 @@ def test_the_mix_follows_the_plan_and_depends_on_the_seed_alone(spark, rows):
 
 
 def test_odd_rows_under_a_budget_that_no_source_can_fill(spark):
-    rows = [(1, "a b", "en", "x"), (1, "a b", "en", "x"), (1, "a b", None, None), (2, None, "en", "Y")]
+    rows = [(1, "a b", "en", "x")] * 2 + [(1, "a b", None, None), (2, None, "en", "Y")]
     docs = documents(spark, [*rows, (None, "w " * 100_000, "en", "é")])
     assert_rows(cyclic_weights(docs), [("Y", 3.0), ("x", 1.0), ("é", 2.0), (None, 3.0)])
     plan = mixing.plan_mix(docs, cyclic_weights(docs), budget_share=5)

@@ -37,7 +37,8 @@ def ragged(rows):
 @pytest.mark.parametrize("n_sets", [1, 7, 9, 200])
 def test_signature_trees_find_exactly_the_similar_pairs(n_sets):
     draw, threshold = random.Random(n_sets), Fraction(3, 4)
-    sets = [set(draw.sample(range(n % 3 * 50, n % 3 * 50 + 40), 28 + n % 11)) for n in range(n_sets)]
+    topics = range(40), range(50, 90), range(100, 140)
+    sets = [set(draw.sample(topics[n % 3], 28 + n % 11)) for n in range(n_sets)]
     excuses = [draw.sample(range(70), draw.randrange(4)) for _ in sets]
     expected = [(a, b) for a, b in linked(sets, threshold) if not {*excuses[a]} & {*excuses[b]}]
     for is_left in (None, np.arange(n_sets) % 10 == 0):
@@ -70,7 +71,9 @@ def test_classes_match_brute_force(spark, monkeypatch, threshold, size, per_slic
     texts = [*ODD_TEXTS, *ODD_TEXTS, long, edited(draw, long, 200), *[hot] * 20]
     texts += [edited(draw, hot, draw.randrange(1, 14)) for _ in range(100)]
     texts += [f"{passage} {prose(draw, n)}" for n in range(40)]
-    texts += itertools.accumulate(range(25), lambda text, _: edited(draw, text, 2), initial=hot[::-1])
+    texts.append(hot[::-1])
+    for _ in range(25):
+        texts.append(edited(draw, texts[-1], 2))
     draw.shuffle(texts)
     docs = documents(spark, enumerate(texts))
     found = near_duplicates.similarity_classes(docs, threshold, size, count_links)

@@ -11,7 +11,7 @@ from tests.llm.support import ODD_TEXTS, documents, edited, prose, with_clashes
 
 
 def store(spark, rows, folder):
-    docs = with_clashes(documents(spark, rows).withColumn("n_chars", F.expr("bigint(length(text))")))
+    docs = with_clashes(documents(spark, rows).withColumn("n_chars", F.length("text").cast("long")))
     docs.write.parquet(f"{folder}/documents.parquet")
     return docs.dtypes
 

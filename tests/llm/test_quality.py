@@ -16,7 +16,8 @@ def brute_force(text):
     words = words_of(text)
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     runs = Counter(windows(words, 3))
-    covered = {at + n for at, run in enumerate(windows(words, 3)) if runs[run] > 1 for n in range(3)}
+    repeats = [at for at, run in enumerate(windows(words, 3)) if runs[run] > 1]
+    covered = {at + n for at in repeats for n in range(3)}
     n_symbols = len(re.findall("[#*$%&|<>]", text or ""))
     failed = len(words) < 50 or 2 * len(covered) > len(words)
     counts = len(words), len("".join(words)), n_symbols, len(lines) - len(set(lines))

@@ -35,7 +35,8 @@ def checks(spark, request, tmp_path_factory):
                 connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
             expected = connection.sql(STATEMENTS[query])
             found = spark.read.parquet(f"{folder}/{query.__name__}").select(expected.columns)
-            assert [kind for _, kind in found.dtypes] == [SPARK_TYPES[str(t)] for t in expected.types]
+            types = [SPARK_TYPES[str(kind)] for kind in expected.types]
+            assert found.dtypes == list(zip(expected.columns, types))
             assert_rows(found, expected.fetchall())
 
     with started_together(request, "query", check) as running:

@@ -48,7 +48,9 @@ def test_bit_vectors_count_and_find_ones():
 def test_the_wavelet_tree_ranks_every_symbol_at_every_position():
     symbols = np.random.default_rng(1).permutation(np.repeat(np.arange(40), 80 // np.arange(1, 41)))
     at = np.repeat(np.arange(len(symbols) + 1)[:, None], 40, axis=1)
-    expected = [[(symbols < s).sum() + (symbols[:n] == s).sum() for s in range(40)] for n in at[:, 0]]
+    expected = [
+        [(symbols < s).sum() + (symbols[:n] == s).sum() for s in range(40)] for n in at[:, 0]
+    ]
     assert WaveletTree(symbols).sorted_rank(np.arange(40), at).tolist() == expected
 
 
@@ -94,7 +96,7 @@ def test_hot_passages_are_settled_over_several_rounds(spark, monkeypatch, size,
 
 
 def test_layout_and_columns_stay_and_emptied_documents_go(spark):
-    rows = [(None, "x a b c"), (1, " a b c\nd"), (1, " a b c\nd"), (2, "e\n\na b c f"), (3, "a b c")]
+    rows = [(None, "x a b c"), *[(1, " a b c\nd")] * 2, (2, "e\n\na b c f"), (3, "a b c")]
     docs = with_clashes(documents(spark, [*rows, (4, None)]))
     left = substrings.drop_repeated_passages(docs, 3)
     assert left.dtypes == docs.dtypes

@@ -16,7 +16,8 @@ from tests.support import assert_rows
 FRAGMENTS = [
     *"aB7 .,'!<|>_-\n\t\r\x0b\x0c\x00éÿ×Яſ漢😀²",
     *tokenizing.OTHER_SPACES,
-    *["  ", " ", " ", "'s", "'ll", "word", "<|endoftext|>", "<|endof", "\N{COMBINING ACUTE ACCENT}"],
+    *["  ", " ", " ", "'s", "'ll", "word", "<|endoftext|>", "<|endof"],
+    "\N{COMBINING ACUTE ACCENT}",
 ]
 
 

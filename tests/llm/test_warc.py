@@ -28,8 +28,8 @@ def fetches(spark, rows):
 
 def record(name, block, length=None):
     stated = len(block) if length is None else length
-    header = f"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID:\r\n {name}\r\nContent-Length: {stated}"
-    return header.encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+    fields = f"warc-type: resource\r\nWARC-Record-ID:\r\n {name}\r\nContent-Length: {stated}"
+    return f"WARC/1.0\r\n{fields}\r\n\r\n".encode() + block + b"\r\n\r\n"
 
 
 def test_fetches_come_back_from_the_archives(spark, output, any_size):
@@ -45,7 +45,8 @@ def test_fetches_come_back_from_the_archives(spark, output, any_size):
     by_note = {bytes(row.metadata[0].payload): row for row in found}
     assert len(by_note) == len(found) and sum(row.copies for row in found) == len(rows)
     for number, url, payload in rows:
-        capture, first = by_note[f"id: {number}".encode()], {b"same": 0, b"": 1}.get(payload, number)
+        capture = by_note[f"id: {number}".encode()]
+        first = {b"same": 0, b"": 1}.get(payload, number)
         stored = capture.original or capture
         assert capture.target_uri == (url and url.replace("\r\n", "%0D%0A"))
         assert capture.request.http_head == b"GET / HTTP/1.1\r\n\r\n" and capture.response.is_whole

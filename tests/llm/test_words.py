@@ -22,7 +22,8 @@ def test_shingle_sets_overlap_as_the_shingles_do():
     texts = ODD_TEXTS + [prose(draw, n, vocabulary=2) for n in range(1, 40)]
     hashed = [set(row) for row in shingle_sets(pa.array(texts)).to_lists().to_pylist()]
     plain = [shingles_of(text) for text in texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    found, expected = ([len(a & b) for a in sets for b in sets] for sets in (hashed, plain))
+    assert found == expected
 
 
 def test_rows_survive_the_trip_through_bytes():
