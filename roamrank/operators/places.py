@@ -19,6 +19,7 @@ from roamrank.operators.proximity import radius_join
 from roamrank.scaling.joins import lookup_join, spread
 from roamrank.scaling.ordered import with_position
 from roamrank.scaling.ranking import stack_sections, top_k
+from roamrank.scaling.tasks import side_by_side
 from roamrank.storage.scratch import materialize
 
 # Latitude and longitude of the centre of the capital, the default point to measure from.
@@ -118,7 +119,8 @@ def extreme_pairs(
 ) -> DataFrame:
     """The ``k`` closest and ``k`` farthest pairs, named in ``kind``, overall or per group."""
     index = index_places(places, k, per)
-    lists = stack_sections({kind: PAIR_LISTS[kind](index, k) for kind in kinds}, label="kind")
+    found = side_by_side(places.sparkSession, lambda kind: PAIR_LISTS[kind](index, k), kinds, 2)
+    lists = stack_sections(dict(zip(kinds, found)), label="kind")
     keys = [f"group.{key}" for key in per]
     return lists.select(*keys, "kind", "rank_no", "id_a", "id_b", "distance_km")
 

@@ -10,6 +10,7 @@ empty ocean costs nothing. The number of levels grows with the logarithm of the
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -173,10 +174,10 @@ class PointIndex:
     def _open(self, frontier: DataFrame, level: int) -> DataFrame:
         """Join each row to the children of its ``parent``."""
         children = self._level(level)
-        if not fits_broadcast(children):
-            # Looking for hot keys reads the frontier too; it should not redo the levels above.
-            frontier = materialize(frontier)
-        return lookup_join(frontier, children, ["group", "parent"])
+        if fits_broadcast(children):
+            return frontier.join(F.broadcast(children), ["group", "parent"])
+        # Looking for hot keys reads the frontier too; it should not redo the levels above.
+        return lookup_join(materialize(frontier), children, ["group", "parent"])
 
     def _level(self, level: int) -> DataFrame:
         """The boxes of one level, or at level 0 the points, as ``group, parent, child``."""
@@ -207,7 +208,10 @@ def _kth(values: DataFrame, order: Column, k: int) -> DataFrame:
 
 def _pairs_of_children(pairs: DataFrame, children: DataFrame) -> DataFrame:
     """Open pairs of boxes into at most ``FANOUT`` squared unordered pairs ``a``, ``b`` each."""
+    join = partial(lookup_join, skewed_as=pairs)
+    if fits_broadcast(children):
+        join, children = DataFrame.join, F.broadcast(children)
     for side in ("a", "b"):
         named = children.withColumnsRenamed({"parent": f"node_{side}", "child": side})
-        pairs = lookup_join(pairs, named, ["group", f"node_{side}"])
+        pairs = join(pairs, named, ["group", f"node_{side}"])
     return pairs.where(F.col("a.node") <= F.col("b.node"))

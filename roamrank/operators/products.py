@@ -53,8 +53,9 @@ def low_ratings_with_titles(
     """Every single low rating, once for each catalog row of its product."""
     low = low_ratings(ratings, below).select("product_id", "reviewer_id", "rating")
     titles = _titled_rows(products)
-    join = lookup_join if fits_broadcast(titles) else tiled_join
-    return join(low, titles, ["product_id"])
+    if fits_broadcast(titles):
+        return low.join(F.broadcast(titles), "product_id")
+    return tiled_join(low, titles, ["product_id"])
 
 
 def low_rated_titles(

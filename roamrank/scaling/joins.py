@@ -52,7 +52,8 @@ def fits_broadcast(frame: DataFrame) -> bool:
     if not looks_small(frame):
         return False
     values = [_bytes_of(f"`{field.name}`", field.dataType) for field in frame.schema]
-    ((measured,),) = frame.selectExpr(f"sum(16L + {' + '.join(values)})").collect()
+    # What looks small is measured sooner by one task than by a shuffle.
+    ((measured,),) = frame.coalesce(1).selectExpr(f"sum(16L + {' + '.join(values)})").collect()
     return (measured or 0) <= BROADCAST_EXPANSION * _broadcast_threshold(frame)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -16,7 +17,8 @@ def side_by_side(spark: SparkSession, job: Callable, inputs: Iterable, at_a_time
     All jobs run to their end before the first failure, if any, is raised.
     """
     with ThreadPoolExecutor(at_a_time) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(job), value) for value in inputs]
+        in_session = inheritable_thread_target(spark)
+        runs = [pool.submit(copy_context().run, in_session(job), value) for value in inputs]
     return [run.result() for run in runs]
 
 

@@ -37,7 +37,8 @@ def test_lookup_join_equals_a_plain_join(spark, as_if_large, skewed, how):
 
 
 @pytest.mark.parametrize(
-    "n_rows, value", [(20_000_000, "repeat('t', 100)"), (2_000, "array(struct(repeat('t', 90000)))")]
+    "n_rows, value",
+    [(20_000_000, "repeat('t', 100)"), (2_000, "array(struct(repeat('t', 90000)))")],
 )
 def test_small_files_that_unpack_to_a_lot_are_not_broadcast(spark, n_rows, value):
     lookup = materialize(spark.range(n_rows).selectExpr("id div 1000 AS key", f"{value} AS title"))

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 import statistics
 from collections import defaultdict
 
@@ -153,5 +154,5 @@ def test_a_thousand_tiles_get_about_the_same_work(spark, monkeypatch):
 def test_the_search_for_hot_users_does_not_average_the_ratings_again(spark, as_if_large, rows):
     with plans_that_run(spark, (plans := []).append):
         similarity.similarity_to_movie(frame(spark, rows), BIG).collect()
-    of_target_and_of_others = [plan for plan in plans if "keys=[user_id" in plan and "movie" in plan]
-    assert len(of_target_and_of_others) == 2
+    # Once for the target's ratings, and once for all others.
+    assert sum(bool(re.search(r"keys=\[user_id#\w+, movie_id", plan)) for plan in plans) == 2
