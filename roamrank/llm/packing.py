@@ -67,20 +67,20 @@ def pack_documents(
     shelf = Shelf(length, open_windows, max_padding)
     pack = partial(_pack_texts, shelf, Vocabulary.load(docs.sparkSession, tokenizer), separator)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    rounds = [materialize(texts.mapInArrow(pack, from_arrow_schema(_PIECES)))]
+    passes = [materialize(texts.mapInArrow(pack, from_arrow_schema(_PIECES)))]
 
     # The upper half of a sequence id is the number of the packer that made it.
     packer, first_packer = F.shiftright("sequence_id", 32), 0
-    last_packer = rounds[0].agg(F.max(packer)).first()[0]
+    last_packer = passes[0].agg(F.max(packer)).first()[0]
     while last_packer is not None:
         n_groups = (last_packer - first_packer) // MERGED_AT_ONCE + 1
         first_packer = last_packer + 1
-        dealt = rounds[-1].where("is_open").repartition(n_groups)
+        dealt = passes[-1].where("is_open").repartition(n_groups)
         leftovers = dealt.sortWithinPartitions(F.desc("length"), "sequence_id", "offset")
         merge = partial(_pack_leftovers, shelf, first_packer, n_groups == 1)
-        rounds.append(materialize(leftovers.mapInArrow(merge, from_arrow_schema(_PIECES))))
+        passes.append(materialize(leftovers.mapInArrow(merge, from_arrow_schema(_PIECES))))
         last_packer = last_packer + n_groups if n_groups > 1 else None
-    return reduce(DataFrame.union, rounds).where("NOT is_open").drop("is_open")
+    return reduce(DataFrame.union, passes).where("NOT is_open").drop("is_open")
 
 
 def assemble_sequences(pieces: DataFrame, length: int = SEQUENCE_LENGTH, pad: int = 0) -> DataFrame:

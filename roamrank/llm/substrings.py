@@ -10,7 +10,7 @@ quadratic, so shards are formed by content, such that equal windows always share
 3. Each shard indexes its passages and streams them through the index. A window repeats if its
    matching statistic reaches ``min_words`` and its first occurrence lies earlier.
 4. A frequent anchor is salted over many shards. The first window of its kind in each goes on to a
-   further round, routed by its own hash, until one shard has seen all that are left.
+   further pass, routed by its own hash, until one shard has seen all that are left.
 
 Words are compared by their 64-bit hashes.
 """
@@ -59,11 +59,11 @@ def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     with workspace(docs.sparkSession) as keep:
         routed = texts.dropDuplicates(IDENTITY).join(_routes(texts, min_words), IDENTITY)
         passages = routed.mapInArrow(partial(_cut_passages, min_words), _PASSAGES)
-        rounds = []
-        while not rounds or not passages.isEmpty():
-            rounds.append(materialize(_search(passages, min_words)))
-            passages = rounds[-1].where("route IS NOT NULL")
-        found = reduce(DataFrame.union, rounds).where("route IS NULL")
+        passes = []
+        while not passes or not passages.isEmpty():
+            passes.append(materialize(_search(passages, min_words)))
+            passages = passes[-1].where("route IS NOT NULL")
+        found = reduce(DataFrame.union, passes).where("route IS NULL")
         in_order = F.sort_array(F.collect_list(F.struct("start", "n_words")))
         return keep(found.groupBy(*IDENTITY).agg(in_order.alias("spans")))
 
@@ -111,7 +111,7 @@ def _routes(texts: DataFrame, min_words: int) -> DataFrame:
 
 
 def _search(passages: DataFrame, min_words: int) -> DataFrame:
-    """One round: repeated spans, which have no route, and the windows that are still open."""
+    """One pass: repeated spans, which have no route, and the windows that are still open."""
     salt = F.expr(f"pmod(xxhash64(doc_key, start div {BLOCK_WINDOWS}), n_salts)")
     dealt = spread(passages.withColumn("shard", F.xxhash64("route", salt)), "shard")
     search = partial(_search_shards, min_words, SHARD_WORDS, COPIES_PER_SHARD)

@@ -86,7 +86,7 @@ def test_copies_passages_and_odd_texts_match_brute_force(spark):
 
 
 @pytest.mark.parametrize("size, vocabulary", [(1, 300), (6, 3), (20, 2)])
-def test_hot_passages_are_settled_over_several_rounds(spark, monkeypatch, size, vocabulary):
+def test_hot_passages_are_settled_over_several_passes(spark, monkeypatch, size, vocabulary):
     monkeypatch.setattr(substrings, "COPIES_PER_SHARD", 4)
     monkeypatch.setattr(substrings, "SHARD_WORDS", 1_500)
     draw = random.Random(size)
