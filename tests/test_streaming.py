@@ -165,19 +165,26 @@ def test_the_refreshed_model_ignores_stops_and_batching(spark, run_with_a_stop,
 
 
 def test_the_refreshed_model_covers_and_fits_the_delivered_ratings(spark, output):
-    table = streams.stream_factor_model_refresh(spark, sample_dir("sf0.1"), output).collect()
+    table = streams.stream_factor_model_refresh(spark, sample_dir(), output).collect()
     factors = {(row.kind, row.entity_id): row.factors for row in table}
     assert len(factors) == len(table) > models.read_factors(spark, f"{output}/trained").count()
+    current = fetch(loads_sql.MERGED_RATINGS, sample_dir())
+    delivered = [row[:3] for row in current if row[-1] == "delivered"]
+    errors = [np.dot(factors["user", u], factors["movie", m]) - r for u, m, r in delivered]
+    assert np.sqrt(np.mean(np.square(errors))) < 0.7 * np.std([row[2] for row in delivered])
+
+
+def test_even_a_hit_movie_is_refitted_to_all_its_current_ratings(spark):
+    table = streams.stream_factor_model_refresh(spark, sample_dir("sf0.1")).collect()
     current = fetch(loads_sql.MERGED_RATINGS, sample_dir("sf0.1"))
     counts = Counter(key for row in current for key in zip(("user", "movie"), row))
     assert counts["movie", 589] > 1_000 and {row[:2]: row.num_ratings for row in table} == counts
+
+    factors = {row[:2]: row.factors for row in table}
     raters, given = zip(*[(factors["user", u], r) for u, m, r, *_ in current if m == 589])
     raters, hit = np.array(raters), np.array(factors["movie", 589])
     slope = raters.T @ (raters @ hit - given) + 0.1 * len(given) * hit
     assert slope.min() > -1e-6 and np.allclose(slope * hit, 0, atol=1e-6)
-    delivered = [row[:3] for row in current if row[-1] == "delivered"]
-    errors = [np.dot(factors["user", u], factors["movie", m]) - r for u, m, r in delivered]
-    assert np.sqrt(np.mean(np.square(errors))) < 0.7 * np.std([row[2] for row in delivered])
 
 
 def test_a_leaderboard_batch_writes_only_what_it_changes(spark, tmp_path, output):
