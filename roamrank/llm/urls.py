@@ -19,6 +19,7 @@ from roamrank.scaling.joins import lookup_join
 from roamrank.storage.scratch import materialize
 
 MAX_TRAINING_URLS = 100_000
+URLS_PER_TASK = 10_000
 N_TREES = 16
 TREE_DEPTH = 4
 LEARNING_RATE = 0.3
@@ -135,7 +136,8 @@ class UrlModel:
         # A URL is described by the other half of the labels, so that its own cannot leak.
         described = _with_features(sample, counts, share, F.array(1 - F.col("fold")))
         points = described.select("draw", "label", array_to_vector("features").alias("features"))
-        points = points.repartition(4, "draw").sortWithinPartitions("draw", "label")
+        n_tasks = min(n_urls, max_urls) // URLS_PER_TASK + 1
+        points = points.repartition(n_tasks).sortWithinPartitions("draw", "label")
         return cls(_fit_trees(points, seed), counts, share)
 
     def score(self, parts: DataFrame) -> DataFrame:
