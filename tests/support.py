@@ -103,8 +103,8 @@ def make_lines(spark: SparkSession, files: Mapping[str, Sequence[str]]) -> DataF
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with every table of the folder as a view."""
     connection = duckdb.connect()
-    for table in schemas.TABLES:
-        connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+    for table in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(table)).create_view(table.stem)
     return connection
 
 
