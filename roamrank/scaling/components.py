@@ -1,8 +1,9 @@
 """Connected components by repeated contraction.
 
-In each pass every node merges into the node of its neighbourhood with the lowest hash. That
-shrinks any graph by a constant factor on average, so even one long chain takes a logarithmic
-number of passes (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+In each pass every node merges into one node of its neighbourhood. Choosing the lowest hash shrinks
+any graph by a constant factor on average, so even one long chain takes a logarithmic number of
+passes (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). Choosing the
+lowest node ends stars and cliques at once, so the first pass and every second one do that instead.
 """
 
 from __future__ import annotations
@@ -48,6 +49,7 @@ def _simple(links: DataFrame) -> DataFrame:
 
 def _merges(links: DataFrame, seed: int) -> DataFrame:
     """For every node, the node it merges ``into``: itself or a neighbour."""
-    draws = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("into")) for end in ("a", "b")]
+    luck = "0" if seed == 0 or seed % 2 else f"xxhash64({seed}, {{}})"
+    draws = [F.expr(f"struct({luck.format(end)} AS luck, {end} AS into)") for end in ("a", "b")]
     offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*draws).alias("draw"))
     return materialize(offers.groupBy("node").agg(F.min("draw")["into"].alias("into")))
