@@ -48,7 +48,7 @@ OVERLAP_PER_SPARE = 48
 
 _SET = ["set_key", "set_check"]
 _TILE = ["block", "low_slice", "high_slice"]
-_SKETCH_ROWS = "row int, counts binary"
+_SKETCH_ROWS = "row int, cells binary"
 _PROFILES = (
     "doc_id long, doc_order long, doc_key long, set_key long, set_check long, n_shingles long,"
     " rarest array<long>"
@@ -131,18 +131,16 @@ def _commonness(texts: DataFrame, shingle_words: int) -> Broadcast:
     """For each cell of the count sketch, how many doublings it stands above the usual cell."""
     count = partial(_count_shingles, shingle_words)
     per_task = texts.select("text").mapInArrow(count, _SKETCH_ROWS)
-    summed = spread(per_task, "row").mapInArrow(_sum_counts, _SKETCH_ROWS).toArrow()
-    counts = np.zeros(SKETCH_SHAPE, np.float32)
-    for row, cells in zip(summed["row"].to_pylist(), summed["counts"].to_pylist()):
-        counts[row] = np.frombuffer(cells, np.float32)
-    usual = np.median(counts)
-    excess = np.maximum(counts - usual, 0) / (4 + 3 * np.sqrt(usual))
-    return texts.sparkSession.sparkContext.broadcast(np.log2(1 + excess).astype(np.uint8).ravel())
+    graded = spread(per_task, "row").mapInArrow(_grade_counts, _SKETCH_ROWS)
+    grades = np.zeros(SKETCH_SHAPE, np.uint8)
+    for row, cells in graded.collect():
+        grades[row] = np.frombuffer(cells, np.uint8)
+    return texts.sparkSession.sparkContext.broadcast(grades.ravel())
 
 
-def _sketch_rows(rows: dict[int, np.ndarray]) -> pa.RecordBatch:
-    counts = pa.array([cells.astype(np.float32).tobytes() for cells in rows.values()], pa.binary())
-    return pa.record_batch({"row": pa.array(list(rows), pa.int32()), "counts": counts})
+def _sketch_rows(rows: dict[int, np.ndarray], kind: type) -> pa.RecordBatch:
+    packed = pa.array([cells.astype(kind).tobytes() for cells in rows.values()], pa.binary())
+    return pa.record_batch({"row": pa.array(list(rows), pa.int32()), "cells": packed})
 
 
 def _count_shingles(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,15 +148,18 @@ def _count_shingles(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
     for batch in in_steps(batches):
         cells = shingle_sets(batch["text"], size).values & (counts.size - 1)
         np.add.at(counts.ravel(), cells, np.uint32(1))
-    yield _sketch_rows({row: cells for row, cells in enumerate(counts) if cells.any()})
+    yield _sketch_rows({row: cells for row, cells in enumerate(counts) if cells.any()}, np.uint32)
 
 
-def _sum_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _grade_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[int, np.ndarray] = {}
     for batch in batches:
-        for row, cells in zip(batch["row"].to_pylist(), batch["counts"].to_pylist()):
-            totals[row] = totals.get(row, np.float64(0)) + np.frombuffer(cells, np.float32)
-    yield _sketch_rows(totals)
+        for row, cells in zip(batch["row"].to_pylist(), batch["cells"].to_pylist()):
+            totals[row] = totals.get(row, np.int64(0)) + np.frombuffer(cells, np.uint32)
+    for row, counts in totals.items():
+        usual = np.median(counts)
+        excess = np.maximum(counts - usual, 0) / (4 + 3 * np.sqrt(usual))
+        yield _sketch_rows({row: np.log2(1 + excess)}, np.uint8)
 
 
 def _profile(
@@ -250,7 +251,7 @@ def _join_blocks(texts: DataFrame, threshold: Fraction, size: int, members: Data
     n_met = f"if({own} < greatest(n_first, 1), n_first + n_later, greatest(n_first, 1))"
     blocks = members.groupBy("block").agg(*counts, F.count("*").alias("n")).where("n > 1")
     places = materialize(
-        lookup_join(members, blocks, ["block"])
+        lookup_join(members, materialize(blocks), ["block"])
         .groupBy("node", "copies")
         .agg(F.expr(f"collect_list(struct(block, {own} AS slice, {n_met} AS n_met)) AS blocks"))
         .select("node.*", "copies", "blocks")
