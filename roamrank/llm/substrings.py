@@ -79,8 +79,8 @@ def cut_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     return (
         docs.select(*identity(), whole_row())
         .join(repeated_spans(docs, min_words), IDENTITY, "left")
-        .select("row", cut("row.text", "spans").alias("result"))
-        .select("row", "result.*")
+        # Through a generator, or a filter on the result would have the texts cut a second time.
+        .select("row", F.inline(F.array(cut("row.text", "spans"))))
     )
 
 

@@ -100,6 +100,7 @@ def test_layout_and_columns_stay_and_emptied_documents_go(spark):
     docs = with_clashes(documents(spark, [*rows, (4, None)]))
     left = substrings.drop_repeated_passages(docs, 3)
     assert left.dtypes == docs.dtypes
+    assert left._jdf.queryExecution().sparkPlan().toString().count("ArrowEvalPython") == 1
     found = [row[:2] for row in left.orderBy("doc_id").collect()]
     assert found == [(None, "x "), *rows[1:3], (2, "e\n\nf"), (4, None)]
 
