@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from roamrank.llm.corpus import limit_arrow_batches
-from roamrank.llm.ragged import Ragged, in_steps
+from roamrank.llm.ragged import Ragged, in_steps, release_memory
 from roamrank.llm.tokenizing import Vocabulary
 from roamrank.storage.scratch import materialize
 
@@ -171,7 +171,8 @@ def _pack_texts(
                 yield Piece(doc_id, 0, len(own) // ID_BYTES, own)
 
     shelf = replace(shelf)
-    return _piece_rows(0, shelf.pack(documents()), shelf.windows)
+    yield from _piece_rows(0, shelf.pack(documents()), shelf.windows)
+    release_memory()
 
 
 def _pack_leftovers(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -148,3 +150,10 @@ def in_whole_groups(
         size += before[-1] - before[taken]
     if held:
         yield pa.concat_batches(held)
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system, since a worker stays on, idle, after its task."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
