@@ -32,7 +32,7 @@ SEQUENCE_LENGTH = 1024
 OPEN_WINDOWS = 64
 MAX_PADDING = 8
 # Partitions whose leftovers one task packs together.
-MERGED_AT_ONCE = 256
+MERGED_AT_ONCE = 16
 WINDOWS_PER_BATCH = 1_000
 ID_BYTES = 4
 
