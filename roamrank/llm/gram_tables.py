@@ -1,8 +1,9 @@
 """Counts by n-gram hash: summed by Spark, stored as sorted arrays, and memory-mapped to be read.
 
 The range of hashes is cut into equal shards, one file each. A file holds little-endian 64-bit
-numbers: how many entries there are, the entries in ascending order, and the shard's distinct rows
-of counts. An entry is 48 bits that place a hash within the shard, and 16 that name its row.
+numbers: how many entries there are, the entries in ascending order, every 64th of them again as
+signposts, and the shard's distinct rows of counts. An entry is 48 bits that place a hash within the
+shard, and 16 that name its row.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from roamrank.llm.ragged import run_starts
 
 PARTS = "shard int, n_entries int, keys binary, counts binary"
 ROW_BITS = np.uint64(16)
+ENTRIES_PER_SIGNPOST = 64
 # Entries that may wait to be added to a shard's totals.
 PENDING_ENTRIES = 1_000_000
 # Files that one table keeps mapped; operating systems allow some 65,000 mappings per process.
@@ -89,10 +91,10 @@ class GramTable:
         known, n_known = [np.zeros((1, self.n_fields))], 1
         numbers = np.zeros(len(hashes), np.int64)
         for shard, rows in shards.items():
-            entries, counts = self._open(shard)
+            entries, signposts, counts = self._open(shard)
             if len(entries):
                 wanted = keys[rows] << ROW_BITS
-                row = entries.take(np.searchsorted(entries, wanted), mode="clip") ^ wanted
+                row = _first_from(entries, signposts, wanted) ^ wanted
                 numbers[order[rows]] = np.where(row >> ROW_BITS, 0, row + np.uint64(n_known))
                 known.append(counts)
                 n_known += len(counts)
@@ -132,21 +134,35 @@ class GramTable:
         with system.open_output_stream(draft) as stream:
             stream.write(len(entries).to_bytes(8, "little"))
             stream.write(entries)
+            stream.write(entries[ENTRIES_PER_SIGNPOST - 1 :: ENTRIES_PER_SIGNPOST].tobytes())
             stream.write(rows.dictionary.buffers()[1][: len(rows.dictionary) * kind.byte_width])
         system.move(draft, path)
 
-    def _open(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
-        """A shard's entries and rows of counts, mapped and not read."""
+    def _open(self, shard: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A shard's entries, signposts and rows of counts, mapped and not read."""
         if shard not in self._mapped:
             if len(self._mapped) >= MAPPED_SHARDS:
                 self._mapped.popitem()
             with pa.memory_map(_on_this_machine(*self._path(shard))) as mapped:
                 numbers = np.frombuffer(mapped.read_buffer(), "<u8")
-            end = 1 + int(numbers[0])
-            self._mapped[shard] = numbers[1:end], numbers[end:].reshape(-1, self.n_fields)
+            n = int(numbers[0])
+            entries, signposts, counts = np.split(numbers[1:], [n, n + n // ENTRIES_PER_SIGNPOST])
+            self._mapped[shard] = entries, signposts, counts.reshape(-1, self.n_fields)
         return self._mapped[shard]
 
 
+def _first_from(entries: np.ndarray, signposts: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The first entry that is not below each wanted one, or else the last.
+
+    All searches halve their ranges together, so that their waits for memory overlap.
+    """
+    below = np.searchsorted(signposts, wanted) * ENTRIES_PER_SIGNPOST - 1
+    step = ENTRIES_PER_SIGNPOST
+    while step := step // 2:
+        below += step * (entries.take(below + step, mode="clip") < wanted)
+    return entries.take(below + 1, mode="clip")
+
+
 def _compress(values: np.ndarray) -> bytes:
     return pa.compress(values.tobytes(), "zstd", asbytes=True)
 
