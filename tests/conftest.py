@@ -17,7 +17,8 @@ def spark() -> SparkSession:
     session = build_session(
         "roamrank-tests",
         {
-            "spark.master": "local[*]",
+            # A failed task is tried again, as on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
