@@ -29,6 +29,14 @@ ENTRIES_PER_SIGNPOST = 64
 PENDING_ENTRIES = 1_000_000
 # Files that one table keeps mapped; operating systems allow some 65,000 mappings per process.
 MAPPED_SHARDS = 8_000
+# PyArrow's names for the file systems that Hadoop names otherwise.
+ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def arrow_uri(uri: str) -> str:
+    """A location as Spark spells it, in the spelling that PyArrow opens."""
+    scheme, colon, rest = uri.partition(":")
+    return ARROW_SCHEMES.get(scheme, scheme) + colon + rest
 
 
 def sum_by_key(keys: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -117,7 +125,7 @@ class GramTable:
         return planes.reshape(8, n).T.ravel().view(np.uint64), sums.reshape(n, -1)
 
     def _path(self, shard: int) -> tuple[fs.FileSystem, str]:
-        system, folder = fs.FileSystem.from_uri(self.folder)
+        system, folder = fs.FileSystem.from_uri(arrow_uri(self.folder))
         return system, f"{folder}/{shard:08d}.grams"
 
     def _save(self, shard: int, keys: np.ndarray, counts: np.ndarray) -> None:

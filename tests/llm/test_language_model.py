@@ -7,6 +7,7 @@ import pytest
 from pyarrow import fs
 
 from roamrank.llm import gram_tables, language_model
+from roamrank.llm.gram_tables import arrow_uri
 from roamrank.llm.language_model import LanguageModel
 from tests.llm.support import ODD_TEXTS, documents, prose, windows, with_clashes, words_of
 
@@ -98,3 +99,9 @@ def test_a_hot_key_is_summed_in_steps_and_remote_shards_are_fetched(spark, tmp_p
     table, hashes = gram_tables.GramTable("", 1, 2), np.array([0, 2**63, 2**64 - 1], np.uint64)
     list(table.write([table.parts(hashes[[0, 2, 2]], np.tile([1, 0.5], (3, 1)))] * 10))
     assert table.lookup(hashes).tolist() == [[10, 0, 20], [5, 0, 10]]
+
+
+def test_model_folders_are_spelled_for_pyarrow():
+    assert arrow_uri("s3a://bucket/s3a:model") == "s3://bucket/s3a:model"
+    for unchanged in ("file:/shared/model", "hdfs://host:8020/model", "gs://bucket/model"):
+        assert arrow_uri(unchanged) == unchanged
