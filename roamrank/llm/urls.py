@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from roamrank.llm.corpus import whole_row
 from roamrank.scaling.joins import lookup_join
+from roamrank.storage import files
 from roamrank.storage.scratch import materialize
 
 MAX_TRAINING_URLS = 100_000
@@ -23,6 +24,7 @@ URLS_PER_TASK = 10_000
 N_TREES = 16
 TREE_DEPTH = 4
 LEARNING_RATE = 0.3
+BLOCK_ABOVE = 0.5
 # A suffix's share of blocked URLs is drawn towards the overall share as if by this many URLs.
 SUFFIX_SMOOTHING = 10
 
@@ -140,6 +142,23 @@ class UrlModel:
         points = points.repartition(n_tasks).sortWithinPartitions("draw", "label")
         return cls(_fit_trees(points, seed), counts, share)
 
+    def save(self, folder: str) -> None:
+        """Store the model in a new ``folder``, so that later crawls are judged alike."""
+        spark = self.suffix_counts.sparkSession
+        if files.list_names(spark, folder):
+            raise FileExistsError(f"{folder} is not empty")
+        self.suffix_counts.write.parquet(f"{folder}/suffix_counts")
+        notes = {"margin": self.margin, "blocked_share": self.blocked_share}
+        files.write_json(spark, f"{folder}/model.json", notes)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> UrlModel:
+        """Read a saved model. Its trees are run as SQL, so the folder must be a trusted one."""
+        notes = files.read_json(spark, f"{folder}/model.json")
+        if notes is None:
+            raise FileNotFoundError(f"there is no finished model in {folder}")
+        return cls(suffix_counts=spark.read.parquet(f"{folder}/suffix_counts"), **notes)
+
     def score(self, parts: DataFrame) -> DataFrame:
         """Add ``block_score``, from 0 to 1, to a table with the columns of :func:`url_parts`."""
         described = _with_features(parts, self.suffix_counts, self.blocked_share, F.lit([0, 1]))
@@ -148,17 +167,20 @@ class UrlModel:
 
 
 def judge_urls(
-    pages: DataFrame, rules: Mapping[str, str], model: UrlModel | None = None
+    pages: DataFrame,
+    rules: Mapping[str, str],
+    model: UrlModel | None = None,
+    block_above: float = BLOCK_ABOVE,
 ) -> DataFrame:
     """As :func:`apply_rules`, with the model's ``block_score``, and its verdict where no rule fits.
 
-    A score above one half blocks. Without a ``model``, one is trained on the URLs that the rules
-    label, which extends the rules to URLs that look alike. A null URL or one without ``://`` has an
-    empty host and path and is scored like any other. Repeated rows get equal verdicts.
+    A score over ``block_above`` blocks. Without a ``model``, one is trained on the URLs that the
+    rules label, which extends the rules to URLs that look alike. A null URL or one without ``://``
+    has an empty host and path and is scored like any other. Repeated rows get equal verdicts.
     """
     ruled = apply_rules(pages, rules)
     model = model or UrlModel.train(ruled.selectExpr("url", "verdict = 'block' AS blocked"))
-    guess = F.when(F.col("block_score") > 0.5, "block").otherwise("allow")
+    guess = F.when(F.col("block_score") > block_above, "block").otherwise("allow")
     return model.score(ruled).withColumn("verdict", F.coalesce("verdict", guess))
 
 

@@ -70,6 +70,25 @@ def test_trees_on_a_bounded_sample_judge_held_out_urls(spark):
     assert judged.where("row.blocked = (verdict = 'block')").count() >= 490
 
 
+def test_a_saved_model_gives_the_same_scores(spark, output):
+    pages = spark.createDataFrame(labelled_urls(random.Random(2), 200), ["url", "blocked"])
+    with pytest.raises(FileNotFoundError):
+        urls.UrlModel.load(spark, output)
+    model = urls.UrlModel.train(pages)
+    model.save(output)
+    found = urls.judge_urls(pages, {}, urls.UrlModel.load(spark, output))
+    assert sorted(found.collect()) == sorted(urls.judge_urls(pages, {}, model).collect())
+    with pytest.raises(FileExistsError):
+        model.save(output)
+
+
+def test_the_threshold_binds_the_model_but_not_the_rules(spark):
+    rows = [("x://a.test/", "block"), ("x://a.example/", "allow")]
+    pages = spark.createDataFrame([row[:1] for row in rows], "url string")
+    judged = urls.judge_urls(pages, {"test/": "block"}, block_above=1.0)
+    assert_rows(judged.select("url", "verdict"), rows)
+
+
 @pytest.mark.parametrize("rules, verdict", [({}, "allow"), ({"test/": "block"}, "block")])
 def test_labels_of_one_kind_or_none(spark, rules, verdict):
     pages = spark.createDataFrame([("x://a.test/",), (None,)], "url string")
