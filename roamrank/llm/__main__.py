@@ -1,4 +1,4 @@
-"""Run a ready-made corpus query on a folder of Parquet tables."""
+"""Run a ready-made corpus query on a folder of Parquet tables or web archives."""
 
 from __future__ import annotations
 
@@ -9,8 +9,10 @@ from roamrank.llm import queries
 from roamrank.session import build_session
 
 QUERIES = (
+    queries.archived_captures,
     queries.quality_verdicts,
     queries.url_verdicts,
+    queries.document_fingerprints,
     queries.near_duplicate_classes,
     queries.repeated_passages,
     queries.language_model_scores,
@@ -25,7 +27,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     commands = parser.add_subparsers(required=True, metavar="QUERY")
     for query in QUERIES:
         command = commands.add_parser(query.__name__, help=query.__doc__.replace("%", "%%"))
-        command.add_argument("data_dir", help="folder of Parquet tables")
+        command.add_argument("data_dir", help="folder of Parquet tables or web archives")
         command.add_argument("output", help="new folder for the result, as Parquet")
         command.set_defaults(query=query)
     args = parser.parse_args(arguments)

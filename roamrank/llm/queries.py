@@ -1,11 +1,22 @@
-"""Ready-made corpus queries over a folder of Parquet tables; each takes ``(spark, data_dir)``."""
+"""Ready-made corpus queries over a folder of input files; each takes ``(spark, data_dir)``."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roamrank.llm import mixing, near_duplicates, packing, quality, substrings, token_counts, urls
+from roamrank.llm import (
+    captures,
+    fingerprints,
+    mixing,
+    near_duplicates,
+    packing,
+    quality,
+    substrings,
+    token_counts,
+    urls,
+    warc,
+)
 from roamrank.llm.language_model import LanguageModel
 from roamrank.scaling.ordered import with_position
 from roamrank.sources.readers import table_path
@@ -31,6 +42,18 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "pages"))
 
 
+def archived_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One nested row per capture in a folder of web archives."""
+    return captures.assemble_captures(warc.read_records(spark, f"{data_dir}/*.{{warc,warc.gz}}"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, and its estimated number of distinct shingles."""
+    sketch = fingerprints.fingerprint("text").alias("fingerprint")
+    sketched = read_documents(spark, data_dir).select("doc_id", sketch)
+    return sketched.withColumn("n_shingles", fingerprints.distinct_shingles(F.col("fingerprint")))
+
+
 def cyclic_weights(docs: DataFrame) -> DataFrame:
     """A ``weight`` for each ``source``: 3, 1, 2 and so on by code point, the null source last."""
     sources = with_position(docs.select("source").distinct(), [F.asc_nulls_last("source")])
