@@ -1,30 +1,36 @@
-"""Exact top-k cosine partners among sparse vectors, in tiles of bounded size.
+"""Exact top-k cosine partners among sparse vectors, in tasks of bounded size.
 
-The rows of the similarity matrix are laid end to end by their work and cut into equal tiles. A tile
-receives the posting list of each feature that its vectors have, adds up one row at a time, and
-emits only that row's best. A row with too much work for one tile, such as a hit movie's, is spread
-over several by feature; those emit partial sums for Spark to add up.
+The work is one product per pair of vectors and shared feature, which grows faster than the input.
+To keep the shuffle from growing with it, whole vectors are packed into blocks that are stored once.
+A task holds one block, reads a band of the others one by one, and emits only each vector's best.
 
-The work is one product per pair of vectors and shared feature. The shuffle is one posting per tile
-that needs it: far less than the work where a tile's vectors share features, and up to as much
-where they do not. What is saved in any case is the grouping and ranking of all pairs.
+A vector too long for a block is multiplied in tiles instead. The rows of the similarity matrix are
+laid end to end by their work and cut into equal tiles, each of which is sent the posting lists that
+it needs. A row with too much work for one tile is spread over several by feature; those emit
+partial sums for Spark to add up.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from roamrank.functions.numbers import millionths
-from roamrank.operators.kernels import answer_requests, top_of_rows
+from roamrank.operators.kernels import answer_requests, pack_block, top_of_block, top_of_rows
 from roamrank.scaling.joins import lookup_join, tiled_join
 from roamrank.scaling.ordered import with_running_totals
 from roamrank.scaling.ranking import top_k
 from roamrank.storage.scratch import materialize
 
+# The most entries of an average block, at 20 bytes each, and of any one vector in it.
+MAX_BLOCK_ENTRIES = 1_000_000
+MIN_BLOCK_ENTRIES = 20_000
+# Blocks that a single task may be asked to read.
+BLOCKS_PER_BAND = 64
 # Work is counted in products of two entries. Each takes one posting of 24 bytes at most, so a tile,
 # which can be half over its share, stays under about 150 MB.
 MAX_TILE_WORK = 4_000_000
@@ -76,13 +82,8 @@ class SparseVectors:
 
     def top_partners(self, k: int, of: DataFrame | None = None) -> DataFrame:
         """The ``k`` best partners of every vector, or of the distinct ``id`` values in ``of``."""
-        tiling = _Tiling.plan(self, self._own_entries(of))
-        found = tiling.tiles().applyInArrow(lambda tile: top_of_rows(tile, k), MATCHES)
-        if tiling.has_split_rows:
-            found = found.groupBy("id", "partner").agg(
-                F.sum("n_shared").alias("n_shared"), F.sum("similarity").alias("similarity")
-            )
-        return best_matches(found, k, "id")
+        own = self.entries if of is None else lookup_join(self.entries, of, ["id"], "left_semi")
+        return self._search(own, k, ["id"], MATCHES, top_of_block, _partners_by_tiles)
 
     def top_partners_with_feature(self, requests: DataFrame, k: int) -> DataFrame:
         """For each distinct request of an id and a feature, the ``k`` best partners that have it.
@@ -111,6 +112,78 @@ class SparseVectors:
         own = self.entries.select("id", "feature", "weight")
         return own if ids is None else lookup_join(own, ids, ["id"], "left_semi")
 
+    def _search(
+        self, own: DataFrame, k: int, per: list[str], schema: str, kernel: Callable, tiled: Callable
+    ) -> DataFrame:
+        """The best matches of ``own``: by ``kernel`` among blocks, ``tiled`` for long vectors."""
+        partners = _Blocks.of(self.entries)
+        rows = partners if own is self.entries else _Blocks.of(own)
+        found = rows.paired_with(partners).mapInArrow(lambda pairs: kernel(pairs, k), schema)
+        parts = []
+        if rows.too_long is not None:
+            parts.append(tiled(self, rows.too_long, k))
+        if partners.too_long is not None:
+            parts.append(tiled(replace(self, entries=partners.too_long), rows.fitting, k))
+        for part in parts:
+            found = found.unionByName(best_matches(part, k, *per).drop("rank_no"))
+        return best_matches(found.repartition(rows.n_blocks * partners.n_bands, *per), k, *per)
+
+
+def _partners_by_tiles(partners: SparseVectors, own: DataFrame, k: int) -> DataFrame:
+    tiling = _Tiling.plan(partners, own)
+    found = tiling.tiles().applyInArrow(lambda tile: top_of_rows(tile, k), MATCHES)
+    if not tiling.has_split_rows:
+        return found
+    return found.groupBy("id", "partner").agg(
+        F.sum("n_shared").alias("n_shared"), F.sum("similarity").alias("similarity")
+    )
+
+
+@dataclass(frozen=True)
+class _Blocks:
+    """The entries ``fitting`` into blocks, ``packed`` as a row each, and any ``too_long`` rest."""
+
+    packed: DataFrame
+    n_blocks: int
+    fitting: DataFrame
+    too_long: DataFrame | None
+
+    @classmethod
+    def of(cls, entries: DataFrame) -> _Blocks:
+        lengths, too_long = entries.groupBy("id").count(), None
+        fits = F.col("count") <= MAX_BLOCK_ENTRIES
+        sizes = lengths.agg(F.sum(F.when(fits, F.col("count"))), F.count_if(~fits))
+        total, n_long = sizes.first()
+        if n_long:
+            long_ids = F.broadcast(materialize(lengths.where(~fits).select("id")))
+            too_long = materialize(entries.join(long_ids, "id", "left_semi"))
+            entries = entries.join(long_ids, "id", "left_anti")
+        total, cores = total or 1, entries.sparkSession.sparkContext.defaultParallelism
+        n_blocks = math.ceil(max(min(total / MIN_BLOCK_ENTRIES, cores), total / MAX_BLOCK_ENTRIES))
+        packed = (
+            entries.withColumn("block", F.expr(f"int(pmod(xxhash64(id), {n_blocks}))"))
+            .repartitionById(n_blocks, "block")
+            .groupBy("block")
+            .applyInArrow(lambda block: pack_block(block), "block int, packed array<binary>")
+        )
+        return cls(materialize(packed), n_blocks, entries, too_long)
+
+    @property
+    def n_bands(self) -> int:
+        return max(2, math.ceil(self.n_blocks / BLOCKS_PER_BAND))
+
+    def paired_with(self, others: _Blocks) -> DataFrame:
+        """A partition per block and band: each ``other`` block, the first with the ``own`` one.
+
+        A Cartesian product reads the stored bands where they lie, so no copy of them is written.
+        """
+        own = self.packed.repartitionById(self.n_blocks, "block").selectExpr("packed AS own")
+        bands = others.packed.selectExpr("packed AS other").coalesce(others.n_bands)
+        # The low 33 bits count the rows of a partition.
+        is_first = F.monotonically_increasing_id() % 2**33 == 0
+        pairs = bands.crossJoin(own.hint("shuffle_replicate_nl"))
+        return pairs.select(F.when(is_first, F.col("own")).alias("own"), "other")
+
 
 @dataclass(frozen=True)
 class _Tiling:

@@ -16,6 +16,8 @@ from roamrank.scaling.tasks import ship_with_tasks
 
 # Rows or columns of a dense matrix that are held at a time.
 DENSE_STEP = 2_048
+# Products of sparse entries that are held at a time, unless a single vector has more.
+SPARSE_STEP = 65_536
 
 ship_with_tasks(__name__)
 
@@ -131,6 +133,104 @@ def answer_requests(table: pa.Table, k: int) -> pa.Table:
     return pa.concat_tables(parts, promote_options="default")
 
 
+def pack_block(entries: pa.Table) -> pa.Table:
+    """A block's ``id, feature, weight, value`` as one ``packed`` row that is cheap to read."""
+    entries = entries.sort_by("feature")
+    ids, slot = np.unique(entries["id"].to_numpy(), return_inverse=True)
+    features, sizes = np.unique(entries["feature"].to_numpy(), return_counts=True)
+    weight, value = entries["weight"].to_numpy(), entries["value"].to_numpy()
+    arrays = zip((ids, features, sizes, weight, value, slot), _Block.TYPES)
+    packed = [array.astype(kind).tobytes() for array, kind in arrays]
+    return pa.table({"block": entries["block"][:1], "packed": [packed]})
+
+
+class _Block:
+    """Packed entries, in order of feature. An entry's ``slot`` is its place among the ``ids``."""
+
+    TYPES = ("<i8", "<i8", "<i8", "<f8", "<f8", "<i4")
+
+    def __init__(self, packed: pa.ListScalar):
+        arrays = [np.frombuffer(part.as_buffer(), kind) for part, kind in zip(packed, self.TYPES)]
+        self.ids, self.features, self.sizes, self.weight, self.value, self.slot = arrays
+
+
+class _BlockSearch:
+    """One block's entries in order of vector, and the best ``k`` so far in each of its lists."""
+
+    def __init__(self, own: _Block, k: int):
+        order = np.argsort(own.slot, kind="stable")
+        self.ids, self.features, self.k = own.ids, own.features, k
+        self.slot, self.weight = own.slot[order].astype(np.int64), own.weight[order]
+        self.feature_no = np.repeat(np.arange(len(own.sizes)), own.sizes)[order]
+        self._cutoff, self._held, self._room = np.zeros(len(order)), [], SPARSE_STEP
+
+    def products(self, other: _Block) -> Iterator[tuple]:
+        """Multiply by ``other``, a few whole vectors at a time.
+
+        Yields each product's own entry, posting and pair, then each pair's code and dot product.
+        """
+        at = np.searchsorted(other.features, self.features).clip(max=len(other.features) - 1)
+        met = np.flatnonzero((other.features[at] == self.features)[self.feature_no])
+        lists, slots = at[self.feature_no[met]], self.slot[met]
+        sizes = other.sizes[lists]
+        ends = np.cumsum(sizes)
+        shifts = np.cumsum(other.sizes)[lists] - ends
+        marks = np.searchsorted(ends, np.arange(0, sizes.sum(), SPARSE_STEP))
+        cuts = np.unique(np.searchsorted(slots, slots[marks]))
+        for a, b in itertools.pairwise([*cuts, len(met)]):
+            entry = np.repeat(met[a:b], sizes[a:b])
+            posting = np.repeat(shifts[a:b], sizes[a:b])
+            posting += np.arange(ends[a] - sizes[a], ends[b - 1])
+            codes = self.slot[entry] * len(other.ids) + other.slot[posting]
+            codes, pair = np.unique(codes, return_inverse=True)
+            dots = np.bincount(pair, self.weight[entry] * other.weight[posting])
+            yield entry, posting, pair, codes, dots
+
+    def offer(self, slots: np.ndarray, *matches: np.ndarray) -> None:
+        """Consider matches of the vectors in ``slots``: list, partner, any figure, similarity."""
+        lists, partners, _, similarity = matches
+        contends = (similarity > 0) & (similarity * 1e6 + 0.5 >= self._cutoff[lists])
+        at = np.flatnonzero(contends & (partners != self.ids[slots]))
+        self._held.append([column[at] for column in matches])
+        self._room -= len(at)
+        if self._room < 0:
+            self.best()
+
+    def best(self) -> list:
+        """Cut each list to ``k`` matches, and return them as one piece if any were offered."""
+        if self._held:
+            lists, partners, _, similarity = held = [*map(np.concatenate, zip(*self._held))]
+            score = np.floor(similarity * 1e6 + 0.5).astype(np.int64)
+            order, sizes = np.lexsort((partners, (lists << 20) - score)), np.bincount(lists)
+            rank = np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            kept, last = order[rank < self.k], order[rank == self.k - 1]
+            self._cutoff[lists[last]] = score[last]
+            self._held, self._room = [[column[kept] for column in held]], len(kept) + SPARSE_STEP
+        return self._held
+
+
+def _block_pairs(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[tuple]:
+    """The search of the ``own`` block, which the first row holds, with each ``other`` block."""
+    search = None
+    for batch in batches:
+        for own, other in zip(batch["own"], batch["other"]):
+            search = search or _BlockSearch(_Block(own), k)
+            yield search, _Block(other)
+
+
+def top_of_block(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """The best ``k`` partners in the other blocks, for each vector of the own block."""
+    search = None
+    for search, other in _block_pairs(batches, k):
+        for _, _, pair, codes, dots in search.products(other):
+            slots, partners = np.divmod(codes, len(other.ids))
+            search.offer(slots, slots, other.ids[partners], np.bincount(pair), dots)
+    if search:
+        found = [(search.ids[slots], *match) for slots, *match in search.best()]
+        table = _table(found, id=int, partner=int, n_shared=int, similarity=float)
+        yield from table.to_batches(SPARSE_STEP)
+
+
 def top_within_block(block: pa.Table, k: int) -> pa.Table:
     """The best ``k`` partners of each vector, given as rows of ``id, feature[], weight[]``."""
     ids, vector = np.unique(block["id"].to_numpy(), return_inverse=True)

@@ -39,9 +39,14 @@ def as_if_large(spark, monkeypatch) -> Iterator[None]:
         joins: {"ROWS_PER_SALT": 20, "ROWS_PER_TILE": 10, "FILTER_CELLS": 2},
         ordered: {"COPIES_PER_PIECE": 4},
         point_index: {"FANOUT": 6, "STRETCH": 16},
-        cosine_join: {"MAX_TILE_WORK": 400, "POSTINGS_PER_CHUNK": 8, "COPIES_PER_TASK": 5},
+        cosine_join: {
+            "MAX_TILE_WORK": 400,
+            "POSTINGS_PER_CHUNK": 8,
+            "COPIES_PER_TASK": 5,
+            "MAX_BLOCK_ENTRIES": 40,
+        },
         cosine_search: {"BLOCK_SIZE": 24, "ENTRIES_PER_CHUNK": 5},
-        kernels: {"DENSE_STEP": 7},
+        kernels: {"DENSE_STEP": 7, "SPARSE_STEP": 9},
         recommendations: {"MOVIES_PER_SHELF": 6, "USERS_PER_TILE": 15},
     }.items():
         for name, value in limits.items():

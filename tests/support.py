@@ -6,6 +6,7 @@ import datetime
 import itertools
 import math
 import os
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
@@ -181,6 +182,27 @@ def plans_that_run(spark: SparkSession, see: Callable[[str], object]) -> Iterato
         yield
 
 
+@contextmanager
+def stages_that_run(spark: SparkSession) -> Iterator[list]:
+    """A list that receives Spark's figures for each stage of the block, once the block ends."""
+    context, tag, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    engine = context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    numbers = {number for job in jobs for number in job.stageIds}
+    stages += map(engine.statusStore().lastStageAttempt, numbers)
+
+
+def bytes_moved(stages: Iterable) -> int:
+    """What the stages shuffled, spilled and wrote."""
+    return sum(s.shuffleWriteBytes() + s.diskBytesSpilled() + s.outputBytes() for s in stages)
+
+
 def rows_written_since(folder: str, known: set[Path]) -> int:
     """The rows of the Parquet files under ``folder`` that are not ``known``; they then are."""
     new = set(Path(folder).rglob("part-*.parquet")) - known

@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 
 from roamrank.operators import cosine_join, similarity
 from roamrank.plans import similarity as queries
-from tests.support import assert_rows, fetch, plans_that_run, sample_dir, table_of
+from tests.support import (
+    assert_rows,
+    bytes_moved,
+    fetch,
+    plans_that_run,
+    sample_dir,
+    stages_that_run,
+    table_of,
+)
 
 BIG = 2**40
 
@@ -156,3 +164,31 @@ def test_the_search_for_hot_users_does_not_average_the_ratings_again(spark, as_i
         similarity.similarity_to_movie(frame(spark, rows), BIG).collect()
     # Once for the target's ratings, and once for all others.
     assert sum(bool(re.search(r"keys=\[user_id#\w+, movie_id", plan)) for plan in plans) == 2
+
+
+def bytes_per_rating(spark, search, per_user):
+    """What ``search`` moves for 20,000 ratings of 2,000 movies, by users of the given activity."""
+    columns = f"id div {per_user} AS user_id", "pmod(xxhash64(id), 2000) AS movie_id"
+    ratings = spark.range(20_000).selectExpr(*columns, "1D + id % 5 AS rating")
+    with stages_that_run(spark) as stages:
+        assert search(ratings).collect()
+    return bytes_moved(stages) / 20_000
+
+
+def test_similar_movies_move_no_more_data_when_users_rate_more(spark, monkeypatch):
+    monkeypatch.setattr(cosine_join, "MAX_TILE_WORK", 100_000)
+    light, heavy = (
+        bytes_per_rating(spark, lambda rows: similarity.similar_movies(rows, 3, 0), per_user)
+        for per_user in (20, 400)
+    )
+    assert heavy < 1.5 * light
+
+
+def test_ties_go_to_the_lowest_ids_across_blocks(spark, as_if_large):
+    rows = [(user, movie, 3.0) for user in (1, 2) for movie in range(50)]
+    expected = [
+        (movie, rank, other, 2, 1.0)
+        for movie in range(50)
+        for rank, other in enumerate([n for n in range(3) if n != movie][:2], start=1)
+    ]
+    assert_rows(similarity.similar_movies(frame(spark, rows), 2, 0), expected)
