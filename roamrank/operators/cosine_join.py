@@ -20,7 +20,13 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from roamrank.functions.numbers import millionths
-from roamrank.operators.kernels import answer_requests, pack_block, top_of_block, top_of_rows
+from roamrank.operators.kernels import (
+    answer_block,
+    answer_requests,
+    pack_block,
+    top_of_block,
+    top_of_rows,
+)
 from roamrank.scaling.joins import lookup_join, tiled_join
 from roamrank.scaling.ordered import with_running_totals
 from roamrank.scaling.ranking import top_k
@@ -90,27 +96,11 @@ class SparseVectors:
 
         ``value`` is the partner's value for that feature.
         """
-        requests = requests.toDF("id", "feature")
-        own = self._own_entries(requests.select("id").distinct())
-        tiling = _Tiling.plan(self, own.unionByName(requests.withColumn("weight", F.lit(0.0))))
-        found = tiling.tiles().applyInArrow(lambda tile: answer_requests(tile, k), FEATURE_MATCHES)
-        if tiling.has_split_rows:
-            found = materialize(found)
-            rows = (
-                found.where(F.col("feature").isNull())
-                .groupBy("id", "partner")
-                .agg(F.sum("similarity").alias("similarity"))
-            )
-            unanswered = lookup_join(requests, tiling.split_ids(), ["id"])
-            holders = self.entries.selectExpr("feature", "id AS partner", "value")
-            options = tiled_join(unanswered, holders, ["feature"])
-            answers = lookup_join(options, materialize(rows), ["id", "partner"])
-            found = found.where(F.col("feature").isNotNull()).unionByName(answers)
-        return best_matches(found, k, "id", "feature")
-
-    def _own_entries(self, ids: DataFrame | None) -> DataFrame:
-        own = self.entries.select("id", "feature", "weight")
-        return own if ids is None else lookup_join(own, ids, ["id"], "left_semi")
+        asking = requests.toDF("id", "feature").selectExpr("*", "0D AS value", "0D AS weight")
+        asked_about = materialize(asking.select("id").distinct())
+        known = materialize(lookup_join(self.entries, asked_about, ["id"], "left_semi"))
+        own, per = known.unionByName(asking), ["id", "feature"]
+        return self._search(own, k, per, FEATURE_MATCHES, answer_block, _answers_by_tiles)
 
     def _search(
         self, own: DataFrame, k: int, per: list[str], schema: str, kernel: Callable, tiled: Callable
@@ -139,6 +129,25 @@ def _partners_by_tiles(partners: SparseVectors, own: DataFrame, k: int) -> DataF
     )
 
 
+def _answers_by_tiles(partners: SparseVectors, own: DataFrame, k: int) -> DataFrame:
+    tiling = _Tiling.plan(partners, own)
+    found = tiling.tiles().applyInArrow(lambda tile: answer_requests(tile, k), FEATURE_MATCHES)
+    if not tiling.has_split_rows:
+        return found
+    found = materialize(found)
+    rows = (
+        found.where(F.col("feature").isNull())
+        .groupBy("id", "partner")
+        .agg(F.sum("similarity").alias("similarity"))
+    )
+    requests = own.where("weight = 0").select("id", "feature")
+    unanswered = lookup_join(requests, tiling.split_ids(), ["id"])
+    holders = partners.entries.selectExpr("feature", "id AS partner", "value")
+    options = tiled_join(unanswered, holders, ["feature"])
+    answers = lookup_join(options, materialize(rows), ["id", "partner"])
+    return found.where(F.col("feature").isNotNull()).unionByName(answers)
+
+
 @dataclass(frozen=True)
 class _Blocks:
     """The entries ``fitting`` into blocks, ``packed`` as a row each, and any ``too_long`` rest."""

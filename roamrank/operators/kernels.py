@@ -231,6 +231,22 @@ def top_of_block(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.Recor
         yield from table.to_batches(SPARSE_STEP)
 
 
+def answer_block(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """The best ``k`` postings in the other blocks, for each own entry of weight 0."""
+    search = None
+    for search, other in _block_pairs(batches, k):
+        for entry, posting, pair, _, dots in search.products(other):
+            asked = np.flatnonzero(search.weight[entry] == 0)
+            entry, posting = entry[asked], posting[asked]
+            partners, values = other.ids[other.slot[posting]], other.value[posting]
+            search.offer(search.slot[entry], entry, partners, values, dots[pair[asked]])
+    if search:
+        ids, features = search.ids[search.slot], search.features[search.feature_no]
+        found = [(ids[entry], features[entry], *match) for entry, *match in search.best()]
+        table = _table(found, id=int, feature=int, partner=int, value=float, similarity=float)
+        yield from table.to_batches(SPARSE_STEP)
+
+
 def top_within_block(block: pa.Table, k: int) -> pa.Table:
     """The best ``k`` partners of each vector, given as rows of ``id, feature[], weight[]``."""
     ids, vector = np.unique(block["id"].to_numpy(), return_inverse=True)

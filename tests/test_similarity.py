@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roamrank.operators import cosine_join, similarity
+from roamrank.operators.ratings import train_and_test
 from roamrank.plans import similarity as queries
 from tests.support import (
     assert_rows,
@@ -192,3 +193,13 @@ def test_ties_go_to_the_lowest_ids_across_blocks(spark, as_if_large):
         for rank, other in enumerate([n for n in range(3) if n != movie][:2], start=1)
     ]
     assert_rows(similarity.similar_movies(frame(spark, rows), 2, 0), expected)
+
+
+def test_neighbour_predictions_move_no_more_data_when_users_rate_more(spark, monkeypatch):
+    monkeypatch.setattr(cosine_join, "MAX_TILE_WORK", 100_000)
+
+    def predict(ratings):
+        return similarity.predict_from_neighbours(*train_and_test(ratings), k=3)
+
+    light, heavy = (bytes_per_rating(spark, predict, per_user) for per_user in (20, 400))
+    assert heavy < 1.5 * light
