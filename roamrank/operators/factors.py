@@ -7,12 +7,12 @@ import math
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roamrank.operators.kernels import solve_non_negative
+from roamrank.operators.kernels import fit_block, solve_non_negative
 from roamrank.operators.ratings import MOVIE_PAIR, rated
-from roamrank.scaling.joins import lookup_join
+from roamrank.scaling.joins import Salting, lookup_join
 from roamrank.scaling.ordered import with_position
 from roamrank.storage.scratch import checkpoint_folder, materialize
 
@@ -20,6 +20,11 @@ KINDS = ("user", "movie")
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 # Fewer ratings than this are not worth a task of their own.
 RATINGS_PER_BLOCK = 20_000
+# The most ratings of an average block, at 12 bytes each in training and 28 in folding in.
+MAX_TRAINED_PER_BLOCK = 16_000_000
+MAX_FOLDED_PER_BLOCK = 8_000_000
+# The equations of a key with more ratings than about this are added up by several tasks.
+MAX_FOLDED_PER_KEY = 500_000
 
 
 @dataclass(frozen=True)
@@ -67,6 +72,15 @@ class FactorModel:
         return cls(settings, users, movies)
 
 
+def _block_count(spark: SparkSession, n_ratings: int, most: int) -> int:
+    """One block per core, and more only to keep blocks within ``most`` ratings.
+
+    Factors are copied to every block that needs them, so each further block adds to the shuffle.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return math.ceil(max(min(n_ratings / RATINGS_PER_BLOCK, cores), n_ratings / most, 1))
+
+
 class TrainingSet:
     """Ratings prepared once for any number of fits.
 
@@ -90,10 +104,7 @@ class TrainingSet:
             return FactorModel(settings, *(self._rows.select(key, nothing) for key in MOVIE_PAIR))
         # MLlib cuts its lineage only if the session has a checkpoint folder.
         checkpoint_folder(self._rows.sparkSession)
-        # Every user block talks to every movie block, so beyond one per core they grow slowly.
-        cores = self._rows.sparkSession.sparkContext.defaultParallelism
-        shares = self.size / RATINGS_PER_BLOCK
-        blocks = math.ceil(max(min(shares, cores), math.sqrt(shares)))
+        blocks = _block_count(self._rows.sparkSession, self.size, MAX_TRAINED_PER_BLOCK)
         fitted = ALS(
             userCol="user_id",
             itemCol="movie_id",
@@ -123,12 +134,36 @@ def fit_factors(ratings: DataFrame, settings: FactorSettings = FactorSettings())
 def fold_in(ratings: DataFrame, key: str, fixed: DataFrame, settings: FactorSettings) -> DataFrame:
     """Fit ``factors`` for each ``key`` alone, against the ``fixed`` factors of the other side.
 
-    This is half a step of the training. The normal equations are plain sums, so a heavy user or a
-    hit movie is added up in parallel; only one small system per key is solved in Python.
+    This is half a step of the training. Keys are fitted in blocks, each of which is sent the fixed
+    factors that it needs once. The normal equations of a very heavy key are added up in parallel.
     """
-    paired = lookup_join(rated(ratings).select(*MOVIE_PAIR, "rating"), fixed, fixed.columns[:1])
-    terms = equation_terms(paired, key, settings.rank)
-    return solve_equations(added_equations(terms, key, settings.rank), key, settings)
+    rows = rated(ratings).select(*MOVIE_PAIR, "rating")
+    heavy = Salting.of(rows, [key], MAX_FOLDED_PER_KEY, "_salt").hot
+    if heavy is None:
+        return _fold_in_blocks(rows, key, fixed, settings)
+    paired = lookup_join(rows.join(heavy, key, "left_semi"), fixed, fixed.columns[:1])
+    summed = added_equations(equation_terms(paired, key, settings.rank), key, settings.rank)
+    others = _fold_in_blocks(rows.join(heavy, key, "left_anti"), key, fixed, settings)
+    return others.union(solve_equations(summed, key, settings))
+
+
+def _fold_in_blocks(
+    rows: DataFrame, key: str, fixed: DataFrame, settings: FactorSettings
+) -> DataFrame:
+    other, regularisation = f"bigint({fixed.columns[0]}) AS other", settings.regularisation
+    n_blocks = _block_count(rows.sparkSession, rows.count(), MAX_FOLDED_PER_BLOCK)
+    block = f"int(pmod(xxhash64({key}), {n_blocks})) AS block"
+    dealt = rows.selectExpr(block, f"bigint({key}) AS id", other, "double(rating) AS rating")
+    needed = rows.selectExpr(block, other).distinct()
+    copies = needed.join(fixed.selectExpr(other, "factors"), "other")
+    ratings, factors = (
+        side.repartitionById(n_blocks, "block").groupBy("block") for side in (dealt, copies)
+    )
+    fitted = ratings.cogroup(factors).applyInArrow(
+        lambda given, known: fit_block(given, known, regularisation),
+        "id bigint, num_ratings bigint, factors array<double>",
+    )
+    return fitted.withColumnRenamed("id", key)
 
 
 def equation_terms(paired: DataFrame, key: str, rank: int, sign: int = 1) -> DataFrame:

@@ -278,19 +278,43 @@ def top_scores(users: pa.Table, movies: pa.Table, k: int) -> pa.Table:
     return _table(found, user_id=int, movie_id=int, score=float).filter(pc.field("score") > -np.inf)
 
 
+def fit_block(ratings: pa.Table, fixed: pa.Table, regularisation: float) -> pa.Table:
+    """The non-negative factors of each ``id``, from its ratings of the ``fixed`` ``other`` ones."""
+    ratings = ratings.append_column("at", pc.index_in(ratings["other"], fixed["other"]))
+    ratings = ratings.select(["id", "at", "rating"]).drop_null().sort_by("id")
+    ids, at, given = (column.to_numpy() for column in ratings.columns)
+    ids, starts, counts = np.unique(ids, return_index=True, return_counts=True)
+    factors, fitted = _flat(fixed["factors"]), []
+    _, cuts = np.unique(starts // SPARSE_STEP, return_index=True)
+    for first, last in itertools.pairwise([*cuts, len(ids)]):
+        some = slice(starts[first], starts[first] + counts[first:last].sum())
+        terms = [*factors.reshape(len(fixed), -1)[at[some]].T.copy(), given[some]]
+        offsets = starts[first:last] - starts[first]
+        systems = np.array([[np.add.reduceat(a * b, offsets) for b in terms] for a in terms[:-1]])
+        fitted += list(_pivot(systems.transpose(2, 0, 1), counts[first:last] * regularisation))
+    fitted = pa.array(fitted, pa.list_(pa.float64()))
+    return pa.table({"id": ids, "num_ratings": counts, "factors": fitted})
+
+
 def solve_non_negative(systems: pa.Array, ridges: pa.Array) -> pa.Array:
-    """For each ``[A | b]``, the ``x >= 0`` that minimises ``x'(A + ridge I)x / 2 - b'x``.
+    """For each ``[A | b]``, the ``x >= 0`` that minimises ``x'(A + ridge I)x / 2 - b'x``."""
+    rank = len(systems[0])
+    stacked = _flat(pc.list_flatten(systems)).reshape(-1, rank, rank + 1)
+    return pa.array(list(_pivot(stacked, ridges.to_numpy())))
+
+
+def _pivot(systems: np.ndarray, ridges: np.ndarray) -> np.ndarray:
+    """Principal pivoting: guess which elements are free, solve, and flip the wrong guesses.
 
-    This is principal pivoting: guess which elements are free, solve, and flip the wrong guesses.
     Flipping all at once is quick but can cycle; flipping only the first always ends (Murty, 1974).
     """
-    rank = len(systems[0])
-    a, b = np.split(_flat(pc.list_flatten(systems)).reshape(-1, rank, rank + 1), [rank], axis=2)
-    a = a + np.multiply.outer(ridges.to_numpy(), np.eye(rank))
+    rank = systems.shape[1]
+    a, b = np.split(systems, [rank], axis=2)
+    a = a + np.multiply.outer(ridges, np.eye(rank))
     free = np.ones(b.shape, bool)
     for attempt in itertools.count():
         x = np.linalg.solve(np.where(free & free.mT, a, np.eye(rank)), b * free)
         wrong = np.where(free, x < 0, a @ x - b < -1e-12 * np.abs(b))
         if not wrong.any():
-            return pa.array(list(x[:, :, 0]))
+            return x[:, :, 0]
         free ^= wrong if attempt < rank else wrong & (wrong.cumsum(axis=1) == 1)

@@ -173,12 +173,22 @@ def likely_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
     This is a Bloom filter of fixed size. Nulls count as equal, and the column types must agree.
     """
+    return _filter_join(rows, keys, "left_semi")
+
+
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """An anti join on the columns of ``keys`` that shuffles little more than the rows it drops."""
+    spared = likely_among(rows, keys).join(keys, keys.columns, "left_anti")
+    return _filter_join(rows, keys, "left_anti").unionByName(spared)
+
+
+def _filter_join(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     columns = ", ".join(keys.columns)
     cell = f"pmod(xxhash64({columns}), {FILTER_CELLS})"
     bits = " | ".join(f"shiftleft(1L, hash({columns}) >> {6 * n} & 63)" for n in range(4))
     cells = keys.groupBy(F.expr(f"{cell} AS _cell")).agg(F.expr(f"bit_or({bits}) AS _bits"))
     is_set = F.expr(f"{cell} = _cell AND ({bits}) & ~_bits = 0")
-    return rows.join(F.broadcast(cells), is_set, "left_semi")
+    return rows.join(F.broadcast(cells), is_set, how)
 
 
 @contextmanager

@@ -1,8 +1,9 @@
 """Keeping a factor model current between full trainings.
 
 The trained movie factors are the fixed frame of the model. Each batch refits the users it mentions
-against that frame, and then all their movies against all their raters. A movie's normal equations
-are stored, so that takes only the difference that these users make, however many others rated it.
+against that frame, and then all their movies against all their raters. A hit's normal equations are
+stored, so it takes only the difference that these users make, however many others rated it. Any
+other movie is refitted from its ratings, which cost less to move than equations do.
 Because the frame never moves, the model depends only on the ratings so far, not on their batches.
 """
 
@@ -16,12 +17,16 @@ from roamrank.jobs import loads, models
 from roamrank.operators import factors, merges
 from roamrank.operators.factors import FactorModel, FactorSettings
 from roamrank.operators.ratings import MOVIE_PAIR, rated
-from roamrank.scaling.joins import lookup_join
+from roamrank.scaling.joins import lookup_join, without_keys
 from roamrank.storage import versions
 from roamrank.storage.scratch import materialize
 from roamrank.storage.table import StoredTable
 from roamrank.streaming.runtime import result_table, start
 
+# A movie with more ratings than this is a hit.
+HIT_RATINGS = 1_000
+RATING = (*MOVIE_PAIR, "rating")
+
 
 def refresh_factor_model(
     lines: DataFrame,
@@ -47,24 +52,45 @@ def refresh_factor_model(
         models.export_model(ratings.read(), trained_at, settings)
     frame = _TrainedFrame(spark, trained_at)
     if not equations.exists():
-        equations.replace(frame.added(frame.movie_terms(ratings.read(), frame.model.users)))
+        trained = frame.table.where("kind = 'movie'").withColumnRenamed("entity_id", "movie_id")
+        of_hits = _of_movies(ratings.read(), _hits(trained))
+        equations.replace(frame.added(frame.movie_terms(of_hits, frame.model.users)))
     if not model.exists():
         model.replace(frame.table.withColumn("origin", F.lit("trained")))
 
+    def stored_users(rows: DataFrame) -> DataFrame:
+        known = model.lookup(rows.selectExpr("user_id AS entity_id")).where("kind = 'user'")
+        return materialize(known.selectExpr("entity_id AS user_id", "factors"))
+
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         delivered = loads.accepted_ratings(batch, output)
-        before = materialize(ratings.lookup(delivered.select("user_id")))
-        after = materialize(merges.current_ratings(before.unionByName(delivered)))
-        known = model.lookup(delivered.selectExpr("user_id AS entity_id")).where("kind = 'user'")
-        old_users = materialize(known.selectExpr("entity_id AS user_id", "factors"))
+        raters = materialize(delivered.select("user_id").distinct())
+        rivals = ratings.read_near(delivered).unionByName(delivered)
+        changed = materialize(merges.current_ratings(rivals))
+        before = materialize(ratings.lookup(raters).select(*RATING))
+        kept = without_keys(before, changed.select(*MOVIE_PAIR))
+        after = materialize(kept.unionByName(changed.select(*RATING)))
         users = materialize(frame.fit_users(after))
-        difference = frame.movie_terms(after, users).union(frame.movie_terms(before, old_users, -1))
+
+        touched = materialize(after.select("movie_id").distinct())
+        hits = materialize(equations.lookup(touched).select("movie_id").distinct())
+        stored = ratings.lookup(_of_movies(touched, hits, "left_anti")).select(*RATING)
+        unmentioned = materialize(stored.join(raters, "user_id", "left_anti"))
+        of_others = _of_movies(after, hits, "left_anti").unionByName(unmentioned)
+        all_users = users.select("user_id", "factors").union(stored_users(unmentioned))
+        others = materialize(frame.fit_movies(of_others, all_users))
+
+        difference = (
+            frame.movie_terms(_of_movies(after, hits), users)
+            .union(frame.movie_terms(_of_movies(before, hits), stored_users(raters), -1))
+            .union(frame.movie_terms(_of_movies(of_others, _hits(others)), all_users))
+        )
 
         # In this order, each table that a stop leaves unchanged gets the same change on restart.
         equations.merge(frame.added(difference), frame.added, batch_id)
-        movies = frame.fit_movies(equations.lookup(after.select("movie_id").distinct()))
+        movies = others.unionByName(frame.solve_movies(equations.lookup(hits)))
         model.append(_as_folded("user", users).union(_as_folded("movie", movies)), batch_id)
-        ratings.append(after.join(delivered, [*MOVIE_PAIR], "left_semi"), batch_id)
+        ratings.append(changed, batch_id)
 
     return start(lines, output, apply_batch, every)
 
@@ -96,10 +122,21 @@ class _TrainedFrame:
     def added(self, terms: DataFrame) -> DataFrame:
         return factors.added_equations(terms, "movie_id", self._settings.rank)
 
-    def fit_movies(self, equations: DataFrame) -> DataFrame:
+    def fit_movies(self, ratings: DataFrame, users: DataFrame) -> DataFrame:
+        return factors.fold_in(ratings, "movie_id", users, self._settings)
+
+    def solve_movies(self, equations: DataFrame) -> DataFrame:
         return factors.solve_equations(equations, "movie_id", self._settings)
 
 
+def _hits(movies: DataFrame) -> DataFrame:
+    return materialize(movies.where(F.col("num_ratings") > HIT_RATINGS).select("movie_id"))
+
+
+def _of_movies(rows: DataFrame, movies: DataFrame, how: str = "left_semi") -> DataFrame:
+    return lookup_join(rows, movies, ["movie_id"], how)
+
+
 def _as_folded(kind: str, fitted: DataFrame) -> DataFrame:
     named = f"'{kind}' AS kind", f"{kind}_id AS entity_id"
     return fitted.selectExpr(*named, "num_ratings", "factors", "'folded_in' AS origin")

@@ -231,6 +231,21 @@ def test_folded_in_factors_are_the_non_negative_optimum(spark, any_size):
         assert np.allclose(slope * factors, 0)
 
 
+def test_a_very_heavy_user_is_folded_in_like_any_other(spark, monkeypatch):
+    model = model_of(spark, {}, {movie: [1.0, movie / 30] for movie in range(30)})
+    rows = [(user, movie, 1.0 + movie % 5) for user in (1, 9) for movie in range(0, 40, user)]
+    given = frame(spark, [*rows, (5, 404, 3.0)])
+
+    def folded():
+        fitted = fold_in(given, "user_id", model.movies, model.settings)
+        return fitted.selectExpr("user_id", "num_ratings", "posexplode(factors)").collect()
+
+    in_blocks = folded()
+    assert {row[:2] for row in in_blocks} == {(1, 30), (9, 4)}
+    monkeypatch.setattr("roamrank.operators.factors.MAX_FOLDED_PER_KEY", 10)
+    assert_rows(folded(), in_blocks)
+
+
 def exact_adjusted_ratings(rows):
     given = defaultdict(list)
     for _, movie, rating in rows:

@@ -149,3 +149,8 @@ def test_fixed_point_says_so_when_there_is_none(spark):
     start = spark.range(3).withColumn("value", F.lit(0.0))
     with pytest.raises(RuntimeError, match="after 3 steps"):
         fixed_point(start, lambda v: v.selectExpr("id", "value + 1 AS value"), 1e-9, max_steps=3)
+
+
+def test_rows_that_only_resemble_a_key_are_not_dropped(spark, any_size):
+    found = joins.without_keys(spark.range(300), spark.range(0, 300, 10))
+    assert_rows(found, [(n,) for n in range(300) if n % 10])

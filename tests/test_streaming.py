@@ -12,6 +12,7 @@ import pytest
 from roamrank.jobs import models
 from roamrank.plans import loads_sql, streams
 from roamrank.sources import schemas
+from roamrank.storage.table import StoredTable
 from roamrank.streaming import model_refresh, ratings, runtime, trips
 from tests.support import (
     assert_rows,
@@ -164,6 +165,31 @@ def test_the_refreshed_model_ignores_stops_and_batching(spark, run_with_a_stop,
     )
 
 
+def test_equations_are_stored_only_for_hits(spark, run_with_a_stop, output, monkeypatch):
+    monkeypatch.setattr(model_refresh, "HIT_RATINGS", 4)
+    current = {(u, m): 1.0 + u * m % 5 for m, n in {1: 6, 2: 3, 3: 2}.items() for u in range(n)}
+    rows = [(*pair, rating, 10) for pair, rating in current.items()]
+    history = table_of(spark, "movie_ratings", " ".join(schemas.MOVIE_RATINGS), rows)
+    # Movie 2 becomes a hit in the batch that is stopped, and changes again in the next.
+    arrivals = {"a": {(7, 2): 5.0}, "b": {(5, 2): 2.0}, "c": {(0, 2): 4.5, (7, 3): 1.0}}
+    files = {}
+    for name, given in arrivals.items():
+        files[name] = ["header", *[f"{u},{m},{rating},20" for (u, m), rating in given.items()]]
+        current |= given
+    lines = make_lines(spark, files)
+    batches = [lines.where(lines.file_name == name) for name in files]
+    table = run_with_a_stop(model_refresh.refresh_factor_model, "rating_lines", batches, history)
+
+    stored = StoredTable(spark, f"{output}/equations").read()
+    assert_rows(stored.select("movie_id", "n").distinct(), [(1, 6), (2, 5)])
+    factors = {row[:2]: np.array(row.factors) for row in table.collect()}
+    for movie in (1, 2, 3):
+        own = [(factors["user", u], rating) for (u, m), rating in current.items() if m == movie]
+        (raters, given), fitted = map(np.array, zip(*own)), factors["movie", movie]
+        slope = raters.T @ (raters @ fitted - given) + 0.1 * len(given) * fitted
+        assert slope.min() > -1e-9 and np.allclose(slope * fitted, 0)
+
+
 def test_the_refreshed_model_covers_and_fits_the_delivered_ratings(spark, output):
     table = streams.stream_factor_model_refresh(spark, sample_dir(), output).collect()
     factors = {(row.kind, row.entity_id): row.factors for row in table}
