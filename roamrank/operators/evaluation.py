@@ -134,7 +134,7 @@ def tune_factors(
 
     def trial(choice: tuple[int, float]) -> tuple:
         rank, regularisation = choice
-        model = prepared.fit(replace(base, rank=rank, regularisation=regularisation))
+        model = prepared.fit(replace(base, rank=rank, regularisation=regularisation), parallel_fits)
         scored = model.predict(validation).where(F.col("prediction").isNotNull())
         errors = scored.agg(F.count("*"), rmse("baseline"), rmse("prediction")).first()
         return rank, float(regularisation), *errors

@@ -72,12 +72,12 @@ class FactorModel:
         return cls(settings, users, movies)
 
 
-def _block_count(spark: SparkSession, n_ratings: int, most: int) -> int:
-    """One block per core, and more only to keep blocks within ``most`` ratings.
+def _block_count(spark: SparkSession, n_ratings: int, most: int, jobs_at_a_time: int = 1) -> int:
+    """One block per core of a job, and more only to keep blocks within ``most`` ratings.
 
     Factors are copied to every block that needs them, so each further block adds to the shuffle.
     """
-    cores = spark.sparkContext.defaultParallelism
+    cores = spark.sparkContext.defaultParallelism / jobs_at_a_time
     return math.ceil(max(min(n_ratings / RATINGS_PER_BLOCK, cores), n_ratings / most, 1))
 
 
@@ -98,13 +98,17 @@ class TrainingSet:
             numbered = lookup_join(self._rows, self._numbers[key], [key], skewed_as=given)
             self._rows = numbered.withColumn(key, F.col("id")).drop("id")
 
-    def fit(self, settings: FactorSettings) -> FactorModel:
+    def fit(self, settings: FactorSettings, fits_at_a_time: int = 1) -> FactorModel:
+        """Fit one model. Fits that run side by side share the cores, and take fewer movie blocks.
+
+        The user blocks decide the random start, so they do not depend on ``fits_at_a_time``.
+        """
         if self.size == 0:
             nothing = F.lit(None).cast("array<double>").alias("factors")
             return FactorModel(settings, *(self._rows.select(key, nothing) for key in MOVIE_PAIR))
+        spark = self._rows.sparkSession
         # MLlib cuts its lineage only if the session has a checkpoint folder.
-        checkpoint_folder(self._rows.sparkSession)
-        blocks = _block_count(self._rows.sparkSession, self.size, MAX_TRAINED_PER_BLOCK)
+        checkpoint_folder(spark)
         fitted = ALS(
             userCol="user_id",
             itemCol="movie_id",
@@ -113,8 +117,8 @@ class TrainingSet:
             maxIter=settings.iterations,
             regParam=settings.regularisation,
             seed=settings.seed,
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
+            numUserBlocks=_block_count(spark, self.size, MAX_TRAINED_PER_BLOCK),
+            numItemBlocks=_block_count(spark, self.size, MAX_TRAINED_PER_BLOCK, fits_at_a_time),
         ).fit(self._rows)
         sides = zip(MOVIE_PAIR, (fitted.userFactors, fitted.itemFactors))
         return FactorModel(settings, *(self._under_own_ids(*side) for side in sides))

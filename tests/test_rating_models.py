@@ -10,13 +10,19 @@ from pyspark.ml.evaluation import RegressionEvaluator
 
 from roamrank.jobs import models
 from roamrank.operators import evaluation, offsets, ratings
-from roamrank.operators.factors import FactorModel, FactorSettings, fit_factors, fold_in
+from roamrank.operators.factors import (
+    FactorModel,
+    FactorSettings,
+    TrainingSet,
+    fit_factors,
+    fold_in,
+)
 from roamrank.operators.recommendations import recommend_by_factors
 from roamrank.plans import models as queries
 from roamrank.plans import reports
 from roamrank.plans.shared_sql import MOVIE_GENRES, RATED, SPLIT_RATINGS
 from roamrank.sources.readers import read_table
-from tests.support import assert_rows, fetch, sample_dir, table_of
+from tests.support import assert_rows, bytes_moved, fetch, sample_dir, stages_that_run, table_of
 
 SCORABLE = f"""(
     WITH split AS {SPLIT_RATINGS}, train AS (FROM split WHERE subset = 'train')
@@ -170,6 +176,27 @@ def test_tuning_saves_the_trial_with_the_lowest_error(spark, output):
     assert (chosen.rank, chosen.regularisation) == best[:2]
 
 
+def test_tuning_moves_data_in_proportion_to_the_ratings(spark, monkeypatch):
+    monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", 3)
+    monkeypatch.setattr("roamrank.operators.factors.RATINGS_PER_BLOCK", 500)
+
+    def bytes_per_rating(n):
+        columns = "id div 50 AS user_id", f"pmod(xxhash64(id), {n // 50}) AS movie_id"
+        given = spark.range(n).selectExpr(*columns, "1D + id % 5 AS rating")
+        with stages_that_run(spark) as stages:
+            evaluation.tune_factors(given, [10], [0.1])
+        return bytes_moved(stages) / n
+
+    assert bytes_per_rating(60_000) < 1.1 * bytes_per_rating(6_000)
+
+
+def test_sharing_the_cores_does_not_change_the_model(spark, monkeypatch):
+    monkeypatch.setattr("roamrank.operators.factors.RATINGS_PER_BLOCK", 50)
+    given = frame(spark, [(u, m, 1.0 + u * m % 5) for u in range(20) for m in range(10)])
+    fits = [TrainingSet(given).fit(FactorSettings(rank=3), at_a_time) for at_a_time in (1, 100)]
+    assert_rows(*[model.predict(given) for model in fits], tolerance=1e-4)
+
+
 def best_unseen(users, movies, seen, k):
     return [
         (user, rank, movie, -minus_score)
