@@ -11,6 +11,7 @@ from roamrank.scaling.ordered import (
     consecutive_rows,
     count_up,
     exact_median,
+    piece_count,
     running_extremes,
     with_running_totals,
 )
@@ -79,20 +80,26 @@ def hourly_usage(trips: DataFrame) -> DataFrame:
 
     A bike is in use from a trip's start up to its stop, and counts once where its trips overlap.
     """
+    uses = materialize(_uses_by_hour(trips).select("hour", "bike_id", "begins", "ends"))
+    # These groupings hardly shrink their input, so it is first cut into parts of bounded size.
+    n_tasks = piece_count(trips.sparkSession, 2 * uses.count())
     # Every use is cut off at the end of its hour, so the running totals come back to 0 by
     # themselves, and need not be kept per bike or per hour.
     steps = materialize(
-        _uses_by_hour(trips)
-        .selectExpr("hour", "bike_id", "stack(2, begins, 1, ends, -1) AS (second, step)")
+        uses.selectExpr("hour", "bike_id", "stack(2, begins, 1, ends, -1) AS (second, step)")
+        .repartition(n_tasks, "hour", "bike_id", "second")
         .groupBy("hour", "bike_id", "second")
         .agg(F.sum("step").alias("step"))
     )
     changes = materialize(
         with_running_totals(steps, {"n_trips": "step"}, ["hour", "bike_id", "second"])
+        .selectExpr("hour", "second", "int(n_trips > 0) - int(n_trips - step > 0) AS change")
+        .repartition(n_tasks, "hour", "second")
         .groupBy("hour", "second")
-        .agg(F.expr("sum(int(n_trips > 0) - int(n_trips - step > 0)) AS change"))
+        .agg(F.sum("change").alias("change"))
     )
-    used = steps.groupBy("hour").agg(F.count_distinct("bike_id").alias("n_bikes"))
+    by_bike = uses.repartition(n_tasks, "hour", "bike_id")
+    used = by_bike.groupBy("hour").agg(F.count_distinct("bike_id").alias("n_bikes"))
     return (
         with_running_totals(changes, {"in_use": "change"}, ["hour", "second"])
         .groupBy("hour")

@@ -7,9 +7,10 @@ are then reconciled through one summary row each.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roamrank.scaling.joins import null_safe_join, spread
@@ -17,6 +18,15 @@ from roamrank.storage.scratch import materialize
 
 PIECE = "_piece"
 COPIES_PER_PIECE = 100_000
+# Rows that a single task may be asked to sort or group, and the fewest that are worth a task.
+MAX_ROWS_PER_PIECE = 1_000_000
+MIN_ROWS_PER_PIECE = 50_000
+
+
+def piece_count(spark: SparkSession, n_rows: int) -> int:
+    """Enough pieces to bound the memory of a task, whatever the session's shuffle partitions."""
+    useful = min(n_rows / MIN_ROWS_PER_PIECE, spark.sparkContext.defaultParallelism)
+    return math.ceil(max(useful, n_rows / MAX_ROWS_PER_PIECE, 1))
 
 
 def _in_pieces(frame: DataFrame, per: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -52,8 +62,13 @@ def with_running_totals(
     order: Sequence[Column | str],
     per: Sequence[str] = (),
 ) -> DataFrame:
-    """Add each of ``totals``: the sum of its column over the group, up to and with the row."""
-    rows = materialize(_in_pieces(frame, per, order))
+    """Add each of ``totals``: the sum of its column over the group, up to and with the row.
+
+    The result has one piece of bounded size per partition.
+    """
+    n_pieces = piece_count(frame.sparkSession, frame.count())
+    ranges = frame.repartitionByRange(n_pieces, *per, *order)
+    rows = materialize(ranges.withColumn(PIECE, F.spark_partition_id()))
     openings = (
         rows.groupBy(*per, PIECE)
         .agg(*[F.sum(amount).alias(name) for name, amount in totals.items()])
@@ -62,7 +77,9 @@ def with_running_totals(
     in_piece = Window.partitionBy(*per, PIECE).orderBy(*order)
     so_far = in_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sums = {name: F.col(name) + F.sum(amount).over(so_far) for name, amount in totals.items()}
-    return null_safe_join(rows, openings, [*per, PIECE]).withColumns(sums).drop(PIECE)
+    opened = null_safe_join(rows, openings if per else F.broadcast(openings), [*per, PIECE])
+    # Hashing the piece numbers would give some tasks several pieces and others none.
+    return opened.repartitionById(n_pieces, PIECE).withColumns(sums).drop(PIECE)
 
 
 def count_up(frame: DataFrame, last: Column, name: str) -> DataFrame:

@@ -37,7 +37,7 @@ def as_if_large(spark, monkeypatch) -> Iterator[None]:
     """Shrink every size limit, so that a few rows take the paths that huge inputs take."""
     for module, limits in {
         joins: {"ROWS_PER_SALT": 20, "ROWS_PER_TILE": 10, "FILTER_CELLS": 2},
-        ordered: {"COPIES_PER_PIECE": 4},
+        ordered: {"COPIES_PER_PIECE": 4, "MIN_ROWS_PER_PIECE": 1},
         point_index: {"FANOUT": 6, "STRETCH": 16},
         cosine_join: {
             "MAX_TILE_WORK": 400,

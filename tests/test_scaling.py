@@ -154,3 +154,11 @@ def test_fixed_point_says_so_when_there_is_none(spark):
 def test_rows_that_only_resemble_a_key_are_not_dropped(spark, any_size):
     found = joins.without_keys(spark.range(300), spark.range(0, 300, 10))
     assert_rows(found, [(n,) for n in range(300) if n % 10])
+
+
+def test_running_totals_give_no_task_more_than_one_piece(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "MAX_ROWS_PER_PIECE", 500)
+    found = ordered.with_running_totals(spark.range(10_000), {"total": "id"}, ["id"])
+    partitions = found.rdd.glom().collect()
+    assert max(map(len, partitions)) < 800
+    assert_rows(sum(partitions, []), [(n, n * (n + 1) // 2) for n in range(10_000)])

@@ -12,7 +12,17 @@ from roamrank.operators import fleet, stations, trips
 from roamrank.plans import trips as queries
 from roamrank.plans.shared_sql import MEASURED_TRIPS
 from roamrank.storage import versions
-from tests.support import assert_rows, at, fetch, great_circle_km, make, sample_dir, trip
+from tests.support import (
+    assert_rows,
+    at,
+    fetch,
+    great_circle_km,
+    make,
+    sample_dir,
+    settings,
+    stages_that_run,
+    trip,
+)
 
 DEGREE_M = 6_371_000 * math.pi / 180
 
@@ -134,6 +144,18 @@ def test_a_bike_is_in_use_once_however_its_trips_overlap(spark, any_size):
     )
 
 
+def test_hourly_usage_takes_more_tasks_for_more_trips(spark, monkeypatch):
+    monkeypatch.setattr("roamrank.scaling.ordered.MAX_ROWS_PER_PIECE", 1_000)
+    start = "TIMESTAMP_NTZ '2024-03-06 08:00:00' + make_dt_interval(0, 0, 0, id / 2)"
+    rides = spark.range(6_000).selectExpr(
+        "id AS bike_id", f"{start} AS start_time", f"{start} + INTERVAL 5 SECONDS AS stop_time"
+    )
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}), stages_that_run(spark) as stages:
+        assert_rows(fleet.hourly_usage(rides), [(at("03-06 08:00"), 6_000, 10, 30_000.0)])
+    holding = [stage for stage in stages if stage.peakExecutionMemory()]
+    assert max(stage.shuffleReadRecords() / stage.numTasks() for stage in holding) <= 1_000
+
+
 def test_the_directory_follows_a_station_that_moves_away_and_back(spark):
     history = [
         ("03-01 08:00", 1.0, "Old"),
