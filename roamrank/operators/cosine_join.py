@@ -108,7 +108,7 @@ class SparseVectors:
         """The best matches of ``own``: by ``kernel`` among blocks, ``tiled`` for long vectors."""
         partners = _Blocks.of(self.entries)
         rows = partners if own is self.entries else _Blocks.of(own)
-        found = rows.paired_with(partners).mapInArrow(lambda pairs: kernel(pairs, k), schema)
+        found = rows.paired_with(partners).applyInArrow(lambda task: kernel(task, k), schema)
         parts = []
         if rows.too_long is not None:
             parts.append(tiled(self, rows.too_long, k))
@@ -181,17 +181,19 @@ class _Blocks:
     def n_bands(self) -> int:
         return max(2, math.ceil(self.n_blocks / BLOCKS_PER_BAND))
 
-    def paired_with(self, others: _Blocks) -> DataFrame:
-        """A partition per block and band: each ``other`` block, the first with the ``own`` one.
+    def paired_with(self, others: _Blocks) -> GroupedData:
+        """A task per block and band: the ``packed`` block, and the files of the ``band``.
 
-        A Cartesian product reads the stored bands where they lie, so no copy of them is written.
+        Tasks read those files where they lie, so no copy of them is shuffled.
         """
-        own = self.packed.repartitionById(self.n_blocks, "block").selectExpr("packed AS own")
-        bands = others.packed.selectExpr("packed AS other").coalesce(others.n_bands)
-        # The low 33 bits count the rows of a partition.
-        is_first = F.monotonically_increasing_id() % 2**33 == 0
-        pairs = bands.crossJoin(own.hint("shuffle_replicate_nl"))
-        return pairs.select(F.when(is_first, F.col("own")).alias("own"), "other")
+        files, n_bands = sorted(others.packed.inputFiles()), others.n_bands
+        bands = [F.lit(files[first::n_bands]).cast("array<string>") for first in range(n_bands)]
+        return (
+            self.packed.select("*", F.posexplode(F.array(*bands)).alias("band_no", "band"))
+            .selectExpr(f"block * {n_bands} + band_no AS task", "packed", "band")
+            .repartitionById(self.n_blocks * n_bands, "task")
+            .groupBy("task")
+        )
 
 
 @dataclass(frozen=True)

@@ -6,11 +6,14 @@ Spark decides what a tile holds and keeps it bounded; these functions only multi
 from __future__ import annotations
 
 import itertools
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 
 from roamrank.scaling.tasks import ship_with_tasks
 
@@ -209,42 +212,38 @@ class _BlockSearch:
         return self._held
 
 
-def _block_pairs(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[tuple]:
-    """The search of the ``own`` block, which the first row holds, with each ``other`` block."""
-    search = None
-    for batch in batches:
-        for own, other in zip(batch["own"], batch["other"]):
-            search = search or _BlockSearch(_Block(own), k)
-            yield search, _Block(other)
+def _stored_blocks(files: pa.ListScalar) -> Iterator[_Block]:
+    """The blocks in some Parquet files of the shared scratch folder, one at a time."""
+    for uri in files.as_py():
+        system, path = FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+        with pq.ParquetFile(path, filesystem=system) as stored:
+            for row in stored.iter_batches(1, columns=["packed"], use_threads=False):
+                yield _Block(row["packed"][0])
 
 
-def top_of_block(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    """The best ``k`` partners in the other blocks, for each vector of the own block."""
-    search = None
-    for search, other in _block_pairs(batches, k):
+def top_of_block(task: pa.Table, k: int) -> pa.Table:
+    """The best ``k`` partners in the ``band``, for each vector of the ``packed`` block."""
+    search = _BlockSearch(_Block(task["packed"][0]), k)
+    for other in _stored_blocks(task["band"][0]):
         for _, _, pair, codes, dots in search.products(other):
             slots, partners = np.divmod(codes, len(other.ids))
             search.offer(slots, slots, other.ids[partners], np.bincount(pair), dots)
-    if search:
-        found = [(search.ids[slots], *match) for slots, *match in search.best()]
-        table = _table(found, id=int, partner=int, n_shared=int, similarity=float)
-        yield from table.to_batches(SPARSE_STEP)
+    found = [(search.ids[slots], *match) for slots, *match in search.best()]
+    return _table(found, id=int, partner=int, n_shared=int, similarity=float)
 
 
-def answer_block(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    """The best ``k`` postings in the other blocks, for each own entry of weight 0."""
-    search = None
-    for search, other in _block_pairs(batches, k):
+def answer_block(task: pa.Table, k: int) -> pa.Table:
+    """The best ``k`` postings in the ``band``, for each ``packed`` entry of weight 0."""
+    search = _BlockSearch(_Block(task["packed"][0]), k)
+    for other in _stored_blocks(task["band"][0]):
         for entry, posting, pair, _, dots in search.products(other):
             asked = np.flatnonzero(search.weight[entry] == 0)
             entry, posting = entry[asked], posting[asked]
             partners, values = other.ids[other.slot[posting]], other.value[posting]
             search.offer(search.slot[entry], entry, partners, values, dots[pair[asked]])
-    if search:
-        ids, features = search.ids[search.slot], search.features[search.feature_no]
-        found = [(ids[entry], features[entry], *match) for entry, *match in search.best()]
-        table = _table(found, id=int, feature=int, partner=int, value=float, similarity=float)
-        yield from table.to_batches(SPARSE_STEP)
+    ids, features = search.ids[search.slot], search.features[search.feature_no]
+    found = [(ids[entry], features[entry], *match) for entry, *match in search.best()]
+    return _table(found, id=int, feature=int, partner=int, value=float, similarity=float)
 
 
 def top_within_block(block: pa.Table, k: int) -> pa.Table:

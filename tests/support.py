@@ -195,7 +195,9 @@ def stages_that_run(spark: SparkSession) -> Iterator[list]:
     engine.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
     numbers = {number for job in jobs for number in job.stageIds}
-    stages += map(engine.statusStore().lastStageAttempt, numbers)
+    # In a long session, Spark forgets skipped stages at once.
+    known = filter(context.statusTracker().getStageInfo, numbers)
+    stages += map(engine.statusStore().lastStageAttempt, known)
 
 
 def bytes_moved(stages: Iterable) -> int:
