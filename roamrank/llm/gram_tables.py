Group n-gram hashes cheaply and look each one up once

Symptom: Training and scoring the language model (language_model_scores) spent nine tenths of its CPU in the Python workers.
Evidence: A profile of the kernels put 29% of their time in comparison sorts of hashes and 46% in lookups, sorts included. A lookup searched every repeat of a hash again, and copied all count rows of every shard for each batch.
Fix: Group hashes with a radix pass before the full sort, search only the distinct ones, and read only the count rows that they name. Parts go to the compressor as contiguous arrays. Model files and scores do not change.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 640 -> 617 s, shuffle 2.04 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 3.02 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 12352 -> 7537 s, shuffle 26.29 -> 26.29 GB, spill 0.00 -> 0.00 GB, read 30.22 -> 30.22 GB, longest task 142 -> 69 s, peak JVM execution memory of a task 138 -> 138 MB; with hot keys, at 0.6 GB of input CPU 251 -> 288 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -24,6 +24,7 @@ from roamrank.llm.ragged import run_starts
 
 PARTS = "shard int, n_entries int, keys binary, counts binary"
 ROW_BITS = np.uint64(16)
+ROW_MASK = (1 << ROW_BITS) - 1
 ENTRIES_PER_SIGNPOST = 64
 # Entries that may wait to be added to a shard's totals.
 PENDING_ENTRIES = 1_000_000
@@ -39,9 +40,25 @@ def arrow_uri(uri: str) -> str:
     return ARROW_SCHEMES.get(scheme, scheme) + colon + rest
 
 
+def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in ascending order, and the place of each given key among them.
+
+    This is ``np.unique``, which spends most of its time comparing keys. Hashes are evenly spread,
+    so a radix sort of their leading 16 bits leaves the full sort little to compare.
+    """
+    shift = max(int(keys.max(initial=0)).bit_length() - 16, 0)
+    order = np.argsort((keys >> shift).astype(np.uint16), kind="stable")
+    order = order.take(np.argsort(keys.take(order), kind="stable"))
+    ascending = keys.take(order)
+    is_new = run_starts(ascending)
+    places = np.empty_like(order)
+    places[order] = np.cumsum(is_new) - 1
+    return ascending.compress(is_new), places
+
+
 def sum_by_key(keys: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in ascending order, and for each the sum of its rows of ``amounts``."""
-    distinct, inverse = np.unique(keys, return_inverse=True)
+    distinct, inverse = distinct_keys(keys)
     return distinct, np.column_stack([np.bincount(inverse, column) for column in amounts.T])
 
 
@@ -94,19 +111,20 @@ class GramTable:
 
     def lookup(self, hashes: np.ndarray, n_fields: int | None = None) -> np.ndarray:
         """The first fields, as a row each with a column per hash. An absent hash has zeros."""
-        order = np.argsort(hashes)
-        keys, shards = self._locate(hashes[order])
-        known, n_known = [np.zeros((1, self.n_fields))], 1
-        numbers = np.zeros(len(hashes), np.int64)
+        distinct, places = distinct_keys(hashes)
+        return self._counts_of(distinct, n_fields or self.n_fields).take(places, axis=1)
+
+    def _counts_of(self, ascending: np.ndarray, n_fields: int) -> np.ndarray:
+        """:meth:`lookup` for sorted hashes. Only the rows of counts that they name are read."""
+        keys, shards = self._locate(ascending)
+        found = np.zeros((n_fields, len(keys)))
         for shard, rows in shards.items():
             entries, signposts, counts = self._open(shard)
             if len(entries):
-                wanted = keys[rows] << ROW_BITS
-                row = _first_from(entries, signposts, wanted) ^ wanted
-                numbers[order[rows]] = np.where(row >> ROW_BITS, 0, row + np.uint64(n_known))
-                known.append(counts)
-                n_known += len(counts)
-        return np.concatenate(known).T[:n_fields].take(numbers, axis=1)
+                nearest = _first_from(entries, signposts, keys[rows] << ROW_BITS)
+                named = counts.take((nearest & ROW_MASK).astype(np.intp), axis=0).T[:n_fields]
+                np.copyto(found[:, rows], named, where=nearest >> ROW_BITS == keys[rows])
+        return found
 
     def _locate(self, ascending: np.ndarray) -> tuple[np.ndarray, dict[int, slice]]:
         """The key of each hash within its shard, and the hashes that fall in each shard."""
@@ -172,7 +190,7 @@ def _first_from(entries: np.ndarray, signposts: np.ndarray, wanted: np.ndarray)
 
 
 def _compress(values: np.ndarray) -> bytes:
-    return pa.compress(values.tobytes(), "zstd", asbytes=True)
+    return pa.compress(np.ascontiguousarray(values), "zstd", asbytes=True)
 
 
 def _on_this_machine(system: fs.FileSystem, path: str) -> str:

@@ -1,5 +1,6 @@
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -101,6 +102,50 @@ def test_a_hot_key_is_summed_in_steps_and_remote_shards_are_fetched(spark, tmp_p
     assert table.lookup(hashes).tolist() == [[10, 0, 20], [5, 0, 10]]
 
 
+def stored_table(folder, n_shards, n_hashes):
+    """A table in which every hash has counts of its own, and those hashes."""
+    hashes = np.random.default_rng(1).integers(0, 2**64, n_hashes, np.uint64)
+    table = gram_tables.GramTable(folder.as_uri(), n_shards, 2)
+    list(table.write([table.parts(hashes, np.arange(1, n_hashes + 1)[:, None] * [1, 2])]))
+    return table, hashes
+
+
+@pytest.mark.parametrize("bits", [1, 16, 17, 48, 64])
+def test_distinct_keys_are_those_of_a_plain_sort(bits):
+    spread = np.random.default_rng(bits).integers(0, 2**bits, 5_000, np.uint64)
+    hot, bunched = spread[np.arange(5_000) % 3], np.append(spread, np.uint64(2**64 - 1))
+    for keys in (spread, np.append(spread, hot), bunched, spread[:1], spread[:0]):
+        found, expected = gram_tables.distinct_keys(keys), np.unique(keys, return_inverse=True)
+        assert [part.tolist() for part in found] == [part.tolist() for part in expected]
+
+
+def test_a_repeated_hash_is_searched_once(tmp_path, monkeypatch):
+    table, hashes = stored_table(tmp_path, 4, 100)
+    search, searched = gram_tables._first_from, []
+
+    def watched(entries, signposts, wanted):
+        searched.extend(wanted)
+        return search(entries, signposts, wanted)
+
+    monkeypatch.setattr(gram_tables, "_first_from", watched)
+    wanted = np.tile(np.array([hashes[6], 0, hashes[2]], np.uint64), 500)
+    assert table.lookup(wanted).tolist() == [[7, 0, 3] * 500, [14, 0, 6] * 500]
+    assert len(searched) == 3
+    assert table.lookup(wanted[:0], 1).shape == (1, 0)
+
+
+def test_a_lookup_does_not_copy_the_counts_of_whole_shards(tmp_path):
+    table, hashes = stored_table(tmp_path, 8, 200_000)
+    tracemalloc.start()
+    try:
+        found = table.lookup(hashes[:100], 1)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found.tolist() == [list(range(1, 101))]
+    assert peak_bytes < 500_000
+
+
 def test_model_folders_are_spelled_for_pyarrow():
     assert arrow_uri("s3a://bucket/s3a:model") == "s3://bucket/s3a:model"
     for unchanged in ("file:/shared/model", "hdfs://host:8020/model", "gs://bucket/model"):
