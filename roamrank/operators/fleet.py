Take the fleet's running totals in one pass where groups are small

Symptom: fleet_usage_report read 26 rows for every trip.
Evidence: Both running totals stored their input, counted it, sampled it, cut it into ranges, stored it again and read it twice more, although nearly every bike and hour fits one task. The bikes per hour took a further scan and a join.
Fix: with_running_totals can now deal whole groups to hash buckets, and cuts into ranges only the buckets that are too large for a task; the opening totals of those ranges, at most one row each, are broadcast. The report uses this for both totals and counts its bikes on the way.
Effect: at 1 GB of input CPU 940 -> 519 s, shuffle 4.15 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 0.95 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 4590 -> 2459 s, shuffle 25.06 -> 11.35 GB, spill 4.36 -> 0.00 GB, read 19.85 -> 11.93 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 973 -> 738 MB; with hot keys, at 1 GB of input CPU 842 -> 529 s, shuffle 4.15 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 0.95 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roamrank.operators.trips import changes_station, side_totals, station_events
 from roamrank.scaling.joins import lookup_join
 from roamrank.scaling.ordered import (
+    Buckets,
     consecutive_rows,
     count_up,
     exact_median,
@@ -81,30 +82,34 @@ def hourly_usage(trips: DataFrame) -> DataFrame:
     A bike is in use from a trip's start up to its stop, and counts once where its trips overlap.
     """
     uses = materialize(_uses_by_hour(trips).select("hour", "bike_id", "begins", "ends"))
-    # These groupings hardly shrink their input, so it is first cut into parts of bounded size.
-    n_tasks = piece_count(trips.sparkSession, 2 * uses.count())
-    # Every use is cut off at the end of its hour, so the running totals come back to 0 by
-    # themselves, and need not be kept per bike or per hour.
-    steps = materialize(
-        uses.selectExpr("hour", "bike_id", "stack(2, begins, 1, ends, -1) AS (second, step)")
-        .repartition(n_tasks, "hour", "bike_id", "second")
-        .groupBy("hour", "bike_id", "second")
-        .agg(F.sum("step").alias("step"))
+    steps = uses.selectExpr(
+        "hour", "bike_id", "stack(2, begins, 1, ends, -1) AS (second, step)", "1 AS one"
     )
-    changes = materialize(
-        with_running_totals(steps, {"n_trips": "step"}, ["hour", "bike_id", "second"])
-        .selectExpr("hour", "second", "int(n_trips > 0) - int(n_trips - step > 0) AS change")
-        .repartition(n_tasks, "hour", "second")
-        .groupBy("hour", "second")
-        .agg(F.sum("change").alias("change"))
-    )
-    by_bike = uses.repartition(n_tasks, "hour", "bike_id")
-    used = by_bike.groupBy("hour").agg(F.count_distinct("bike_id").alias("n_bikes"))
+    n_steps = 2 * uses.count()
+    # Buckets are half full on average, which leaves room for hours of unequal size.
+    n_tasks = piece_count(trips.sparkSession, 2 * n_steps)
+    by_hour = Buckets.of(steps, ["hour"], n_tasks)
+    by_bike = Buckets(["hour", "bike_id"], n_tasks)
+    # A bike can have too many steps for a task only in an hour that has.
+    if by_hour.crowded:
+        by_bike = Buckets.of(steps, by_bike.keys, n_tasks)
+    totals = {"n_trips": "step", "step_no": "one"}
+    per_bike = with_running_totals(steps, totals, ["second"], by_bike.keys, by_bike)
+    changes = per_bike.selectExpr(
+        "hour",
+        "second",
+        "int(n_trips > 0) - int(n_trips - step > 0) AS change",
+        "step_no = 1 AS is_new_bike",
+    ).where("change != 0")
+    # At one instant the stops come before the starts, so no total overshoots the bikes in use.
     return (
-        with_running_totals(changes, {"in_use": "change"}, ["hour", "second"])
+        with_running_totals(changes, {"in_use": "change"}, ["second", "change"], ["hour"], by_hour)
         .groupBy("hour")
-        .agg(F.max("in_use").alias("peak_bikes"), F.expr("-sum(change * second) AS ridden"))
-        .join(used, "hour")
+        .agg(
+            F.count_if("is_new_bike").alias("n_bikes"),
+            F.max("in_use").alias("peak_bikes"),
+            F.expr("-sum(change * second) AS ridden"),
+        )
         .selectExpr(
             f"{_EPOCH} + make_dt_interval(0, hour) AS hour_start",
             "n_bikes",

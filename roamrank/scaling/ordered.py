@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,6 +30,36 @@ def piece_count(spark: SparkSession, n_rows: int) -> int:
     return math.ceil(max(useful, n_rows / MAX_ROWS_PER_PIECE, 1))
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """A table's rows dealt to ``n_buckets`` tasks by a hash of ``keys``.
+
+    ``crowded`` holds the size of each bucket that gets more rows than one task may sort.
+    """
+
+    keys: Sequence[str]
+    n_buckets: int
+    crowded: Mapping[int, int] = field(default_factory=dict)
+
+    @classmethod
+    def of(cls, frame: DataFrame, keys: Sequence[str], n_buckets: int) -> Buckets:
+        sizes = frame.groupBy(_bucket(keys, n_buckets)).count()
+        crowded = sizes.where(F.col("count") > MAX_ROWS_PER_PIECE)
+        return cls(keys, n_buckets, dict(crowded.collect()))
+
+    def is_crowded(self) -> Column:
+        return _bucket(self.keys, self.n_buckets).isin(*self.crowded)
+
+    def deal(self, frame: DataFrame) -> DataFrame:
+        """The rows outside the crowded buckets, with one bucket per partition."""
+        return frame.where(~self.is_crowded()).repartition(self.n_buckets, *self.keys)
+
+
+def _bucket(keys: Sequence[str], n_buckets: int) -> Column:
+    """The partition that ``repartition`` sends a row to."""
+    return F.pmod(F.hash(*keys), F.lit(n_buckets))
+
+
 def _in_pieces(frame: DataFrame, per: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Number the pieces in ``order``. Rows that tie share a piece, so callers merge ties first."""
     return frame.repartitionByRange(*per, *order).withColumn(PIECE, F.spark_partition_id())
@@ -61,23 +92,57 @@ def with_running_totals(
     totals: Mapping[str, str],
     order: Sequence[Column | str],
     per: Sequence[str] = (),
+    buckets: Buckets | None = None,
 ) -> DataFrame:
     """Add each of ``totals``: the sum of its column over the group, up to and with the row.
 
     The result has one piece of bounded size per partition.
+
+    Cutting pieces takes several passes. Where most groups are small, give ``buckets`` whose keys
+    are some or all of ``per``: only the crowded ones are then cut, and the others take one pass.
+    Rows that tie need not be merged in that case, and are added in any order.
     """
-    n_pieces = piece_count(frame.sparkSession, frame.count())
+    if buckets is None:
+        return _totals_in_pieces(frame, totals, order, per, frame.count())
+    sums = {name: _sum_so_far(amount, per, order) for name, amount in totals.items()}
+    whole = buckets.deal(frame).withColumns(sums)
+    if not buckets.crowded:
+        return whole
+    # The serial numbers let rows that tie go to different pieces.
+    serial = F.monotonically_increasing_id()
+    crowded = materialize(frame.where(buckets.is_crowded()).withColumn("_serial", serial))
+    n_rows = sum(buckets.crowded.values())
+    cut = _totals_in_pieces(crowded, totals, [*order, "_serial"], per, n_rows)
+    return whole.unionByName(cut.drop("_serial"))
+
+
+def _sum_so_far(amount: str, per: Sequence[str], order: Sequence[Column | str]) -> Column:
+    group = Window.partitionBy(*per).orderBy(*order)
+    return F.sum(amount).over(group.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+
+def _totals_in_pieces(
+    frame: DataFrame,
+    totals: Mapping[str, str],
+    order: Sequence[Column | str],
+    per: Sequence[str],
+    n_rows: int,
+) -> DataFrame:
+    n_pieces = piece_count(frame.sparkSession, n_rows)
     ranges = frame.repartitionByRange(n_pieces, *per, *order)
     rows = materialize(ranges.withColumn(PIECE, F.spark_partition_id()))
+    # Only a piece's first group can open with a total, so the broadcast is a row per piece.
     openings = (
         rows.groupBy(*per, PIECE)
         .agg(*[F.sum(amount).alias(name) for name, amount in totals.items()])
         .select(*per, PIECE, *[_in_earlier_pieces(name, per).alias(name) for name in totals])
+        .where(" OR ".join(f"`{name}` != 0" for name in totals))
     )
-    in_piece = Window.partitionBy(*per, PIECE).orderBy(*order)
-    so_far = in_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sums = {name: F.col(name) + F.sum(amount).over(so_far) for name, amount in totals.items()}
-    opened = null_safe_join(rows, openings if per else F.broadcast(openings), [*per, PIECE])
+    sums = {
+        name: F.coalesce(name, F.lit(0)) + _sum_so_far(amount, [*per, PIECE], order)
+        for name, amount in totals.items()
+    }
+    opened = null_safe_join(rows, F.broadcast(openings), [*per, PIECE], "left")
     # Hashing the piece numbers would give some tasks several pieces and others none.
     return opened.repartitionById(n_pieces, PIECE).withColumns(sums).drop(PIECE)
 

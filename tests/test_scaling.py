@@ -162,3 +162,18 @@ def test_running_totals_give_no_task_more_than_one_piece(spark, monkeypatch):
     partitions = found.rdd.glom().collect()
     assert max(map(len, partitions)) < 800
     assert_rows(sum(partitions, []), [(n, n * (n + 1) // 2) for n in range(10_000)])
+
+
+def test_running_totals_cut_only_crowded_buckets_and_part_tied_rows(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "MAX_ROWS_PER_PIECE", 500)
+    # The null key holds half of the rows, all of them alike.
+    rows = spark.range(6_000).selectExpr(
+        "if(id < 3000, NULL, id % 300) AS key", "if(id < 3000, 1, nullif(id % 7, 0)) AS value"
+    )
+    buckets = ordered.Buckets.of(rows, ["key"], 24)
+    assert len(buckets.crowded) == 1
+    found = ordered.with_running_totals(rows, {"total": "value"}, ["value"], ["key"], buckets)
+    partitions = found.rdd.glom().collect()
+    assert max(map(len, partitions)) < 800
+    so_far = Window.partitionBy("key").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    assert_rows(sum(partitions, []), rows.withColumn("total", F.sum("value").over(so_far)))

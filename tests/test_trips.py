@@ -156,6 +156,41 @@ def test_hourly_usage_takes_more_tasks_for_more_trips(spark, monkeypatch):
     assert max(stage.shuffleReadRecords() / stage.numTasks() for stage in holding) <= 1_000
 
 
+def test_hourly_usage_neither_rereads_nor_stores_its_steps(spark):
+    start = "TIMESTAMP_NTZ '2024-03-06 08:00:00' + make_dt_interval(0, 0, 0, 2 * id)"
+    rides = spark.range(3_600).selectExpr(
+        "id % 50 AS bike_id", f"{start} AS start_time", f"{start} + INTERVAL 1 SECOND AS stop_time"
+    )
+    with stages_that_run(spark) as stages:
+        usage = fleet.hourly_usage(rides).collect()
+    assert_rows(usage, [(at(f"03-06 0{hour}:00"), 50, 1, 1_800.0) for hour in (8, 9)])
+    assert sum(stage.inputRecords() for stage in stages) <= 4 * 3_600
+    assert sum(stage.outputRecords() for stage in stages) <= 3_600
+
+
+@pytest.mark.parametrize("rows_per_task", [1_000_000, 300])
+def test_hourly_usage_of_a_busy_bike_and_odd_trips(spark, monkeypatch, rows_per_task):
+    monkeypatch.setattr("roamrank.scaling.ordered.MAX_ROWS_PER_PIECE", rows_per_task)
+    draw = random.Random(4)
+    uses = [(draw.randrange(40), draw.randrange(300), draw.randrange(-2, 25)) for _ in range(200)]
+    uses += [(7, 130, 5)] * 250 + [(7, 135, 5), (8, 0, 400), (None, 10, 600), (50, 700, 0)]
+    bikes_at = [set() for _ in range(720)]
+    rides = [trip(leaves=None), trip(arrives=None)]
+    for bike, first, length in uses:
+        leaves, arrives = (at("03-06") + datetime.timedelta(minutes=first + n) for n in (0, length))
+        rides.append(trip(start_time=leaves, stop_time=arrives, bike_id=bike))
+        for minute in range(first, first + length):
+            bikes_at[minute] |= {bike} - {None}
+    expected = []
+    for hour in range(12):
+        minutes = bikes_at[60 * hour : 60 * hour + 60]
+        if any(in_use := [len(bikes) for bikes in minutes]):
+            figures = len(set().union(*minutes)), max(in_use), 60.0 * sum(in_use)
+            expected.append((at(f"03-06 {hour:02d}:00"), *figures))
+    assert_rows(fleet.hourly_usage(make(spark, "trips", rides)), expected)
+    assert_rows(fleet.hourly_usage(make(spark, "trips", rides[:2])), [])
+
+
 def test_the_directory_follows_a_station_that_moves_away_and_back(spark):
     history = [
         ("03-01 08:00", 1.0, "Old"),
