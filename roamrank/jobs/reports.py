@@ -119,7 +119,7 @@ def station_traffic_report(spark: SparkSession, trips_path: str, output: str) ->
         "time_of_day",
         "stack(2, 'start', mean_starts, 'end', mean_ends) AS (side, mean_trips)",
     )
-    locations = counts.select(*stations.LOCATION).distinct()
+    locations = materialize(counts.select(*stations.LOCATION).distinct())
     located = stations.with_locations(means.dropna(subset=["mean_trips"]), locations)
     ordered = located.orderBy("station_id", "time_of_day", "trip_month", "side", "lat", "lon")
     StoredTable(spark, f"{output}/{PROFILE_FOLDER}").replace(ordered)
@@ -146,7 +146,8 @@ def recommender_evaluation(spark: SparkSession, ratings_path: str, seed: int = 4
     """The factor model's error on held-out ratings, beside that of predicting the training mean."""
     train, test = ratings.train_and_test(_read_inferred_ratings(spark, ratings_path), seed)
     model = fit_factors(train, FactorSettings(seed=seed))
-    return evaluation.compare_with_baseline(model, train, test)
+    # Scoring reads the test rows up to three times, and they are a small part of the split.
+    return evaluation.compare_with_baseline(model, train, materialize(test), model.trained_on)
 
 
 def _read_inferred_ratings(spark: SparkSession, location: str) -> DataFrame:

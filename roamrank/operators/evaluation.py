@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamrank.functions.numbers import rmse
-from roamrank.operators.factors import FactorModel, FactorSettings, TrainingSet
+from roamrank.operators.factors import FactorModel, FactorSettings, RatingSummary, TrainingSet
 from roamrank.operators.genres import movie_genres
 from roamrank.operators.ratings import (
     MOVIE_PAIR,
@@ -43,9 +43,14 @@ def baseline_error(train: DataFrame, test: DataFrame) -> DataFrame:
     return scored.agg(F.count("*").alias("n_test"), rmse("baseline").alias("baseline_rmse"))
 
 
-def compare_with_baseline(model: FactorModel, train: DataFrame, test: DataFrame) -> DataFrame:
-    """One row: the baseline's error on all test rows, and the model's on those it can score."""
-    n_train, mean = train.agg(F.count("*"), F.avg("rating")).first()
+def compare_with_baseline(
+    model: FactorModel, train: DataFrame, test: DataFrame, summary: RatingSummary | None = None
+) -> DataFrame:
+    """One row: the baseline's error on all test rows, and the model's on those it can score.
+
+    ``train`` is not read if its ``summary`` is already at hand.
+    """
+    n_train, mean = summary or train.agg(F.count("*"), F.avg("rating")).first()
     train_mean = F.lit(mean).cast("double")
     return model.predict(test).agg(
         F.lit(n_train).cast("bigint").alias("n_train"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
@@ -37,13 +38,24 @@ class FactorSettings:
     seed: int = 42
 
 
+class RatingSummary(NamedTuple):
+    """The number of ratings, and their mean if there are any."""
+
+    size: int
+    mean: float | None
+
+
 @dataclass(frozen=True)
 class FactorModel:
-    """``users`` has ``user_id, factors`` and ``movies`` has ``movie_id, factors``."""
+    """``users`` has ``user_id, factors`` and ``movies`` has ``movie_id, factors``.
+
+    A model that was fitted, and not loaded, also knows what it was ``trained_on``.
+    """
 
     settings: FactorSettings
     users: DataFrame
     movies: DataFrame
+    trained_on: RatingSummary | None = None
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add the unclipped ``prediction``, which is null for an unseen user or movie."""
@@ -90,7 +102,8 @@ class TrainingSet:
     def __init__(self, ratings: DataFrame):
         given = self._rows = rated(ratings).select(*MOVIE_PAIR, "rating")
         overflows = [F.bool_or(~F.col(key).between(INT_MIN, INT_MAX)) for key in MOVIE_PAIR]
-        self.size, *too_large = given.agg(F.count("*"), *overflows).first()
+        self.size, mean, *too_large = given.agg(F.count("*"), F.avg("rating"), *overflows).first()
+        self._summary = RatingSummary(self.size, mean)
         self._numbers: dict[str, DataFrame] = {}
         for key in itertools.compress(MOVIE_PAIR, too_large):
             ids = with_position(given.select(key).distinct(), [key])
@@ -105,7 +118,8 @@ class TrainingSet:
         """
         if self.size == 0:
             nothing = F.lit(None).cast("array<double>").alias("factors")
-            return FactorModel(settings, *(self._rows.select(key, nothing) for key in MOVIE_PAIR))
+            sides = (self._rows.select(key, nothing) for key in MOVIE_PAIR)
+            return FactorModel(settings, *sides, self._summary)
         spark = self._rows.sparkSession
         # MLlib cuts its lineage only if the session has a checkpoint folder.
         checkpoint_folder(spark)
@@ -121,7 +135,7 @@ class TrainingSet:
             numItemBlocks=_block_count(spark, self.size, MAX_TRAINED_PER_BLOCK, fits_at_a_time),
         ).fit(self._rows)
         sides = zip(MOVIE_PAIR, (fitted.userFactors, fitted.itemFactors))
-        return FactorModel(settings, *(self._under_own_ids(*side) for side in sides))
+        return FactorModel(settings, *(self._under_own_ids(*side) for side in sides), self._summary)
 
     def _under_own_ids(self, key: str, fitted: DataFrame) -> DataFrame:
         if key in self._numbers:

@@ -51,7 +51,8 @@ def zoned_sides(trips: DataFrame, grid: ZoneGrid, *carry: Column | str) -> DataF
 
 def station_zone_counts(trips: DataFrame, grid: ZoneGrid) -> DataFrame:
     """The starts and ends at each station location, with the zone around it."""
-    return grid.locate(location_counts(trips)).select(
+    # Looking for hot cells reads the counts too; it should not read the trips again.
+    return grid.locate(materialize(location_counts(trips))).select(
         "side", "station_id", "lat", "lon", _if_at_station("zone_name"), "n_trips"
     )
 

@@ -9,6 +9,8 @@ import pytest
 
 from roamrank import cli
 from roamrank.jobs import reports, runner
+from roamrank.operators import evaluation, ratings
+from roamrank.operators.factors import fit_factors
 from roamrank.plans import products_sql, reports_sql
 from roamrank.sources import schemas
 from roamrank.storage import versions
@@ -19,7 +21,9 @@ from tests.support import (
     fetch,
     make,
     sample_dir,
+    stages_that_run,
     stop_at_commit,
+    table_of,
     trip,
 )
 
@@ -120,6 +124,65 @@ def test_the_station_profile_is_stored_in_order_with_coordinates(spark, tmp_path
     ]
 
 
+def saved(rows, path):
+    rows.write.parquet(str(path))
+    return str(path)
+
+
+def passes_over(n_rows, stages):
+    return sum(stage.inputRecords() >= n_rows for stage in stages)
+
+
+def test_the_zone_report_reads_the_trips_once(spark, as_if_large, tmp_path, output):
+    outline = {"type": "Polygon", "coordinates": [[[9, 0], [11, 0], [11, 3], [9, 3], [9, 0]]]}
+    zone = {"feature_no": 1, "zone_name": "A", "geometry_json": json.dumps(outline)}
+    rides = [trip(1, 2)] * 200 + [trip(None, 2), trip(1, 2, end_lat=None)]
+    trips_path = saved(make(spark, "trips", rides), tmp_path / "trips")
+    zones_path = saved(make(spark, "zones", [zone]), tmp_path / "zones")
+    with stages_that_run(spark) as stages:
+        listed = reports.zone_traffic_report(spark, trips_path, zones_path, output).collect()
+    expected = [("starts", 1, "A", 201), ("ends", 1, "A", 201), ("total", 1, "A", 402)]
+    assert_rows(listed, [*expected, ("starts", 2, None, 1), ("ends", 2, None, 1)])
+    assert passes_over(len(rides), stages) == 1
+
+
+def test_the_station_report_gathers_its_locations_once(spark, as_if_large, tmp_path, output):
+    days = [f"{month:02d}-{day:02d}" for month in range(1, 5) for day in range(1, 26)]
+    rides = [trip(1, None, f"{day} 08:00", f"{day} 08:10") for day in days]
+    path = saved(make(spark, "trips", rides), tmp_path / "trips")
+    with stages_that_run(spark) as stages:
+        reports.station_traffic_report(spark, path, output)
+    stored = StoredTable(spark, f"{output}/{reports.PROFILE_FOLDER}").read()
+    expected = [(1, "start", 1.0, 1.0), (None, "end", None, 1.0)] * 4
+    assert_rows(stored.select("station_id", "side", "lat", "mean_trips"), expected)
+    # The daily counts of both sides are read for the means and for the locations.
+    assert passes_over(2 * len(days), stages) == 2
+
+
+def test_the_evaluation_reads_its_split_three_times(spark, as_if_large, tmp_path):
+    rows = [(user, movie, 1.0 + user * movie % 5) for user in range(100) for movie in range(60)]
+    given = table_of(spark, "movie_ratings", "user_id movie_id rating", rows)
+    path = saved(given, tmp_path / "ratings")
+    with stages_that_run(spark) as stages:
+        report = reports.recommender_evaluation(spark, path).first()
+    assert report.n_train + report.n_test == len(rows)
+    # One more pass makes the split.
+    assert passes_over(len(rows), stages) == 4
+
+
+@pytest.mark.parametrize("n_users", [0, 9])
+def test_the_evaluation_of_repeated_missing_and_no_ratings(spark, tmp_path, n_users):
+    rows = [(user, movie, 0.5 + user * movie % 5) for user in range(n_users) for movie in range(7)]
+    rows += [*rows[:10], (1, 1, None)]
+    given = table_of(spark, "movie_ratings", "user_id movie_id rating", rows)
+    train, test = ratings.train_and_test(given)
+    assert_rows(
+        reports.recommender_evaluation(spark, saved(given, tmp_path / "ratings")),
+        evaluation.compare_with_baseline(fit_factors(train), train, test),
+        tolerance=1e-5,
+    )
+
+
 def test_a_stopped_run_redoes_only_what_is_missing(spark, tables, output):
     stopped = "zone_traffic_report"
     with stop_at_commit(stopped):
